@@ -38,13 +38,14 @@ def star_label(stars: Column) -> Column:
 
 def label_rating(reply: Column) -> Column:
     """The first digit of a label such as ``'3 stars'``. It is not checked against the scale."""
-    return _first_match(reply, "[0-9]")
+    return _captured_digit(reply, "([0-9])")
 
 
 def generated_rating(reply: Column) -> Column:
     """The first digit 1-5 in free text that touches no letter, digit or ``_`` of any script."""
-    return _first_match(reply, r"(?<![\p{L}\p{N}_])[1-5](?![\p{L}\p{N}_])")
+    # A lookbehind would see only half of a letter from beyond the Basic Multilingual Plane.
+    return _captured_digit(reply, r"(?:\A|[^\p{L}\p{N}_])([1-5])(?![\p{L}\p{N}_])")
 
 
-def _first_match(reply: Column, digit_pattern: str) -> Column:
-    return F.regexp_substr(reply, F.lit(digit_pattern)).cast("int")
+def _captured_digit(reply: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(reply, pattern, 1), F.lit("")).cast("int")

@@ -28,21 +28,20 @@ class VersionedTable:
 
     def versions(self) -> dict[int, str]:
         """The folder of every complete version."""
-        markers = matching_paths(self.spark, f"{self.path}/version=*/_SUCCESS")
-        found = filter(None, map(_COMMITTED.fullmatch, markers))
-        return {int(match["number"]): match["folder"] for match in found}
+        return self._folders("*")
 
     def write(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
-        """Add the next version, or the given one. Writing a version again changes nothing."""
-        existing = self.versions()
+        """Add the next version, or the given one. A version that is written twice counts once."""
         if version is None:
-            version = max(existing, default=-1) + 1
-        if version not in existing:
-            folder = f"{self.path}/version={version:08d}_{uuid.uuid4().hex}"
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.partitionBy(*partition_by).parquet(folder)
+            version = max(self.versions(), default=-1) + 1
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/version={version}_{uuid.uuid4().hex}")
+
+    def read(self, version: int) -> DataFrame:
+        """The rows of one version."""
+        return self._read([self._folders(str(version))[version]])
 
     def latest(self) -> DataFrame:
         """The rows of the newest version; none if the table has no version yet."""
@@ -53,6 +52,11 @@ class VersionedTable:
         """The rows of all versions together."""
         return self._read(list(self.versions().values()))
 
+    def _folders(self, number: str) -> dict[int, str]:
+        markers = matching_paths(self.spark, f"{self.path}/version={number}_*/_SUCCESS")
+        found = filter(None, map(_COMMITTED.fullmatch, markers))
+        return {int(match["number"]): match["folder"] for match in found}
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if not folders:

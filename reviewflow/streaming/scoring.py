@@ -42,8 +42,8 @@ def stream_idf_update(
 ) -> DataFrame:
     """Keep the IDF weights current by adding each batch's counts to the stored ones.
 
-    Version 0 holds the counts of the stored reviews, which only the first run reads. Batch n writes
-    version n + 1, so a batch that is replayed after a crash is not counted twice.
+    Version 0 holds the counts of the stored reviews, which only the first run reads. Batch n turns
+    version n into n + 1, so a batch that is replayed after a crash is not counted twice.
     """
     stop_words = read_stop_words(spark, data_dir)
     folder = output_folder(spark, output_dir, "document-frequencies")
@@ -53,7 +53,7 @@ def stream_idf_update(
         return document_frequencies(add_term_counts(documents, ["text"], stop_words), "text_tf")
 
     def add_batch(messages: DataFrame, batch_id: int) -> None:
-        table.write(add_frequencies(frequencies(messages), table.latest()), batch_id + 1)
+        table.write(add_frequencies(frequencies(messages), table.read(batch_id)), batch_id + 1)
 
     if not table.versions():
         table.write(frequencies(read_documents(spark, data_dir)))
