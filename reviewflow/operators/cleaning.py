@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewflow.functions.names import quoted
 from reviewflow.functions.numbers import integer_part
 from reviewflow.reporting import report_rows
 
@@ -41,7 +42,7 @@ def profile_nulls(rows: DataFrame, max_null_ratio: float = MAX_NULL_RATIO) -> Da
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("total_rows"),
-            F.count_if(rows[_quoted(name)].isNull()).alias("null_count"),
+            F.count_if(rows[quoted(name)].isNull()).alias("null_count"),
         )
         for name in rows.columns
     ]
@@ -67,7 +68,7 @@ def prune_nulls(rows: DataFrame, max_null_ratio: float = MAX_NULL_RATIO) -> Data
 
 def drop_incomplete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows with no null in ``columns``. Unlike with ``dropna``, NaN counts as a value."""
-    filled = [rows[_quoted(name)].isNotNull() for name in columns]
+    filled = [rows[quoted(name)].isNotNull() for name in columns]
     return rows.where(reduce(and_, filled, F.lit(True)))
 
 
@@ -77,12 +78,7 @@ def merge_copies(rows: DataFrame, id_column: str | None = None) -> DataFrame:
     This is an aggregate and not a window, so that each task merges its own copies before the
     shuffle and a text that was posted a billion times is no hot key.
     """
-    content = [_quoted(name) for name in rows.columns if name != id_column]
+    content = [quoted(name) for name in rows.columns if name != id_column]
     first_id = [F.min(id_column).alias(id_column)] if id_column else []
     merged = rows.groupBy(*content).agg(*first_id, F.count("*").alias("copies"))
-    return merged.select(*map(_quoted, rows.columns), "copies")
-
-
-def _quoted(name: str) -> str:
-    """Column names from CSV headers may hold dots, which Spark would read as field access."""
-    return "`" + name.replace("`", "``") + "`"
+    return merged.select(*map(quoted, rows.columns), "copies")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.functions.numbers import is_decimal_number, whole_number
-from reviewflow.sources.review_csv import parse_record, split_records
+from reviewflow.sources.review_csv import delivery_records
 from reviewflow.sources.tables import REVIEW_COLUMNS
 
 # From narrow to wide: each type can hold the cells of those before it.
@@ -13,12 +13,12 @@ _INT, _BIGINT, _DOUBLE, _STRING = range(len(_TYPES))
 
 
 def profile_cells(deliveries: DataFrame) -> DataFrame:
-    """Per cell position: the usual header, the narrowest type, and the null and non-number cells."""
+    """Per cell position: the usual header, the narrowest type, and the null and text cells."""
     cells = _one_row_per_cell(deliveries)
-    is_header, cell = F.col("line") == 0, F.col("cell")
+    is_header, cell = F.col("is_header"), F.col("cell")
     evidence = cells.groupBy(
         "cell_position",
-        is_header.alias("is_header"),
+        is_header,
         F.when(is_header, cell).alias("name"),
         F.when(~is_header, _narrowest_type(cell)).alias("width"),
     ).count()
@@ -36,7 +36,7 @@ def profile_cells(deliveries: DataFrame) -> DataFrame:
         .agg(
             F.min_by("name", by_commonness).alias("column_name"),
             F.lit(list(_TYPES))[widest].alias("inferred_type"),
-            cells_where(~F.col("is_header") & F.col("width").isNull()).alias("null_cells"),
+            cells_where(~is_header & F.col("width").isNull()).alias("null_cells"),
             cells_where(F.col("width") == _STRING).alias("text_cells"),
         )
     )
@@ -45,9 +45,8 @@ def profile_cells(deliveries: DataFrame) -> DataFrame:
 def _one_row_per_cell(deliveries: DataFrame) -> DataFrame:
     in_order = F.array(*[F.col("cells")[name] for name in REVIEW_COLUMNS])
     return (
-        deliveries.select(F.posexplode(split_records(F.col("csv_text"))).alias("line", "record"))
-        .select("line", parse_record(F.col("record")).alias("cells"))
-        .select("line", F.posexplode(in_order).alias("offset", "cell"))
+        delivery_records(deliveries)
+        .select("is_header", F.posexplode(in_order).alias("offset", "cell"))
         .withColumn("cell_position", F.col("offset") + 1)
     )
 

@@ -6,8 +6,9 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewflow.functions.csv_text import MISSHAPEN, split_records
 from reviewflow.functions.numbers import whole_number
-from reviewflow.sources.review_csv import NUMERIC_COLUMNS, parse_record, split_records
+from reviewflow.sources.review_csv import NUMERIC_COLUMNS, parse_review
 from reviewflow.sources.scratch import materialize
 from reviewflow.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewflow.sources.versioned import VersionedTable
@@ -88,7 +89,7 @@ def _sort_out_records(files: DataFrame) -> DataFrame:
     )
     parsed = exploded.select(
         "*", F.posexplode_outer(F.when(~F.col("is_repeat"), lines)).alias("position", "record")
-    ).withColumn("cells", parse_record(F.col("record")))
+    ).withColumn("cells", parse_review(F.col("record")))
 
     cell = {name: F.col("cells")[name] for name in REVIEW_COLUMNS}
     number = {name: whole_number(cell[name], kind) for name, kind in NUMERIC_COLUMNS.items()}
@@ -96,7 +97,7 @@ def _sort_out_records(files: DataFrame) -> DataFrame:
     judged = parsed.withColumn(
         "outcome",
         F.when(F.coalesce("position", F.lit(0)) == 0, "file")
-        .when(F.col("cells.misshapen").isNotNull(), "bad_shape")
+        .when(F.col("cells")[MISSHAPEN].isNotNull(), "bad_shape")
         .when(unreadable, "bad_number")
         .otherwise("landed"),
     )

@@ -1,72 +1,46 @@
 """Review exports in CSV, read from a folder of files or from a table with one file per row.
 
-Both ways give *cells*: the ten review columns as strings, mapped by position. Empty and missing
-cells are null, and cells after the tenth are ignored. Typing is a separate step, so that one
-unreadable number costs neither the record nor the job.
+Both ways give the ten review columns as strings. Typing is a separate step, so that one unreadable
+number costs neither the record nor the job.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewflow.functions.csv_text import parse_record, split_records
 from reviewflow.functions.numbers import whole_number
-from reviewflow.sources.tables import BATCH_BYTES, REVIEW_COLUMNS
+from reviewflow.sources.csv_files import read_cells
+from reviewflow.sources.tables import REVIEW_COLUMNS
 
-# A quote inside a quoted cell is doubled, which makes backslashes ordinary characters.
-_QUOTING = {"quote": '"', "escape": '"'}
-_FILE_OPTIONS = {**_QUOTING, "header": "true", "multiLine": "true", "recursiveFileLookup": "true"}
-
-CELL_SCHEMA = ", ".join(f"{name} string" for name in REVIEW_COLUMNS)
 NUMERIC_COLUMNS = {name: kind for name, kind in REVIEW_COLUMNS.items() if kind != "string"}
 
-# A record ends at the first line break outside a quoted cell. All repeats are possessive, so
-# matching takes linear time and no stack, however long a cell is.
-_CELL = r'(?:"[^"]*+")*+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-
-
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Any CSV file or folder with a header and quoted multi-line cells.
-
-    Without ``schema``, names come from the header and types from an extra pass over the data.
-    """
-    reader = spark.read.options(**_FILE_OPTIONS)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
-
 
 def read_folder_cells(spark: SparkSession, path: str) -> DataFrame:
     """The cells of every record in a folder of review exports, with ``file_path``."""
-    return _with_file_path(read_csv(spark, path, CELL_SCHEMA))
-
+    return read_cells(spark, path, REVIEW_COLUMNS)
 
-def stream_folder_cells(
-    spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Like :func:`read_folder_cells`, as a stream that picks up each arriving file once."""
-    reader = spark.readStream.options(**_FILE_OPTIONS, maxBytesPerTrigger=batch_bytes)
-    return _with_file_path(reader.csv(path, schema=CELL_SCHEMA))
 
-
-def delivery_cells(deliveries: DataFrame) -> DataFrame:
-    """The cells of every record in a table of ``(file_id, csv_text)``, with ``file_id``."""
+def delivery_records(deliveries: DataFrame) -> DataFrame:
+    """``(file_id, is_header, cells)`` for every record in a table of ``(file_id, csv_text)``."""
     records = deliveries.select(
         "file_id", F.posexplode(split_records(F.col("csv_text"))).alias("position", "record")
     )
-    return (
-        records.where(F.col("position") > 0)
-        .select("file_id", parse_record(F.col("record")).alias("cells"))
-        .select("file_id", *[F.col("cells")[name].alias(name) for name in REVIEW_COLUMNS])
+    return records.select(
+        "file_id",
+        (F.col("position") == 0).alias("is_header"),
+        parse_review(F.col("record")).alias("cells"),
     )
 
 
-def split_records(csv_text: Column) -> Column:
-    """A file's records as raw text, the header first. Empty lines are skipped."""
-    return F.regexp_extract_all(csv_text, F.lit(_RECORD), 0)
+def delivery_cells(deliveries: DataFrame) -> DataFrame:
+    """The cells of every record after a delivery's header, with ``file_id``."""
+    records = delivery_records(deliveries).where(~F.col("is_header"))
+    return records.select("file_id", *[f"cells.{name}" for name in REVIEW_COLUMNS])
 
 
-def parse_record(record: Column) -> Column:
-    """A record's cells as a struct. Its field ``misshapen`` is set unless there are exactly ten."""
-    options = {**_QUOTING, "columnNameOfCorruptRecord": "misshapen"}
-    return F.from_csv(record, f"{CELL_SCHEMA}, misshapen string", options)
+def parse_review(record: Column) -> Column:
+    """The ten cells of a review record, as :func:`parse_record` gives them."""
+    return parse_record(record, REVIEW_COLUMNS)
 
 
 def typed_reviews(cells: DataFrame) -> DataFrame:
@@ -74,7 +48,3 @@ def typed_reviews(cells: DataFrame) -> DataFrame:
     return cells.withColumns(
         {name: whole_number(F.col(name), kind) for name, kind in NUMERIC_COLUMNS.items()}
     )
-
-
-def _with_file_path(cells: DataFrame) -> DataFrame:
-    return cells.select(F.col("_metadata.file_path").alias("file_path"), "*")

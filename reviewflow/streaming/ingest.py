@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from reviewflow.functions.text import normalize, terms
 from reviewflow.operators.preprocessing import drop_short_texts, rated, with_rating
-from reviewflow.sources.review_csv import stream_folder_cells
+from reviewflow.sources.csv_files import stream_cells
 from reviewflow.sources.scratch import output_folder
-from reviewflow.sources.tables import BATCH_BYTES, read_stop_words, stream_table
+from reviewflow.sources.tables import BATCH_BYTES, REVIEW_COLUMNS, read_stop_words, stream_table
 from reviewflow.streaming.runtime import append_rows, first_arrivals
 
 
@@ -15,7 +15,7 @@ def stream_review_folder(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Append the rating and text of every record to a table as CSV files arrive in a folder."""
-    records = with_rating(stream_folder_cells(spark, csv_dir, batch_bytes))
+    records = with_rating(stream_cells(spark, csv_dir, REVIEW_COLUMNS, batch_bytes))
     folder = output_folder(spark, output_dir, "labelled-texts")
     return append_rows(records.select("file_path", "rating", "text"), folder)
 

@@ -1,6 +1,7 @@
-"""Both CSV readers against files that Python's csv module wrote, and landing what they read."""
+"""The CSV readers against files that Python's csv module wrote, and landing what they read."""
 
 import csv
+import gzip
 import io
 import logging
 import random
@@ -10,7 +11,9 @@ import pytest
 from reviewflow.operators.landing import LandingZone
 from reviewflow.plans.ingest import read_review_folder
 from reviewflow.reporting import summary_frame
-from reviewflow.sources.review_csv import delivery_cells, read_csv, read_folder_cells, typed_reviews
+from reviewflow.sources.csv_files import header_names, read_cells, read_csv
+from reviewflow.sources.review_csv import delivery_cells, read_folder_cells, typed_reviews
+from reviewflow.sources.tables import REVIEW_COLUMNS
 from tests.support.odd_rows import CSV_FILES, HEADER
 from tests.support.tables import assert_same_rows, sorted_rows
 
@@ -27,9 +30,23 @@ def write_folder(folder, contents):
     return str(folder)
 
 
+@pytest.fixture
+def read_in_blocks(spark):
+    """Reads a folder as if its files were huge, in blocks of the given size."""
+
+    def read(path, block_bytes, columns=REVIEW_COLUMNS):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+        try:
+            return read_cells(spark, path, columns, whole_file_bytes=0)
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    return read
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL], ids=["minimal", "all"])
-def test_any_cells_survive_writing_and_reading(spark, tmp_path, line_end, quoting):
+def test_any_cells_survive_writing_and_reading(spark, tmp_path, read_in_blocks, line_end, quoting):
     # Made-up cells built from the characters that CSV readers trip over.
     generator = random.Random(7)
     records = [
@@ -44,7 +61,9 @@ def test_any_cells_survive_writing_and_reading(spark, tmp_path, line_end, quotin
 
     from_table = delivery_cells(deliveries(spark, {1: buffer.getvalue()})).drop("file_id")
     from_folder = read_folder_cells(spark, write_folder(tmp_path, [buffer.getvalue()]))
-    for cells in (from_table, from_folder.drop("file_path")):
+    from_blocks = read_in_blocks(str(tmp_path), 10_000)
+    assert any(name.endswith(".parquet") for name in from_blocks.inputFiles())
+    for cells in (from_table, from_folder.drop("file_path"), from_blocks.drop("file_path")):
         rows = cells.collect()
         assert not any("" in row for row in map(tuple, rows))
         assert sorted([cell or "" for cell in row] for row in rows) == expected
@@ -72,6 +91,29 @@ def test_a_stray_quote_does_not_swallow_the_next_record(spark):
     assert sorted_rows(cells.select("review_id", "text")) == [("1", 'a 5" tin'), ("2", "fine")]
 
 
+def test_cells_and_headers_may_span_many_blocks(spark, tmp_path, read_in_blocks, caplog):
+    long_cell = "a line without quotes\r\n\n" * 12
+    first = f'\n"Review\nid",Text.en\n1,"{long_cell}"\n\n2,"say ""tea""\n"\n3\n4,x,surplus'
+    folder = write_folder(tmp_path, [first, first.replace("tea", "jam"), '"Review\nid",Text.en\n5,y'])
+    columns = header_names(spark, folder)
+    assert columns == ["Review\nid", "Text.en"]
+    cells = read_in_blocks(folder, 50, columns)
+    assert "unpaired quotes" not in caplog.text
+    assert_same_rows(cells, read_cells(spark, folder, columns))
+    assert sorted_rows(cells.drop("file_path"))[:2] == [("1", long_cell)] * 2
+
+
+def test_files_that_cannot_be_cut_are_read_whole(spark, tmp_path, read_in_blocks, caplog):
+    # The first two files are deliberately broken: by stray quotes, and by being cut short.
+    two_lines = '2,P,U,N,0,0,4,1,S,"line one\nline two"\n'
+    stray = '1,P,U,N,0,0,5,1,S,a 5" tin\n'
+    contents = [stray + two_lines + stray, two_lines + two_lines[:-2], two_lines * 2]
+    folder = write_folder(tmp_path, [f"{HEADER}\n{content}" for content in contents])
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{two_lines}".encode()))
+    assert_same_rows(read_in_blocks(folder, 60), read_folder_cells(spark, folder))
+    assert caplog.text.count("unpaired quotes") == 2
+
+
 def test_any_csv_can_be_read_with_inferred_types(spark, tmp_path):
     rows = read_csv(spark, write_folder(tmp_path, ['Id,Text\n1,"He said ""hi""\nline two, ok"\n']))
     assert rows.dtypes == [("Id", "int"), ("Text", "string")]
