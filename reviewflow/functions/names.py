@@ -1,6 +1,13 @@
 """Column names that come from the data."""
 
+import re
+
 
 def quoted(name: str) -> str:
     """A name in backticks. CSV headers may hold dots, which Spark would read as field access."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def plain_name(name: str) -> str:
+    """A name that needs no quoting: ``'Review.Text'`` becomes ``'review_text'``."""
+    return re.sub(r"\W", "_", name.strip().lower())

@@ -9,7 +9,8 @@ Three words have a fixed meaning throughout the library:
 
 import json
 import re
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -96,10 +97,15 @@ def value_counts(values: Column) -> Column:
     return _evaluate_once(F.sort_array(values), runs)
 
 
-def labelled_blocks(columns: Sequence[str]) -> Column:
-    """One text holding each column under its name. A null value is empty and keeps its label."""
-    blocks = [F.concat_ws("", F.lit(f"{name}:\n"), name, F.lit("\n\n")) for name in columns]
-    return F.concat(*blocks)
+def labelled_blocks(texts: Mapping[str, Column]) -> Column:
+    """One text holding each of several under its name. A null is empty and keeps its label."""
+    blocks = [(F.lit(f"{name}:\n"), text, F.lit("\n\n")) for name, text in texts.items()]
+    return F.concat_ws("", *chain.from_iterable(blocks))
+
+
+def model_text(texts: Mapping[str, Column]) -> Column:
+    """What a language model gets to read: a single text as it is, or several under their names."""
+    return next(iter(texts.values())) if len(texts) == 1 else labelled_blocks(texts)
 
 
 def blank_separated_count(text: Column) -> Column:

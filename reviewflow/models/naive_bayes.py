@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reviewflow.functions.confidence import top_position
 from reviewflow.functions.numbers import RATINGS
 from reviewflow.functions.text import words
-from reviewflow.operators.scaling import join_vocabulary
+from reviewflow.operators.scaling import join_lookup
 from reviewflow.sources.scratch import materialize
 
 # Every text is given this impossible word once. In training it counts the examples per rating; in
@@ -67,7 +67,7 @@ class NaiveBayes:
         uses = rows.select(id_column, _word_uses(self.stop_words))
         log_joint = F.array(*[self._log_joint(rating) for rating in ratings])
         scores = (
-            join_vocabulary(uses, self.word_counts, "word")
+            join_lookup(uses, self.word_counts, "word")
             .groupBy(id_column)
             .agg(log_joint.alias("log_joint"))
             .withColumn("best", F.array_max("log_joint"))

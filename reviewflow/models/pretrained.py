@@ -1,85 +1,70 @@
-"""Loaders for pretrained language models, for use with ``reviewflow.operators.scorers``.
+"""Pretrained language models as loaders for ``reviewflow.operators.scorers``."""
 
-A loader is a small picklable object. Calling it, which happens on the executors, gives a function
-from a batch of texts to their replies.
-
-The ONNX loaders read a folder in the layout that ``optimum-cli export onnx`` writes. Every executor
-must see it under the same path, through a shared mount or ``spark-submit --archives``.
-"""
-
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
-from pathlib import Path
 
 import numpy as np
-from pyspark import TaskContext
 
 from reviewflow.functions.text import MODEL_INPUT_LIMIT
+from reviewflow.models.checkpoints import Checkpoint, Network
 from reviewflow.operators.scorers import BATCH_SIZE, TextModel
 
 
 @dataclass(frozen=True)
-class OnnxClassifier:
-    """A text classifier from ``model.onnx``, ``tokenizer.json`` and ``config.json``.
+class TextClassifier:
+    """A model that replies with the likeliest of its labels.
 
     A text longer than the model's input is read to its end, in windows whose logits are averaged
     by their length.
     """
 
-    model_dir: str
+    checkpoint: Checkpoint
     max_input_tokens: int = MODEL_INPUT_LIMIT
 
     def __call__(self) -> TextModel:
-        export = _OnnxExport(self.model_dir)
-        export.tokenizer.enable_truncation(self.max_input_tokens)
-        network, labels = export.open("model.onnx"), export.config["id2label"]
+        network = self.checkpoint.classifier()
+        network.tokenizer.no_padding()
+        network.tokenizer.enable_truncation(self.max_input_tokens)
+        labels = {int(index): label for index, label in network.config["id2label"].items()}
 
         def classify(texts: Sequence[str]) -> list[str]:
             windows = [
                 (row, window.ids)
-                for row, encoding in enumerate(export.tokenizer.encode_batch(texts))
+                for row, encoding in enumerate(network.tokenizer.encode_batch(texts))
                 for window in (encoding, *encoding.overflowing)
             ]
             totals = np.zeros((len(texts), len(labels)))
             for chunk in batched(windows, BATCH_SIZE):
                 rows, token_ids = zip(*chunk)
-                inputs = export.pad(token_ids)
-                lengths = inputs["attention_mask"].sum(axis=1, keepdims=True)
-                np.add.at(totals, list(rows), network(**inputs) * lengths)
-            return [labels[str(best)] for best in totals.argmax(axis=1)]
+                lengths = [[len(ids)] for ids in token_ids]
+                np.add.at(totals, list(rows), _run_padded(network, token_ids) * lengths)
+            return [labels[best] for best in totals.argmax(axis=1)]
 
         return classify
 
 
 @dataclass(frozen=True)
-class OnnxGenerator:
+class TokenGenerator:
     """An encoder-decoder model that replies with its likeliest first token.
 
-    Reads ``encoder_model.onnx``, ``decoder_model.onnx``, ``tokenizer.json`` and ``config.json``.
     A prompt longer than the model's input is cut ahead of its last ``closing_tokens``, so that it
     still ends with the question.
     """
 
-    model_dir: str
+    checkpoint: Checkpoint
     max_input_tokens: int = MODEL_INPUT_LIMIT
     closing_tokens: int = 8
 
     def __call__(self) -> TextModel:
-        export = _OnnxExport(self.model_dir)
-        encoder, decoder = export.open("encoder_model.onnx"), export.open("decoder_model.onnx")
-        start_token = export.config["decoder_start_token_id"]
+        network = self.checkpoint.generator()
+        network.tokenizer.no_padding()
+        network.tokenizer.no_truncation()
 
         def generate(prompts: Sequence[str]) -> list[str]:
-            encodings = export.tokenizer.encode_batch(prompts)
-            inputs = export.pad([self._fit(encoding.ids) for encoding in encodings])
-            logits = decoder(
-                input_ids=np.full((len(prompts), 1), start_token, dtype=np.int64),
-                encoder_hidden_states=encoder(**inputs),
-                encoder_attention_mask=inputs["attention_mask"],
-            )
-            return export.tokenizer.decode_batch(logits.argmax(axis=-1).tolist())
+            encodings = network.tokenizer.encode_batch(prompts)
+            logits = _run_padded(network, [self._fit(encoding.ids) for encoding in encodings])
+            return network.tokenizer.decode_batch(logits.argmax(axis=1, keepdims=True).tolist())
 
         return generate
 
@@ -89,42 +74,10 @@ class OnnxGenerator:
         return token_ids[:cut] + token_ids[cut + excess :]
 
 
-class _OnnxExport:
-    """The tokenizer, configuration and networks in one model folder."""
-
-    def __init__(self, model_dir: str):
-        from tokenizers import Tokenizer
-
-        self._folder = Path(model_dir)
-        self.config = json.loads((self._folder / "config.json").read_text(encoding="utf-8"))
-        self.tokenizer = Tokenizer.from_file(str(self._folder / "tokenizer.json"))
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-
-    def pad(self, token_ids: Sequence[Sequence[int]]) -> dict[str, np.ndarray]:
-        """Token lists of any lengths as the rectangular inputs of a network."""
-        lengths = np.array([len(ids) for ids in token_ids])
-        is_token = np.arange(lengths.max()) < lengths[:, None]
-        padded = np.full(is_token.shape, self.config.get("pad_token_id") or 0, dtype=np.int64)
-        padded[is_token] = np.concatenate(token_ids)
-        return {
-            "input_ids": padded,
-            "attention_mask": is_token.astype(np.int64),
-            "token_type_ids": np.zeros_like(padded),
-        }
-
-    def open(self, file_name: str) -> Callable[..., np.ndarray]:
-        """A network as a function that picks the inputs it declares and gives its first output."""
-        import onnxruntime
-
-        options = onnxruntime.SessionOptions()
-        task = TaskContext.get()
-        options.intra_op_num_threads = task.cpus() if task else 1
-        session = onnxruntime.InferenceSession(str(self._folder / file_name), options)
-        declared = [model_input.name for model_input in session.get_inputs()]
-        first_output = [session.get_outputs()[0].name]
-
-        def run(**inputs: np.ndarray) -> np.ndarray:
-            return session.run(first_output, {name: inputs[name] for name in declared})[0]
-
-        return run
+def _run_padded(network: Network, token_ids: Sequence[Sequence[int]]) -> np.ndarray:
+    """The logits for token lists of any lengths."""
+    lengths = np.array([len(ids) for ids in token_ids])
+    is_token = np.arange(lengths.max()) < lengths[:, None]
+    padded = np.full(is_token.shape, network.config.get("pad_token_id") or 0, dtype=np.int64)
+    padded[is_token] = np.concatenate(token_ids)
+    return network.logits(padded, is_token.astype(np.int64))

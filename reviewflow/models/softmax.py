@@ -16,7 +16,7 @@ from reviewflow.functions.confidence import top_position
 from reviewflow.operators.sampling import ClassSizes, class_sizes
 
 # Every iteration is a Spark job. Tasks with fewer rows cost more to schedule than to run.
-_MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -61,10 +61,10 @@ class SoftmaxClassifier:
         )
         if weight:
             regression.setWeightCol(weight)
-        indexed = rows.withColumn("class_index", F.array_position(_listed(classes), rows[label]) - 1)
-        tasks = math.ceil(sum(sizes.values()) / _MIN_ROWS_PER_TASK)
+        index = F.array_position(_listed(classes), rows[label]) - 1
+        tasks = math.ceil(sum(sizes.values()) / MIN_ROWS_PER_TASK)
         pipeline = Pipeline(stages=[*feature_stages, regression])
-        return cls(classes, pipeline.fit(indexed.coalesce(tasks)))
+        return cls(classes, pipeline.fit(rows.withColumn("class_index", index).coalesce(tasks)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest label as ``ml_prediction`` and its probability as ``confidence``.

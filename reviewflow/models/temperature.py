@@ -32,6 +32,7 @@ class _Point(NamedTuple):
     """The mean loss and its first two derivatives at one sharpness, which is 1 / temperature."""
 
     sharpness: float
+    n_rows: int
     loss: float
     slope: float
     curvature: float
@@ -43,12 +44,12 @@ def fit_temperature(rows: DataFrame, label: str) -> TemperatureFit:
     The loss is convex in the sharpness, so a few Newton steps suffice. Each is one aggregate over
     five stored numbers per row.
     """
-    margins = materialize(_log_margins(rows, label))
-    n_rows = margins.count()
-    if not n_rows:
+    evaluate = _loss_curve(materialize(_log_margins(rows, label)))
+    points = evaluate([1 / MAX_TEMPERATURE, 1.0, 1 / MIN_TEMPERATURE])
+    if not points:
         return TemperatureFit(0, None, None, None)
 
-    softest, start, sharpest = _evaluate(margins, [1 / MAX_TEMPERATURE, 1.0, 1 / MIN_TEMPERATURE])
+    softest, start, sharpest = points
     if softest.curvature == 0:
         best = start
     elif softest.slope >= 0:
@@ -56,8 +57,8 @@ def fit_temperature(rows: DataFrame, label: str) -> TemperatureFit:
     elif sharpest.slope <= 0:
         best = sharpest
     else:
-        best = _descend(lambda sharpness: _evaluate(margins, [sharpness])[0], start)
-    return TemperatureFit(n_rows, 1 / best.sharpness, start.loss, min(best.loss, start.loss))
+        best = _descend(lambda sharpness: evaluate([sharpness])[0], start)
+    return TemperatureFit(start.n_rows, 1 / best.sharpness, start.loss, min(best.loss, start.loss))
 
 
 def _log_margins(rows: DataFrame, label: str) -> DataFrame:
@@ -75,18 +76,20 @@ def _log_margins(rows: DataFrame, label: str) -> DataFrame:
     return rows.where(is_rating(F.col(label)) & is_usable(probability)).select(*margins)
 
 
-def _evaluate(margins: DataFrame, sharpnesses: Sequence[float]) -> list[_Point]:
+def _loss_curve(margins: DataFrame) -> Callable[[Sequence[float]], list[_Point]]:
+    """A function that gives the points at some sharpnesses, in rising order, from one pass."""
     columns = [F.col(name) for name in margins.columns]
+    odds = [F.exp(margin * F.col("sharpness")) for margin in columns]
+    total = sum(odds)
+    mean = sum(o * margin for o, margin in zip(odds, columns)) / total
+    square = sum(o * margin * margin for o, margin in zip(odds, columns)) / total
+    figures = [F.count("*"), F.avg(F.log(total)), F.avg(mean), F.avg(square - mean * mean)]
 
-    def point(sharpness: float) -> Column:
-        odds = [F.exp(margin * sharpness) for margin in columns]
-        total = sum(odds)
-        mean = sum(o * margin for o, margin in zip(odds, columns)) / total
-        square = sum(o * margin * margin for o, margin in zip(odds, columns)) / total
-        return F.array(F.avg(F.log(total)), F.avg(mean), F.avg(square - mean * mean))
+    def evaluate(sharpnesses: Sequence[float]) -> list[_Point]:
+        trials = margins.withColumn("sharpness", F.explode(F.lit(list(sharpnesses))))
+        return sorted(_Point(*row) for row in trials.groupBy("sharpness").agg(*figures).collect())
 
-    results = margins.agg(*map(point, sharpnesses)).first()
-    return [_Point(sharpness, *result) for sharpness, result in zip(sharpnesses, results)]
+    return evaluate
 
 
 def _descend(evaluate: Callable[[float], _Point], point: _Point) -> _Point:

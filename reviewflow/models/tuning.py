@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reviewflow.functions.draws import SEED, uniform_draw
 from reviewflow.functions.text import terms
 from reviewflow.models.rating import ModelSettings, RatingModel
+from reviewflow.models.softmax import MIN_ROWS_PER_TASK
 from reviewflow.operators.features import hash_terms
 from reviewflow.operators.metrics import overall_quality
 from reviewflow.operators.sampling import class_sizes
@@ -47,6 +48,9 @@ def cross_validate(
     and each fit takes its IDF from its own train folds.
     """
     counts = _store_counts(examples, key, settings, bucket_counts, folds, seed)
+    n_rows = counts.count()
+    # Fits that run side by side keep the cores busy with that many fewer tasks each.
+    counts = counts.coalesce(1 + n_rows // (MIN_ROWS_PER_TASK * concurrent_fits))
     fold = F.col("fold")
     train_sizes = [class_sizes(counts.where(fold != held), "rating") for held in range(folds)]
 
@@ -64,7 +68,6 @@ def cross_validate(
             choice: [pool.submit(held_out_f1, *choice, held) for held in range(folds)]
             for choice in product(bucket_counts, penalties)
         }
-    n_rows = counts.count()
     candidates = []
     for (n_buckets, penalty), runs in trials.items():
         scores = [f1 for run in runs if (f1 := run.result()) is not None]
@@ -83,8 +86,11 @@ def _store_counts(
 ) -> DataFrame:
     """``rating``, ``fold`` and a vector ``c_tf_n`` for each text column and bucket count."""
     fold = F.floor(uniform_draw(key, "fold", seed) * folds).alias("fold")
-    stemmed = [terms(F.col(name), settings.stop_words).alias(name) for name in settings.text_columns]
-    rows = examples.select("rating", fold, *stemmed)
+    rows = examples.select(
+        "rating",
+        fold,
+        *[terms(F.col(name), settings.stop_words).alias(name) for name in settings.text_columns],
+    )
     for name, n_buckets in product(settings.text_columns, bucket_counts):
         rows = hash_terms(rows, F.col(name), f"{name}_tf_{n_buckets}", n_buckets)
     return materialize(rows.drop(*settings.text_columns))

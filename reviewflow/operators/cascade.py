@@ -11,7 +11,7 @@ from reviewflow.functions.confidence import (
     is_usable,
     top_position,
 )
-from reviewflow.functions.text import labelled_blocks
+from reviewflow.functions.text import model_text
 
 # A second stage gets rows with ``text_col`` and returns each of them with ``llm_prediction``,
 # which is null where it abstains.
@@ -32,8 +32,7 @@ def with_prediction(rows: DataFrame) -> DataFrame:
 
 def with_model_text(rows: DataFrame, text_columns: Sequence[str]) -> DataFrame:
     """Add ``text_col``: a single text column as it is, or several under their names."""
-    text = F.col(text_columns[0]) if len(text_columns) == 1 else labelled_blocks(text_columns)
-    return rows.withColumn("text_col", text)
+    return rows.withColumn("text_col", model_text({name: F.col(name) for name in text_columns}))
 
 
 def split_by_confidence(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewflow.functions.names import quoted
 from reviewflow.functions.numbers import integer_part
-from reviewflow.reporting import report_rows
+from reviewflow.reporting import report, report_rows
 
 MAX_NULL_RATIO = 0.7
 
@@ -56,6 +56,12 @@ def profile_nulls(rows: DataFrame, max_null_ratio: float = MAX_NULL_RATIO) -> Da
     return counts.withColumns({"null_ratio": ratio, "decision": decision})
 
 
+def report_null_shares(rows: DataFrame, max_null_ratio: float = MAX_NULL_RATIO) -> None:
+    """Log the null share of columns that a job cannot do without, flagging mostly empty ones."""
+    flag = (F.col("null_ratio") > max_null_ratio).alias("mostly_empty")
+    report("Nulls per column", profile_nulls(rows).drop("decision").select("*", flag))
+
+
 def prune_nulls(rows: DataFrame, max_null_ratio: float = MAX_NULL_RATIO) -> DataFrame:
     """Drop the mostly empty columns, then the rows with a null in a column that stays."""
     profile = profile_nulls(rows, max_null_ratio)

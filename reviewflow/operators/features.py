@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.functions.text import terms
-from reviewflow.operators.scaling import join_vocabulary
+from reviewflow.operators.scaling import join_lookup
 from reviewflow.sources.scratch import materialize
 
 N_BUCKETS = 2000
@@ -106,4 +106,4 @@ def weigh_terms(term_counts: DataFrame, term: str, n_documents: Column) -> DataF
     stored = materialize(term_counts)
     vocabulary = stored.groupBy(term).agg(F.count("*").alias("doc_freq"))
     weight = F.col("tf") * idf(n_documents, F.col("doc_freq"))
-    return join_vocabulary(stored, vocabulary, term).withColumn("weight", weight)
+    return join_lookup(stored, vocabulary, term).withColumn("weight", weight)

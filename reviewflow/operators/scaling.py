@@ -35,25 +35,25 @@ def top_per_group(
     return rows.withColumn(rank_column, rank).where(F.col(rank_column) <= count)
 
 
-def join_vocabulary(
-    uses: DataFrame, vocabulary: DataFrame, word: str, broadcast_bytes: int = BROADCAST_BYTES
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Inner join of word uses with a table of one row of numbers per word.
+    """Inner join of rows, whose keys may be hot, with a table of one row of numbers per key.
 
-    A vocabulary that measures at most ``broadcast_bytes`` is broadcast. Of a larger one only the
-    common words are: those whose share of the uses is at least their entry's share of the budget,
-    so that together they cannot exceed it. The other words are too rare to skew a shuffle join.
+    A lookup that measures at most ``broadcast_bytes`` is broadcast. Of a larger one only the hot
+    keys are: those whose share of the rows is at least their entry's share of the budget, so that
+    together they cannot exceed it. The other keys are too rare to skew a shuffle join.
 
     Both inputs are read more than once, so they should be stored tables or cheap to derive.
     """
-    fixed_bytes = _ENTRY_OVERHEAD_BYTES + _FIELD_BYTES * len(vocabulary.columns)
-    entry_bytes = 2 * F.octet_length(word).cast("bigint") + fixed_bytes
-    if (vocabulary.agg(F.sum(entry_bytes)).first()[0] or 0) <= broadcast_bytes:
-        return uses.join(F.broadcast(vocabulary), word)
-
-    uses_per_byte = uses.count() / broadcast_bytes
-    common = uses.groupBy(word).count().where(F.col("count") >= entry_bytes * uses_per_byte)
-    common_words = F.broadcast(common.select(word))
-    common_entries = F.broadcast(vocabulary.join(common_words, word, "left_semi"))
-    rare_uses = uses.join(common_words, word, "left_anti")
-    return uses.join(common_entries, word).unionByName(rare_uses.join(vocabulary, word))
+    fixed_bytes = _ENTRY_OVERHEAD_BYTES + _FIELD_BYTES * len(lookup.columns)
+    entry_bytes = 2 * F.octet_length(F.col(key).cast("string")).cast("bigint") + fixed_bytes
+    if (lookup.agg(F.sum(entry_bytes)).first()[0] or 0) <= broadcast_bytes:
+        return rows.join(F.broadcast(lookup), key)
+
+    rows_per_byte = rows.count() / broadcast_bytes
+    hot = rows.groupBy(key).count().where(F.col("count") >= entry_bytes * rows_per_byte)
+    hot_keys = F.broadcast(hot.select(key))
+    hot_entries = F.broadcast(lookup.join(hot_keys, key, "left_semi"))
+    other_rows = rows.join(hot_keys, key, "left_anti")
+    return rows.join(hot_entries, key).unionByName(other_rows.join(lookup, key))

@@ -17,7 +17,7 @@ from reviewflow.functions.replies import (
 from reviewflow.functions.text import look_up_tokens, tokens
 from reviewflow.operators.cascade import Scorer
 from reviewflow.operators.reply_log import with_answers
-from reviewflow.operators.scaling import join_vocabulary
+from reviewflow.operators.scaling import join_lookup
 
 # A text model answers a batch of texts with one reply each. Only its loader travels to the
 # executors, where it is called once per task.
@@ -56,6 +56,21 @@ def prompt_model_scorer(
     return score
 
 
+def evenly_spread(scorer: Scorer) -> Scorer:
+    """The scorer, with its rows first dealt out evenly over all cores.
+
+    Next to the calls of a language model the shuffle costs nothing, and no executor idles because
+    the doubtful reviews happen to lie in a few files.
+    """
+
+    def score(rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return scorer(rows.repartition(max(partitions, spark.sparkContext.defaultParallelism)))
+
+    return score
+
+
 def logged_reply_scorer(replies: DataFrame, model: str) -> Scorer:
     """Score with the answers that ``model`` has already given, matched by ``review_id``."""
 
@@ -114,7 +129,7 @@ def ask_model(
 
 
 def _call_model(model: TextModel, texts: Sequence[str]) -> list[tuple[str | None, str | None]]:
-    """``(reply, error)`` per text. After a failure each text is tried alone, to find the culprit."""
+    """``(reply, error)`` per text. After a failure each is tried alone, to find the culprit."""
     try:
         replies = zip(texts, model(texts), strict=True)
         return [(None if reply is None else str(reply), None) for _, reply in replies]
@@ -133,6 +148,6 @@ def _inline_mean_stars(rows: DataFrame, stars_of: dict[str, int]) -> DataFrame:
 def _joined_mean_stars(rows: DataFrame, word_stars: DataFrame) -> DataFrame:
     keyed = rows.withColumn("row_digest", F.sha2(F.to_json(F.struct("*")), 256))
     uses = keyed.select("row_digest", F.explode(tokens(F.col("text_col"))).alias("word"))
-    found = join_vocabulary(uses, word_stars, "word")
+    found = join_lookup(uses, word_stars, "word")
     means = found.groupBy("row_digest").agg(F.avg("stars").alias("mean_stars"))
     return keyed.join(means, "row_digest", "left")

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.functions.confidence import CONFIDENCE_THRESHOLD
-from reviewflow.functions.text import normalize
+from reviewflow.functions.names import plain_name
+from reviewflow.functions.text import model_text, normalize
 from reviewflow.models.holdout import Sampling, train_and_score
 from reviewflow.models.rating import ModelSettings, RatingModel
-from reviewflow.operators.cascade import Scorer, relabel, summarize_routes, with_model_text
+from reviewflow.operators.cascade import Scorer, relabel, summarize_routes
+from reviewflow.operators.cleaning import report_null_shares
 from reviewflow.operators.metrics import class_accuracy, overall_quality, stack_predictions
 from reviewflow.operators.preprocessing import distinct_examples, with_rating
 from reviewflow.operators.scorers import word_list_scorer
 from reviewflow.plans.inputs import read_deliveries
 from reviewflow.reporting import report
+from reviewflow.sources.csv_files import header_names, read_cells
 from reviewflow.sources.review_csv import delivery_cells
 from reviewflow.sources.scratch import output_folder, store
 from reviewflow.sources.tables import read_stop_words, read_table
@@ -45,14 +48,14 @@ def rate_reviews(
     cover the test rows: the size of each route, and their quality before and after relabelling.
     """
     columns = ["rating", *settings.text_columns]
-    examples = distinct_examples(with_rating(reviews).select(columns), settings.long_columns)
+    examples = distinct_examples(
+        with_rating(reviews).select(columns), settings.long_columns, min_tokens=settings.min_tokens
+    )
     model, rows = train_and_score(examples, columns, settings, sampling)
 
     is_test = F.col("split") == "test"
-    held_out = with_model_text(rows.where(is_test), settings.text_columns)
-    relabelled = relabel(
-        held_out.withColumn("text_col", normalize(F.col("text_col"))), scorer, threshold
-    )
+    text = model_text({name: normalize(F.col(name)) for name in settings.text_columns})
+    relabelled = relabel(rows.where(is_test).withColumn("text_col", text), scorer, threshold)
     everything = rows.where(~is_test).unionByName(relabelled, allowMissingColumns=True)
     folder = output_folder(reviews.sparkSession, output_dir, "ratings")
     predictions = store(
@@ -72,8 +75,35 @@ def rate_reviews(
     )
 
 
+def rate_csv_files(
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str,
+    settings: ModelSettings,
+    scorer: Scorer,
+    label_column: str = "score",
+    sampling: Sampling = Sampling(),
+    threshold: float = CONFIDENCE_THRESHOLD,
+) -> RatingRun:
+    """Run :func:`rate_reviews` on any CSV file or folder, save its model and log its reports.
+
+    Columns are found by the :func:`plain_name` of their header, and the others are never read.
+    """
+    names = [plain_name(name) for name in header_names(spark, csv_path)]
+    if missing := [name for name in (label_column, *settings.text_columns) if name not in names]:
+        raise ValueError(f"{csv_path} has no column {missing[0]}, only {names}")
+    reviews = read_cells(spark, csv_path, names).select(
+        F.col(label_column).alias("score"), *settings.text_columns
+    )
+    report_null_shares(with_rating(reviews).drop("score"))
+    run = rate_reviews(reviews, settings, scorer, output_dir, sampling, threshold)
+    run.model.save(spark, f"{output_dir}/model")
+    log_reports(run)
+    return run
+
+
 def log_reports(run: RatingRun) -> None:
-    """Compute the three reports of a run and log them."""
+    """Log the three reports of a run."""
     report("Test rows per route", run.routes)
     report("Overall quality", run.quality.orderBy(F.desc("relabelling")))
     report("Accuracy per rating", run.quality_by_rating.orderBy(F.desc("relabelling"), "rating"))

@@ -20,6 +20,7 @@ from reviewflow.operators.resumable import score_resumably
 from reviewflow.operators.scaling import spread
 from reviewflow.operators.scorers import (
     ModelLoader,
+    evenly_spread,
     logged_reply_scorer,
     prompt_model_scorer,
     sentiment_model_scorer,
@@ -133,8 +134,8 @@ def relabel_with_sentiment_model(
     threshold: float = CONFIDENCE_THRESHOLD,
 ) -> DataFrame:
     """Keep confident ratings and run a pretrained five-star classifier over the others."""
-    predictions = spread(read_predictions(spark, data_dir), "review_id")
-    return _cascade(predictions, sentiment_model_scorer(load_model), text_columns, threshold)
+    scorer = evenly_spread(sentiment_model_scorer(load_model))
+    return _cascade(read_predictions(spark, data_dir), scorer, text_columns, threshold)
 
 
 def relabel_with_prompt_model(
@@ -145,8 +146,8 @@ def relabel_with_prompt_model(
     threshold: float = CONFIDENCE_THRESHOLD,
 ) -> DataFrame:
     """Keep confident ratings and prompt a pretrained text model for the others."""
-    predictions = spread(read_predictions(spark, data_dir), "review_id")
-    return _cascade(predictions, prompt_model_scorer(load_model), text_columns, threshold)
+    scorer = evenly_spread(prompt_model_scorer(load_model))
+    return _cascade(read_predictions(spark, data_dir), scorer, text_columns, threshold)
 
 
 def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.functions.text import MIN_TOKENS, tokens, without_stop_words
@@ -12,10 +12,10 @@ from reviewflow.operators.cleaning import (
     merge_copies,
     profile_nulls,
     prune_nulls,
+    report_null_shares,
 )
 from reviewflow.operators.preprocessing import preprocess, with_rating
 from reviewflow.plans.inputs import read_reviews
-from reviewflow.reporting import report
 from reviewflow.sources.scratch import output_folder, store
 from reviewflow.sources.tables import REVIEW_COLUMNS, read_stop_words, read_table
 
@@ -31,12 +31,13 @@ def cast_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in every column of the reviews and the feed, and say what to do about them."""
-    stored, feed = (
-        profile_nulls(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("reviews", "review_feed")
-    )
-    return stored.unionByName(feed)
+    """Count the nulls in every column of the reviews and the feed, and say what to do."""
+
+    def profile(name: str) -> DataFrame:
+        columns = profile_nulls(read_table(spark, data_dir, name))
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    return profile("reviews").unionByName(profile("review_feed"))
 
 
 def prune_null_columns_and_rows(
@@ -64,7 +65,7 @@ def preprocess_reviews(
     """
     unused = [name for name in REVIEW_COLUMNS if name not in ("review_id", *text_columns)]
     reviews = drop_columns(with_rating(read_table(spark, data_dir, "reviews")), unused)
-    report("Nulls per column", profile_nulls(reviews.drop("review_id")))
+    report_null_shares(reviews.drop("review_id"))
     ordered = reviews.select("review_id", "rating", *text_columns)
     return preprocess(ordered, text_columns, read_stop_words(spark, data_dir), "review_id")
 
@@ -88,14 +89,11 @@ def preprocessing_funnel(
         )
     )
     complete = F.col("digest").isNotNull()
-
-    def distinct_texts(condition: Column) -> Column:
-        return F.count_if(complete & condition)
-
+    long_enough = complete & F.col("is_long")
     return texts.groupBy("rating").agg(
         F.sum("copies").alias("raw_rows"),
         F.sum(F.when(complete, F.col("copies")).otherwise(0)).alias("complete_rows"),
         F.count_if(complete).alias("distinct_rows"),
-        distinct_texts(F.col("is_long")).alias("long_rows"),
-        distinct_texts(F.col("is_long") & F.col("is_featureless")).alias("featureless_rows"),
+        F.count_if(long_enough).alias("long_rows"),
+        F.count_if(long_enough & F.col("is_featureless")).alias("featureless_rows"),
     )

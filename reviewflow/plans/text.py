@@ -67,8 +67,8 @@ def combine_text_columns(
     spark: SparkSession, data_dir: str, text_columns: Sequence[str] = TEXT_COLUMNS
 ) -> DataFrame:
     """Join the text columns, each under its name, into one input for a language model."""
-    reviews = read_table(spark, data_dir, "reviews")
-    return reviews.select("review_id", labelled_blocks(text_columns).alias("text_col"))
+    combined = labelled_blocks({name: F.col(name) for name in text_columns})
+    return read_table(spark, data_dir, "reviews").select("review_id", combined.alias("text_col"))
 
 
 def truncate_model_input(

@@ -1,4 +1,4 @@
-"""Small summaries: logging them to the ``reviewflow`` logger, and returning them as DataFrames."""
+"""Small summaries: logged to the ``reviewflow`` logger, or returned as DataFrames."""
 
 import logging
 from collections.abc import Iterable, Sequence
@@ -13,9 +13,17 @@ MAX_LOGGED_ROWS = 100
 MAX_CELL_WIDTH = 40
 
 
+def show_reports() -> None:
+    """Turn the jobs' reports on. They go to standard error, unless logging is already set up."""
+    log.setLevel(logging.INFO)
+    if not log.hasHandlers():
+        log.addHandler(logging.StreamHandler())
+
+
 def report(title: str, summary: DataFrame, max_rows: int = MAX_LOGGED_ROWS) -> None:
-    """Compute ``summary`` and log up to ``max_rows`` of it as a table."""
-    report_rows(title, summary.columns, summary.take(max_rows))
+    """Log up to ``max_rows`` of ``summary`` as a table. It is computed only if reports are on."""
+    if log.isEnabledFor(logging.INFO):
+        report_rows(title, summary.columns, summary.take(max_rows))
 
 
 def report_rows(title: str, columns: Sequence[str], rows: Iterable[Sequence[object]]) -> None:

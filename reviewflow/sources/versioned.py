@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,8 +19,10 @@ class VersionedTable:
     """Numbered folders under ``path``, of which readers see only the completely written ones.
 
     Every attempt to write goes to a folder of its own and nothing is ever overwritten, so a run
-    that stops halfway leaves the table as it was. Read it with :meth:`latest` when each version is
-    a whole snapshot, and with :meth:`read_all` when each one adds rows. One writer at a time.
+    that stops halfway leaves the table as it was. One writer at a time.
+
+    Read it with :meth:`latest` if each version is a whole snapshot, with :meth:`read_all` if each
+    adds rows, and with :meth:`latest_partitions` if each replaces some partitions.
     """
 
     spark: SparkSession
@@ -30,35 +33,51 @@ class VersionedTable:
         """The folder of every complete version."""
         return self._folders("*")
 
+    def partitions(self, column: str) -> list[dict[int, str]]:
+        """For each value of a partition column, its folder in every version that has it."""
+        numbers = {folder: number for number, folder in self.versions().items()}
+        by_value = defaultdict(dict)
+        for folder in matching_paths(self.spark, f"{self.path}/version=*/{column}=*"):
+            version_folder, _, value = folder.rpartition("/")
+            if version_folder in numbers:
+                by_value[value][numbers[version_folder]] = folder
+        return list(by_value.values())
+
     def write(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Add the next version, or the given one. A version that is written twice counts once."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
+        folder = f"{self.path}/version={version}_{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*partition_by).parquet(f"{self.path}/version={version}_{uuid.uuid4().hex}")
+        writer.partitionBy(*partition_by).parquet(folder)
 
     def read(self, version: int) -> DataFrame:
         """The rows of one version."""
-        return self._read([self._folders(str(version))[version]])
+        return self.read_folders([self._folders(str(version))[version]])
 
     def latest(self) -> DataFrame:
         """The rows of the newest version; none if the table has no version yet."""
         versions = self.versions()
-        return self._read([versions[max(versions)]] if versions else [])
+        return self.read_folders([versions[max(versions)]] if versions else [])
+
+    def latest_partitions(self, column: str) -> DataFrame:
+        """The rows of each partition, from the newest version that has it."""
+        return self.read_folders([folders[max(folders)] for folders in self.partitions(column)])
 
     def read_all(self) -> DataFrame:
         """The rows of all versions together."""
-        return self._read(list(self.versions().values()))
+        return self.read_folders(list(self.versions().values()))
 
-    def _folders(self, number: str) -> dict[int, str]:
-        markers = matching_paths(self.spark, f"{self.path}/version={number}_*/_SUCCESS")
-        found = filter(None, map(_COMMITTED.fullmatch, markers))
-        return {int(match["number"]): match["folder"] for match in found}
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the folders that :meth:`versions` or :meth:`partitions` name."""
         reader = self.spark.read.schema(self.schema)
         if not folders:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(*folders).drop("version")
+
+    def _folders(self, number: str) -> dict[int, str]:
+        markers = matching_paths(self.spark, f"{self.path}/version={number}_*/_SUCCESS")
+        found = filter(None, map(_COMMITTED.fullmatch, markers))
+        return {int(match["number"]): match["folder"] for match in found}

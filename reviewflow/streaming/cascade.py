@@ -1,5 +1,12 @@
-"""The cascade over two streams: first-stage predictions and the sentiment model's replies."""
+"""The cascade over two streams: first-stage predictions and the sentiment model's replies.
 
+Only the timestamps decide a match, and either side may arrive at any time. A stream-stream join
+would have to drop late rows at a watermark, or keep every row in its state stores for ever. So
+each micro-batch files its rows under the day on which they can matter, as a few numbers without
+text, and only the days that gained rows are matched again.
+"""
+
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +15,20 @@ from pyspark.sql import functions as F
 from reviewflow.functions.confidence import CONFIDENCE_THRESHOLD, is_confident
 from reviewflow.operators.cascade import cascaded_rating, split_by_confidence, with_prediction
 from reviewflow.operators.reply_log import call_rating
+from reviewflow.operators.scaling import join_lookup
 from reviewflow.sources.scratch import output_folder
 from reviewflow.sources.tables import BATCH_BYTES, stream_table
 from reviewflow.sources.versioned import VersionedTable
-from reviewflow.streaming.runtime import append_rows
+from reviewflow.streaming.runtime import drain
 
 REPLY_WINDOW = timedelta(hours=1)
-SALTS = 4
 
 _PREDICTION = ("review_id", "ml_prediction", "confidence")
+_REPLY = ("review_id", "reply_id", "replied_at", "answer")
+_RATING_SCHEMA = (
+    "review_id bigint, ml_prediction int, confidence double, llm_prediction int, outcome string, "
+    "day date"
+)
 
 
 def stream_cascade(
@@ -25,58 +37,77 @@ def stream_cascade(
     output_dir: str | None = None,
     threshold: float = CONFIDENCE_THRESHOLD,
     batch_bytes: int = BATCH_BYTES,
-    salts: int = SALTS,
 ) -> DataFrame:
-    """Give each doubtful prediction the first usable reply made within an hour of it.
-
-    Only the timestamps count, and the deciding reply may arrive at any time. The stream therefore
-    logs each prediction and each timely reply as it finds them, and every run ends by settling
-    that log into a table with one row per review.
-    """
-    predictions = with_prediction(stream_table(spark, data_dir, "scored_reviews", batch_bytes))
-    replies = stream_table(spark, data_dir, "model_replies", batch_bytes)
-    _, doubtful = split_by_confidence(predictions, threshold)
-    findings = predictions.select(*_PREDICTION).unionByName(
-        _timely_replies(doubtful, replies, salts), allowMissingColumns=True
+    """Give each doubtful prediction the first usable reply made within an hour of it."""
+    events = _events_by_day(
+        with_prediction(stream_table(spark, data_dir, "scored_reviews", batch_bytes)),
+        stream_table(spark, data_dir, "model_replies", batch_bytes),
     )
     folder = output_folder(spark, output_dir, "cascaded-reviews")
-    settled = _settle(append_rows(findings, folder), threshold)
-    table = VersionedTable(spark, f"{folder}/settled", settled.schema)
-    table.write(settled)
-    return table.latest()
+    ratings = VersionedTable(spark, f"{folder}/ratings", _RATING_SCHEMA)
+    matcher = _Matcher(VersionedTable(spark, f"{folder}/events", events.schema), ratings, threshold)
+    drain(spark, events.writeStream.foreachBatch(matcher.add_batch), folder)
+    matcher.match_changed_days()
+    return ratings.latest_partitions("day").drop("day")
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    """Keeps ``ratings`` in step with ``events``. Both number their versions by micro-batch."""
+
+    events: VersionedTable
+    ratings: VersionedTable
+    threshold: float
 
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """File a micro-batch, and match if at least half of the work would be new.
 
-def _timely_replies(doubtful: DataFrame, replies: DataFrame, salts: int) -> DataFrame:
-    """Join the two streams, keeping a few numbers per row and no text in the state.
+        That condition keeps the cost of a long backlog linear, even if every batch has every day.
+        """
+        self.events.write(rows, batch_id, partition_by=["day"])
+        self.match_changed_days(min_new_share=0.5)
 
-    The replies to one review are dealt out over ``salts`` keys, each with a copy of the prediction,
-    so that a storm of retries does not land on one state store.
-    """
-    waiting = doubtful.select(
-        *_PREDICTION, "scored_at", F.explode(F.lit(list(range(salts)))).alias("salt")
+    def match_changed_days(self, min_new_share: float = 0.0) -> None:
+        """Replace the ratings of the days that have gained events since the last match."""
+        last_matched = max(self.ratings.versions(), default=-1)
+        days = [day for day in self.events.partitions("day") if max(day) > last_matched]
+        folders = [folder for day in days for folder in day.values()]
+        new = [batch_id for day in days for batch_id in day if batch_id > last_matched]
+        if new and len(new) >= min_new_share * len(folders):
+            matched = _match(self.events.read_folders(folders), self.threshold)
+            self.ratings.write(matched.hint("rebalance", "day"), max(new), partition_by=["day"])
+
+
+def _events_by_day(predictions: DataFrame, replies: DataFrame) -> DataFrame:
+    """Predictions and usable replies. A reply just after midnight also serves the day before."""
+    replied_at = F.col("replied_at")
+    days = F.sequence(F.to_date(replied_at - REPLY_WINDOW), F.to_date(replied_at))
+    usable = replies.withColumn("answer", call_rating("sentiment")).where("answer IS NOT NULL")
+    return predictions.select(
+        *_PREDICTION, "scored_at", F.to_date("scored_at").alias("day")
+    ).unionByName(usable.select(*_REPLY, F.explode(days).alias("day")), allowMissingColumns=True)
+
+
+def _match(events: DataFrame, threshold: float) -> DataFrame:
+    """One final row for each prediction among the events."""
+    scored_at, answer = F.col("scored_at"), F.col("answer")
+    predictions = events.where(scored_at.isNotNull()).select(*_PREDICTION, scored_at, "day")
+    replies = events.where(scored_at.isNull()).select(*_REPLY)
+    _, doubtful = split_by_confidence(predictions, threshold)
+    first_answers = (
+        join_lookup(replies, doubtful.select("review_id", scored_at), "review_id")
+        .where(F.col("replied_at").between(scored_at, scored_at + REPLY_WINDOW))
+        .groupBy("review_id")
+        .agg(F.min_by(answer, "reply_id").alias("answer"))
     )
-    usable = replies.select(
-        "review_id",
-        F.pmod(F.hash("reply_id"), F.lit(salts)).alias("salt"),
-        "reply_id",
-        "replied_at",
-        call_rating("sentiment").alias("answer"),
-    ).where(F.col("answer").isNotNull())
-    in_time = F.col("replied_at").between(F.col("scored_at"), F.col("scored_at") + REPLY_WINDOW)
-    matches = waiting.join(usable, ["review_id", "salt"]).where(in_time)
-    return matches.select(*_PREDICTION, "reply_id", "answer")
-
-
-def _settle(findings: DataFrame, threshold: float) -> DataFrame:
-    answer = F.col("answer")
     outcome = (
         F.when(is_confident(F.col("confidence"), threshold), "kept")
         .when(answer.isNotNull(), "relabelled")
         .otherwise("abstained")
     )
-    first_answers = findings.groupBy(*_PREDICTION).agg(F.min_by(answer, "reply_id").alias("answer"))
-    return first_answers.select(
+    return predictions.join(first_answers, "review_id", "left").select(
         *_PREDICTION,
         cascaded_rating(answer, threshold).alias("llm_prediction"),
         outcome.alias("outcome"),
+        "day",
     )

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from reviewflow.reporting import show_reports
 from reviewflow.session import build_session
 from tests.support.odd_rows import ODD_TABLES
 from tests.support.tables import write_tables
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    show_reports()
     yield session
     session.stop()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewflow.operators.cleaning import cast_column, drop_columns, merge_copies, prune_nulls
 from reviewflow.operators.features import add_term_counts, fit_idf
 from reviewflow.operators.metrics import overall_quality
-from reviewflow.operators.scaling import join_vocabulary, top_per_group
+from reviewflow.operators.scaling import join_lookup, top_per_group
 from reviewflow.plans.cleaning import preprocess_reviews
 from reviewflow.plans.inputs import read_documents, read_predictions
 from reviewflow.reporting import summary_frame
@@ -79,7 +79,7 @@ def test_vocabulary_join_is_exact_whatever_is_broadcast(spark, broadcast_bytes):
     word = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).cast("string")
     uses = spark.range(3000).withColumn("word", word)
     vocabulary = spark.range(400).selectExpr("string(id) AS word", "id * 2 AS number")
-    joined = join_vocabulary(uses, vocabulary, "word", broadcast_bytes)
+    joined = join_lookup(uses, vocabulary, "word", broadcast_bytes)
     assert_same_rows(joined, uses.join(vocabulary, "word"))
 
 

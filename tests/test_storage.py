@@ -48,6 +48,14 @@ def test_versions_are_snapshots_or_additions(spark, tmp_path):
     assert sorted_rows(table.read_all()) == [(0,), (1,), (2,)]
 
 
+def test_a_version_may_replace_some_partitions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, parity int")
+    for start, end in [(0, 4), (7, 8), (9, 10)]:
+        table.write(spark.range(start, end).withColumn("parity", F.col("id") % 2), None, ["parity"])
+    (Path(table.versions()[2].removeprefix("file:")) / "_SUCCESS").unlink()
+    assert sorted_rows(table.latest_partitions("parity")) == [(0, 0), (2, 0), (7, 1)]
+
+
 def test_a_failed_or_unfinished_write_stays_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     table.write(spark.range(1))

@@ -1,6 +1,7 @@
 """Streams end in the right table under any arrival order, any batch size and a crash."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from reviewflow.models.rating import RatingModel
 from reviewflow.operators.preprocessing import with_rating
 from reviewflow.plans.inputs import read_messages
 from reviewflow.sources.review_csv import read_folder_cells
+from reviewflow.sources.versioned import VersionedTable
 from reviewflow.streaming import cascade, ingest, monitoring, results_sql, scoring
-from tests.support.odd_rows import CSV_FILES, ODD_TABLES
-from tests.support.tables import assert_same_rows, run_sql, write_tables
+from tests.support.odd_rows import CSV_FILES, NOON, ODD_TABLES
+from tests.support.tables import assert_same_rows, run_sql, sorted_rows, write_tables
 
 EXPECTED = {
     ingest.stream_preprocess_reviews: results_sql.TRAINING_EXAMPLES,
@@ -62,6 +64,41 @@ def test_disorder_and_a_crash_change_nothing(spark, odd_dir, tmp_path, job):
     assert_same_rows(run_in_disorder(spark, job, tmp_path), run_sql(odd_dir, EXPECTED[job]))
 
 
+def doubtful_review(review_id, scored_at):
+    """A prediction that needs a second opinion."""
+    return {"review_id": review_id, "probability": [0.2] * 5, "scored_at": scored_at}
+
+
+def test_a_late_reply_rewrites_only_the_day_of_its_review(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    midnight = datetime(2024, 1, 2)
+
+    def answers(**arrivals):
+        result = cascade.stream_cascade(spark, write_tables(data, **arrivals), str(output))
+        return sorted_rows(result.select("review_id", "llm_prediction"))
+
+    def reply(reply_id, label):
+        call = {"review_id": 0, "model_name": "sentiment", "replied_at": midnight}
+        return call | {"reply_id": reply_id, "reply": label}
+
+    reviews = [doubtful_review(i, midnight + timedelta(days=5 * i, minutes=-30)) for i in range(2)]
+    assert answers(scored_reviews=reviews, model_replies=[reply(8, "2")]) == [(0, 2), (1, None)]
+    assert answers(model_replies=[reply(7, "4")]) == answers() == [(0, 4), (1, None)]
+    written = sorted((output / "ratings").glob("version=*/day=*"))
+    assert [folder.name for folder in written] == [f"day=2024-01-0{day}" for day in (1, 6, 1)]
+
+
+def test_a_backlog_for_one_day_is_not_matched_again_after_every_batch(spark, tmp_path):
+    for review_id in range(7):
+        write_tables(tmp_path / "data", scored_reviews=[doubtful_review(review_id, NOON)])
+    result = cascade.stream_cascade(
+        spark, str(tmp_path / "data"), str(tmp_path / "output"), batch_bytes=ONE_FILE
+    )
+    assert result.count() == 7
+    ratings = VersionedTable(spark, str(tmp_path / "output" / "ratings"), result.schema)
+    assert sorted(ratings.versions()) == [0, 1, 3, 6]
+
+
 def test_streamed_ratings_equal_those_of_the_saved_model(spark, odd_dir, tmp_path):
     routed = run_in_disorder(spark, scoring.stream_score_reviews, tmp_path)
     output = tmp_path / "output"
