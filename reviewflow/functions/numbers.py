@@ -9,6 +9,7 @@ RATINGS = (1, 2, 3, 4, 5)
 _WHOLE = r"\A *[+-]?[0-9]+ *\z"
 _PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 _DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
+_ON_STAR_SCALE = rf"\A *\+?0*[{RATINGS[0]}-{RATINGS[-1]}](?:\.[0-9]+)? *\z"
 
 _SECONDS_PER_DAY = 86_400
 _START_OF_2100 = 4_102_444_800
@@ -26,7 +27,7 @@ def is_decimal_number(text: Column) -> Column:
 
 def integer_part(text: Column) -> Column:
     """A plain decimal with its fraction cut off: ``' 4 '``, ``'04'`` and ``'4.5'`` all give 4."""
-    return F.when(text.rlike(_PLAIN_DECIMAL), F.substring_index(text, ".", 1).try_cast("int"))
+    return F.when(text.rlike(_PLAIN_DECIMAL), _before_point(text))
 
 
 def is_rating(number: Column) -> Column:
@@ -36,8 +37,8 @@ def is_rating(number: Column) -> Column:
 
 def star_rating(score: Column) -> Column:
     """The rating that a raw score stands for; null if it is unreadable or off the scale."""
-    number = integer_part(score.cast("string"))
-    return F.when(is_rating(number), number)
+    text = score.cast("string")
+    return F.when(text.rlike(_ON_STAR_SCALE), _before_point(text))
 
 
 def utc_day(epoch_seconds: Column) -> Column:
@@ -47,3 +48,7 @@ def utc_day(epoch_seconds: Column) -> Column:
     """
     day = F.floor(epoch_seconds / _SECONDS_PER_DAY).try_cast("int")
     return F.when(epoch_seconds.between(0, _START_OF_2100 - 1), F.date_from_unix_date(day))
+
+
+def _before_point(text: Column) -> Column:
+    return F.substring_index(text, ".", 1).try_cast("int")

@@ -10,7 +10,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import IDF, VectorAssembler
+from pyspark.ml.feature import IDF, IDFModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,14 +93,17 @@ class RatingModel:
         return scored.select(*marked.columns, *verdict)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
-        """``(rating, bucket, coefficient)``, with each intercept under ``INTERCEPT_BUCKET``."""
+        """``(rating, bucket, coefficient, idf)``, with the intercepts at ``INTERCEPT_BUCKET``."""
         n_features = self.settings.n_buckets * len(self.settings.text_columns)
         ratings = np.array(self.classifier.classes, dtype=np.int32)
         buckets = np.arange(INTERCEPT_BUCKET, n_features, dtype=np.int32)
+        stages = self.classifier.pipeline.stages if self.classifier.pipeline else []
+        weights = [stage.idf.toArray() for stage in stages if isinstance(stage, IDFModel)]
         columns = {
             "rating": np.repeat(ratings, len(buckets)),
             "bucket": np.tile(buckets, len(ratings)),
             "coefficient": self.classifier.parameters(n_features).ravel(),
+            "idf": np.tile(np.append(1.0, weights or np.zeros(n_features)), len(ratings)),
         }
         return spark.createDataFrame(pa.table(columns))
 

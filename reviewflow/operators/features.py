@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.functions.text import terms
-from reviewflow.operators.scaling import join_lookup
+from reviewflow.operators.scaling import join_lookup, with_totals
 from reviewflow.sources.scratch import materialize
 
 N_BUCKETS = 2000
@@ -68,16 +68,15 @@ def add_frequencies(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def idf_table(frequencies: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
     """``(bucket, doc_freq, idf)`` for every bucket, the unused ones too."""
-    # No bucket is used by more than all documents. Asking for the maximum, and not for that one
-    # row, leaves both readers of the frequencies the same shuffle, so the corpus is read once.
-    n_documents = F.coalesce(frequencies.agg(F.max("doc_freq")).scalar(), F.lit(0))
-    buckets = frequencies.sparkSession.range(0, n_buckets, 1, 1)
+    zeros = frequencies.sparkSession.range(ALL_DOCUMENTS, n_buckets, 1, 1).select(
+        F.col("id").cast("int").alias("bucket"), F.lit(0).alias("doc_freq")
+    )
+    doc_freq, counts_all = F.col("doc_freq"), F.col("bucket") == ALL_DOCUMENTS
+    n_documents = F.max(F.when(counts_all, doc_freq))
     return (
-        buckets.select(F.col("id").cast("int").alias("bucket"))
-        .join(frequencies, "bucket", "full")
-        .where(F.col("bucket") != ALL_DOCUMENTS)
-        .fillna({"doc_freq": 0})
-        .withColumn("idf", idf(n_documents, F.col("doc_freq")))
+        with_totals(add_frequencies(frequencies, zeros), n_documents=n_documents)
+        .where(~counts_all)
+        .select("bucket", doc_freq, idf(F.col("n_documents"), doc_freq).alias("idf"))
     )
 
 

@@ -79,6 +79,29 @@ def overall_quality(
     )
 
 
+def ordinal_errors(
+    rows: DataFrame, label: str, prediction: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """How far off the predictions are, for labels on a scale. Abstentions are left out here.
+
+    ``kappa`` is Cohen's with quadratic weights: 1 for full agreement and 0 for that of chance.
+    """
+    truth, guess = F.col(label).cast("double"), F.col(prediction).cast("double")
+    error = guess - truth
+    by_chance = F.var_pop(truth) + F.var_pop(guess) + F.avg(error) ** 2
+    return (
+        rows.where(error.isNotNull())
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(error).alias("mean_error"),
+            F.avg(F.abs(error)).alias("mean_distance"),
+            F.avg((F.abs(error) <= 1).cast("int")).alias("within_one"),
+            (1 - F.try_divide(F.avg(error**2), by_chance)).alias("kappa"),
+        )
+    )
+
+
 def _class_tallies(counts: DataFrame, label: str, prediction: str, by: Sequence[str]) -> DataFrame:
     """Per class, the rows that have it, that were predicted to have it, and both."""
     size, zero = F.col("n_rows"), F.lit(0).cast("bigint")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewflow.operators.scaling import few_sketches
+
 ACCURACY = 10_000
 
 
@@ -20,9 +22,7 @@ def approx_percentiles(
     Each value occurs in the data, at most ``n_rows / accuracy`` places from the exact percentile.
     """
     shares = [percent / 100 for percent in percents]
-    sketched = rows.groupBy(*by).agg(
-        F.count(column).alias("n_rows"),
-        F.percentile_approx(column, shares, accuracy).alias("percentiles"),
-    )
+    percentiles = F.percentile_approx(column, shares, accuracy).alias("percentiles")
+    sketched = few_sketches(rows).groupBy(*by).agg(F.count(column).alias("n_rows"), percentiles)
     entries = F.inline(F.arrays_zip(F.lit(list(percents)), "percentiles")).alias("pct", column)
     return sketched.select("*", entries).select(*by, "pct", "n_rows", column)

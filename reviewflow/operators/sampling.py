@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewflow.functions.draws import SEED, uniform_draw
+from reviewflow.operators.scaling import with_totals
 
 TRAIN_SHARE = 0.8
 IMBALANCE_THRESHOLD = 20
@@ -45,16 +46,21 @@ def balance_profile(
     rows: DataFrame, label: str, threshold: float = IMBALANCE_THRESHOLD
 ) -> DataFrame:
     """One row per class: its size and share, and what balancing would keep of it."""
-    counts = rows.groupBy(label).agg(F.count("*").alias("n_rows"))
     size = F.col("n_rows")
-    total, smallest, largest = (counts.agg(of(size)).scalar() for of in (F.sum, F.min, F.max))
-    return counts.withColumns(
-        {
-            "row_share": size / total,
-            "keep_fraction": smallest / size,
-            "imbalance_ratio": largest / smallest,
-        }
-    ).withColumn("needs_balancing", F.col("imbalance_ratio") >= threshold)
+    classes = with_totals(
+        rows.groupBy(label).agg(F.count("*").alias("n_rows")),
+        all_rows=F.sum(size),
+        smallest=F.min(size),
+        imbalance_ratio=F.max(size) / F.min(size),
+    )
+    return classes.select(
+        label,
+        size,
+        (size / F.col("all_rows")).alias("row_share"),
+        (F.col("smallest") / size).alias("keep_fraction"),
+        "imbalance_ratio",
+        (F.col("imbalance_ratio") >= threshold).alias("needs_balancing"),
+    )
 
 
 def survives_undersampling(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
 
+_SKETCHES_PER_CORE = 4
 _ENTRY_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
 
@@ -20,6 +21,25 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
 
 
+def few_sketches(rows: DataFrame) -> DataFrame:
+    """Merge splits, without a shuffle, ahead of an aggregate that builds sketches.
+
+    Every task sends its sketch to the one task that merges them, so their number should follow
+    the size of the cluster and not that of the data.
+    """
+    return rows.coalesce(_SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def with_totals(summary: DataFrame, **totals: Column) -> DataFrame:
+    """Put aggregates over a summary beside each of its rows, computing the summary once.
+
+    Only for a summary whose size does not depend on the data, such as one row per class or bucket.
+    """
+    named = [total.alias(name) for name, total in totals.items()]
+    gathered = summary.agg(F.collect_list(F.struct("*")).alias("rows"), *named)
+    return gathered.select(F.inline("rows"), *totals)
+
+
 def top_per_group(
     rows: DataFrame, group: str, order: Sequence[Column], count: int, rank_column: str
 ) -> DataFrame:

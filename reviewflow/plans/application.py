@@ -14,13 +14,14 @@ from reviewflow.operators.cascade import Scorer, relabel, summarize_routes
 from reviewflow.operators.cleaning import report_null_shares
 from reviewflow.operators.metrics import class_accuracy, overall_quality, stack_predictions
 from reviewflow.operators.preprocessing import distinct_examples, with_rating
-from reviewflow.operators.scorers import word_list_scorer
-from reviewflow.plans.inputs import read_deliveries
+from reviewflow.plans.inputs import default_scorer, read_deliveries, read_messages
+from reviewflow.plans.training import saved_rating_model
 from reviewflow.reporting import report
 from reviewflow.sources.csv_files import header_names, read_cells
 from reviewflow.sources.review_csv import delivery_cells
-from reviewflow.sources.scratch import output_folder, store
-from reviewflow.sources.tables import read_stop_words, read_table
+from reviewflow.sources.scratch import materialize, output_folder, store
+from reviewflow.sources.tables import read_stop_words
+from reviewflow.sources.versioned import publish
 
 
 class RatingRun(NamedTuple):
@@ -125,12 +126,32 @@ def end_to_end_quality(
     return _rate_deliveries(spark, data_dir, output_dir, scorer).quality
 
 
+def relabel_new_reviews(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scorer: Scorer | None = None,
+    threshold: float = CONFIDENCE_THRESHOLD,
+) -> DataFrame:
+    """Rate the feed's messages with both stages, using the model saved in ``output_dir``.
+
+    A text that is too short for the first stage has no confidence and so goes to the second.
+    """
+    folder = output_folder(spark, output_dir, "rated-feed")
+    model = saved_rating_model(spark, data_dir, f"{folder}/model")
+    scored = model.predict(read_messages(spark, data_dir))
+    scored = materialize(scored.withColumn("text_col", normalize(F.col("text"))).drop("text"))
+    rated = relabel(scored, scorer or default_scorer(spark, data_dir), threshold)
+    columns = ["message_id", "ml_prediction", "confidence", "llm_prediction"]
+    return publish(rated.select(columns), f"{folder}/ratings")
+
+
 def _rate_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None, scorer: Scorer | None
 ) -> RatingRun:
     return rate_reviews(
         delivery_cells(read_deliveries(spark, data_dir)),
         ModelSettings(read_stop_words(spark, data_dir)),
-        scorer or word_list_scorer(read_table(spark, data_dir, "sentiment_words")),
+        scorer or default_scorer(spark, data_dir),
         output_dir,
     )

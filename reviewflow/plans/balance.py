@@ -21,7 +21,7 @@ from reviewflow.sources.tables import read_table
 def class_balance_profile(
     spark: SparkSession, data_dir: str, threshold: float = IMBALANCE_THRESHOLD
 ) -> DataFrame:
-    """Count reviews per rating, with the imbalance ratio and the share that balancing would keep."""
+    """Count reviews per rating, with the imbalance ratio and what balancing would keep."""
     return balance_profile(rated(read_table(spark, data_dir, "reviews")), "rating", threshold)
 
 
@@ -56,11 +56,11 @@ def undersample_if_imbalanced(
             F.lit(table).alias("table_name"), F.col(id_column).alias("row_id"), "rating"
         )
 
-    stored, feed = (
-        mark_undersampled(rows, "rating", ["row_id"], threshold, seed)
-        for rows in (ratings("reviews", "review_id"), ratings("review_feed", "message_id").distinct())
-    )
-    return stored.unionByName(feed)
+    def marked(rows: DataFrame) -> DataFrame:
+        return mark_undersampled(rows, "rating", ["row_id"], threshold, seed)
+
+    stored, feed = ratings("reviews", "review_id"), ratings("review_feed", "message_id").distinct()
+    return marked(stored).unionByName(marked(feed))
 
 
 def undersample_equal_classes(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -24,9 +24,8 @@ from reviewflow.operators.scorers import (
     logged_reply_scorer,
     prompt_model_scorer,
     sentiment_model_scorer,
-    word_list_scorer,
 )
-from reviewflow.plans.inputs import read_predictions
+from reviewflow.plans.inputs import default_scorer, read_predictions
 from reviewflow.reporting import report
 from reviewflow.sources.scratch import output_folder
 from reviewflow.sources.tables import read_table
@@ -73,7 +72,7 @@ def second_stage_score(
     threshold: float = CONFIDENCE_THRESHOLD,
 ) -> DataFrame:
     """Run a scorer, by default the sentiment word list, over the low-confidence reviews."""
-    scorer = scorer or word_list_scorer(read_table(spark, data_dir, "sentiment_words"))
+    scorer = scorer or default_scorer(spark, data_dir)
     return scorer(spread(_doubtful_texts(spark, data_dir, threshold), "review_id")).drop("text_col")
 
 
@@ -88,7 +87,7 @@ def resume_second_stage(
 
     New results are stored in ``output_dir`` as they are made; a later run goes on from there.
     """
-    scorer = scorer or word_list_scorer(read_table(spark, data_dir, "sentiment_words"))
+    scorer = scorer or default_scorer(spark, data_dir)
     replies = read_table(spark, data_dir, "model_replies")
     answered = with_answers(_doubtful_texts(spark, data_dir, threshold), replies, ["sentiment"])
     is_open = F.col("sentiment_answer").isNull()

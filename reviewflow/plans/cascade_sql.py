@@ -56,7 +56,8 @@ VOTES = f"""
     WITH {ANSWERED},
     votes AS (
         SELECT review_id, [
-            if(usable, probability[r], 0) + (if(sentiment_answer = r, 1, 0) + if(prompt_answer = r, 1, 0))
+            if(usable, probability[r], 0)
+            + (if(sentiment_answer = r, 1, 0) + if(prompt_answer = r, 1, 0))
             FOR r IN [1, 2, 3, 4, 5]] AS support, list_max(support) AS top_support
         FROM answered)
     SELECT review_id,

@@ -1,6 +1,13 @@
 """What the jobs of ``cleaning`` return, in DuckDB SQL."""
 
-from reviewflow.plans.shared_sql import EXAMPLES, RATING, SCORE_NUMBER, lower_case, term_uses, tokens
+from reviewflow.plans.shared_sql import (
+    EXAMPLES,
+    RATING,
+    SCORE_NUMBER,
+    lower_case,
+    term_uses,
+    tokens,
+)
 from reviewflow.sources.tables import REVIEW_COLUMNS
 
 _FEED_COLUMNS = ("message_id", "sent_at", *REVIEW_COLUMNS)
@@ -33,7 +40,8 @@ PRUNED_FEED = f"""
                    WHERE 10 * null_count <= 7 * total_rows) AS kept_columns
         FROM review_feed)
     SELECT message_id, review_id, kept_columns FROM marked
-    WHERE {" AND ".join(f"({c} IS NOT NULL OR '{c}' NOT IN kept_columns)" for c in _FEED_COLUMNS)}"""
+    WHERE {" AND ".join(f"({c} IS NOT NULL OR '{c}' NOT IN kept_columns)" for c in _FEED_COLUMNS)}
+    """
 
 DISTINCT_REVIEWS = f"""
     SELECT min(review_id) AS review_id, {RATING} AS rating, text, count(*) AS copies
@@ -58,6 +66,7 @@ CLEANING_FUNNEL = f"""
     SELECT rating, count(*) AS raw_rows, count(usable_text) AS complete_rows,
            count(DISTINCT usable_text) AS distinct_rows,
            count(DISTINCT usable_text) FILTER (len(tokens) >= 20) AS long_rows,
-           count(DISTINCT usable_text) FILTER (len(tokens) >= 20 AND list_has_all(stop_list, tokens))
+           count(DISTINCT usable_text)
+               FILTER (len(tokens) >= 20 AND list_has_all(stop_list, tokens))
                AS featureless_rows
     FROM marked GROUP BY rating"""

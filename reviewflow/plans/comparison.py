@@ -6,16 +6,24 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.functions.confidence import CONFIDENCE_THRESHOLD, confidence_step
+from reviewflow.functions.confidence import CONFIDENCE_THRESHOLD, confidence_step, is_confident
 from reviewflow.functions.draws import SEED
+from reviewflow.functions.numbers import is_rating
+from reviewflow.functions.text import MIN_TOKENS, MODEL_INPUT_LIMIT, token_count
 from reviewflow.operators.cascade import cascaded_rating, split_by_confidence
-from reviewflow.operators.metrics import class_accuracy, overall_quality, stack_predictions
+from reviewflow.operators.metrics import (
+    class_accuracy,
+    ordinal_errors,
+    overall_quality,
+    stack_predictions,
+)
 from reviewflow.operators.reply_log import MODELS, with_answers
 from reviewflow.plans.inputs import read_predictions
 from reviewflow.reporting import summary_frame
 from reviewflow.sources.tables import read_table
 
 SYSTEMS = ("ml", *MODELS)
+LENGTH_STEPS = (MIN_TOKENS, 50, 100, 200, MODEL_INPUT_LIMIT)
 
 
 def compare_cascades(
@@ -36,10 +44,42 @@ def compare_cascades_by_class(
     return class_accuracy(predictions, "score", "prediction", by=["system_name"])
 
 
+def compare_cascades_by_length(
+    spark: SparkSession,
+    data_dir: str,
+    steps: Sequence[int] = LENGTH_STEPS,
+    threshold: float = CONFIDENCE_THRESHOLD,
+) -> DataFrame:
+    """Compare the first stage and both cascades by review length, to see where each is needed."""
+    reached = F.filter(F.lit([0, *steps]), lambda step: step <= F.col("length"))
+    reviews = _labelled_reviews(spark, data_dir).withColumn("length", token_count(F.col("text")))
+    return (
+        with_answers(reviews, read_table(spark, data_dir, "model_replies"))
+        .groupBy(F.array_max(reached).alias("min_tokens"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(~is_confident(F.col("confidence"), threshold)).alias("low_rows"),
+            *[
+                F.avg(_hit(rating)).alias(f"{name}_accuracy")
+                for name, rating in _system_ratings(threshold).items()
+            ],
+        )
+    )
+
+
+def compare_rating_distances(
+    spark: SparkSession, data_dir: str, threshold: float = CONFIDENCE_THRESHOLD
+) -> DataFrame:
+    """Compare by how many stars the first stage and both cascades miss, which accuracy hides."""
+    predictions = _predictions_by_system(spark, data_dir, threshold)
+    on_scale = predictions.where(is_rating(F.col("score")) & is_rating(F.col("prediction")))
+    return ordinal_errors(on_scale, "score", "prediction", by=["system_name"])
+
+
 def cascade_gain_and_loss(
     spark: SparkSession, data_dir: str, threshold: float = CONFIDENCE_THRESHOLD
 ) -> DataFrame:
-    """Count, per model and true rating, the mistakes that relabelling repairs and those it makes."""
+    """Count, per model and true rating, the mistakes that relabelling repairs and makes."""
     _, low = split_by_confidence(_answered_reviews(spark, data_dir, MODELS), threshold)
     answers = {model: F.col(f"{model}_answer") for model in MODELS}
     change = _hit(F.col("prediction")) - _hit(F.col("ml_prediction"))
@@ -119,15 +159,23 @@ def bootstrap_cascade_gain(
     return summary_frame(spark, [(n_rows, *figures)], schema)
 
 
+def _labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_predictions(spark, data_dir).where(F.col("score").isNotNull())
+
+
 def _answered_reviews(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
-    labelled = read_predictions(spark, data_dir).where(F.col("score").isNotNull())
-    return with_answers(labelled, read_table(spark, data_dir, "model_replies"), models)
+    replies = read_table(spark, data_dir, "model_replies")
+    return with_answers(_labelled_reviews(spark, data_dir), replies, models)
 
 
-def _predictions_by_system(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
+def _system_ratings(threshold: float) -> dict[str, Column]:
     cascades = [cascaded_rating(F.col(f"{model}_answer"), threshold) for model in MODELS]
-    systems = dict(zip(SYSTEMS, [F.col("ml_prediction"), *cascades]))
-    return stack_predictions(_answered_reviews(spark, data_dir, MODELS), systems, "system_name")
+    return dict(zip(SYSTEMS, [F.col("ml_prediction"), *cascades]))
+
+
+def _predictions_by_system(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
+    answered = _answered_reviews(spark, data_dir, MODELS)
+    return stack_predictions(answered, _system_ratings(threshold), "system_name")
 
 
 def _hit(prediction: Column) -> Column:

@@ -1,7 +1,7 @@
 """What the exact jobs of ``comparison`` return, in DuckDB SQL."""
 
 from reviewflow.plans.evaluation_sql import quality_of
-from reviewflow.plans.shared_sql import ANSWERED
+from reviewflow.plans.shared_sql import ANSWERED, tokens
 
 _SYSTEMS = {
     "ml": "ml_prediction",
@@ -21,6 +21,29 @@ SYSTEM_ACCURACY_PER_RATING = f"WITH {ANSWERED} " + " UNION ALL ".join(
     for name, rating in _SYSTEMS.items()
 )
 
+_ACCURACIES = ", ".join(
+    f"count(*) FILTER (score = {rating}) / n_rows AS {name}_accuracy"
+    for name, rating in _SYSTEMS.items()
+)
+
+SYSTEM_ACCURACY_PER_LENGTH = f"""
+    WITH {ANSWERED},
+    measured AS (SELECT *, len({tokens()}) AS size FROM answered WHERE score IS NOT NULL)
+    SELECT list_max([s FOR s IN [0, 20, 50, 100, 200, 512] IF s <= size]) AS min_tokens,
+           count(*) AS n_rows, count(*) FILTER (NOT confident) AS low_rows, {_ACCURACIES}
+    FROM measured GROUP BY min_tokens"""
+
+SYSTEM_DISTANCES = f"WITH {ANSWERED} " + " UNION ALL ".join(
+    f"""SELECT '{name}' AS system_name, count(*) AS n_rows, avg(guess - score) AS mean_error,
+            avg(abs(guess - score)) AS mean_distance,
+            count(*) FILTER (abs(guess - score) <= 1) / n_rows AS within_one,
+            1 - avg((guess - score) ^ 2)
+                / nullif(avg(guess ^ 2) + avg(score ^ 2) - 2 * avg(guess) * avg(score), 0) AS kappa
+        FROM (SELECT score, {rating} AS guess FROM answered)
+        WHERE score BETWEEN 1 AND 5 AND guess BETWEEN 1 AND 5 HAVING n_rows > 0"""
+    for name, rating in _SYSTEMS.items()
+)
+
 REPAIRED_AND_SPOILED = f"""
     WITH {ANSWERED},
     opinions AS (

@@ -39,7 +39,8 @@ CONFUSION_MATRIX = f"""
 
 CALIBRATION_BANDS = f"""
     WITH {PREDICTIONS}
-    SELECT list_max([k FOR k IN range(10) IF confidence >= k / 10])::INT AS band, count(*) AS n_rows,
+    SELECT list_max([k FOR k IN range(10) IF confidence >= k / 10])::INT AS band,
+           count(*) AS n_rows,
            avg(confidence) AS mean_confidence, avg((score = ml_prediction)::INT) AS accuracy
     FROM predictions WHERE score IS NOT NULL AND usable GROUP BY band"""
 

@@ -10,7 +10,7 @@ from reviewflow.reporting import report, report_rows
 from reviewflow.sources.review_csv import delivery_cells, read_folder_cells, typed_reviews
 from reviewflow.sources.scratch import output_folder
 from reviewflow.sources.tables import read_table
-from reviewflow.sources.versioned import VersionedTable
+from reviewflow.sources.versioned import publish
 
 PREVIEW_ROWS = 5
 
@@ -49,7 +49,4 @@ def upsert_review_edits(
     merged = apply_edits(
         read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "review_feed")
     )
-    folder = output_folder(spark, output_dir, "current-reviews")
-    current = VersionedTable(spark, folder, merged.schema)
-    current.write(merged)
-    return current.latest()
+    return publish(merged, output_folder(spark, output_dir, "current-reviews"))

@@ -42,7 +42,8 @@ CSV_COLUMN_TYPES = rf"""
              WHEN ints = filled THEN 'int' WHEN bigints = filled THEN 'bigint'
              ELSE 'double' END AS inferred_type,
         coalesce(null_cells, 0) AS null_cells, coalesce(text_cells, 0) AS text_cells
-    FROM positions LEFT JOIN headers USING (cell_position) LEFT JOIN tallies USING (cell_position)"""
+    FROM positions
+    LEFT JOIN headers USING (cell_position) LEFT JOIN tallies USING (cell_position)"""
 
 FILE_ACCOUNTS = f"""
     WITH {CSV_RECORDS},
@@ -65,7 +66,8 @@ FILE_ACCOUNTS = f"""
 CURRENT_REVIEWS = """
     WITH latest AS (
         SELECT * EXCLUDE (message_id, sent_at) FROM review_feed
-        QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY sent_at DESC, message_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY review_id ORDER BY sent_at DESC, message_id DESC) = 1)
     SELECT *, 'kept' AS outcome FROM reviews ANTI JOIN latest USING (review_id)
     UNION ALL
     SELECT l.* REPLACE (coalesce(l.score, r.score) AS score),

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.operators.cascade import with_prediction
+from reviewflow.operators.cascade import Scorer, with_prediction
 from reviewflow.operators.preprocessing import distinct_examples, with_rating
 from reviewflow.operators.scaling import spread
+from reviewflow.operators.scorers import word_list_scorer
 from reviewflow.sources.tables import read_table
 
 
@@ -46,3 +47,8 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that a first-stage model has scored, with its rating and confidence."""
     return with_prediction(read_table(spark, data_dir, "scored_reviews"))
+
+
+def default_scorer(spark: SparkSession, data_dir: str) -> Scorer:
+    """The second stage of a job that is given none: the folder's list of sentiment words."""
+    return word_list_scorer(read_table(spark, data_dir, "sentiment_words"))

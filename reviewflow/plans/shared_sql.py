@@ -112,7 +112,8 @@ def _with_bucket(source: str) -> str:
 
     mixed = f"({rotated('xor(h, k)', 13)} * 5 + {0xE6546B64}) % {2**32}"
     return f"""
-        SELECT word, stem, ((if(h4 >= {2**31}, h4 - {2**32}, h4) % 2000 + 2000) % 2000)::INT AS bucket
+        SELECT word, stem,
+               ((if(h4 >= {2**31}, h4 - {2**32}, h4) % 2000 + 2000) % 2000)::INT AS bucket
         FROM (SELECT *,
             list_reduce([{scrambled("4 * i")} FOR i IN range(len(stem) // 4)],
                         lambda h, k: {mixed}, 42::HUGEINT) AS h0,

@@ -88,7 +88,7 @@ def truncate_model_input(
 def approx_length_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = LENGTH_PERCENTS
 ) -> DataFrame:
-    """Estimate percentiles of review length per rating, to judge the minimum and the input limit."""
+    """Estimate percentiles of review length per rating, to judge both length limits."""
     reviews = rated(read_reviews(spark, data_dir))
     lengths = reviews.where(F.col("text").isNotNull()).select(
         "rating", token_count(F.col("text")).alias("token_count")

@@ -12,7 +12,8 @@ REVIEW_TOKENS = f"""
 
 TOKENS_WITHOUT_STOP_WORDS = f"""
     WITH {word_uses("reviews")},
-    lists AS (SELECT review_id, list(word ORDER BY place) AS words FROM word_uses GROUP BY review_id)
+    lists AS (
+        SELECT review_id, list(word ORDER BY place) AS words FROM word_uses GROUP BY review_id)
     SELECT review_id, coalesce(words, []) AS tokens_clean,
            (len({tokens()}) - len(tokens_clean))::INT AS removed
     FROM reviews LEFT JOIN lists USING (review_id)"""

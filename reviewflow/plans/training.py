@@ -16,11 +16,13 @@ from reviewflow.models.tuning import cross_validate
 from reviewflow.operators.preprocessing import rated
 from reviewflow.operators.reply_log import with_answers
 from reviewflow.operators.sampling import IMBALANCE_THRESHOLD, TRAIN_SHARE, with_split
+from reviewflow.operators.scaling import top_per_group
 from reviewflow.plans.inputs import read_documents, read_examples, read_messages
+from reviewflow.plans.vocabulary import hash_collision_report
 from reviewflow.reporting import summary_frame
 from reviewflow.sources.scratch import output_folder
 from reviewflow.sources.tables import read_stop_words, read_table
-from reviewflow.sources.versioned import VersionedTable
+from reviewflow.sources.versioned import publish
 
 
 def train_rating_classifier(
@@ -37,7 +39,7 @@ def train_rating_classifier(
 def train_undersampled(
     spark: SparkSession, data_dir: str, imbalance_threshold: float = 5
 ) -> DataFrame:
-    """Train on classes of about equal size, which trades five-star accuracy for the rare ratings."""
+    """Train on classes of about equal size, trading five-star accuracy for the rare ratings."""
     sampling = Sampling(imbalance_threshold=imbalance_threshold)
     return _holdout(spark, data_dir, sampling, extra_columns=["fitted"])
 
@@ -74,7 +76,8 @@ def tune_classifier(
 def fit_rating_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the rating model on every rated review and export its coefficients and intercepts."""
     settings = ModelSettings(read_stop_words(spark, data_dir))
-    return RatingModel.fit(rated(read_documents(spark, data_dir)), settings).coefficients(spark)
+    model = RatingModel.fit(rated(read_documents(spark, data_dir)), settings)
+    return model.coefficients(spark).drop("idf")
 
 
 def saved_rating_model(spark: SparkSession, data_dir: str, model_dir: str) -> RatingModel:
@@ -92,9 +95,26 @@ def score_new_reviews(
     folder = output_folder(spark, output_dir, "scored-feed")
     model = saved_rating_model(spark, data_dir, f"{folder}/model")
     scored = model.predict(read_messages(spark, data_dir)).drop("text")
-    predictions = VersionedTable(spark, f"{folder}/predictions", scored.schema)
-    predictions.write(scored)
-    return predictions.latest()
+    return publish(scored, f"{folder}/predictions")
+
+
+def explain_rating_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 15
+) -> DataFrame:
+    """Name the terms on which the model saved in ``output_dir`` relies most for each rating.
+
+    ``effect`` is what one use of a bucket adds to the rating's logit. Buckets are ranked by effect
+    times the square root of their uses, so the noisy weights of rare ones do not lead the list.
+    """
+    folder = output_folder(spark, output_dir, "explained-model")
+    model = saved_rating_model(spark, data_dir, f"{folder}/model")
+    buckets = hash_collision_report(spark, data_dir, model.settings.n_buckets)
+    effect = F.col("coefficient") * F.col("idf")
+    order = [F.desc(effect * F.sqrt("occurrences")), F.asc("bucket")]
+    weights = model.coefficients(spark).join(buckets, "bucket")
+    return top_per_group(weights, "rating", order, count, "term_rank").select(
+        "rating", "term_rank", "bucket", "top_term", "top_share", effect.alias("effect")
+    )
 
 
 def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,5 +151,6 @@ def _holdout(
 ) -> DataFrame:
     settings = ModelSettings(read_stop_words(spark, data_dir), text_columns)
     examples = read_examples(spark, data_dir, text_columns, settings.long_columns)
-    rows = train_and_score(examples, ["review_id"], settings, sampling).rows
-    return rows.select("review_id", "rating", "split", *extra_columns, "ml_prediction", "confidence")
+    return train_and_score(examples, ["review_id"], settings, sampling).rows.select(
+        "review_id", "rating", "split", *extra_columns, "ml_prediction", "confidence"
+    )

@@ -12,7 +12,7 @@ from reviewflow.functions.porter import stem_tokens
 from reviewflow.functions.text import words
 from reviewflow.operators.features import N_BUCKETS, hash_terms, used_buckets, weigh_terms
 from reviewflow.operators.preprocessing import rated
-from reviewflow.operators.scaling import top_per_group
+from reviewflow.operators.scaling import few_sketches, top_per_group
 from reviewflow.plans.inputs import read_reviews
 from reviewflow.sources.tables import read_stop_words
 
@@ -71,7 +71,8 @@ def top_words_per_product(spark: SparkSession, data_dir: str, count: int = 5) ->
     reviews = read_reviews(spark, data_dir).where(F.col("product_id").isNotNull())
     uses = reviews.select("product_id", F.explode(_review_words(spark, data_dir)).alias("word"))
     word_counts = uses.groupBy("product_id", "word").agg(F.count("*").alias("tf"))
-    weighted = weigh_terms(word_counts, "word", reviews.agg(F.count_distinct("product_id")).scalar())
+    n_products = reviews.agg(F.count_distinct("product_id")).scalar()
+    weighted = weigh_terms(word_counts, "word", n_products)
     order = [F.desc("weight"), F.asc("word")]
     best = top_per_group(weighted, "product_id", order, count, "word_rank")
     return best.select("product_id", "word_rank", "word", "tf", "weight")
@@ -79,7 +80,7 @@ def top_words_per_product(spark: SparkSession, data_dir: str, count: int = 5) ->
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of different words per rating, and overall under rating 0."""
-    reviews = rated(read_reviews(spark, data_dir))
+    reviews = few_sketches(rated(read_reviews(spark, data_dir)))
     uses = reviews.select(
         "rating", F.posexplode_outer(_review_words(spark, data_dir)).alias("position", "word")
     )
@@ -88,17 +89,20 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("word").alias("occurrences"),
         F.hll_sketch_agg("word", _SKETCH_BITS).alias("sketch"),
     )
-    overall = per_rating.agg(
+    overall = F.struct(
         F.lit(ALL_RATINGS).alias("rating"),
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_rows", "occurrences")],
         F.hll_union_agg("sketch").alias("sketch"),
     )
-    return per_rating.unionByName(overall).select(
+    both = per_rating.agg(F.array_append(F.collect_list(F.struct("*")), overall).alias("rows"))
+    return both.select(F.inline("rows")).select(
         "rating", "n_rows", "occurrences", F.hll_sketch_estimate("sketch").alias("distinct_words")
     )
 
 
-def approx_frequent_words(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+def approx_frequent_words(
+    spark: SparkSession, data_dir: str, min_share: float = 0.002
+) -> DataFrame:
     """Find the very common words that the stop list misses.
 
     An estimate would do, but exact counts cost about the same and leave no word in doubt.

@@ -17,10 +17,12 @@ TOP_WORDS_PER_RATING = f"""
     WITH {RATED}, {word_uses("rated")},
     counts AS (
         SELECT rating, word, count(DISTINCT review_id) AS inside_reviews,
-            (sum(inside_reviews) OVER (PARTITION BY word) - inside_reviews)::BIGINT AS outside_reviews,
+            (sum(inside_reviews) OVER (PARTITION BY word) - inside_reviews)::BIGINT
+                AS outside_reviews,
             (inside_reviews + 1) / (outside_reviews + 1) AS odds
         FROM word_uses GROUP BY rating, word)
-    SELECT rating, row_number() OVER (PARTITION BY rating ORDER BY odds DESC, word)::INT AS word_rank,
+    SELECT rating,
+           row_number() OVER (PARTITION BY rating ORDER BY odds DESC, word)::INT AS word_rank,
            word, inside_reviews, outside_reviews, odds
     FROM counts QUALIFY word_rank <= 25"""
 

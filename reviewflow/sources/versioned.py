@@ -81,3 +81,10 @@ class VersionedTable:
         markers = matching_paths(self.spark, f"{self.path}/version={number}_*/_SUCCESS")
         found = filter(None, map(_COMMITTED.fullmatch, markers))
         return {int(match["number"]): match["folder"] for match in found}
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as the newest snapshot of the versioned table at ``path`` and read it back."""
+    table = VersionedTable(rows.sparkSession, path, rows.schema)
+    table.write(rows)
+    return table.latest()

@@ -21,7 +21,10 @@ def stream_review_folder(
 
 
 def stream_preprocess_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Clean rated reviews as they arrive and keep a growing training table without repeats.
 

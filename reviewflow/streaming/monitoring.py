@@ -13,13 +13,16 @@ from reviewflow.streaming.runtime import first_arrivals, publish_totals
 
 
 def stream_daily_class_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the histogram of ratings by the day a review was written, late messages included."""
     feed = with_rating(stream_table(spark, data_dir, "review_feed", batch_bytes))
-    messages = feed.select("message_id", utc_day(F.col("review_time")).alias("review_day"), "rating")
+    day = utc_day(F.col("review_time")).alias("review_day")
     counts = (
-        first_arrivals(messages, ["message_id"])
+        first_arrivals(feed.select("message_id", day, "rating"), ["message_id"])
         .groupBy("review_day", "rating")
         .agg(F.count("*").alias("messages"))
     )

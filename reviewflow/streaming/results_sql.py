@@ -15,8 +15,10 @@ TRAINING_EXAMPLES = f"""
         SELECT DISTINCT {RATING} AS rating, text AS raw_text FROM review_feed
         WHERE rating IS NOT NULL AND len({tokens()}) >= 20),
     {term_uses("pairs", "raw_text")},
-    lists AS (SELECT rating, raw_text, list(stem ORDER BY place) AS stems FROM term_uses GROUP BY ALL)
-    SELECT rating, raw_text, {lower_case("trim(raw_text, ' ')")} AS text, coalesce(stems, []) AS terms
+    lists AS (
+        SELECT rating, raw_text, list(stem ORDER BY place) AS stems FROM term_uses GROUP BY ALL)
+    SELECT rating, raw_text, {lower_case("trim(raw_text, ' ')")} AS text,
+           coalesce(stems, []) AS terms
     FROM pairs LEFT JOIN lists USING (rating, raw_text)"""
 
 UPDATED_BUCKET_WEIGHTS = idf_of("""
@@ -44,7 +46,8 @@ TIMELY_SECOND_OPINIONS = f"""
     WITH {PREDICTIONS}, {CALLS},
     matched AS (
         SELECT *, (SELECT arg_min(rating, reply_id) FROM calls c
-                   WHERE c.review_id = p.review_id AND model_name = 'sentiment' AND rating IS NOT NULL
+                   WHERE c.review_id = p.review_id AND model_name = 'sentiment'
+                     AND rating IS NOT NULL
                      AND replied_at BETWEEN scored_at AND scored_at + INTERVAL 1 HOUR) AS answer
         FROM predictions p)
     SELECT review_id, ml_prediction, confidence,

@@ -38,7 +38,10 @@ def stream_score_reviews(
 
 
 def stream_idf_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the IDF weights current by adding each batch's counts to the stored ones.
 

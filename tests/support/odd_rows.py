@@ -18,7 +18,8 @@ def filler(count: int, word: str = "tea") -> str:
 
 SCORES = [
     *["5", "5.0", " 4 ", "04", "+3", "2.9", "1"],
-    *[None, "", "0", "6", "-1", "five", "4/5", "4.", ".5", "\t4", "4\n", "1e0", "99999999999", "٣"],
+    *[None, "", "0", "6", "-1", "five", "4/5", "4.", ".5"],
+    *["\t4", "4\n", "1e0", "99999999999", "٣"],
 ]
 TEXTS = [
     None,
@@ -34,13 +35,17 @@ TEXTS = [
     f"  {filler(20)} ",
     filler(25, "the"),
     "x" * 3000,
-    "Berries, shopping and hoping: we tried sensational relational dying skies. " + filler(12, "good"),
+    "Berries, shopping and hoping: we tried sensational relational dying skies. "
+    + filler(12, "good"),
     "Awful, awful stale biscuits; generalizations agreed on controlling. " + filler(15, "bad"),
     f" {filler(512)}  ",
     "\n" + filler(513, "a b").replace(" ", "\t \r"),
 ]
 _PRAISE = filler(22, "lovely")
-TIMES = [None, -1, 0, 86_399, 86_400, 1_704_888_000, 4_102_444_799, 4_102_444_800, 1_704_888_000_000]
+TIMES = [
+    *[None, -1, 0, 86_399, 86_400, 1_704_888_000],
+    *[4_102_444_799, 4_102_444_800, 1_704_888_000_000],
+]
 PRODUCTS = ["P1", "P1", "p1", "P2", "", None, "P1 "]
 
 PROBABILITIES = [
@@ -87,7 +92,8 @@ CSV_FILES = [
     f'{HEADER}\n4,P,U\n5,P,U,N,Jr.,0,0,5,1,Sum,Extra\n6,P,U,N,0,0,5,1,"""",Text,\n',
     f"{HEADER}\n +7 ,P,U,N,-1,007,x,9223372036854775807,S,T\n8,P,U,N,3.0,n/a,5,1e3,S,T\n",
     f"{HEADER}\n9,P,U,N,2147483648,0,5,1,S,T\n9223372036854775808,P,U,N,0, ,5,1,S,T\n",
-    HEADER + "".join(f'\n{i},P,U,N,0,0,{i % 2 * 4 + 1},1,S,"{filler(20 + i)}\n\n"' for i in range(20)),
+    HEADER
+    + "".join(f'\n{i},P,U,N,0,0,{i % 2 * 4 + 1},1,S,"{filler(20 + i)}\n\n"' for i in range(20)),
 ]
 
 
@@ -114,7 +120,10 @@ def _feed() -> list[dict]:
             "text": text,
         }
         for i, score, time, text in zip(
-            range(100), cycle(SCORES[:8]), cycle(TIMES), cycle([*TEXTS, filler(21, "unseen"), _PRAISE])
+            range(100),
+            cycle(SCORES[:8]),
+            cycle(TIMES),
+            cycle([*TEXTS, filler(21, "unseen"), _PRAISE]),
         )
     ]
     return messages + messages[:20] + messages[:10]
@@ -143,7 +152,7 @@ def _scored() -> list[dict]:
 
 
 def _replies() -> list[dict]:
-    """Retries, failures with and without a reply, unknown reviews and models, and double logging."""
+    """Retries, failures with and without a reply, unknown reviews and models, and repeats."""
     calls = [
         {
             "reply_id": i,

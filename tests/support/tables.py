@@ -61,7 +61,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual_rows, expected_rows = sorted_rows(actual), sorted_rows(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)}"
 
 
 def _same_value(got: object, wanted: object) -> bool:

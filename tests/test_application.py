@@ -8,8 +8,13 @@ from statistics import fmean
 import pandas as pd
 import pytest
 
-from reviewflow.plans.application import end_to_end_quality, rate_reviews_end_to_end
+from reviewflow.plans.application import (
+    end_to_end_quality,
+    rate_reviews_end_to_end,
+    relabel_new_reviews,
+)
 from reviewflow.plans.shared_sql import CSV_RECORDS, RATING, tokens
+from reviewflow.plans.training import score_new_reviews
 from tests.support.holdout import assert_scored_holdout, balanced_accuracy
 from tests.support.tables import assert_same_rows, run_sql, sql_rows
 
@@ -20,6 +25,19 @@ PAIRS = f"""
     WHERE rating IS NOT NULL AND len({tokens()}) >= 20"""
 
 
+def assert_relabelled_by_word_list(rows, data_dir):
+    """Confident rows keep their rating and the others have the mean stars of their words."""
+    stars_of = dict(sql_rows(data_dir, "SELECT word, stars FROM sentiment_words"))
+
+    def second_opinion(text):
+        found = [stars_of[t] for t in re.findall("[a-z0-9_]+", text.lower()) if t in stars_of]
+        return floor(fmean(found) + 0.5) if found else None
+
+    opinions = rows.text.fillna("").map(second_opinion)
+    expected = rows.ml_prediction.where(rows.confidence >= 0.8, opinions)
+    pd.testing.assert_series_equal(rows.llm_prediction, expected, check_names=False)
+
+
 def test_confident_ratings_stay_and_the_others_are_relabelled(spark, sample_dir, caplog):
     with caplog.at_level(logging.INFO, "reviewflow"):
         table = rate_reviews_end_to_end(spark, sample_dir).toArrow()
@@ -30,16 +48,9 @@ def test_confident_ratings_stay_and_the_others_are_relabelled(spark, sample_dir,
     test = rows[rows.split == "test"]
     assert balanced_accuracy(test) > 0.5
 
-    stars_of = dict(sql_rows(sample_dir, "SELECT word, stars FROM sentiment_words"))
-
-    def second_opinion(text):
-        found = [stars_of[t] for t in re.findall("[a-z0-9_]+", text.lower()) if t in stars_of]
-        return floor(fmean(found) + 0.5) if found else None
+    assert_relabelled_by_word_list(test, sample_dir)
 
     confident = test.confidence >= 0.8
-    expected = test.ml_prediction.where(confident, test.text.map(second_opinion))
-    pd.testing.assert_series_equal(test.llm_prediction, expected, check_names=False)
-
     assert re.search(rf"high +{confident.sum()} .*\nlow +{(~confident).sum()} ", caplog.text)
     for stage, column in {"before": "ml_prediction", "after": "llm_prediction"}.items():
         right = test[column] == test.rating
@@ -60,5 +71,13 @@ def test_quality_is_that_of_the_written_predictions(spark, odd_dir, tmp_path):
     )
 
 
+def test_new_reviews_pass_both_stages_with_the_saved_model(spark, odd_dir, tmp_path):
+    first_stage = score_new_reviews(spark, odd_dir, str(tmp_path))
+    both = relabel_new_reviews(spark, odd_dir, str(tmp_path))
+    assert_same_rows(both.drop("llm_prediction"), first_stage.drop("scorable"))
+    texts = run_sql(odd_dir, "SELECT DISTINCT message_id, text FROM review_feed").to_pandas()
+    assert_relabelled_by_word_list(both.toPandas().merge(texts), odd_dir)
+
+
 def test_no_deliveries_give_no_rows(spark, empty_dir):
     assert rate_reviews_end_to_end(spark, empty_dir).collect() == []

@@ -78,6 +78,8 @@ EXPECTED = {
     evaluation.product_prediction_report: evaluation_sql.PRODUCT_PREDICTIONS,
     comparison.compare_cascades: comparison_sql.SYSTEM_QUALITY,
     comparison.compare_cascades_by_class: comparison_sql.SYSTEM_ACCURACY_PER_RATING,
+    comparison.compare_cascades_by_length: comparison_sql.SYSTEM_ACCURACY_PER_LENGTH,
+    comparison.compare_rating_distances: comparison_sql.SYSTEM_DISTANCES,
     comparison.cascade_gain_and_loss: comparison_sql.REPAIRED_AND_SPOILED,
     comparison.confidence_threshold_sweep: comparison_sql.THRESHOLD_SWEEP,
 }

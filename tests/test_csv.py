@@ -48,9 +48,9 @@ def read_in_blocks(spark):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL], ids=["minimal", "all"])
 def test_any_cells_survive_writing_and_reading(spark, tmp_path, read_in_blocks, line_end, quoting):
     # Made-up cells built from the characters that CSV readers trip over.
-    generator = random.Random(7)
+    generator, alphabet = random.Random(7), 'a"",\n\\ \t#é👍'
     records = [
-        ["".join(generator.choices('a"",\n\\ \t#é👍', k=generator.randint(0, 5))) for _ in range(10)]
+        ["".join(generator.choices(alphabet, k=generator.randint(0, 5))) for _ in range(10)]
         for _ in range(2000)
     ]
     buffer = io.StringIO()
@@ -94,7 +94,8 @@ def test_a_stray_quote_does_not_swallow_the_next_record(spark):
 def test_cells_and_headers_may_span_many_blocks(spark, tmp_path, read_in_blocks, caplog):
     long_cell = "a line without quotes\r\n\n" * 12
     first = f'\n"Review\nid",Text.en\n1,"{long_cell}"\n\n2,"say ""tea""\n"\n3\n4,x,surplus'
-    folder = write_folder(tmp_path, [first, first.replace("tea", "jam"), '"Review\nid",Text.en\n5,y'])
+    small = '"Review\nid",Text.en\n5,y'
+    folder = write_folder(tmp_path, [first, first.replace("tea", "jam"), small])
     columns = header_names(spark, folder)
     assert columns == ["Review\nid", "Text.en"]
     cells = read_in_blocks(folder, 50, columns)
@@ -129,7 +130,10 @@ def test_landing_sorts_records_and_adds_nothing_twice(spark, tmp_path):
     zone.land(deliveries(spark, first))
     assert len(list(tmp_path.iterdir())) == 1
     assert sorted_rows(zone.reviews()) == [(5, 1, "P", "U", "N", 0, 2, "5", 9, "S", "T")]
-    assert sorted_rows(zone.quarantine()) == [(5, "bad_number", unreadable), (5, "bad_shape", short)]
+    assert sorted_rows(zone.quarantine()) == [
+        (5, "bad_number", unreadable),
+        (5, "bad_shape", short),
+    ]
 
     zone.land(deliveries(spark, first | {4: first[5], 6: f"{HEADER}\n{good}"}))
     assert sorted_rows(zone.accounts()) == [

@@ -63,13 +63,16 @@ def test_vocabulary_size(spark, data_dir):
     )
     estimated = sorted_rows(approx_vocabulary_size(spark, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
+    assert [row[3] for row in estimated] == pytest.approx(
+        [row[3] for row in exact], rel=0.05, abs=2
+    )
 
 
 def test_bootstrap_interval_matches_the_normal_approximation(spark, sample_dir):
     sql = f"""
         WITH {ANSWERED}
-        SELECT if(confident, 0, if(sentiment_answer = score, 1, 0) - if(ml_prediction = score, 1, 0))
+        SELECT if(confident, 0,
+                  if(sentiment_answer = score, 1, 0) - if(ml_prediction = score, 1, 0))
         FROM answered WHERE score IS NOT NULL"""
     changes = np.array(sql_rows(sample_dir, sql))
     gain, error = changes.mean(), changes.std() / np.sqrt(len(changes))

@@ -41,7 +41,8 @@ def test_integer_part(check):
 
 
 def test_star_rating_takes_text_and_numbers(check):
-    check(numbers.star_rating, {"5.9": 5, "1": 1, "0.9": None, "6": None})
+    check(numbers.star_rating, {"5.9": 5, "1": 1, " +003.0 ": 3, "0.9": None, "6": None})
+    check(numbers.star_rating, dict.fromkeys(["-1", "15", "50", "4.", "4\n"]))
     check(numbers.star_rating, {4.5: 4, 7.0: None}, "double")
 
 
@@ -51,10 +52,8 @@ def test_utc_day_ignores_the_session_time_zone(check):
 
 
 def test_normalize_follows_unicode_and_not_the_locale(check):
-    check(
-        text.normalize,
-        {" TITLE É ": "title é", "ΟΔΟΣ": "οδος", "İ": "i̇", "\tA \n": "\ta \n", "  ": "", None: None},
-    )
+    check(text.normalize, {" TITLE É ": "title é", "ΟΔΟΣ": "οδος", "İ": "i̇"})
+    check(text.normalize, {"\tA \n": "\ta \n", "  ": "", None: None})
 
 
 def test_tokens(check):
@@ -75,7 +74,8 @@ def test_tokens_and_words_equal_those_of_mllib(spark, small_dir):
 
 
 def test_minimum_length_is_inclusive(check):
-    check(text.has_min_tokens, {filler(19) + " !": False, filler(20): True, "x" * 99: False, None: False})
+    expected = {filler(19) + " !": False, filler(20): True, "x" * 99: False, None: False}
+    check(text.has_min_tokens, expected)
 
 
 def test_very_long_texts_are_processed_whole(apply):

@@ -38,7 +38,8 @@ def test_null_shares_are_measured_before_anything_is_dropped(spark):
 
 
 def test_copies_merge_on_all_columns_and_nulls_are_equal(spark):
-    rows = summary_frame(spark, [(5, "a"), (5, "a"), (5, "A"), (None, None), (None, None)], "n int, t string")
+    values = [(5, "a"), (5, "a"), (5, "A"), (None, None), (None, None)]
+    rows = summary_frame(spark, values, "n int, t string")
     assert sorted_rows(merge_copies(rows)) == [(5, "A", 1), (5, "a", 2), (None, None, 2)]
 
 
@@ -61,7 +62,7 @@ def test_idf_equals_that_of_mllib(spark, small_dir):
 def test_quality_equals_that_of_mllib(spark, sample_dir):
     predictions = read_predictions(spark, sample_dir).dropna(subset=["score", "ml_prediction"])
     quality = overall_quality(predictions, "score", "ml_prediction").first()
-    doubles = predictions.selectExpr("double(score) AS label", "double(ml_prediction) AS prediction")
+    doubles = predictions.selectExpr("double(score) label", "double(ml_prediction) prediction")
     names = ["accuracy", "f1", "weightedPrecision", "weightedRecall"]
     expected = [MulticlassClassificationEvaluator(metricName=n).evaluate(doubles) for n in names]
     assert quality[2:] == pytest.approx(expected)

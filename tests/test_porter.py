@@ -52,7 +52,8 @@ def test_agrees_with_the_rules_in_sql(random):
     made_up = {"".join(random.choices(PIECES, k=random.randint(1, 5))) for _ in range(2000)}
     with duckdb.connect() as connection:
         connection.register("made_up", pa.table({"word": sorted(made_up)}))
-        expected = connection.sql(f"WITH {stems('made_up')} SELECT word, stem FROM stems").fetchall()
+        sql = f"WITH {stems('made_up')} SELECT word, stem FROM stems"
+        expected = connection.sql(sql).fetchall()
     assert {word: stem_word(word) for word in made_up} == dict(expected)
 
 

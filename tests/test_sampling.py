@@ -32,9 +32,11 @@ def kept_sizes(marked):
 
 def test_split_is_fair_overall_per_score_and_per_id_range(spark, data_dir):
     result = balance.split_train_test(spark, data_dir)
-    assert_same_rows(result.drop("split"), run_sql(data_dir, "SELECT review_id, score FROM reviews"))
+    expected = run_sql(data_dir, "SELECT review_id, score FROM reviews")
+    assert_same_rows(result.drop("split"), expected)
     rows = sorted(result.collect())
-    by_score = [[row for row in rows if row.score == score] for score in {row.score for row in rows}]
+    scores = {row.score for row in rows}
+    by_score = [[row for row in rows if row.score == score] for score in scores]
     for group in [rows, rows[: len(rows) // 2], rows[len(rows) // 2 :], *by_score]:
         sides = Counter(row.split for row in group)
         assert sides["train"] + sides["test"] == len(group)
@@ -73,7 +75,8 @@ def test_each_table_is_undersampled_only_if_it_is_imbalanced(spark, data_dir):
     result = balance.undersample_if_imbalanced(spark, data_dir)
     expected = f"""
         WITH {RATED} SELECT 'reviews' AS table_name, review_id AS row_id, rating FROM rated
-        UNION SELECT 'review_feed', message_id, {RATING} AS r FROM review_feed WHERE r IS NOT NULL"""
+        UNION SELECT 'review_feed', message_id, {RATING} AS r
+        FROM review_feed WHERE r IS NOT NULL"""
     assert_same_rows(result.drop("kept"), run_sql(data_dir, expected))
     for _, table in result.toPandas().groupby("table_name"):
         sizes, kept = table.groupby("rating").size(), table.groupby("rating").kept.sum()

@@ -85,7 +85,8 @@ def test_a_long_word_list_gives_the_same_ratings_by_join(spark, small_dir):
     rows = with_model_text(read_table(spark, small_dir, "scored_reviews"), ["summary", "text"])
     rows = rows.select("review_id", "text_col")
     words = read_table(spark, small_dir, "sentiment_words")
-    assert_same_rows(word_list_scorer(words, max_inline_words=5)(rows), word_list_scorer(words)(rows))
+    joined = word_list_scorer(words, max_inline_words=5)(rows)
+    assert_same_rows(joined, word_list_scorer(words)(rows))
 
 
 def test_a_stopped_run_goes_on_without_scoring_a_review_twice(spark, tmp_path):

@@ -40,7 +40,8 @@ def run_in_disorder(spark, job, tmp_path):
     """Feed the odd tables to a job shuffled, in three batches and with a crash after the second."""
     data, output = tmp_path / "data", tmp_path / "output"
     shuffled = {
-        name: random.Random(name).sample(ODD_TABLES[name], len(ODD_TABLES[name])) for name in ARRIVING
+        name: random.Random(name).sample(ODD_TABLES[name], len(ODD_TABLES[name]))
+        for name in ARRIVING
     }
     first, second, third = ({name: shuffled[name][i::3] for name in ARRIVING} for i in range(3))
     write_tables(data, **ODD_TABLES | first)
@@ -106,7 +107,8 @@ def test_streamed_ratings_equal_those_of_the_saved_model(spark, odd_dir, tmp_pat
     expected = RatingModel.load(spark, str(output / "model")).predict(read_messages(spark, odd_dir))
     route = F.when(F.col("confidence") >= 0.8, "high").otherwise("low")
     assert_same_rows(routed, expected.drop("text").withColumn("route", route))
-    assert {folder.name for folder in (output / "rows").glob("route=*")} == {"route=high", "route=low"}
+    routes = {folder.name for folder in (output / "rows").glob("route=*")}
+    assert routes == {"route=high", "route=low"}
 
 
 def test_each_arriving_csv_file_is_appended_once(spark, tmp_path):

@@ -16,7 +16,7 @@ from reviewflow.plans.shared_sql import EXAMPLES, PREDICTIONS, RATED, RATING, te
 from reviewflow.reporting import summary_frame
 from tests.support.holdout import assert_scored_holdout, balanced_accuracy
 from tests.support.odd_rows import filler
-from tests.support.tables import assert_same_rows, run_sql, sorted_rows, sql_rows
+from tests.support.tables import assert_same_rows, run_sql, sorted_rows, sql_rows, write_tables
 
 EXAMPLE_IDS = f"WITH {EXAMPLES} SELECT review_id, rating FROM examples"
 
@@ -133,6 +133,21 @@ def test_a_later_run_rates_new_reviews_without_training(spark, sample_dir, odd_d
     assert set((tmp_path / "model").rglob("*")) == saved
 
 
+def test_the_explanation_names_the_word_behind_each_rating(spark, tmp_path):
+    telling = {1: "awful", 3: "middling", 5: "wonderful"}
+    reviews = [
+        {"review_id": 10 * i + stars, "score": str(stars), "text": f"{word} {filler(20 + i)}"}
+        for stars, word in telling.items()
+        for i in range(10)
+    ]
+    rows = training.explain_rating_model(spark, write_tables(tmp_path, reviews=reviews), count=1)
+    assert sorted_rows(rows.select("rating", "top_term", F.col("effect") > 0)) == [
+        (1, "aw", True),
+        (3, "middl", True),
+        (5, "wonder", True),
+    ]
+
+
 def test_stacking_beats_the_first_stage(spark, sample_dir):
     first_stage = run_sql(
         sample_dir,
@@ -142,8 +157,8 @@ def test_stacking_beats_the_first_stage(spark, sample_dir):
     assert len(rows) == len(first_stage)
     assert rows.ensemble_prediction.isin(range(1, 6)).equals(rows.split == "test")
     test = rows[rows.split == "test"]
-    stacked, alone = ((test[c] == test.score).mean() for c in ("ensemble_prediction", "ml_prediction"))
-    assert stacked >= alone + 0.02
+    alone = (test.ml_prediction == test.score).mean()
+    assert (test.ensemble_prediction == test.score).mean() >= alone + 0.02
 
 
 def test_stacking_rates_test_rows_with_broken_inputs(spark, odd_dir):
@@ -152,7 +167,7 @@ def test_stacking_rates_test_rows_with_broken_inputs(spark, odd_dir):
     assert rows.ensemble_prediction.isin(range(1, 6)).equals(rows.split == "test")
 
 
-@pytest.mark.parametrize("ratings", [(), (4,), (2, 5)], ids=["no_class", "one_class", "two_classes"])
+@pytest.mark.parametrize("ratings", [(), (4,), (2, 5)], ids=["none", "one", "two"])
 def test_a_reloaded_model_predicts_only_the_ratings_it_saw(spark, tmp_path, ratings):
     settings = ModelSettings(("the", "it's"), min_tokens=3, n_buckets=64, max_iterations=5)
     model = RatingModel.fit(examples_of(spark, ratings), settings)
@@ -163,7 +178,8 @@ def test_a_reloaded_model_predicts_only_the_ratings_it_saw(spark, tmp_path, rati
     with pytest.raises(FileExistsError):
         model.save(spark, str(tmp_path))
 
-    new = summary_frame(spark, [("word2 " * 20,), ("word5 " * 20,), ("x y",), (None,)], "text string")
+    texts = [("word2 " * 20,), ("word5 " * 20,), ("x y",), (None,)]
+    new = summary_frame(spark, texts, "text string")
     predictions = sorted_rows(reloaded.predict(new))
     assert predictions == sorted_rows(model.predict(new))
     expected = {(): [None, None], (4,): [4, 4], (2, 5): [2, 5]}[ratings]
@@ -178,6 +194,7 @@ def test_a_reloaded_model_predicts_only_the_ratings_it_saw(spark, tmp_path, rati
         training.train_summary_and_text,
         training.fit_rating_coefficients,
         training.score_new_reviews,
+        training.explain_rating_model,
         training.train_stacked_ensemble,
     ],
 )
