@@ -15,6 +15,7 @@ N_BUCKETS = 2000
 # In a table of document frequencies, this extra bucket counts the documents themselves.
 ALL_DOCUMENTS = -1
 FREQUENCY_SCHEMA = "bucket int, doc_freq bigint"
+IDF_SCHEMA = f"{FREQUENCY_SCHEMA}, idf double"
 
 
 def idf(n_documents: Column, doc_freq: Column) -> Column:

@@ -35,9 +35,13 @@ class LandingZone:
 
         A file is a repeat, and only counted, if an earlier run or a smaller id brought its content.
         """
-        new_files = materialize(_list_new_files(deliveries, self._rows("file")))
+        handled = self._rows("file")
+        digests = deliveries.select("file_id", F.sha2("csv_text", 256).alias("digest"))
+        new_files = materialize(digests.join(handled, "file_id", "left_anti"))
         if not new_files.isEmpty():
-            rows = _sort_out_records(deliveries.join(new_files, "file_id"))
+            # Spark knows the size of a stored table, and leaves the contents unshuffled if it can.
+            marked = materialize(_mark_repeats(new_files, handled))
+            rows = _sort_out_records(deliveries.join(marked, "file_id"))
             self._table.write(rows, partition_by=["outcome"])
 
     def reviews(self) -> DataFrame:
@@ -66,10 +70,8 @@ class LandingZone:
         return self._table.read_all().where(F.col("outcome").isin(*outcomes))
 
 
-def _list_new_files(deliveries: DataFrame, handled: DataFrame) -> DataFrame:
-    """``(file_id, digest, is_repeat)``. Files are compared by digest, so no content is shuffled."""
-    digests = deliveries.select("file_id", F.sha2("csv_text", 256).alias("digest"))
-    new = digests.join(handled, "file_id", "left_anti")
+def _mark_repeats(new: DataFrame, handled: DataFrame) -> DataFrame:
+    """Add ``is_repeat`` to the new files, which are compared by ``digest`` and not by content."""
     originals = (
         new.groupBy("digest")
         .agg(F.min("file_id").alias("file_id"))

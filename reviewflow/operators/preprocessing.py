@@ -78,6 +78,10 @@ def preprocess(
     id_column: str | None = None,
     min_tokens: int = MIN_TOKENS,
 ) -> DataFrame:
-    """Drop incomplete, repeated and short rows, then normalise, tokenise and stem the texts."""
+    """Drop incomplete, repeated and short rows, then normalise, tokenise and stem the texts.
+
+    A null in any column costs its row, so pass a table that may have mostly empty columns through
+    ``prune_nulls`` first.
+    """
     examples = distinct_examples(rows, text_columns, id_column, min_tokens)
     return add_token_columns(normalize_columns(examples, text_columns), text_columns, stop_words)

@@ -18,6 +18,7 @@ from reviewflow.plans.inputs import default_scorer, read_deliveries, read_messag
 from reviewflow.plans.training import saved_rating_model
 from reviewflow.reporting import report
 from reviewflow.sources.csv_files import header_names, read_cells
+from reviewflow.sources.filesystem import matching_paths
 from reviewflow.sources.review_csv import delivery_cells
 from reviewflow.sources.scratch import materialize, output_folder, store
 from reviewflow.sources.tables import read_stop_words
@@ -48,6 +49,10 @@ def rate_reviews(
     to ``output_dir`` first, so that the scorer runs once however often they are read. The reports
     cover the test rows: the size of each route, and their quality before and after relabelling.
     """
+    path = output_folder(reviews.sparkSession, output_dir, "ratings") + "/predictions"
+    if matching_paths(reviews.sparkSession, path):
+        raise FileExistsError(f"{path} is left from an earlier run")
+
     columns = ["rating", *settings.text_columns]
     examples = distinct_examples(
         with_rating(reviews).select(columns), settings.long_columns, min_tokens=settings.min_tokens
@@ -58,10 +63,8 @@ def rate_reviews(
     text = model_text({name: normalize(F.col(name)) for name in settings.text_columns})
     relabelled = relabel(rows.where(is_test).withColumn("text_col", text), scorer, threshold)
     everything = rows.where(~is_test).unionByName(relabelled, allowMissingColumns=True)
-    folder = output_folder(reviews.sparkSession, output_dir, "ratings")
     predictions = store(
-        everything.select(*columns, "split", "ml_prediction", "confidence", "llm_prediction"),
-        f"{folder}/predictions",
+        everything.select(*columns, "split", "ml_prediction", "confidence", "llm_prediction"), path
     )
 
     tested = predictions.where(is_test)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewflow.functions.text import terms, value_counts
 from reviewflow.operators.features import (
+    IDF_SCHEMA,
     N_BUCKETS,
     add_term_counts,
     bucket_counts,
@@ -16,8 +17,9 @@ from reviewflow.operators.features import (
     weigh_terms,
 )
 from reviewflow.plans.inputs import read_documents, read_examples, read_messages, read_reviews
-from reviewflow.sources.scratch import materialize, output_folder, store
+from reviewflow.sources.scratch import materialize, output_folder
 from reviewflow.sources.tables import read_stop_words
+from reviewflow.sources.versioned import VersionedTable
 
 
 def hashed_term_frequencies(
@@ -49,12 +51,14 @@ def tfidf_features(spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKET
 def tfidf_new_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_buckets: int = N_BUCKETS
 ) -> DataFrame:
-    """Save the IDF weights of the stored reviews and weigh the feed's messages with them."""
+    """Weigh the feed's messages with the IDF saved in ``output_dir``, fitting it only once."""
     folder = output_folder(spark, output_dir, "idf-weights")
-    weights = store(idf_weights(spark, data_dir, n_buckets), folder)
+    weights = VersionedTable(spark, f"{folder}/idf-{n_buckets}", IDF_SCHEMA)
+    if not weights.versions():
+        weights.write(idf_weights(spark, data_dir, n_buckets))
     stop_words = read_stop_words(spark, data_dir)
     counts = add_term_counts(read_messages(spark, data_dir), ["text"], stop_words, n_buckets)
-    return weigh_buckets(counts, "text_tf", weights, ["message_id"])
+    return weigh_buckets(counts, "text_tf", weights.latest(), ["message_id"])
 
 
 def assemble_text_features(

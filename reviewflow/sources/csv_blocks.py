@@ -90,4 +90,4 @@ def _flips_before(window: WindowSpec) -> Column:
 
 def _without_return(line: Column) -> Column:
     """Lines are cut at line feeds, which leaves the carriage return of a CRLF at their end."""
-    return F.rtrim(line, F.lit("\r"))
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -9,13 +11,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def create_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a fresh name in ``parent``. It is removed when the application ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    return folder
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewflow.reporting import log
-from reviewflow.sources.filesystem import create_temporary_folder
+from reviewflow.sources.filesystem import make_temporary_folder
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
@@ -24,16 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/reviewflow/{purpose}-{uuid.uuid4().hex}"
+def temporary_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one. It lasts until the application ends."""
+    return make_temporary_folder(spark, f"{shared_folder(spark)}/reviewflow")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
-    """Where a job writes: ``output_dir``, or a new folder if the caller gave none."""
-    folder = output_dir.rstrip("/") if output_dir else new_folder(spark, purpose)
+    """Where a job writes: ``output_dir``, or else a new, lasting place in the shared folder."""
+    folder = output_dir or f"{shared_folder(spark)}/reviewflow/{purpose}-{uuid.uuid4().hex}"
     log.info("Writing %s to %s", purpose, folder)
-    return folder
+    return folder.rstrip("/")
 
 
 def store(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
@@ -47,8 +47,6 @@ def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``rows`` once for several readers.
 
     The copy is a Parquet table in the shared folder: it outlives lost executors, and a reader pays
-    only for the columns it needs. It lasts until the application ends.
+    only for the columns it needs.
     """
-    folder = new_folder(rows.sparkSession, "intermediate")
-    create_temporary_folder(rows.sparkSession, folder)
-    return store(rows, f"{folder}/rows", rows_per_file)
+    return store(rows, f"{temporary_folder(rows.sparkSession)}/rows", rows_per_file)

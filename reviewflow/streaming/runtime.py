@@ -1,6 +1,6 @@
 """What the streaming jobs share: deduplication, exactly-once sinks and running to completion."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -16,6 +16,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default, Spark starts a task for every single file of a batch just to look up its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,12 +39,13 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived since the checkpoint in ``folder``, then stop."""
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    with _state_on_disk(spark):
+    cores = str(spark.sparkContext.defaultParallelism)
+    with _with_defaults(spark, {**_STATE_SETTINGS, _LISTING_TASKS: cores}):
         query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def append_rows(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -62,11 +65,11 @@ def publish_totals(totals: DataFrame, folder: str) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session those state settings that the user has not chosen, while a query starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session those of the settings that the user has not chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

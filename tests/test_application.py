@@ -79,5 +79,12 @@ def test_new_reviews_pass_both_stages_with_the_saved_model(spark, odd_dir, tmp_p
     assert_relabelled_by_word_list(both.toPandas().merge(texts), odd_dir)
 
 
+def test_an_occupied_output_is_refused_before_any_training(spark, odd_dir, tmp_path, caplog):
+    (tmp_path / "predictions").mkdir()
+    with pytest.raises(FileExistsError):
+        rate_reviews_end_to_end(spark, odd_dir, str(tmp_path))
+    assert "Train rows" not in caplog.text
+
+
 def test_no_deliveries_give_no_rows(spark, empty_dir):
     assert rate_reviews_end_to_end(spark, empty_dir).collect() == []

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from reviewflow.operators.edits import apply_edits
 from reviewflow.plans.cascade import route_by_confidence
 from reviewflow.plans.cleaning import prune_null_columns_and_rows
+from reviewflow.plans.features import tfidf_new_reviews
 from reviewflow.plans.ingest import upsert_review_edits
 from reviewflow.sources.scratch import materialize, shared_folder, store
 from reviewflow.sources.tables import read_table
 from reviewflow.sources.versioned import VersionedTable
-from tests.support.tables import assert_same_rows, sorted_rows
+from tests.support.odd_rows import ODD_TABLES
+from tests.support.tables import assert_same_rows, sorted_rows, write_tables
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -76,6 +78,12 @@ def test_applying_a_feed_again_changes_nothing(spark, odd_dir, tmp_path):
     assert_same_rows(twice.drop("outcome"), once.drop("outcome"))
 
 
+def test_saved_idf_weights_are_applied_without_the_stored_reviews(spark, odd_dir, tmp_path):
+    fitted = tfidf_new_reviews(spark, odd_dir, str(tmp_path / "weights"))
+    feed_only = write_tables(tmp_path / "data", **ODD_TABLES | {"reviews": []})
+    assert_same_rows(tfidf_new_reviews(spark, feed_only, str(tmp_path / "weights")), fitted)
+
+
 def test_the_pruned_table_has_only_the_kept_columns(spark, odd_dir, tmp_path):
     prune_null_columns_and_rows(spark, odd_dir, str(tmp_path / "pruned"))
     written = spark.read.parquet(str(tmp_path / "pruned"))
