@@ -1,16 +1,8 @@
 """CSV text as records and cells. A quoted cell may hold commas, line breaks and doubled quotes."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewflow.functions.names import quoted
-
-# A quote inside a quoted cell is doubled, which makes backslashes ordinary characters.
-QUOTING = {"quote": '"', "escape": '"'}
-MISSHAPEN = "_misshapen"
-
 # All repeats are possessive, so matching takes linear time and no stack, however long a cell is.
 _QUOTED = r'(?:"[^"]*+")*+'
 _CELL = rf"{_QUOTED}[^,\r\n]*+"
@@ -27,12 +19,6 @@ def closes_its_cells(record: Column) -> Column:
     return record.rlike(rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z")
 
 
-def parse_record(record: Column, columns: Collection[str]) -> Column:
-    """A record's cells as a struct. Its field ``MISSHAPEN`` is set if their number is wrong."""
-    options = {**QUOTING, "columnNameOfCorruptRecord": MISSHAPEN}
-    return F.from_csv(record, cell_schema([*columns, MISSHAPEN]), options)
-
-
-def cell_schema(columns: Collection[str]) -> str:
-    """The schema that reads each of the columns as a string."""
-    return ", ".join(f"{quoted(name)} string" for name in columns)
+def without_return(text: Column) -> Column:
+    """The text without the carriage return that remains where a CRLF was cut at its line feed."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -6,9 +6,10 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.functions.csv_text import MISSHAPEN, split_records
+from reviewflow.functions.csv_text import split_records
 from reviewflow.functions.numbers import whole_number
-from reviewflow.sources.review_csv import NUMERIC_COLUMNS, parse_review
+from reviewflow.sources.csv_files import parse_records
+from reviewflow.sources.review_csv import NUMERIC_COLUMNS
 from reviewflow.sources.scratch import materialize
 from reviewflow.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewflow.sources.versioned import VersionedTable
@@ -86,12 +87,11 @@ def _mark_repeats(new: DataFrame, handled: DataFrame) -> DataFrame:
 def _sort_out_records(files: DataFrame) -> DataFrame:
     """One row per record with its ``outcome``; the header's place is taken by a ``file`` row."""
     lines = F.col("lines")
-    exploded = files.withColumn("lines", split_records(F.col("csv_text"))).withColumn(
+    counted = files.withColumn("lines", split_records(F.col("csv_text"))).withColumn(
         "records", F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint")
     )
-    parsed = exploded.select(
-        "*", F.posexplode_outer(F.when(~F.col("is_repeat"), lines)).alias("position", "record")
-    ).withColumn("cells", parse_review(F.col("record")))
+    to_load = F.posexplode_outer(F.when(~F.col("is_repeat"), lines)).alias("position", "record")
+    parsed = parse_records(counted.select("*", to_load), REVIEW_COLUMNS)
 
     cell = {name: F.col("cells")[name] for name in REVIEW_COLUMNS}
     number = {name: whole_number(cell[name], kind) for name, kind in NUMERIC_COLUMNS.items()}
@@ -99,7 +99,7 @@ def _sort_out_records(files: DataFrame) -> DataFrame:
     judged = parsed.withColumn(
         "outcome",
         F.when(F.coalesce("position", F.lit(0)) == 0, "file")
-        .when(F.col("cells")[MISSHAPEN].isNotNull(), "bad_shape")
+        .when(F.col("is_misshapen"), "bad_shape")
         .when(unreadable, "bad_number")
         .otherwise("landed"),
     )

@@ -91,7 +91,7 @@ def rate_csv_files(
 ) -> RatingRun:
     """Run :func:`rate_reviews` on any CSV file or folder, save its model and log its reports.
 
-    Columns are found by the :func:`plain_name` of their header, and the others are never read.
+    Columns are found by the :func:`plain_name` of their header, and the others are dropped.
     """
     names = [plain_name(name) for name in header_names(spark, csv_path)]
     if missing := [name for name in (label_column, *settings.text_columns) if name not in names]:

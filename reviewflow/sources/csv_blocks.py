@@ -9,7 +9,7 @@ precede it, and the k-th record with several lines runs from flip 2k - 1 to flip
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reviewflow.functions.csv_text import closes_its_cells
+from reviewflow.functions.csv_text import closes_its_cells, without_return
 
 _BLOCK = ["file_path", "file_block_start", "file_block_length"]
 
@@ -31,7 +31,7 @@ def place_lines(text_scan: DataFrame) -> DataFrame:
         .agg(F.sum("flips").alias("flips"))
         .select(*_BLOCK, _flips_before(in_file).alias("before_block"))
     )
-    is_first_filled = F.count_if(_without_return(line) != "").over(in_block) == 1
+    is_first_filled = F.count_if(without_return(line) != "").over(in_block) == 1
     return (
         lines.withColumn("line_id", F.monotonically_increasing_id())
         .join(blocks, _BLOCK, "left")
@@ -79,15 +79,10 @@ def join_lines(placed: DataFrame) -> DataFrame:
         placed.where(stands_alone)
         .unionByName(joined, allowMissingColumns=True)
         .where(~F.col("is_header"))
-        .select("file_path", _without_return(F.col("line")).alias("record"))
+        .select("file_path", without_return(F.col("line")).alias("record"))
         .where(F.col("record") != "")
     )
 
 
 def _flips_before(window: WindowSpec) -> Column:
     return F.sum("flips").over(window) - F.col("flips")
-
-
-def _without_return(line: Column) -> Column:
-    """Lines are cut at line feeds, which leaves the carriage return of a CRLF at their end."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

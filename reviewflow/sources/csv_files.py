@@ -9,7 +9,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.functions.csv_text import MISSHAPEN, QUOTING, cell_schema, parse_record
+from reviewflow.functions.csv_text import without_return
+from reviewflow.functions.names import quoted
 from reviewflow.reporting import log
 from reviewflow.sources.csv_blocks import countable_files, join_lines, place_lines
 from reviewflow.sources.scratch import materialize
@@ -17,8 +18,11 @@ from reviewflow.sources.tables import BATCH_BYTES
 
 WHOLE_FILE_BYTES = 256 * 2**20
 
+# A quote inside a quoted cell is doubled. Backslashes and NUL, which Spark would otherwise take
+# for escapes, are ordinary characters.
+_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _ALL_FILES = {"recursiveFileLookup": "true"}
-_CSV_OPTIONS = {**QUOTING, **_ALL_FILES, "header": "true", "multiLine": "true"}
+_CSV_OPTIONS = {**_QUOTING, **_ALL_FILES, "header": "true", "multiLine": "true"}
 # The endings of compressed files that can only be read from their start.
 _UNSPLITTABLE = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
@@ -47,10 +51,10 @@ def read_cells(
     A file that exceeds both ``whole_file_bytes`` and one core's share of all the files would hold
     up the job, so it is read block by block. There are fewer such files than cores.
     """
-    whole_files = read_csv(spark, path, cell_schema(columns))
+    whole_files = read_csv(spark, path, _cell_schema(columns))
     oversized = _oversized_files(spark, path, whole_file_bytes)
     if not oversized:
-        return _with_file_path(whole_files)
+        return _scanned_cells(whole_files)
 
     file_path = F.col("_metadata.file_path")
     text_scan = spark.read.options(**_ALL_FILES, lineSep="\n").text(path)
@@ -60,9 +64,8 @@ def read_cells(
         log.warning("%s has unpaired quotes, so a single task has to read it", name)
 
     records = join_lines(placed.where(F.col("file_path").isin(countable)))
-    parsed = records.select("file_path", parse_record(F.col("record"), columns).alias("cells"))
-    return _with_file_path(whole_files.where(~file_path.isin(countable))).union(
-        parsed.select("file_path", "cells.*").drop(MISSHAPEN)
+    return _scanned_cells(whole_files.where(~file_path.isin(countable))).union(
+        parse_records(records, columns).select("file_path", "cells.*")
     )
 
 
@@ -71,7 +74,30 @@ def stream_cells(
 ) -> DataFrame:
     """Like :func:`read_cells`, as a stream that reads each arriving file once, in one task."""
     reader = spark.readStream.options(**_CSV_OPTIONS, maxBytesPerTrigger=batch_bytes)
-    return _with_file_path(reader.csv(path, schema=cell_schema(columns)))
+    return _scanned_cells(reader.csv(path, schema=_cell_schema(columns)))
+
+
+def parse_records(records: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Add the struct ``cells`` of each raw ``record``, and whether their number ``is_misshapen``.
+
+    ``from_csv`` takes U+FFFF for a line end and then garbles the next record too, so that character
+    is hidden from it behind three others that Unicode reserves for internal use.
+    """
+    troublesome, stand_in = F.lit("\uffff"), F.lit("\ufdd0\ufde7\ufdef")
+    parsed = F.from_csv(
+        F.replace("record", troublesome, stand_in),
+        _cell_schema([*columns, "_misshapen"]),
+        {**_QUOTING, "columnNameOfCorruptRecord": "_misshapen"},
+    )
+    cells = F.col("cells")
+    restored = [F.replace(cells[name], stand_in, troublesome).alias(name) for name in columns]
+    return records.withColumn("cells", parsed).withColumns(
+        {"cells": F.struct(*restored), "is_misshapen": cells["_misshapen"].isNotNull()}
+    )
+
+
+def _cell_schema(columns: Collection[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in columns)
 
 
 def _oversized_files(spark: SparkSession, path: str, whole_file_bytes: int) -> list[str]:
@@ -85,5 +111,15 @@ def _oversized_files(spark: SparkSession, path: str, whole_file_bytes: int) -> l
     return [row.file_path for row in oversized.select("_metadata.file_path").collect()]
 
 
-def _with_file_path(cells: DataFrame) -> DataFrame:
-    return cells.select("_metadata.file_path", "*")
+def _scanned_cells(scan: DataFrame) -> DataFrame:
+    """``file_path`` and the cells of a CSV scan, mended where a file mixes its line ends.
+
+    Spark goes by a file's first line end. If that is LF, each later CRLF leaves its CR in a cell.
+    """
+    first, *others = cells = [F.col(quoted(name)) for name in scan.columns]
+    is_empty_line = first.eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
+    mended = [
+        F.nullif(without_return(cell), F.lit("")).alias(name)
+        for cell, name in zip(cells, scan.columns)
+    ]
+    return scan.where(~is_empty_line).select("_metadata.file_path", *mended)

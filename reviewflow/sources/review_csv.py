@@ -4,12 +4,12 @@ Both ways give the ten review columns as strings. Typing is a separate step, so
 number costs neither the record nor the job.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.functions.csv_text import parse_record, split_records
+from reviewflow.functions.csv_text import split_records
 from reviewflow.functions.numbers import whole_number
-from reviewflow.sources.csv_files import read_cells
+from reviewflow.sources.csv_files import parse_records, read_cells
 from reviewflow.sources.tables import REVIEW_COLUMNS
 
 NUMERIC_COLUMNS = {name: kind for name, kind in REVIEW_COLUMNS.items() if kind != "string"}
@@ -25,11 +25,8 @@ def delivery_records(deliveries: DataFrame) -> DataFrame:
     records = deliveries.select(
         "file_id", F.posexplode(split_records(F.col("csv_text"))).alias("position", "record")
     )
-    return records.select(
-        "file_id",
-        (F.col("position") == 0).alias("is_header"),
-        parse_review(F.col("record")).alias("cells"),
-    )
+    is_header = (F.col("position") == 0).alias("is_header")
+    return parse_records(records, REVIEW_COLUMNS).select("file_id", is_header, "cells")
 
 
 def delivery_cells(deliveries: DataFrame) -> DataFrame:
@@ -38,11 +35,6 @@ def delivery_cells(deliveries: DataFrame) -> DataFrame:
     return records.select("file_id", *[f"cells.{name}" for name in REVIEW_COLUMNS])
 
 
-def parse_review(record: Column) -> Column:
-    """The ten cells of a review record, as :func:`parse_record` gives them."""
-    return parse_record(record, REVIEW_COLUMNS)
-
-
 def typed_reviews(cells: DataFrame) -> DataFrame:
     """Give the numeric columns their types; a cell that is no fitting whole number turns null."""
     return cells.withColumns(

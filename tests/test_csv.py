@@ -48,7 +48,7 @@ def read_in_blocks(spark):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL], ids=["minimal", "all"])
 def test_any_cells_survive_writing_and_reading(spark, tmp_path, read_in_blocks, line_end, quoting):
     # Made-up cells built from the characters that CSV readers trip over.
-    generator, alphabet = random.Random(7), 'a"",\n\\ \t#é👍'
+    generator, alphabet = random.Random(7), 'a"",\n\\ \t\0\uffff#é👍'
     records = [
         ["".join(generator.choices(alphabet, k=generator.randint(0, 5))) for _ in range(10)]
         for _ in range(2000)
@@ -91,6 +91,15 @@ def test_a_stray_quote_does_not_swallow_the_next_record(spark):
     assert sorted_rows(cells.select("review_id", "text")) == [("1", 'a 5" tin'), ("2", "fine")]
 
 
+def test_a_file_may_mix_its_line_ends(spark, tmp_path, read_in_blocks):
+    content = f'{HEADER}\n1,P\r\n\r\n2,\r\n3,"Q"\r\n4,R\n'
+    folder = write_folder(tmp_path, [content])
+    from_table = delivery_cells(deliveries(spark, {1: content}))
+    for cells in (from_table, read_folder_cells(spark, folder), read_in_blocks(folder, 60)):
+        rows = sorted_rows(cells.select("review_id", "product_id"))
+        assert rows == [("1", "P"), ("2", None), ("3", "Q"), ("4", "R")]
+
+
 def test_cells_and_headers_may_span_many_blocks(spark, tmp_path, read_in_blocks, caplog):
     long_cell = "a line without quotes\r\n\n" * 12
     first = f'\n"Review\nid",Text.en\n1,"{long_cell}"\n\n2,"say ""tea""\n"\n3\n4,x,surplus'
