@@ -64,7 +64,7 @@ class NaiveBayes:
                 F.lit(None).cast("int").alias("ml_prediction"),
                 F.lit(None).cast("double").alias("confidence"),
             )
-        uses = rows.select(id_column, _word_uses(self.stop_words))
+        uses = materialize(rows.select(id_column, _word_uses(self.stop_words)))
         log_joint = F.array(*[self._log_joint(rating) for rating in ratings])
         scores = (
             join_lookup(uses, self.word_counts, "word")

@@ -104,6 +104,6 @@ def weigh_buckets(
 def weigh_terms(term_counts: DataFrame, term: str, n_documents: Column) -> DataFrame:
     """Add ``doc_freq`` and TF-IDF ``weight`` to a table of one ``tf`` per document and term."""
     stored = materialize(term_counts)
-    vocabulary = stored.groupBy(term).agg(F.count("*").alias("doc_freq"))
+    vocabulary = materialize(stored.groupBy(term).agg(F.count("*").alias("doc_freq")))
     weight = F.col("tf") * idf(n_documents, F.col("doc_freq"))
     return join_lookup(stored, vocabulary, term).withColumn("weight", weight)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewflow.functions.csv_text import split_records
 from reviewflow.functions.numbers import whole_number
 from reviewflow.sources.csv_files import parse_records
-from reviewflow.sources.review_csv import NUMERIC_COLUMNS
+from reviewflow.sources.review_csv import NUMERIC_COLUMNS, share_out_records
 from reviewflow.sources.scratch import materialize
 from reviewflow.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewflow.sources.versioned import VersionedTable
@@ -42,7 +42,8 @@ class LandingZone:
         if not new_files.isEmpty():
             # Spark knows the size of a stored table, and leaves the contents unshuffled if it can.
             marked = materialize(_mark_repeats(new_files, handled))
-            rows = _sort_out_records(deliveries.join(marked, "file_id"))
+            records = _records_to_load(deliveries.join(marked, "file_id"))
+            rows = _sort_out(share_out_records(records, deliveries))
             self._table.write(rows, partition_by=["outcome"])
 
     def reviews(self) -> DataFrame:
@@ -84,19 +85,22 @@ def _mark_repeats(new: DataFrame, handled: DataFrame) -> DataFrame:
     )
 
 
-def _sort_out_records(files: DataFrame) -> DataFrame:
-    """One row per record with its ``outcome``; the header's place is taken by a ``file`` row."""
+def _records_to_load(files: DataFrame) -> DataFrame:
+    """One row per record, the header included. An empty or repeated file has one without any."""
     lines = F.col("lines")
     counted = files.withColumn("lines", split_records(F.col("csv_text"))).withColumn(
         "records", F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint")
     )
     to_load = F.posexplode_outer(F.when(~F.col("is_repeat"), lines)).alias("position", "record")
-    parsed = parse_records(counted.select("*", to_load), REVIEW_COLUMNS)
+    return counted.select("file_id", "digest", "is_repeat", "records", to_load)
 
+
+def _sort_out(records: DataFrame) -> DataFrame:
+    """Give each record its ``outcome``; the header's place is taken by a ``file`` row."""
     cell = {name: F.col("cells")[name] for name in REVIEW_COLUMNS}
     number = {name: whole_number(cell[name], kind) for name, kind in NUMERIC_COLUMNS.items()}
     unreadable = reduce(or_, [cell[name].isNotNull() & number[name].isNull() for name in number])
-    judged = parsed.withColumn(
+    judged = parse_records(records, REVIEW_COLUMNS).withColumn(
         "outcome",
         F.when(F.coalesce("position", F.lit(0)) == 0, "file")
         .when(F.col("is_misshapen"), "bad_shape")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewflow.sources.scratch import materialize
+
 BROADCAST_BYTES = 64 * 2**20
 
 _SKETCHES_PER_CORE = 4
@@ -64,16 +66,16 @@ def join_lookup(
     keys are: those whose share of the rows is at least their entry's share of the budget, so that
     together they cannot exceed it. The other keys are too rare to skew a shuffle join.
 
-    Both inputs are read more than once, so they should be stored tables or cheap to derive.
+    Both inputs are read more than once, so they should be stored tables.
     """
     fixed_bytes = _ENTRY_OVERHEAD_BYTES + _FIELD_BYTES * len(lookup.columns)
     entry_bytes = 2 * F.octet_length(F.col(key).cast("string")).cast("bigint") + fixed_bytes
     if (lookup.agg(F.sum(entry_bytes)).first()[0] or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), key)
 
-    rows_per_byte = rows.count() / broadcast_bytes
-    hot = rows.groupBy(key).count().where(F.col("count") >= entry_bytes * rows_per_byte)
-    hot_keys = F.broadcast(hot.select(key))
+    counts = materialize(rows.groupBy(key).count())
+    rows_per_byte = counts.agg(F.sum("count")).scalar() / broadcast_bytes
+    hot_keys = F.broadcast(counts.where(F.col("count") >= entry_bytes * rows_per_byte).select(key))
     hot_entries = F.broadcast(lookup.join(hot_keys, key, "left_semi"))
     other_rows = rows.join(hot_keys, key, "left_anti")
     return rows.join(hot_entries, key).unionByName(other_rows.join(lookup, key))

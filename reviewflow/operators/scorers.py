@@ -18,6 +18,7 @@ from reviewflow.functions.text import look_up_tokens, tokens
 from reviewflow.operators.cascade import Scorer
 from reviewflow.operators.reply_log import with_answers
 from reviewflow.operators.scaling import join_lookup
+from reviewflow.sources.scratch import materialize
 
 # A text model answers a batch of texts with one reply each. Only its loader travels to the
 # executors, where it is called once per task.
@@ -148,6 +149,6 @@ def _inline_mean_stars(rows: DataFrame, stars_of: dict[str, int]) -> DataFrame:
 def _joined_mean_stars(rows: DataFrame, word_stars: DataFrame) -> DataFrame:
     keyed = rows.withColumn("row_digest", F.sha2(F.to_json(F.struct("*")), 256))
     uses = keyed.select("row_digest", F.explode(tokens(F.col("text_col"))).alias("word"))
-    found = join_lookup(uses, word_stars, "word")
+    found = join_lookup(materialize(uses), word_stars, "word")
     means = found.groupBy("row_digest").agg(F.avg("stars").alias("mean_stars"))
     return keyed.join(means, "row_digest", "left")

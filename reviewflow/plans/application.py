@@ -46,8 +46,9 @@ def rate_reviews(
     """Clean raw reviews, train on most, rate the rest and relabel the doubtful ones.
 
     ``reviews`` needs ``score`` and the text columns of ``settings``. The predictions are written
-    to ``output_dir`` first, so that the scorer runs once however often they are read. The reports
-    cover the test rows: the size of each route, and their quality before and after relabelling.
+    to ``output_dir`` with the scorer's raw replies and errors, so that it runs once however often
+    they are read. The reports cover the test rows: the size of each route, and their quality
+    before and after relabelling.
     """
     path = output_folder(reviews.sparkSession, output_dir, "ratings") + "/predictions"
     if matching_paths(reviews.sparkSession, path):
@@ -63,9 +64,7 @@ def rate_reviews(
     text = model_text({name: normalize(F.col(name)) for name in settings.text_columns})
     relabelled = relabel(rows.where(is_test).withColumn("text_col", text), scorer, threshold)
     everything = rows.where(~is_test).unionByName(relabelled, allowMissingColumns=True)
-    predictions = store(
-        everything.select(*columns, "split", "ml_prediction", "confidence", "llm_prediction"), path
-    )
+    predictions = store(everything.drop("text_col"), path)
 
     tested = predictions.where(is_test)
     stages = {"before": F.col("ml_prediction"), "after": F.col("llm_prediction")}
@@ -119,7 +118,9 @@ def rate_reviews_end_to_end(
     """Rate the reviews of all CSV deliveries with both stages and log the quality reports."""
     run = _rate_deliveries(spark, data_dir, output_dir, scorer)
     log_reports(run)
-    return run.predictions
+    return run.predictions.select(
+        "rating", "text", "split", "ml_prediction", "confidence", "llm_prediction"
+    )
 
 
 def end_to_end_quality(

@@ -27,7 +27,7 @@ from reviewflow.operators.scorers import (
 )
 from reviewflow.plans.inputs import default_scorer, read_predictions
 from reviewflow.reporting import report
-from reviewflow.sources.scratch import output_folder
+from reviewflow.sources.scratch import materialize, output_folder
 from reviewflow.sources.tables import read_table
 
 _CASCADE_COLUMNS = ("review_id", "text_col", "score", "ml_prediction", "confidence")
@@ -91,6 +91,7 @@ def resume_second_stage(
     replies = read_table(spark, data_dir, "model_replies")
     answered = with_answers(_doubtful_texts(spark, data_dir, threshold), replies, ["sentiment"])
     is_open = F.col("sentiment_answer").isNull()
+    answered = materialize(answered.withColumn("text_col", F.when(is_open, F.col("text_col"))))
     results = score_resumably(
         answered.where(is_open).select("review_id", "text_col"),
         scorer,

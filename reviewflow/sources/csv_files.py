@@ -16,7 +16,7 @@ from reviewflow.sources.csv_blocks import countable_files, join_lines, place_lin
 from reviewflow.sources.scratch import materialize
 from reviewflow.sources.tables import BATCH_BYTES
 
-WHOLE_FILE_BYTES = 256 * 2**20
+WHOLE_FILE_BYTES = 128 * 2**20
 
 # A quote inside a quoted cell is doubled. Backslashes and NUL, which Spark would otherwise take
 # for escapes, are ordinary characters.

@@ -14,6 +14,10 @@ from reviewflow.sources.tables import REVIEW_COLUMNS
 
 NUMERIC_COLUMNS = {name: kind for name, kind in REVIEW_COLUMNS.items() if kind != "string"}
 
+# A smaller file is parsed in about a second. No string exceeds 2 GiB, which is 16 full splits.
+_SMALL_FILE_BYTES = 8 * 2**20
+_SPLITS_PER_LARGEST_FILE = 16
+
 
 def read_folder_cells(spark: SparkSession, path: str) -> DataFrame:
     """The cells of every record in a folder of review exports, with ``file_path``."""
@@ -25,8 +29,23 @@ def delivery_records(deliveries: DataFrame) -> DataFrame:
     records = deliveries.select(
         "file_id", F.posexplode(split_records(F.col("csv_text"))).alias("position", "record")
     )
-    is_header = (F.col("position") == 0).alias("is_header")
-    return parse_records(records, REVIEW_COLUMNS).select("file_id", is_header, "cells")
+    parsed = parse_records(share_out_records(records, deliveries), REVIEW_COLUMNS)
+    return parsed.select("file_id", (F.col("position") == 0).alias("is_header"), "cells")
+
+
+def share_out_records(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Deal records out by ``file_id`` and ``position`` if one delivery exceeds a core's share.
+
+    A table so large that no single file can matter is neither measured nor shuffled.
+    """
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    if deliveries.rdd.getNumPartitions() > _SPLITS_PER_LARGEST_FILE * cores:
+        return records
+    size = F.octet_length("csv_text")
+    total, largest = deliveries.agg(F.sum(size), F.max(size)).first()
+    if not total or largest <= max(_SMALL_FILE_BYTES, total / cores):
+        return records
+    return records.repartition(cores, "file_id", "position")
 
 
 def delivery_cells(deliveries: DataFrame) -> DataFrame:

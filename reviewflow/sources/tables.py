@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewflow.sources.filesystem import matching_paths
+
 # The columns of a review, in the order of the cells in a CSV export.
 REVIEW_COLUMNS = {
     "review_id": "bigint",
@@ -46,6 +48,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """A table's files as a stream, at most about ``batch_bytes`` of them per micro-batch."""
+    if not matching_paths(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     # The braces make the path a glob, which lets a stream read a single file as well as a folder.
     return (
         spark.readStream.schema(SCHEMAS[name])

@@ -8,6 +8,7 @@ from statistics import fmean
 import pandas as pd
 import pytest
 
+from reviewflow.operators.scorers import sentiment_model_scorer
 from reviewflow.plans.application import (
     end_to_end_quality,
     rate_reviews_end_to_end,
@@ -16,7 +17,7 @@ from reviewflow.plans.application import (
 from reviewflow.plans.shared_sql import CSV_RECORDS, RATING, tokens
 from reviewflow.plans.training import score_new_reviews
 from tests.support.holdout import assert_scored_holdout, balanced_accuracy
-from tests.support.tables import assert_same_rows, run_sql, sql_rows
+from tests.support.tables import assert_same_rows, run_sql, sorted_rows, sql_rows
 
 PAIRS = f"""
     WITH {CSV_RECORDS}
@@ -79,6 +80,16 @@ def test_new_reviews_pass_both_stages_with_the_saved_model(spark, odd_dir, tmp_p
     assert_relabelled_by_word_list(both.toPandas().merge(texts), odd_dir)
 
 
+def test_the_written_predictions_say_why_the_second_stage_failed(spark, small_dir, tmp_path):
+    def model(texts):
+        raise TimeoutError("no answer")
+
+    rate_reviews_end_to_end(spark, small_dir, str(tmp_path), sentiment_model_scorer(lambda: model))
+    doubtful = spark.read.parquet(str(tmp_path / "predictions")).where("confidence < 0.8")
+    outcomes = doubtful.select("llm_prediction", "error_message").distinct()
+    assert sorted_rows(outcomes) == [(None, "TimeoutError: no answer")]
+
+
 def test_an_occupied_output_is_refused_before_any_training(spark, odd_dir, tmp_path, caplog):
     (tmp_path / "predictions").mkdir()
     with pytest.raises(FileExistsError):

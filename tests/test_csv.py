@@ -7,6 +7,7 @@ import logging
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewflow.operators.landing import LandingZone
 from reviewflow.plans.ingest import read_review_folder
@@ -85,6 +86,19 @@ def test_a_huge_cell_full_of_quotes_is_read_whole(spark):
     assert delivery_cells(deliveries(spark, {1: content})).first().text == text
 
 
+def test_a_dominant_delivery_is_parsed_by_all_cores(spark, tmp_path):
+    record = f"\n1,P,U,N,0,0,5,1,S,{'tea ' * 250}"
+    files = deliveries(spark, {1: HEADER + record * 10_000, 2: HEADER + record})
+    tasks = delivery_cells(files).withColumn("task", F.spark_partition_id())
+    per_task = tasks.groupBy("task").count().collect()
+    assert len(per_task) == spark.sparkContext.defaultParallelism
+    assert sum(row["count"] for row in per_task) == 10_001
+
+    zone = LandingZone(spark, str(tmp_path))
+    zone.land(files)
+    assert sorted_rows(zone.accounts().select("records", "landed")) == [(1, 1), (10_000, 10_000)]
+
+
 def test_a_stray_quote_does_not_swallow_the_next_record(spark):
     content = f'{HEADER}\n1,P,U,N,0,0,5,1,S,a 5" tin\n2,P,U,N,0,0,4,1,S,fine\n'
     cells = delivery_cells(deliveries(spark, {1: content}))

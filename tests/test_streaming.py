@@ -127,6 +127,11 @@ def test_each_arriving_csv_file_is_appended_once(spark, tmp_path):
     assert_same_rows(table, with_rating(read_folder_cells(spark, str(inbox))).select(table.columns))
 
 
+def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="scored_reviews"):
+        monitoring.stream_accuracy_monitor(spark, str(tmp_path))
+
+
 def test_streams_leave_the_session_as_they_found_it(spark, small_dir):
     before = spark.conf.getAll
     monitoring.stream_accuracy_monitor(spark, small_dir)
