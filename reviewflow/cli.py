@@ -62,7 +62,7 @@ def _rate(options: Namespace) -> None:
 
 def _run(options: Namespace) -> None:
     job, settings = jobs()[options.job], dict(options.settings)
-    accepted = list(inspect.signature(job).parameters)[2:]
+    accepted = list(_settings_of(options.job))
     names_model = options.sentiment_model or options.prompt_model
     if unknown := settings.keys() - accepted:
         raise SystemExit(f"{options.job} has no setting {min(unknown)}; it takes {accepted}")
@@ -83,9 +83,19 @@ def _run(options: Namespace) -> None:
         result.show()
 
 
-def _list_jobs(_: Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
+def _describe(options: Namespace) -> None:
+    if options.job is None:
+        for name, job in jobs().items():
+            print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
+        return
+    print(inspect.getdoc(jobs()[options.job]), end="\n\n")
+    for name, setting in _settings_of(options.job).items():
+        print(name if setting.default is setting.empty else f"{name}={json.dumps(setting.default)}")
+
+
+def _settings_of(job: str) -> dict[str, inspect.Parameter]:
+    """A job's parameters after the session and the folder."""
+    return dict(list(inspect.signature(jobs()[job]).parameters.items())[2:])
 
 
 def _scorer(spark: SparkSession, options: Namespace) -> Scorer:
@@ -107,7 +117,9 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _define_rate(commands.add_parser("rate", help="train on CSV files, relabel and report"))
     _define_run(commands.add_parser("run", help="run one job on a data folder"))
-    commands.add_parser("jobs", help="list the jobs").set_defaults(carry_out=_list_jobs)
+    listing = commands.add_parser("jobs", help="list the jobs, or describe one")
+    listing.add_argument("job", nargs="?", choices=jobs(), metavar="job")
+    listing.set_defaults(carry_out=_describe)
     return parser
 
 

@@ -14,13 +14,13 @@ _ENTRY_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; large scans stay as they are.
 
     Text compresses so well that a file too small to be split can still be a lot of work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
 def few_sketches(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.functions.confidence import CONFIDENCE_THRESHOLD
+from reviewflow.functions.confidence import CONFIDENCE_THRESHOLD, is_confident
 from reviewflow.functions.names import plain_name
 from reviewflow.functions.text import model_text, normalize
 from reviewflow.models.holdout import Sampling, train_and_score
@@ -115,7 +115,11 @@ def log_reports(run: RatingRun) -> None:
 def rate_reviews_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scorer: Scorer | None = None
 ) -> DataFrame:
-    """Rate the reviews of all CSV deliveries with both stages and log the quality reports."""
+    """Rate the reviews of all CSV deliveries with both stages and log the quality reports.
+
+    There is a row for each distinct rating and text that is long enough. Only test rows have
+    predictions: ``ml_prediction`` from the first stage and ``llm_prediction`` after the second.
+    """
     run = _rate_deliveries(spark, data_dir, output_dir, scorer)
     log_reports(run)
     return run.predictions.select(
@@ -144,7 +148,8 @@ def relabel_new_reviews(
     folder = output_folder(spark, output_dir, "rated-feed")
     model = saved_rating_model(spark, data_dir, f"{folder}/model")
     scored = model.predict(read_messages(spark, data_dir))
-    scored = materialize(scored.withColumn("text_col", normalize(F.col("text"))).drop("text"))
+    if_doubtful = F.when(~is_confident(F.col("confidence"), threshold), normalize(F.col("text")))
+    scored = materialize(scored.withColumn("text_col", if_doubtful).drop("text"))
     rated = relabel(scored, scorer or default_scorer(spark, data_dir), threshold)
     columns = ["message_id", "ml_prediction", "confidence", "llm_prediction"]
     return publish(rated.select(columns), f"{folder}/ratings")

@@ -26,7 +26,11 @@ def class_balance_profile(
 
 
 def product_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each product's histogram of ratings, to show where the imbalance comes from."""
+    """Give each product's histogram of ratings, to show where the imbalance comes from.
+
+    ``rating_counts`` runs from 1 to 5 stars. Ratings that a product never got are left out of its
+    ``imbalance_ratio``.
+    """
     reviews = rated(read_table(spark, data_dir, "reviews")).where(F.col("product_id").isNotNull())
     histogram = F.array(*[F.count_if(F.col("rating") == rating) for rating in RATINGS])
     counts = F.col("rating_counts")
@@ -49,7 +53,10 @@ def split_train_test(
 def undersample_if_imbalanced(
     spark: SparkSession, data_dir: str, threshold: float = IMBALANCE_THRESHOLD, seed: int = SEED
 ) -> DataFrame:
-    """Thin out the large classes of the reviews and of the feed, each only if it is imbalanced."""
+    """Thin out the large classes of the reviews and of the feed, each only if it is imbalanced.
+
+    All rated rows come back. ``kept`` marks about as many per class as the smallest class has.
+    """
 
     def ratings(table: str, id_column: str) -> DataFrame:
         return rated(read_table(spark, data_dir, table)).select(

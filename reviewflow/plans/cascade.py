@@ -73,7 +73,7 @@ def second_stage_score(
 ) -> DataFrame:
     """Run a scorer, by default the sentiment word list, over the low-confidence reviews."""
     scorer = scorer or default_scorer(spark, data_dir)
-    return scorer(spread(_doubtful_texts(spark, data_dir, threshold), "review_id")).drop("text_col")
+    return scorer(spread(_doubtful_texts(spark, data_dir, threshold))).drop("text_col")
 
 
 def resume_second_stage(
@@ -86,6 +86,7 @@ def resume_second_stage(
     """Reuse the sentiment model's logged answers and score only the reviews that lack one.
 
     New results are stored in ``output_dir`` as they are made; a later run goes on from there.
+    ``origin`` says whether a rating was ``reused`` or ``scored``.
     """
     scorer = scorer or default_scorer(spark, data_dir)
     replies = read_table(spark, data_dir, "model_replies")
@@ -110,7 +111,10 @@ def cascade_star_labels(
     text_columns: Sequence[str] = ("text",),
     threshold: float = CONFIDENCE_THRESHOLD,
 ) -> DataFrame:
-    """Keep confident ratings and take the others from the sentiment model's logged labels."""
+    """Keep confident ratings and take the others from the sentiment model's logged labels.
+
+    A review's last call counts. If it failed or there was none, ``llm_prediction`` is null.
+    """
     scorer = logged_reply_scorer(read_table(spark, data_dir, "model_replies"), "sentiment")
     return _cascade(read_predictions(spark, data_dir), scorer, text_columns, threshold)
 
@@ -121,7 +125,11 @@ def cascade_prompt_replies(
     text_columns: Sequence[str] = ("summary", "text"),
     threshold: float = CONFIDENCE_THRESHOLD,
 ) -> DataFrame:
-    """Keep confident ratings and take the others from the prompted model's logged replies."""
+    """Keep confident ratings and take the others from the prompted model's logged replies.
+
+    A review's last call counts. If it named no rating or there was none, ``llm_prediction`` is
+    null.
+    """
     scorer = logged_reply_scorer(read_table(spark, data_dir, "model_replies"), "prompt")
     return _cascade(read_predictions(spark, data_dir), scorer, text_columns, threshold)
 

@@ -21,7 +21,10 @@ from reviewflow.sources.tables import REVIEW_COLUMNS, read_stop_words, read_tabl
 
 
 def cast_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cast the raw score to an integer and back to text, flagging the unreadable ones."""
+    """Cast the raw score to an integer and back to text, flagging the unreadable ones.
+
+    Fractions are cut off, and numbers off the star scale are kept so that they can be inspected.
+    """
     reviews = read_table(spark, data_dir, "reviews")
     numbers = cast_column(reviews, "score", "int", into="score_int")
     unreadable = F.col("score").isNotNull() & F.col("score_int").isNull()
@@ -31,7 +34,10 @@ def cast_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in every column of the reviews and the feed, and say what to do."""
+    """Count the nulls in every column of the reviews and the feed, and say what to do.
+
+    A column that is over 70% null should go; in any other, the rows with a null should.
+    """
 
     def profile(name: str) -> DataFrame:
         columns = profile_nulls(read_table(spark, data_dir, name))
@@ -50,7 +56,10 @@ def prune_null_columns_and_rows(
 
 
 def dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse reviews with the same rating and exactly the same text, counting the copies."""
+    """Collapse reviews with the same rating and exactly the same text, counting the copies.
+
+    Reposts would otherwise weigh more in training and turn up on both sides of the split.
+    """
     reviews = with_rating(read_table(spark, data_dir, "reviews"))
     return merge_copies(reviews.select("review_id", "rating", "text"), "review_id")
 
@@ -75,7 +84,8 @@ def preprocessing_funnel(
 ) -> DataFrame:
     """Show, per rating, how many reviews are left after each cleaning step.
 
-    Texts are judged where they are read and then compared by digest, so none is shuffled.
+    ``featureless_rows`` pass every step but hold only stop words, so nothing is learned from them.
+    Texts are measured where they are read and then compared by digest, so none is shuffled.
     """
     reviews = with_rating(read_reviews(spark, data_dir))
     text = F.when(F.col("rating").isNotNull(), F.col("text"))

@@ -22,12 +22,18 @@ def per_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the reviews for every pair of true and predicted rating."""
+    """Count the reviews for every pair of true and predicted rating.
+
+    Abstentions have rows of their own, with a null prediction.
+    """
     return confusion_shares(read_predictions(spark, data_dir), "score", "ml_prediction")
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
-    """Compare stated confidence with real accuracy, band by band."""
+    """Compare stated confidence with real accuracy, band by band.
+
+    Band k starts at a confidence of k / ``bands``; the last one includes 1.
+    """
     confidence = F.col("confidence")
     band = F.least(confidence_step(confidence, bands), F.lit(bands - 1))
     return (
@@ -55,7 +61,10 @@ def most_confident_errors(
 def product_prediction_report(
     spark: SparkSession, data_dir: str, threshold: float = CONFIDENCE_THRESHOLD
 ) -> DataFrame:
-    """Compare predicted with true ratings per product, and show its second-stage workload."""
+    """Compare predicted with true ratings per product, and show its second-stage workload.
+
+    The means and the accuracy cover the ``compared`` reviews, which have both ratings.
+    """
     compared = _is_right().isNotNull()
     return (
         read_predictions(spark, data_dir)

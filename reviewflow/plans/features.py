@@ -67,7 +67,11 @@ def assemble_text_features(
     text_columns: Sequence[str] = ("summary", "text"),
     n_buckets: int = N_BUCKETS,
 ) -> DataFrame:
-    """Fit TF-IDF on each text column by itself and place the features side by side."""
+    """Fit TF-IDF on each text column by itself and place the features side by side.
+
+    The buckets of the first column start at ``feature_index`` 0, those of the next at
+    ``n_buckets``.
+    """
     reviews = read_reviews(spark, data_dir).select("review_id", *text_columns)
     counts = add_term_counts(reviews, text_columns, read_stop_words(spark, data_dir), n_buckets)
     counts = materialize(counts.drop(*text_columns))

@@ -29,14 +29,23 @@ def parse_review_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each CSV column's type from all records, and count what keeps it from being numeric."""
+    """Infer each CSV column's type from all records, and count what keeps it from being numeric.
+
+    The type is the narrowest of int, bigint, double and string that holds every filled cell.
+    ``text_cells`` counts the cells that are no number, of which a single one makes it string.
+    """
     return profile_cells(read_deliveries(spark, data_dir))
 
 
 def land_review_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load new CSV deliveries once, quarantine their bad records and account for every file."""
+    """Load new CSV deliveries once, quarantine their bad records and account for every file.
+
+    A file with the same content as an earlier one is only counted. Each record of the others has a
+    ``bad_shape`` (not ten cells), a ``bad_number``, or is ``landed``. :class:`LandingZone` reads
+    the stored records back.
+    """
     zone = LandingZone(spark, output_folder(spark, output_dir, "landed-reviews"))
     zone.land(read_deliveries(spark, data_dir))
     return zone.accounts()
@@ -45,7 +54,10 @@ def land_review_files(
 def upsert_review_edits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed into the stored reviews and publish the result as a new table version."""
+    """Merge the feed into the stored reviews and publish the result as a new table version.
+
+    A review's last sent message wins, but one without a score leaves the stored score in place.
+    """
     merged = apply_edits(
         read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "review_feed")
     )

@@ -14,12 +14,12 @@ from reviewflow.sources.tables import read_table
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reviews, spread over the cores for work on their texts."""
-    return spread(read_table(spark, data_dir, "reviews"), "review_id")
+    return spread(read_table(spark, data_dir, "reviews"))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV files, spread over the cores for parsing."""
-    return spread(read_table(spark, data_dir, "review_files"), "file_id")
+    return spread(read_table(spark, data_dir, "review_files"))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,10 @@ def parse_generated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def second_stage_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every language model call: rated, unparsable, or failed and why."""
+    """Account for every language model call: rated, unparsable, or failed and why.
+
+    Retries make ``calls`` exceed ``n_reviews``. ``call_share`` is relative to the model's calls.
+    """
     rating = F.coalesce(*map(call_rating, MODELS))
     outcome = F.coalesce(
         F.concat(F.lit("error: "), "error_message"),

@@ -74,7 +74,11 @@ def combine_text_columns(
 def truncate_model_input(
     spark: SparkSession, data_dir: str, limit: int = MODEL_INPUT_LIMIT
 ) -> DataFrame:
-    """Cut each review to a language model's input limit, counting words for model tokens."""
+    """Cut each review to a language model's input limit, counting words for model tokens.
+
+    Words are what lies between spaces, tabs and line breaks. ``word_count`` is that of the whole
+    text.
+    """
     reviews = read_reviews(spark, data_dir)
     text, too_long = F.col("text"), F.col("word_count") > limit
     return reviews.withColumn("word_count", blank_separated_count(text)).select(

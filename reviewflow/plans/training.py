@@ -16,7 +16,7 @@ from reviewflow.models.tuning import cross_validate
 from reviewflow.operators.preprocessing import rated
 from reviewflow.operators.reply_log import with_answers
 from reviewflow.operators.sampling import IMBALANCE_THRESHOLD, TRAIN_SHARE, with_split
-from reviewflow.operators.scaling import top_per_group
+from reviewflow.operators.scaling import spread, top_per_group
 from reviewflow.plans.inputs import read_documents, read_examples, read_messages
 from reviewflow.plans.vocabulary import hash_collision_report
 from reviewflow.reporting import summary_frame
@@ -32,7 +32,11 @@ def train_rating_classifier(
     seed: int = SEED,
     imbalance_threshold: float = IMBALANCE_THRESHOLD,
 ) -> DataFrame:
-    """Split the clean reviews, balance them if needed, train, and score the held-out ones."""
+    """Split the clean reviews, balance them if needed, train, and score the held-out ones.
+
+    Every example comes back with its ``split``. Test rows have the likeliest rating as
+    ``ml_prediction`` and its probability as ``confidence``.
+    """
     return _holdout(spark, data_dir, Sampling(train_share, seed, imbalance_threshold))
 
 
@@ -74,7 +78,10 @@ def tune_classifier(
 
 
 def fit_rating_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the rating model on every rated review and export its coefficients and intercepts."""
+    """Fit the rating model on every rated review and export its coefficients and intercepts.
+
+    A rating's logit is its intercept, in bucket -1, plus the coefficients times the TF-IDF weights.
+    """
     settings = ModelSettings(read_stop_words(spark, data_dir))
     model = RatingModel.fit(rated(read_documents(spark, data_dir)), settings)
     return model.coefficients(spark).drop("idf")
@@ -91,10 +98,14 @@ def saved_rating_model(spark: SparkSession, data_dir: str, model_dir: str) -> Ra
 def score_new_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rate the feed's messages with the model saved in ``output_dir``, training it only once."""
+    """Rate the feed's messages with the model saved in ``output_dir``, training it only once.
+
+    Redeliveries are dropped after scoring, so that no text is shuffled.
+    """
     folder = output_folder(spark, output_dir, "scored-feed")
     model = saved_rating_model(spark, data_dir, f"{folder}/model")
-    scored = model.predict(read_messages(spark, data_dir)).drop("text")
+    feed = read_table(spark, data_dir, "review_feed").select("message_id", "text")
+    scored = model.predict(spread(feed)).drop("text").distinct()
     return publish(scored, f"{folder}/predictions")
 
 
@@ -136,7 +147,11 @@ def train_stacked_ensemble(spark: SparkSession, data_dir: str, seed: int = SEED)
 
 
 def fit_confidence_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the temperature that makes the first stage's confidence mean what it says."""
+    """Fit the temperature that makes the first stage's confidence mean what it says.
+
+    Probabilities are raised to the power 1 / temperature and rescaled, so a temperature above 1
+    means that the model is too sure of itself. The losses are mean log losses.
+    """
     fit = fit_temperature(read_table(spark, data_dir, "scored_reviews"), "score")
     schema = "n_rows bigint, temperature double, loss_before double, loss_after double"
     return summary_frame(spark, [fit], schema)

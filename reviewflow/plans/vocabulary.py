@@ -30,7 +30,11 @@ def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_collision_report(
     spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS
 ) -> DataFrame:
-    """Show how many terms share each hash bucket, and which of them dominates it."""
+    """Show how many terms share each hash bucket, and which of them dominates it.
+
+    A low ``top_share`` means that the bucket's weight blends unrelated terms; many such buckets
+    call for more of them.
+    """
     stems = stem_vocabulary(spark, data_dir).groupBy("stem").agg(F.sum("occurrences").alias("uses"))
     return (
         hash_terms(stems, F.array("stem"), "hashed", n_buckets)
@@ -45,7 +49,10 @@ def hash_collision_report(
 
 
 def top_words_per_rating(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
-    """Find the words whose use in a review speaks most for each rating."""
+    """Find the words whose use in a review speaks most for each rating.
+
+    ``odds`` sets the rating's reviews that hold the word against all others that do, plus one each.
+    """
     reviews = rated(read_reviews(spark, data_dir))
     word = F.explode(F.array_distinct(_review_words(spark, data_dir))).alias("word")
     per_rating = [
@@ -79,7 +86,10 @@ def top_words_per_product(spark: SparkSession, data_dir: str, count: int = 5) ->
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of different words per rating, and overall under rating 0."""
+    """Estimate the number of different words per rating, and overall under rating 0.
+
+    It shows how many hash buckets the corpus needs. The standard error is below 1%.
+    """
     reviews = few_sketches(rated(read_reviews(spark, data_dir)))
     uses = reviews.select(
         "rating", F.posexplode_outer(_review_words(spark, data_dir)).alias("position", "word")

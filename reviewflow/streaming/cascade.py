@@ -75,7 +75,7 @@ class _Matcher:
         new = [batch_id for day in days for batch_id in day if batch_id > last_matched]
         if new and len(new) >= min_new_share * len(folders):
             matched = _match(self.events.read_folders(folders), self.threshold)
-            self.ratings.write(matched.hint("rebalance", "day"), max(new), partition_by=["day"])
+            self.ratings.write(matched, max(new), partition_by=["day"])
 
 
 def _events_by_day(predictions: DataFrame, replies: DataFrame) -> DataFrame:

@@ -28,13 +28,14 @@ def stream_score_reviews(
 ) -> DataFrame:
     """Rate arriving messages with a saved model and file them under ``route=high`` or ``low``.
 
-    The model is trained on the stored reviews by the first run only.
+    The model is trained on the stored reviews by the first run only. Redeliveries are dropped
+    after scoring, so that no text is shuffled.
     """
     folder = output_folder(spark, output_dir, "routed-feed")
     model = saved_rating_model(spark, data_dir, f"{folder}/model")
-    scored = model.predict(_new_messages(spark, data_dir, batch_bytes)).drop("text")
+    scored = model.predict(_messages(spark, data_dir, batch_bytes)).drop("text")
     routed = scored.withColumn("route", route(F.col("confidence"), threshold))
-    return append_rows(routed, folder, partition_by=["route"])
+    return append_rows(first_arrivals(routed, ["message_id"]), folder, partition_by=["route"])
 
 
 def stream_idf_update(
@@ -60,11 +61,11 @@ def stream_idf_update(
 
     if not table.versions():
         table.write(frequencies(read_documents(spark, data_dir)))
-    documents = _new_messages(spark, data_dir, batch_bytes).where(F.col("text").isNotNull())
+    with_text = _messages(spark, data_dir, batch_bytes).where(F.col("text").isNotNull())
+    documents = first_arrivals(with_text, ["message_id"])
     drain(spark, documents.writeStream.foreachBatch(add_batch), folder)
     return idf_table(table.latest())
 
 
-def _new_messages(spark: SparkSession, data_dir: str, batch_bytes: int) -> DataFrame:
-    feed = stream_table(spark, data_dir, "review_feed", batch_bytes)
-    return first_arrivals(feed.select("message_id", "text"), ["message_id"])
+def _messages(spark: SparkSession, data_dir: str, batch_bytes: int) -> DataFrame:
+    return stream_table(spark, data_dir, "review_feed", batch_bytes).select("message_id", "text")

@@ -82,3 +82,9 @@ def test_jobs_lists_the_jobs_and_nothing_else(capsys):
     assert listed == list(jobs())
     assert {"read_review_folder", "preprocess_reviews", "stream_cascade"} <= set(listed)
     assert {"rate_reviews", "saved_rating_model", "read_table"}.isdisjoint(listed)
+
+
+def test_jobs_describes_each_job_with_its_settings(capsys):
+    for name in jobs():
+        main(["jobs", name])
+    assert "bucket_counts=[2000, 8000]" in capsys.readouterr().out

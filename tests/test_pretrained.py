@@ -1,11 +1,15 @@
 """How texts reach a pretrained model. The model is made up: it counts the digits it is shown."""
 
+import sys
+from types import SimpleNamespace
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
-from reviewflow.models.checkpoints import Network, OnnxExport
+from reviewflow.models.checkpoints import Network, OnnxExport, TransformersCheckpoint
 from reviewflow.models.pretrained import TextClassifier, TokenGenerator
 from reviewflow.operators.scorers import ask_model
 
@@ -36,6 +40,18 @@ class DigitCounter:
         return np.array([np.bincount(row, minlength=7) for row in unpadded]) * [0, 1, 1, 1, 1, 1, 0]
 
 
+class Tensor(np.ndarray):
+    """An array with the few methods of a PyTorch tensor that a checkpoint calls."""
+
+    def new_full(self, shape, value):
+        return np.full(shape, value)
+
+    def to(self, device=None):
+        return self
+
+    float = cpu = numpy = to
+
+
 def test_a_classifier_reads_a_long_text_to_its_end():
     checkpoint = DigitCounter()
     classify = TextClassifier(checkpoint, max_input_tokens=4)()
@@ -50,6 +66,30 @@ def test_a_long_prompt_keeps_its_closing_question():
     assert checkpoint.inputs == [[1, 1, 2, 5, 0], [1, 4, 4, 5, 0], [2, 0]]
 
 
+def test_a_transformers_model_is_called_in_both_roles(monkeypatch):
+    network = DigitCounter().classifier()
+
+    def forward(ids, attention_mask, decoder_input_ids=None):
+        logits = network.logits(ids, attention_mask).view(Tensor)
+        if decoder_input_ids is None:
+            return SimpleNamespace(logits=logits)
+        assert decoder_input_ids.tolist() == [[9]] * len(ids)
+        return SimpleNamespace(logits=logits[:, None])
+
+    config = SimpleNamespace(decoder_start_token_id=9, to_dict=network.config.copy)
+    library, model = Mock(), Mock(side_effect=forward, config=config)
+    library.AutoModelForSequenceClassification.from_pretrained.return_value = model
+    library.AutoModelForSeq2SeqLM.from_pretrained.return_value = model
+    library.AutoTokenizer.from_pretrained.return_value.backend_tokenizer = network.tokenizer
+    torch = Mock(from_numpy=lambda array: array.view(Tensor), inference_mode=lambda: lambda f: f)
+    monkeypatch.setitem(sys.modules, "transformers", library)
+    monkeypatch.setitem(sys.modules, "torch", torch)
+
+    checkpoint = TransformersCheckpoint("made-up")
+    assert TextClassifier(checkpoint)()(["4 4 1", "2"]) == ["4 stars", "2 stars"]
+    assert TokenGenerator(checkpoint)()(["4 4 1", "2"]) == ["4", "2"]
+
+
 @pytest.mark.parametrize("scheme", ["", "file://"], ids=["mounted", "copied"])
 def test_executors_find_the_files_of_an_export(spark, tmp_path, scheme):
     (tmp_path / "config.json").write_text("{}")
