@@ -5,6 +5,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 
 from reviewflow.operators.cascade import Scorer
+from reviewflow.session import planned_cores
 from reviewflow.sources.scratch import materialize
 from reviewflow.sources.versioned import VersionedTable
 
@@ -29,7 +30,7 @@ def score_resumably(
     results = VersionedTable(spark, results_dir, _RESULT_SCHEMA)
     pending = materialize(rows.join(results.read_all(), "review_id", "left_anti"), rows_per_file)
     if not pending.isEmpty():
-        files_per_commit = files_per_commit or spark.sparkContext.defaultParallelism
+        files_per_commit = files_per_commit or planned_cores(spark)
         for files in batched(sorted(pending.inputFiles()), files_per_commit):
             portion = spark.read.schema(pending.schema).parquet(*files)
             results.write(scorer(portion).select("review_id", "llm_prediction"))

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewflow.session import planned_cores
 from reviewflow.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
+MAX_SKETCHES = 10_000
 
-_SKETCHES_PER_CORE = 4
 _ENTRY_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
 
@@ -19,17 +20,17 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Text compresses so well that a file too small to be split can still be a lot of work.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = planned_cores(rows.sparkSession)
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
 def few_sketches(rows: DataFrame) -> DataFrame:
     """Merge splits, without a shuffle, ahead of an aggregate that builds sketches.
 
-    Every task sends its sketch to the one task that merges them, so their number should follow
-    the size of the cluster and not that of the data.
+    Every task sends its sketch to the one task that merges them, so their number must not keep
+    growing with the data.
     """
-    return rows.coalesce(_SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(MAX_SKETCHES)
 
 
 def with_totals(summary: DataFrame, **totals: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit the jobs of this library."""
+"""A Spark session with the settings that suit the jobs of this library, and its size."""
 
 from collections.abc import Mapping
 
@@ -22,3 +22,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def planned_cores(spark: SparkSession) -> int:
+    """The number of cores to plan for.
+
+    A cluster that grows on demand may have hardly any at the moment, and would stay that small if
+    work were cut to fit it. Its shuffle partitions then tell what it is meant to reach.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reviewflow.functions.csv_text import without_return
 from reviewflow.functions.names import quoted
 from reviewflow.reporting import log
+from reviewflow.session import planned_cores
 from reviewflow.sources.csv_blocks import countable_files, join_lines, place_lines
 from reviewflow.sources.scratch import materialize
 from reviewflow.sources.tables import BATCH_BYTES
@@ -106,7 +107,7 @@ def _oversized_files(spark: SparkSession, path: str, whole_file_bytes: int) -> l
     total, largest = files.agg(F.sum("length"), F.max("length")).first()
     if not total or largest <= whole_file_bytes:
         return []
-    limit = max(whole_file_bytes, total // spark.sparkContext.defaultParallelism)
+    limit = max(whole_file_bytes, total // planned_cores(spark))
     oversized = files.where((F.col("length") > limit) & ~F.col("path").rlike(_UNSPLITTABLE))
     return [row.file_path for row in oversized.select("_metadata.file_path").collect()]
 

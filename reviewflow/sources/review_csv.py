@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewflow.functions.csv_text import split_records
 from reviewflow.functions.numbers import whole_number
+from reviewflow.session import planned_cores
 from reviewflow.sources.csv_files import parse_records, read_cells
 from reviewflow.sources.tables import REVIEW_COLUMNS
 
@@ -38,7 +39,7 @@ def share_out_records(records: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     A table so large that no single file can matter is neither measured nor shuffled.
     """
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    cores = planned_cores(deliveries.sparkSession)
     if deliveries.rdd.getNumPartitions() > _SPLITS_PER_LARGEST_FILE * cores:
         return records
     size = F.octet_length("csv_text")

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from reviewflow.session import planned_cores
 from reviewflow.sources.versioned import VersionedTable
 
 # State in RocksDB may outgrow the heap, and a batch then uploads only what it has changed.
@@ -39,8 +40,7 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived since the checkpoint in ``folder``, then stop."""
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    cores = str(spark.sparkContext.defaultParallelism)
-    with _with_defaults(spark, {**_STATE_SETTINGS, _LISTING_TASKS: cores}):
+    with _with_defaults(spark, {**_STATE_SETTINGS, _LISTING_TASKS: str(planned_cores(spark))}):
         query = writer.start()
         try:
             query.awaitTermination()
