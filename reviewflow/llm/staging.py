@@ -1,0 +1,81 @@
+"""Plan shapes for jobs of many steps: stored steps, running totals and filters by id."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from reviewflow.session import planned_cores
+from reviewflow.sources.scratch import materialize
+
+MAX_BROADCAST_IDS = 500_000
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Store a step's result in the shared folder and let Spark free the shuffles that made it.
+
+    The table outlives lost executors. Joining stored tables also lets adaptive execution split a
+    hot key over many tasks, which it cannot do when a side comes straight from an aggregate.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def total(rows: DataFrame, value: Column | str) -> int:
+    """The sum of a column; 0 without rows."""
+    return rows.agg(F.sum(value)).first()[0] or 0
+
+
+def task_count(spark: SparkSession, groups: int, groups_per_task: int = 4) -> int:
+    """The partitions for so many groups of bounded size, so that no task grows with the data."""
+    return max(2 * planned_cores(spark), groups // groups_per_task)
+
+
+def with_total_before(
+    rows: DataFrame, name: str, value: Column, order: Sequence[Column | str], within: str = ""
+) -> DataFrame:
+    """Add the sum of ``value`` over all earlier rows, restarting for each value of ``within``.
+
+    The order is cut into ranges that are summed side by side; only one subtotal per range and
+    value of ``within`` is brought together and broadcast. ``order`` must have no ties, and
+    ``rows`` are read twice.
+    """
+    scope = [within] if within else []
+    keys = [*scope, "_range"]
+    ranged = rows.repartitionByRange(*scope, *order).withColumns(
+        {"_range": F.spark_partition_id(), "_value": value.cast("bigint")}
+    )
+    local = stage(ranged.withColumn(name, _sum_before(Window.partitionBy(*keys).orderBy(*order))))
+    subtotals = local.groupBy(*keys).agg(F.sum("_value").alias("_value"))
+    base = _sum_before(Window.partitionBy(*scope).orderBy("_range"))
+    return (
+        local.join(F.broadcast(subtotals.select(*keys, base.alias("_base"))), keys)
+        .withColumn(name, F.col(name) + F.col("_base"))
+        .select(*rows.columns, name)
+    )
+
+
+def _sum_before(window) -> Column:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("_value").over(so_far) - F.col("_value")
+
+
+def only_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in the one column of the stored table ``ids``."""
+    return rows.join(_broadcast_if_few(ids), ids.columns, "left_semi")
+
+
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is not in the one column of the stored table ``ids``."""
+    return rows.join(_broadcast_if_few(ids), ids.columns, "left_anti")
+
+
+def _broadcast_if_few(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
