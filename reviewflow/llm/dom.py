@@ -64,7 +64,9 @@ def parse_body(html: str) -> Element:
     """The body of a page without comments, scripts, styles, controls and hidden elements."""
     builder = _TreeBuilder()
     builder.feed(html)
-    builder.close()
+    # What is left over may be a tag or comment in which the page was cut off. That is no text.
+    if not builder.rawdata.startswith("<"):
+        builder.close()
     return builder.body
 
 

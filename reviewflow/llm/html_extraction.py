@@ -143,6 +143,8 @@ class _MeasuredPage:
         """Whether a dense element is another part of the article: a twin or a near equal."""
         if not self._holds_blocks(element) or self._is_mostly_links(element):
             return False
+        if best in self._declared and element not in self._declared:
+            return False
         is_twin = (
             self._parents[element] is self._parents.get(best)
             and element.tag == best.tag
