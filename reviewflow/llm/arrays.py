@@ -1,11 +1,12 @@
 """Rows of unequal length as flat NumPy arrays, so that a task handles a whole batch at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,12 @@ class Ragged:
         """The row of every value."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def take(self, rows: np.ndarray | slice) -> Self:
+        """Some of the rows."""
+        starts = self.offsets[:-1][rows]
+        lengths = self.offsets[1:][rows] - starts
+        return self.from_lengths(self.values[ranges(starts, lengths)], lengths)
+
     def where(self, wanted: np.ndarray) -> Self:
         """The same rows with only the wanted values."""
         places = np.flatnonzero(wanted)
@@ -58,6 +65,11 @@ class Ragged:
         result[filled] = operation.reduceat(self.values, self.offsets[:-1][filled])
         return result
 
+    def digests(self) -> pa.Array:
+        """A 128-bit digest of every row; null for a row without values."""
+        found = [xxhash.xxh3_128_digest(row) if len(row) else None for row in self]
+        return pa.array(found, pa.binary())
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, and where the last one ends."""
@@ -79,6 +91,19 @@ def bounded_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
+def bundles(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables, each closed as soon as it has ``limit`` bytes."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def scramble(keys: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit keys evenly, one to one, with the SplitMix64 finaliser."""
     keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,19 +1,29 @@
 """Each operator applied to a whole table of a data folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.llm.corpus import read_corpus_table, unique_texts
+from reviewflow.llm.corpus import read_corpus_table, unique_texts, whole_text
+from reviewflow.llm.cross_polytope import embedding_classes
+from reviewflow.llm.decontamination import find_leaks
 from reviewflow.llm.html_extraction import main_text
+from reviewflow.llm.minhash_join import jaccard_classes
 from reviewflow.llm.packing import pack_documents
+from reviewflow.llm.ppm import train_ppm
 from reviewflow.llm.sharding import shard_evenly
 from reviewflow.llm.staging import stage
+from reviewflow.llm.substring_dedup import remove_repeats
 from reviewflow.llm.token_files import read_token_files, with_token_starts, write_token_files
 from reviewflow.llm.tokenizing import ids_crc32, tokenizer_file
+from reviewflow.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
+from reviewflow.llm.unigram import unigram_scores
 from reviewflow.operators.scaling import spread
 from reviewflow.sources.scratch import temporary_folder
 
 ID_BYTES = 8
+TOXIC_SCORE = 0.5
 FILE_TOKENIZER, FILE_END_ID = "byte_bpe_50k.json", 0
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 2
 
@@ -45,6 +55,25 @@ def best_fit_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     )
 
 
+def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's log10 probability under a byte model, beside a word count baseline.
+
+    Both learn from nine tenths of the documents and read a text as its words in lower case.
+    """
+    texts = unique_texts(spread(read_corpus_table(spark, data_dir, "documents")))
+    training = texts.where(~_held_out(10))
+    lengths = train_ppm(training, normalize=True).code_lengths(texts)
+    return lengths.join(unigram_scores(training, texts), "doc_id").select(
+        "doc_id",
+        _held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("log10_probability").alias("base_score"),
+        (-math.log10(2) * F.col("bits")).alias("score"),
+    )
+
+
 def orc_token_files(
     spark: SparkSession,
     data_dir: str,
@@ -63,6 +92,38 @@ def orc_token_files(
     return with_token_starts(digests).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str, cosine: float = 0.93) -> DataFrame:
+    """Link near-equal vectors of the same label, and keep the smallest id of each linked group."""
+    classes = embedding_classes(spread(read_corpus_table(spark, data_dir, "embeddings")), cosine)
+    return classes.select(
+        "vec_id",
+        "n_links",
+        F.col("class_id").alias("component_id"),
+        (F.col("vec_id") == F.col("class_id")).alias("kept"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeats of 20 words or more, and give a digest of the words each document keeps."""
+    cleaned = remove_repeats(spread(read_corpus_table(spark, data_dir, "documents")))
+    # Matching only the gaps that are not a single space already saves nearly all replacements.
+    kept_words = F.trim(F.regexp_replace(whole_text(), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that contain a benchmark item, with the item and how much of it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near copies and the number of documents it resembles."""
+    return jaccard_classes(spread(read_corpus_table(spark, data_dir, "documents")))
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -80,6 +141,24 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a fifth of the labels held out to judge the model."""
+    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    score = toxicity_score(toxicity_model(spark, data_dir))
+    scored = docs.select("doc_id", _held_out(5).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel | None:
+    """The model of the labelled documents that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out(5))
+    return train_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``docs``, with their ids, under the tokenizer that training uses."""
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), PACKING_END_ID)
+
+
+def _held_out(one_in: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == 0
