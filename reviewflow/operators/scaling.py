@@ -9,6 +9,7 @@ from reviewflow.session import planned_cores
 from reviewflow.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_IDS = 500_000
 MAX_SKETCHES = 10_000
 
 _ENTRY_OVERHEAD_BYTES = 48
@@ -80,3 +81,20 @@ def join_lookup(
     hot_entries = F.broadcast(lookup.join(hot_keys, key, "left_semi"))
     other_rows = rows.join(hot_keys, key, "left_anti")
     return rows.join(hot_entries, key).unionByName(other_rows.join(lookup, key))
+
+
+def only_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in the one column of the stored table ``ids``.
+
+    Up to ``MAX_BROADCAST_IDS`` ids travel to the rows; with more, the rows are shuffled.
+    """
+    return rows.join(_broadcast_if_few(ids), ids.columns, "left_semi")
+
+
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that :func:`only_ids` leaves out."""
+    return rows.join(_broadcast_if_few(ids), ids.columns, "left_anti")
+
+
+def _broadcast_if_few(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids

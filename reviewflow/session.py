@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit the jobs of this library, and its size."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, without executors of their own."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def planned_cores(spark: SparkSession) -> int:
     """The number of cores to plan for.
 

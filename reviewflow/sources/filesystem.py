@@ -1,6 +1,8 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can read."""
 
+import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,34 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def literal_pattern(path: str) -> str:
+    """The glob that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder. Nothing is listed."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def read_small_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a file that fits into memory."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_small_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a new file, which gets its name only once it is complete."""
+    file_system, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(content)
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"{location} was written by another run")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a fresh name in ``parent``. It is removed when the application ends."""
     folder = f"{parent}/temporary-{uuid.uuid4().hex}"

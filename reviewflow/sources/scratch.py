@@ -1,15 +1,15 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewflow.reporting import log
-from reviewflow.sources.filesystem import make_temporary_folder
+from reviewflow.session import is_local
+from reviewflow.sources.filesystem import literal_pattern, make_temporary_folder
 
-_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not _LOCAL_MASTER.fullmatch(context.master):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reviewflow-"))
     return context.getCheckpointDir()
@@ -40,7 +40,7 @@ def store(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataF
     """Write ``rows`` as a new Parquet table and read it back. An existing path is an error."""
     options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
     rows.write.options(**options).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(path))
 
 
 def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
@@ -50,3 +50,19 @@ def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     only for the columns it needs.
     """
     return store(rows, f"{temporary_folder(rows.sparkSession)}/rows", rows_per_file)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, and Spark at once frees the shuffle files that made the table.
+
+    A job of many steps then needs disk for its largest step and not for all of them. Joining stored
+    tables also lets adaptive execution split a hot key over many tasks, which it cannot do when a
+    side comes straight from an aggregate.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
