@@ -1,24 +1,43 @@
-"""CSV text as records and cells. A quoted cell may hold commas, line breaks and doubled quotes."""
+"""CSV text as records and cells. All readers of the library go through these expressions.
+
+A quoted cell may hold commas, line breaks and doubled quotes; backslashes are ordinary. LF, CRLF
+and a lone CR all end a line, in any mixture, and inside a quoted cell each of them becomes LF.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # All repeats are possessive, so matching takes linear time and no stack, however long a cell is.
 _QUOTED = r'(?:"[^"]*+")*+'
-_CELL = rf"{_QUOTED}[^,\r\n]*+"
+_CELL = rf"{_QUOTED}[^,\n]*+"
 _CLOSED_CELL = rf'{_QUOTED}(?!")[^,]*+'
+_RECORD = rf"(?:\A\uFEFF)?+(?=[^\n])({_CELL}(?:,{_CELL})*+)"
 
 
 def split_records(csv_text: Column) -> Column:
-    """A file's records as raw text, the header first. Empty lines are skipped."""
-    return F.regexp_extract_all(csv_text, F.lit(rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"), 0)
+    """A file's records as raw text, the header first, without empty lines and byte order mark."""
+    for line_end in ("\r\n", "\r"):
+        csv_text = F.replace(csv_text, F.lit(line_end), F.lit("\n"))
+    return F.regexp_extract_all(csv_text, F.lit(_RECORD), 1)
+
+
+def split_cells(record: Column) -> Column:
+    """A record's cells as they were written."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+
+
+def cell_value(cell: Column) -> Column:
+    """What a written cell stands for; null if it is empty, quoted or not."""
+    is_quoted = cell.startswith('"') & cell.endswith('"') & (F.octet_length(cell) > 1)
+    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", '""'), None).when(is_quoted, inside).otherwise(cell)
+
+
+def cell_values(record: Column) -> Column:
+    """What each cell of a record stands for."""
+    return F.transform(split_cells(record), cell_value)
 
 
 def closes_its_cells(record: Column) -> Column:
     """Whether every quoted cell that the text opens is closed by its end."""
     return record.rlike(rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z")
-
-
-def without_return(text: Column) -> Column:
-    """The text without the carriage return that remains where a CRLF was cut at its line feed."""
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -1,6 +1,12 @@
 """Column names that come from the data."""
 
 import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reviewflow.functions.text import normalize
 
 
 def quoted(name: str) -> str:
@@ -11,3 +17,20 @@ def quoted(name: str) -> str:
 def plain_name(name: str) -> str:
     """A name that needs no quoting: ``'Review.Text'`` becomes ``'review_text'``."""
     return re.sub(r"\W", "_", name.strip().lower())
+
+
+def plain_name_of(name: Column) -> Column:
+    """Like :func:`plain_name`, for names in a column."""
+    return F.regexp_replace(normalize(name), r"[^\p{L}\p{N}_]", "_")
+
+
+def unique_names(header: Sequence[str | None]) -> list[str]:
+    """Names that differ in more than case. An empty or repeated one gets its position added."""
+    names, taken = [], {""}
+    for position, cell in enumerate(header, start=1):
+        name = cell or ""
+        while name.lower() in taken:
+            name = f"{name}_{position}"
+        names.append(name)
+        taken.add(name.lower())
+    return names

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewflow.functions.names import quoted
 from reviewflow.functions.numbers import is_decimal_number, whole_number
+from reviewflow.reporting import summary_frame
 from reviewflow.sources.review_csv import delivery_records
 from reviewflow.sources.tables import REVIEW_COLUMNS
 
@@ -42,6 +44,30 @@ def profile_cells(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def profile_columns(table: DataFrame) -> DataFrame:
+    """Per column of a typed table: its position, name and type, and its null and distinct values."""
+    described = [(position, *column) for position, column in enumerate(table.dtypes, start=1)]
+    schema = "cell_position int, column_name string, inferred_type string"
+    texts = F.array(*(_exact_text(F.col(quoted(name)), kind) for name, kind in table.dtypes))
+    counts = (
+        table.select(F.posexplode(texts).alias("offset", "value"))
+        .groupBy((F.col("offset") + 1).alias("cell_position"))
+        .agg(
+            F.count_if(F.col("value").isNull()).alias("null_cells"),
+            F.count_distinct("value").alias("distinct_values"),
+        )
+    )
+    columns = summary_frame(table.sparkSession, described, schema)
+    return columns.join(counts, "cell_position", "left").fillna(0)
+
+
+def _exact_text(value: Column, kind: str) -> Column:
+    """Equal for equal values, which -0.0 and the repeated hour of a clock change would upset."""
+    if kind == "timestamp":
+        return F.unix_micros(value).cast("string")
+    return (value + 0.0 if kind == "double" else value).cast("string")
+
+
 def _one_row_per_cell(deliveries: DataFrame) -> DataFrame:
     in_order = F.array(*[F.col("cells")[name] for name in REVIEW_COLUMNS])
     return (

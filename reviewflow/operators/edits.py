@@ -1,10 +1,20 @@
 """Merging a feed of new and edited reviews into the stored ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.operators.scaling import top_per_group
-from reviewflow.sources.tables import REVIEW_COLUMNS
+from reviewflow.operators.scaling import top_per_group, without_ids
+from reviewflow.sources.partitioned import PartitionedTable
+from reviewflow.sources.scratch import materialize
+from reviewflow.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
+
+ROWS_PER_BUCKET = 500_000
+
+# Beside its values a review remembers the score it was stored with and the message it came from.
+_SCHEMA = (
+    f"{REVIEW_SCHEMA}, outcome string, stored_score string, sent_at timestamp_ntz, "
+    "message_id bigint, part bigint"
+)
 
 
 def apply_edits(reviews: DataFrame, feed: DataFrame) -> DataFrame:
@@ -12,21 +22,79 @@ def apply_edits(reviews: DataFrame, feed: DataFrame) -> DataFrame:
 
     A review's last sent message replaces all its values, except that a message without a score
     leaves the stored score in place. Applying a feed twice gives the same values as once.
+    """
+    stored = _as_stored(reviews)
+    return _merged(stored, _changes(stored, feed)).select(*REVIEW_COLUMNS, "outcome")
 
-    The stored texts meet only the ids of the feed. Unlike in a full outer join, Spark can
-    therefore leave them unshuffled whenever it finds those ids few enough to broadcast.
+
+class CurrentReviews:
+    """The result of :func:`apply_edits` as a table under ``path`` that takes feed after feed.
+
+    Any division and order of the messages ends in the same rows. The table is bucketed by review,
+    and a feed rewrites only the buckets in which it changes something.
     """
-    newest_first = [F.desc("sent_at"), F.desc("message_id")]
-    latest = top_per_group(feed, "review_id", newest_first, 1, "recency")
-    stored = reviews.select(
-        "review_id", F.col("score").alias("stored_score"), F.lit("updated").alias("outcome")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = PartitionedTable(spark, path, _SCHEMA)
+
+    @property
+    def exists(self) -> bool:
+        return bool(self._table.notes)
+
+    def create(
+        self, reviews: DataFrame, feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET
+    ) -> None:
+        """Start the table from the stored reviews and a first feed."""
+        buckets = 1 + (reviews.count() + feed.count()) // rows_per_bucket
+        stored = _as_stored(reviews)
+        rows = _merged(stored, _changes(stored, feed))
+        self._table.replace(rows.withColumn("part", _bucket(buckets)), buckets=buckets)
+
+    def apply(self, feed: DataFrame) -> None:
+        """Merge another feed. Nothing is written if none of its messages is news."""
+        bucket = _bucket(self._table.notes["buckets"])
+        changes = _changes(self._table.read(_distinct(feed, bucket)), feed)
+        if touched := _distinct(changes, bucket):
+            rows = _merged(self._table.read(touched).drop("part"), changes)
+            self._table.replace(rows.withColumn("part", bucket))
+
+    def read(self) -> DataFrame:
+        """The current reviews with their ``outcome``."""
+        return self._table.read().select(*REVIEW_COLUMNS, "outcome")
+
+
+def _as_stored(reviews: DataFrame) -> DataFrame:
+    return reviews.select(
+        *REVIEW_COLUMNS,
+        F.lit("kept").alias("outcome"),
+        F.col("score").alias("stored_score"),
+        F.lit(None).cast("timestamp_ntz").alias("sent_at"),
+        F.lit(None).cast("bigint").alias("message_id"),
     )
-    changed = (
-        latest.join(stored, "review_id", "left")
+
+
+def _changes(current: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stored new rows of the reviews for which the feed has a later message."""
+    latest = top_per_group(feed, "review_id", [F.desc("sent_at"), F.desc("message_id")], 1, "age")
+    message = F.struct("sent_at", "message_id")
+    known = current.select("review_id", "outcome", "stored_score", message.alias("applied"))
+    is_stored = F.col("outcome").isin("kept", "updated")
+    return materialize(
+        latest.join(known, "review_id", "left")
+        .where(F.col("applied.message_id").isNull() | (message > F.col("applied")))
         .withColumn("score", F.coalesce("score", "stored_score"))
-        .fillna({"outcome": "inserted"})
-    )
-    untouched = reviews.join(feed.select("review_id").distinct(), "review_id", "left_anti")
-    return untouched.select(*REVIEW_COLUMNS, F.lit("kept").alias("outcome")).unionByName(
-        changed.select(*REVIEW_COLUMNS, "outcome")
+        .withColumn("outcome", F.when(is_stored, "updated").otherwise("inserted"))
+        .select(*REVIEW_COLUMNS, "outcome", "stored_score", "sent_at", "message_id")
     )
+
+
+def _merged(current: DataFrame, changes: DataFrame) -> DataFrame:
+    return without_ids(current, changes.select("review_id")).unionByName(changes)
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("review_id"), F.lit(buckets))
+
+
+def _distinct(rows: DataFrame, bucket: Column) -> list[int]:
+    return [number for (number,) in rows.select(bucket).distinct().collect()]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewflow.functions.csv_text import split_records
 from reviewflow.functions.numbers import whole_number
+from reviewflow.operators.scaling import only_ids, without_ids
 from reviewflow.sources.csv_files import parse_records
 from reviewflow.sources.review_csv import NUMERIC_COLUMNS, share_out_records
 from reviewflow.sources.scratch import materialize
@@ -15,7 +16,7 @@ from reviewflow.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewflow.sources.versioned import VersionedTable
 
 _SCHEMA = (
-    f"file_id bigint, digest string, is_repeat boolean, records bigint, {REVIEW_SCHEMA}, "
+    f"file_id bigint, digest string, is_repeat boolean, {REVIEW_SCHEMA}, "
     "record string, outcome string"
 )
 _REJECTIONS = ("bad_shape", "bad_number")
@@ -35,15 +36,17 @@ class LandingZone:
         """Load the ``(file_id, csv_text)`` rows whose id has not been handled yet.
 
         A file is a repeat, and only counted, if an earlier run or a smaller id brought its content.
+        Handled files are not hashed again, and only ids are joined to the contents.
         """
         handled = self._rows("file")
-        digests = deliveries.select("file_id", F.sha2("csv_text", 256).alias("digest"))
-        new_files = materialize(digests.join(handled, "file_id", "left_anti"))
-        if not new_files.isEmpty():
-            # Spark knows the size of a stored table, and leaves the contents unshuffled if it can.
-            marked = materialize(_mark_repeats(new_files, handled))
-            records = _records_to_load(deliveries.join(marked, "file_id"))
-            rows = _sort_out(share_out_records(records, deliveries))
+        new = _unhandled(deliveries, handled.select("file_id"))
+        digests = materialize(new.select("file_id", F.sha2("csv_text", 256).alias("digest")))
+        if not digests.isEmpty():
+            files = materialize(_mark_repeats(digests, handled))
+            originals = without_ids(new, files.where("is_repeat").select("file_id"))
+            records = _sort_out(share_out_records(_records_to_load(originals), new))
+            listed = files.withColumn("outcome", F.lit("file"))
+            rows = records.unionByName(listed, allowMissingColumns=True)
             self._table.write(rows, partition_by=["outcome"])
 
     def reviews(self) -> DataFrame:
@@ -57,21 +60,35 @@ class LandingZone:
         )
 
     def accounts(self) -> DataFrame:
-        """Per file, the records it held and what the table really stores of them."""
-        stored = [
-            F.count_if(F.col("outcome") == outcome).alias(outcome)
-            for outcome in (*_REJECTIONS, "landed")
-        ]
+        """Per file, the records it held and what the table stores of them."""
+        outcomes = (*_REJECTIONS, "landed")
+        tallies = [F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]
+        stored = self._rows(*outcomes).groupBy("file_id").agg(F.count("*").alias("records"), *tallies)
+        files = self._rows("file").select("file_id", "digest", "is_repeat")
+        # A repeat holds as many records as the file whose content it has.
+        held = files.join(stored, "file_id").select("digest", "records")
         return (
-            self._table.read_all()
-            .groupBy("file_id")
-            .agg(F.max("is_repeat").alias("is_repeat"), F.max("records").alias("records"), *stored)
+            files.join(held, "digest", "left")
+            .join(stored.drop("records"), "file_id", "left")
+            .select("file_id", "is_repeat", "records", *outcomes)
+            .fillna(0)
         )
 
     def _rows(self, *outcomes: str) -> DataFrame:
         return self._table.read_all().where(F.col("outcome").isin(*outcomes))
 
 
+def _unhandled(deliveries: DataFrame, handled: DataFrame) -> DataFrame:
+    """Ids mostly grow, so the greatest handled one rules out old files already in the scan."""
+    file_id = F.col("file_id")
+    newest = handled.agg(F.max(file_id)).first()[0]
+    if newest is None:
+        return deliveries
+    older, newer = deliveries.where(file_id < newest), deliveries.where(file_id > newest)
+    late = materialize(older.select(file_id).join(handled, "file_id", "left_anti"))
+    return newer if late.isEmpty() else newer.unionByName(only_ids(older, late))
+
+
 def _mark_repeats(new: DataFrame, handled: DataFrame) -> DataFrame:
     """Add ``is_repeat`` to the new files, which are compared by ``digest`` and not by content."""
     originals = (
@@ -86,33 +103,26 @@ def _mark_repeats(new: DataFrame, handled: DataFrame) -> DataFrame:
 
 
 def _records_to_load(files: DataFrame) -> DataFrame:
-    """One row per record, the header included. An empty or repeated file has one without any."""
-    lines = F.col("lines")
-    counted = files.withColumn("lines", split_records(F.col("csv_text"))).withColumn(
-        "records", F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint")
-    )
-    to_load = F.posexplode_outer(F.when(~F.col("is_repeat"), lines)).alias("position", "record")
-    return counted.select("file_id", "digest", "is_repeat", "records", to_load)
+    """One row per record after the header."""
+    records = F.posexplode(split_records(F.col("csv_text"))).alias("position", "record")
+    return files.select("file_id", records).where(F.col("position") > 0)
 
 
 def _sort_out(records: DataFrame) -> DataFrame:
-    """Give each record its ``outcome``; the header's place is taken by a ``file`` row."""
+    """Give each record its ``outcome``."""
     cell = {name: F.col("cells")[name] for name in REVIEW_COLUMNS}
     number = {name: whole_number(cell[name], kind) for name, kind in NUMERIC_COLUMNS.items()}
     unreadable = reduce(or_, [cell[name].isNotNull() & number[name].isNull() for name in number])
     judged = parse_records(records, REVIEW_COLUMNS).withColumn(
         "outcome",
-        F.when(F.coalesce("position", F.lit(0)) == 0, "file")
-        .when(F.col("is_misshapen"), "bad_shape")
+        F.when(F.col("is_misshapen"), "bad_shape")
         .when(unreadable, "bad_number")
         .otherwise("landed"),
     )
 
     outcome = F.col("outcome")
-    file_columns = {name: F.col(name) for name in ("digest", "is_repeat", "records")}
     return judged.select(
         "file_id",
-        *[F.when(outcome == "file", value).alias(name) for name, value in file_columns.items()],
         *[
             F.when(outcome == "landed", value).alias(name)
             for name, value in (cell | number).items()

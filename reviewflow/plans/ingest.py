@@ -1,26 +1,46 @@
 """Getting reviews in: CSV exports and the feed of edits."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewflow.operators.csv_profile import profile_cells
-from reviewflow.operators.edits import apply_edits
+from reviewflow.operators.csv_profile import profile_cells, profile_columns
+from reviewflow.operators.edits import ROWS_PER_BUCKET, CurrentReviews
 from reviewflow.operators.landing import LandingZone
 from reviewflow.plans.inputs import read_deliveries
 from reviewflow.reporting import report, report_rows
+from reviewflow.sources.filesystem import literal_pattern, matching_paths
 from reviewflow.sources.review_csv import delivery_cells, read_folder_cells, typed_reviews
-from reviewflow.sources.scratch import output_folder
+from reviewflow.sources.scratch import output_folder, store
 from reviewflow.sources.tables import read_table
-from reviewflow.sources.versioned import publish
+from reviewflow.sources.typed_csv import read_csv
 
 PREVIEW_ROWS = 5
 
 
 def read_review_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Read a folder of CSV exports into typed reviews, logging the schema and a preview."""
-    reviews = typed_reviews(read_folder_cells(spark, csv_dir))
-    report_rows("Schema", ["column", "type"], reviews.dtypes)
-    report("First rows", reviews, PREVIEW_ROWS)
-    return reviews
+    return _previewed(typed_reviews(read_folder_cells(spark, csv_dir)))
+
+
+def profile_csv_exports(
+    spark: SparkSession, exports_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn each CSV file or subfolder of a folder, whatever its layout, into a typed table.
+
+    The tables are written to ``output_dir`` under the same names. The result has a row for each of
+    their columns, with the type that fits all its cells and its null and distinct values.
+    """
+    folder = output_folder(spark, output_dir, "typed-exports")
+    profiles = []
+    for path in matching_paths(spark, f"{exports_dir}/[^_.]*"):
+        name = path.rpartition("/")[2]
+        table = _previewed(store(read_csv(spark, literal_pattern(path)), f"{folder}/{name}"))
+        profiles.append(profile_columns(table).select(F.lit(name).alias("table_name"), "*"))
+    if not profiles:
+        raise FileNotFoundError(f"{exports_dir} holds no export")
+    return reduce(DataFrame.union, profiles)
 
 
 def parse_review_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +72,26 @@ def land_review_files(
 
 
 def upsert_review_edits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Merge the feed into the stored reviews and publish the result as a new table version.
+    """Merge the feed into the table of current reviews, which the stored reviews start off.
 
     A review's last sent message wins, but one without a score leaves the stored score in place.
+    A later run with the same ``output_dir`` needs only new messages, and rewrites only their buckets.
     """
-    merged = apply_edits(
-        read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "review_feed")
-    )
-    return publish(merged, output_folder(spark, output_dir, "current-reviews"))
+    current = CurrentReviews(spark, output_folder(spark, output_dir, "current-reviews"))
+    feed = read_table(spark, data_dir, "review_feed")
+    if current.exists:
+        current.apply(feed)
+    else:
+        current.create(read_table(spark, data_dir, "reviews"), feed, rows_per_bucket)
+    return current.read()
+
+
+def _previewed(table: DataFrame) -> DataFrame:
+    report_rows("Schema", ["column", "type"], table.dtypes)
+    report("First rows", table, PREVIEW_ROWS)
+    return table

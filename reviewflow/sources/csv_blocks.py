@@ -1,88 +1,152 @@
 """Reading a multi-line CSV file with many tasks.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot tell
-whether it is inside a quoted cell. Counting settles that. A line with an odd number of quotes
-*flips* between outside and inside, so a line starts inside exactly if an odd number of flips
-precede it, and the k-th record with several lines runs from flip 2k - 1 to flip 2k.
+whether it is inside a quoted cell. So a first pass finds out, for both cases, where each block
+would leave its reader, and chaining these answers settles every block's start. The second pass puts
+records together where they lie. Only the parts of records at the edges of blocks are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewflow.functions.csv_text import closes_its_cells, without_return
+from reviewflow.functions.csv_text import closes_its_cells, split_records
+from reviewflow.sources.scratch import materialize
 
-_BLOCK = ["file_path", "file_block_start", "file_block_length"]
 
+class _Block(NamedTuple):
+    file_path: str
+    start: int
 
-def place_lines(text_scan: DataFrame) -> DataFrame:
-    """Give every line of a text scan its place in the file and the number of flips before it.
 
-    A task sorts the lines of one block, or the blocks' totals of one file, but never a file.
-    """
-    line, start = F.col("value"), F.col("file_block_start")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+class _Opening(NamedTuple):
+    """How a block begins."""
+
+    is_inside: bool = False
+    has_header: bool = False
+
+
+def block_records(text_scan: DataFrame) -> DataFrame:
+    """``file_path``, ``is_header`` and ``record`` from a scan of the lines of CSV files."""
+    line = F.col("value")
+    has_quote = line.contains('"')
     lines = text_scan.select(
-        *[f"_metadata.{name}" for name in _BLOCK], line, (quotes % 2).alias("flips")
-    )
-    in_file = Window.partitionBy("file_path").orderBy(start)
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_id")
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.sum("flips").alias("flips"))
-        .select(*_BLOCK, _flips_before(in_file).alias("before_block"))
-    )
-    is_first_filled = F.count_if(without_return(line) != "").over(in_block) == 1
-    return (
-        lines.withColumn("line_id", F.monotonically_increasing_id())
-        .join(blocks, _BLOCK, "left")
-        .select(
-            "file_path",
-            F.struct(start, "line_id").alias("place"),
-            line.alias("line"),
-            "flips",
-            (F.col("before_block") + _flips_before(in_block)).alias("earlier_flips"),
-            ((start == 0) & is_first_filled).alias("is_header"),
-        )
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("start"),
+        (has_quote & ~closes_its_cells(line)).alias("enters"),
+        (~has_quote | ~closes_its_cells(F.concat(F.lit('"'), line))).alias("stays"),
+        (line != "").alias("has_text"),
+        line,
     )
+    openings = text_scan.sparkSession.sparkContext.broadcast(_openings(lines.drop("value")))
 
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, slices in _by_block(batches):
+            for records, edge in _assemble(slices, openings.value.get(block, _Opening())):
+                constants = [pa.repeat(value, len(records)) for value in (*block, edge)]
+                yield pa.record_batch([*constants, records], [*_Block._fields, "edge", "record"])
 
-def countable_files(placed: DataFrame) -> DataFrame:
-    """The ``file_path`` of the files in which counting quotes finds every record's true end.
+    schema = "file_path string, start bigint, edge string, record string"
+    parts = materialize(lines.mapInArrow(assemble, schema))
+    is_inner = F.col("edge") == "none"
+    inner = parts.where(is_inner).select("file_path", F.lit(False).alias("is_header"), "record")
+    return inner.union(_join_edges(parts.where(~is_inner)))
 
-    It does not in a file with a cell that is never closed, or a quote inside an unquoted cell.
+
+def _openings(lines: DataFrame) -> dict[_Block, _Opening]:
+    """The blocks that begin inside a cell or with the header.
+
+    This gathers one row per block, fewer bytes than Spark's own list of the blocks to scan.
     """
-    starts_inside = F.col("earlier_flips") % 2 == 1
-    ends_outside = (F.col("earlier_flips") + F.col("flips")) % 2 == 0
-    from_cell_start = F.concat(F.when(starts_inside, '"').otherwise(""), "line")
-    agrees = closes_its_cells(from_cell_start).eqNullSafe(ends_outside)
-    return (
-        placed.groupBy("file_path")
-        .agg((F.every(agrees) & (F.sum("flips") % 2 == 0)).alias("is_countable"))
-        .where("is_countable")
-        .select("file_path")
-    )
 
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, slices in _by_block(batches):
+            ends, has_text = [False, True], False
+            for some in slices:
+                ends = [bool(_ends_inside(some, is_inside)[-1]) for is_inside in ends]
+                has_text = has_text or pc.any(some["has_text"]).as_py()
+            summary = block._asdict() | {"ends_inside": ends, "has_text": has_text}
+            yield pa.RecordBatch.from_pylist([summary])
+
+    schema = "file_path string, start bigint, ends_inside array<boolean>, has_text boolean"
+    summaries = sorted(lines.mapInArrow(summarize, schema).collect())
+    openings = {}
+    for file_path, blocks in groupby(summaries, lambda summary: summary.file_path):
+        is_inside, lacks_header = False, True
+        for block in blocks:
+            if is_inside or (lacks_header and block.has_text):
+                openings[_Block(file_path, block.start)] = _Opening(is_inside, lacks_header)
+                lacks_header = False
+            is_inside = block.ends_inside[is_inside]
+    return openings
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Block, Iterator]]:
+    """The lines of a task, block after block."""
 
-def join_lines(placed: DataFrame) -> DataFrame:
-    """``(file_path, record)`` for the records after the header of countable files.
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = {end for name in _Block._fields for end in _run_ends(batch[name])}
+            yield from (batch[start:end] for start, end in pairwise([0, *sorted(ends)]))
 
-    Only the lines of records that span several are shuffled, and each group is one record.
+    return groupby(slices(), lambda lines: _Block(*(lines[n][0].as_py() for n in _Block._fields)))
+
+
+def _run_ends(values: pa.Array) -> list[int]:
+    return pc.run_end_encode(values).run_ends.to_pylist()
+
+
+def _ends_inside(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
+    """For every line, whether it ends inside a quoted cell.
+
+    A line either settles that by itself, or keeps what was before it, or turns that around.
     """
-    stands_alone = (F.col("earlier_flips") % 2 == 0) & (F.col("flips") == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
-    joined = (
-        placed.where(~stands_alone)
-        .groupBy("file_path", F.shiftright("earlier_flips", 1))
-        .agg(F.array_join(in_order, "\n").alias("line"), F.some("is_header").alias("is_header"))
-    )
-    return (
-        placed.where(stands_alone)
-        .unionByName(joined, allowMissingColumns=True)
-        .where(~F.col("is_header"))
-        .select("file_path", without_return(F.col("line")).alias("record"))
-        .where(F.col("record") != "")
-    )
+    enters, stays = (np.append(starts_inside, lines[name]) for name in ("enters", "stays"))
+    last_settled = np.maximum.accumulate(np.where(enters == stays, np.arange(len(enters)), 0))
+    turns = np.cumsum(enters & ~stays)
+    return (enters[last_settled] ^ ((turns - turns[last_settled]) % 2 == 1))[1:]
+
+
+def _assemble(slices: Iterator[pa.RecordBatch], opening: _Opening) -> Iterator[tuple[pa.Array, str]]:
+    """The records of a block, marked as the ``end`` or ``start`` of one, the ``header`` or none."""
+    is_inside, unfinished = opening.is_inside, []
+    first_edge = "end" if is_inside else "header" if opening.has_header else None
+    for lines in slices:
+        ends_inside = _ends_inside(lines, is_inside)
+        is_inside = ends_inside[-1]
+        texts = pa.concat_arrays([*unfinished, lines["value"]])
+        bounds = np.append(0, np.flatnonzero(~ends_inside) + 1 + len(texts) - len(lines))
+        unfinished = [texts[bounds[-1] :]]
+        records = _join_lines(texts, bounds)
+        records = records.filter(pc.not_equal(records, ""))
+        if first_edge and len(records):
+            yield records[:1], first_edge
+            records, first_edge = records[1:], None
+        yield records, "none"
+    if is_inside:
+        yield _join_lines(unfinished[0], [0, len(unfinished[0])]), first_edge or "start"
+
 
+def _join_lines(lines: pa.Array, bounds: np.ndarray | list[int]) -> pa.Array:
+    groups = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines)
+    return pc.binary_join(groups, pa.scalar("\n", lines.type))
 
-def _flips_before(window: WindowSpec) -> Column:
-    return F.sum("flips").over(window) - F.col("flips")
+
+def _join_edges(edges: DataFrame) -> DataFrame:
+    """Put the parts of records together. A task sorts at most three rows per block of a file."""
+    in_file = Window.partitionBy("file_path").orderBy("start", "edge")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "record")))["record"]
+    return (
+        edges.withColumn("number", F.count_if(F.col("edge") != "end").over(in_file))
+        .groupBy("file_path", "number")
+        # A cell that is never closed has taken the rest of its file along, so split once more.
+        .agg(F.posexplode(split_records(F.array_join(in_order, "\n"))).alias("position", "record"))
+        .withColumn("is_header", (F.col("number") == 1) & (F.col("position") == 0))
+        .select("file_path", "is_header", "record")
+    )

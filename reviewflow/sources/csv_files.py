@@ -1,126 +1,120 @@
 """CSV files with a header and quoted multi-line cells, whatever their columns.
 
-*Cells* are a record's values as strings, mapped to columns by position. Empty and missing cells
-are null, and surplus cells are ignored.
+*Cells* are a record's values as strings. Empty and missing cells are null, and surplus cells are
+ignored. A small file is read as one text, and a large or compressed one line by line and, where its
+format allows, by many tasks. Both ways follow the rules of ``functions.csv_text``.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.functions.csv_text import without_return
-from reviewflow.functions.names import quoted
-from reviewflow.reporting import log
-from reviewflow.session import planned_cores
-from reviewflow.sources.csv_blocks import countable_files, join_lines, place_lines
+from reviewflow.functions.csv_text import cell_value, cell_values, split_cells, split_records
+from reviewflow.functions.names import plain_name_of, unique_names
+from reviewflow.sources.csv_blocks import block_records
 from reviewflow.sources.scratch import materialize
-from reviewflow.sources.tables import BATCH_BYTES
 
-WHOLE_FILE_BYTES = 128 * 2**20
+WHOLE_FILE_BYTES = 16 * 2**20
 
-# A quote inside a quoted cell is doubled. Backslashes and NUL, which Spark would otherwise take
-# for escapes, are ordinary characters.
-_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_ALL_FILES = {"recursiveFileLookup": "true"}
-_CSV_OPTIONS = {**_QUOTING, **_ALL_FILES, "header": "true", "multiLine": "true"}
-# The endings of compressed files that can only be read from their start.
-_UNSPLITTABLE = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+# A file, a folder or a glob, or a list of them.
+Paths = str | list[str]
 
-
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A CSV file or folder, one task per file.
-
-    Without ``schema``, names come from the header and types from an extra pass over the data.
-    """
-    return spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema, inferSchema=schema is None)
-
-
-def header_names(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the header of a CSV file, or of one file of a folder."""
-    return spark.read.options(**_CSV_OPTIONS).csv(path).columns
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def read_cells(
     spark: SparkSession,
-    path: str,
+    path: Paths,
     columns: Collection[str],
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """``file_path`` and the cells of every record in a CSV file or folder.
+    """``file_path`` and the cells of every record, mapped to ``columns`` by position."""
+    records = _records(spark, path, whole_file_bytes).where(~F.col("is_header"))
+    return parse_records(records, columns).select("file_path", "cells.*")
+
+
+def read_named_cells(
+    spark: SparkSession,
+    path: Paths,
+    names: Sequence[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """The cells under these plain names in each file's own header; null where it lacks one.
 
-    A file that exceeds both ``whole_file_bytes`` and one core's share of all the files would hold
-    up the job, so it is read block by block. There are fewer such files than cores.
+    It is an error if there are headers and none of them has all the names.
     """
-    whole_files = read_csv(spark, path, _cell_schema(columns))
-    oversized = _oversized_files(spark, path, whole_file_bytes)
-    if not oversized:
-        return _scanned_cells(whole_files)
-
-    file_path = F.col("_metadata.file_path")
-    text_scan = spark.read.options(**_ALL_FILES, lineSep="\n").text(path)
-    placed = materialize(place_lines(text_scan.where(file_path.isin(oversized))))
-    countable = [row.file_path for row in countable_files(placed).collect()]
-    for name in sorted(set(oversized).difference(countable)):
-        log.warning("%s has unpaired quotes, so a single task has to read it", name)
-
-    records = join_lines(placed.where(F.col("file_path").isin(countable)))
-    return _scanned_cells(whole_files.where(~file_path.isin(countable))).union(
-        parse_records(records, columns).select("file_path", "cells.*")
-    )
 
+    def places(header: Column) -> Column:
+        return F.array(*(F.array_position(_plain_names(header), name) - 1 for name in names))
 
-def stream_cells(
-    spark: SparkSession, path: str, columns: Collection[str], batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Like :func:`read_cells`, as a stream that reads each arriving file once, in one task."""
-    reader = spark.readStream.options(**_CSV_OPTIONS, maxBytesPerTrigger=batch_bytes)
-    return _scanned_cells(reader.csv(path, schema=_cell_schema(columns)))
+    records = _records(spark, path, whole_file_bytes, places)
+    layouts = records.where("is_header").select("layout")
+    if layouts.where(F.array_min("layout") >= 0).isEmpty() and (header := layouts.first()):
+        raise ValueError(f"{path} has no column {names[header.layout.index(-1)]}")
+    cells = [F.get("cells", F.col("layout")[index].cast("int")) for index in range(len(names))]
+    body = _with_cells(records.where(~F.col("is_header")))
+    return body.select(*map(cell_value, cells)).toDF(*names)
 
 
-def parse_records(records: DataFrame, columns: Collection[str]) -> DataFrame:
-    """Add the struct ``cells`` of each raw ``record``, and whether their number ``is_misshapen``.
+def read_all_cells(
+    spark: SparkSession, path: Paths, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The cells of files that share one header, under its names.
 
-    ``from_csv`` takes U+FFFF for a line end and then garbles the next record too, so that character
-    is hidden from it behind three others that Unicode reserves for internal use.
+    An empty or repeated name is followed by its position, to tell it from the others.
     """
-    troublesome, stand_in = F.lit("\uffff"), F.lit("\ufdd0\ufde7\ufdef")
-    parsed = F.from_csv(
-        F.replace("record", troublesome, stand_in),
-        _cell_schema([*columns, "_misshapen"]),
-        {**_QUOTING, "columnNameOfCorruptRecord": "_misshapen"},
-    )
-    cells = F.col("cells")
-    restored = [F.replace(cells[name], stand_in, troublesome).alias(name) for name in columns]
-    return records.withColumn("cells", parsed).withColumns(
-        {"cells": F.struct(*restored), "is_misshapen": cells["_misshapen"].isNotNull()}
-    )
+    records = _records(spark, path, whole_file_bytes)
+    headers = records.where("is_header").select(cell_values(F.col("record"))).distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"{path} must have one header, but has {[row[0] for row in headers]}")
+    names = unique_names(headers[0][0])
+    return parse_records(records.where(~F.col("is_header")), names).select("cells.*")
+
 
+def parse_records(records: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Add the struct ``cells`` of each raw ``record``, and whether their number ``is_misshapen``."""
+    values = [cell_value(F.get("cells", place)).alias(name) for place, name in enumerate(columns)]
+    return _with_cells(records).withColumns(
+        {"cells": F.struct(*values), "is_misshapen": F.size("cells") != len(columns)}
+    )
 
-def _cell_schema(columns: Collection[str]) -> str:
-    return ", ".join(f"{quoted(name)} string" for name in columns)
 
+def _with_cells(records: DataFrame) -> DataFrame:
+    """Spark copies an expression into every filter on its result, but never a generator."""
+    return records.withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
 
-def _oversized_files(spark: SparkSession, path: str, whole_file_bytes: int) -> list[str]:
-    """Only the listing is consulted: a binary scan without ``content`` opens no file."""
-    files = spark.read.format("binaryFile").options(**_ALL_FILES).load(path)
-    total, largest = files.agg(F.sum("length"), F.max("length")).first()
-    if not total or largest <= whole_file_bytes:
-        return []
-    limit = max(whole_file_bytes, total // planned_cores(spark))
-    oversized = files.where((F.col("length") > limit) & ~F.col("path").rlike(_UNSPLITTABLE))
-    return [row.file_path for row in oversized.select("_metadata.file_path").collect()]
 
+def _plain_names(header: Column) -> Column:
+    return F.transform(cell_values(header), plain_name_of)
 
-def _scanned_cells(scan: DataFrame) -> DataFrame:
-    """``file_path`` and the cells of a CSV scan, mended where a file mixes its line ends.
 
-    Spark goes by a file's first line end. If that is LF, each later CRLF leaves its CR in a cell.
-    """
-    first, *others = cells = [F.col(quoted(name)) for name in scan.columns]
-    is_empty_line = first.eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
-    mended = [
-        F.nullif(without_return(cell), F.lit("")).alias(name)
-        for cell, name in zip(cells, scan.columns)
-    ]
-    return scan.where(~is_empty_line).select("_metadata.file_path", *mended)
+def _records(
+    spark: SparkSession,
+    path: Paths,
+    whole_file_bytes: int,
+    layout_of: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """``file_path``, ``is_header`` and ``record``, and as ``layout`` something about the header."""
+    size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
+    is_large = (size > whole_file_bytes) | name.rlike(_COMPRESSED)
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    files = texts.where(~is_large).select(
+        "_metadata.file_path", split_records(F.col("value")).alias("records")
+    )
+    if layout_of:
+        files = files.withColumn("layout", layout_of(F.get("records", 0)))
+    records = (
+        files.select("*", F.posexplode_outer("records").alias("position", "record"))
+        .withColumn("is_header", F.col("position") == 0)
+        .drop("records", "position")
+    )
+    lines = spark.read.text(path, recursiveFileLookup=True).where(is_large)
+    if lines.isEmpty():
+        return records
+
+    large = block_records(lines)
+    if layout_of:
+        layouts = large.where("is_header").withColumn("layout", layout_of(F.col("record")))
+        large = large.join(materialize(layouts.select("file_path", "layout")), "file_path")
+    return records.unionByName(large)

@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder. Each is a file or a folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from reviewflow.sources.filesystem import matching_paths
 
@@ -51,11 +52,17 @@ def stream_table(
     if not matching_paths(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}")
     # The braces make the path a glob, which lets a stream read a single file as well as a folder.
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxBytesPerTrigger", batch_bytes)
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    reader = arriving_files(spark, batch_bytes).schema(SCHEMAS[name])
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def arriving_files(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes every new file, however old its modification time is.
+
+    By default Spark ignores files that are a week older than the newest it has seen, as moved,
+    restored and backfilled files often are.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="365000d")
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:

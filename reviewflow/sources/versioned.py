@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,8 +20,8 @@ class VersionedTable:
     Every attempt to write goes to a folder of its own and nothing is ever overwritten, so a run
     that stops halfway leaves the table as it was. One writer at a time.
 
-    Read it with :meth:`latest` if each version is a whole snapshot, with :meth:`read_all` if each
-    adds rows, and with :meth:`latest_partitions` if each replaces some partitions.
+    Read it with :meth:`latest` if each version is a whole snapshot, and with :meth:`read_all` if
+    each adds rows.
     """
 
     spark: SparkSession
@@ -33,16 +32,6 @@ class VersionedTable:
         """The folder of every complete version."""
         return self._folders("*")
 
-    def partitions(self, column: str) -> list[dict[int, str]]:
-        """For each value of a partition column, its folder in every version that has it."""
-        numbers = {folder: number for number, folder in self.versions().items()}
-        by_value = defaultdict(dict)
-        for folder in matching_paths(self.spark, f"{self.path}/version=*/{column}=*"):
-            version_folder, _, value = folder.rpartition("/")
-            if version_folder in numbers:
-                by_value[value][numbers[version_folder]] = folder
-        return list(by_value.values())
-
     def write(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
@@ -55,23 +44,18 @@ class VersionedTable:
 
     def read(self, version: int) -> DataFrame:
         """The rows of one version."""
-        return self.read_folders([self._folders(str(version))[version]])
+        return self._read_folders([self._folders(str(version))[version]])
 
     def latest(self) -> DataFrame:
         """The rows of the newest version; none if the table has no version yet."""
         versions = self.versions()
-        return self.read_folders([versions[max(versions)]] if versions else [])
-
-    def latest_partitions(self, column: str) -> DataFrame:
-        """The rows of each partition, from the newest version that has it."""
-        return self.read_folders([folders[max(folders)] for folders in self.partitions(column)])
+        return self._read_folders([versions[max(versions)]] if versions else [])
 
     def read_all(self) -> DataFrame:
         """The rows of all versions together."""
-        return self.read_folders(list(self.versions().values()))
+        return self._read_folders(list(self.versions().values()))
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the folders that :meth:`versions` or :meth:`partitions` name."""
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if not folders:
             return reader.parquet().limit(0)

@@ -2,32 +2,40 @@
 
 Only the timestamps decide a match, and either side may arrive at any time. A stream-stream join
 would have to drop late rows at a watermark, or keep every row in its state stores for ever. So
-each micro-batch files its rows under the day on which they can matter, as a few numbers without
-text, and only the days that gained rows are matched again.
+each micro-batch files its rows, as a few numbers without text, under the day on which they can
+matter and a bucket of reviews. Only the partitions that gained rows are matched again.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.functions.confidence import CONFIDENCE_THRESHOLD, is_confident
 from reviewflow.operators.cascade import cascaded_rating, split_by_confidence, with_prediction
 from reviewflow.operators.reply_log import call_rating
 from reviewflow.operators.scaling import join_lookup
+from reviewflow.sources.partitioned import PartitionedTable
 from reviewflow.sources.scratch import output_folder
 from reviewflow.sources.tables import BATCH_BYTES, stream_table
-from reviewflow.sources.versioned import VersionedTable
 from reviewflow.streaming.runtime import drain
 
 REPLY_WINDOW = timedelta(hours=1)
+BUCKETS_PER_DAY = 4
+# The events of a partition are merged into one folder when they lie in more than this many.
+MAX_FOLDERS = 8
 
 _PREDICTION = ("review_id", "ml_prediction", "confidence")
 _REPLY = ("review_id", "reply_id", "replied_at", "answer")
+_EVENT_SCHEMA = (
+    "review_id bigint, ml_prediction int, confidence double, scored_at timestamp_ntz, "
+    "reply_id bigint, replied_at timestamp_ntz, answer int, part bigint"
+)
 _RATING_SCHEMA = (
     "review_id bigint, ml_prediction int, confidence double, llm_prediction int, outcome string, "
-    "day date"
+    "part bigint"
 )
 
 
@@ -37,61 +45,73 @@ def stream_cascade(
     output_dir: str | None = None,
     threshold: float = CONFIDENCE_THRESHOLD,
     batch_bytes: int = BATCH_BYTES,
+    buckets_per_day: int = BUCKETS_PER_DAY,
 ) -> DataFrame:
-    """Give each doubtful prediction the first usable reply made within an hour of it."""
-    events = _events_by_day(
+    """Give each doubtful prediction the first usable reply made within an hour of it.
+
+    A late row costs the rewriting of one bucket. The first run fixes ``buckets_per_day``.
+    """
+    folder = output_folder(spark, output_dir, "cascaded-reviews")
+    events = PartitionedTable(spark, f"{folder}/events", _EVENT_SCHEMA)
+    ratings = PartitionedTable(spark, f"{folder}/ratings", _RATING_SCHEMA)
+    matcher = _Matcher(events, ratings, threshold, events.notes.get("buckets", buckets_per_day))
+    arrivals = _events(
         with_prediction(stream_table(spark, data_dir, "scored_reviews", batch_bytes)),
         stream_table(spark, data_dir, "model_replies", batch_bytes),
+        matcher.buckets,
     )
-    folder = output_folder(spark, output_dir, "cascaded-reviews")
-    ratings = VersionedTable(spark, f"{folder}/ratings", _RATING_SCHEMA)
-    matcher = _Matcher(VersionedTable(spark, f"{folder}/events", events.schema), ratings, threshold)
-    drain(spark, events.writeStream.foreachBatch(matcher.add_batch), folder)
-    matcher.match_changed_days()
-    return ratings.latest_partitions("day").drop("day")
+    drain(spark, arrivals.writeStream.foreachBatch(matcher.add_batch), folder)
+    matcher.match_changes()
+    return ratings.read().drop("part")
 
 
 @dataclass(frozen=True)
 class _Matcher:
-    """Keeps ``ratings`` in step with ``events``. Both number their versions by micro-batch."""
+    """Keeps ``ratings`` in step with ``events``, noting there how many appends it has matched."""
 
-    events: VersionedTable
-    ratings: VersionedTable
+    events: PartitionedTable
+    ratings: PartitionedTable
     threshold: float
+    buckets: int
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """File a micro-batch, and match if at least half of the work would be new.
+        """File a micro-batch once, and match if at least half of the work would be new.
 
         That condition keeps the cost of a long backlog linear, even if every batch has every day.
         """
-        self.events.write(rows, batch_id, partition_by=["day"])
-        self.match_changed_days(min_new_share=0.5)
+        if batch_id > self.events.notes.get("batch", -1):
+            self.events.append(rows, batch=batch_id, buckets=self.buckets)
+        self.match_changes(min_new_share=0.5)
+        self.events.compact(MAX_FOLDERS)
 
-    def match_changed_days(self, min_new_share: float = 0.0) -> None:
-        """Replace the ratings of the days that have gained events since the last match."""
-        last_matched = max(self.ratings.versions(), default=-1)
-        days = [day for day in self.events.partitions("day") if max(day) > last_matched]
-        folders = [folder for day in days for folder in day.values()]
-        new = [batch_id for day in days for batch_id in day if batch_id > last_matched]
-        if new and len(new) >= min_new_share * len(folders):
-            matched = _match(self.events.read_folders(folders), self.threshold)
-            self.ratings.write(matched, max(new), partition_by=["day"])
+    def match_changes(self, min_new_share: float = 0.0) -> None:
+        """Replace the ratings of the partitions that have gained events since their last match."""
+        filed, matched = self.events.appends, Counter(dict(self.ratings.notes.get("appends", ())))
+        new = filed - matched
+        if new and new.total() >= min_new_share * sum(filed[part] for part in new):
+            rated = _match(self.events.read(new), self.threshold)
+            self.ratings.replace(rated, appends=list(filed.items()))
 
 
-def _events_by_day(predictions: DataFrame, replies: DataFrame) -> DataFrame:
+def _events(predictions: DataFrame, replies: DataFrame, buckets: int) -> DataFrame:
     """Predictions and usable replies. A reply just after midnight also serves the day before."""
+
+    def part(time: Column) -> Column:
+        day = F.unix_date(F.to_date(time)).cast("bigint")
+        return day * buckets + F.pmod(F.xxhash64("review_id"), F.lit(buckets))
+
     replied_at = F.col("replied_at")
-    days = F.sequence(F.to_date(replied_at - REPLY_WINDOW), F.to_date(replied_at))
+    parts = F.explode(F.array_distinct(F.array(part(replied_at - REPLY_WINDOW), part(replied_at))))
     usable = replies.withColumn("answer", call_rating("sentiment")).where("answer IS NOT NULL")
     return predictions.select(
-        *_PREDICTION, "scored_at", F.to_date("scored_at").alias("day")
-    ).unionByName(usable.select(*_REPLY, F.explode(days).alias("day")), allowMissingColumns=True)
+        *_PREDICTION, "scored_at", part(F.col("scored_at")).alias("part")
+    ).unionByName(usable.select(*_REPLY, parts.alias("part")), allowMissingColumns=True)
 
 
 def _match(events: DataFrame, threshold: float) -> DataFrame:
     """One final row for each prediction among the events."""
     scored_at, answer = F.col("scored_at"), F.col("answer")
-    predictions = events.where(scored_at.isNotNull()).select(*_PREDICTION, scored_at, "day")
+    predictions = events.where(scored_at.isNotNull()).select(*_PREDICTION, scored_at, "part")
     replies = events.where(scored_at.isNull()).select(*_REPLY)
     _, doubtful = split_by_confidence(predictions, threshold)
     first_answers = (
@@ -109,5 +129,5 @@ def _match(events: DataFrame, threshold: float) -> DataFrame:
         *_PREDICTION,
         cascaded_rating(answer, threshold).alias("llm_prediction"),
         outcome.alias("outcome"),
-        "day",
+        "part",
     )

@@ -5,19 +5,45 @@ from pyspark.sql import functions as F
 
 from reviewflow.functions.text import normalize, terms
 from reviewflow.operators.preprocessing import drop_short_texts, rated, with_rating
-from reviewflow.sources.csv_files import stream_cells
+from reviewflow.sources.csv_files import read_cells
+from reviewflow.sources.filesystem import literal_pattern
 from reviewflow.sources.scratch import output_folder
-from reviewflow.sources.tables import BATCH_BYTES, REVIEW_COLUMNS, read_stop_words, stream_table
-from reviewflow.streaming.runtime import append_rows, first_arrivals
+from reviewflow.sources.tables import (
+    BATCH_BYTES,
+    REVIEW_COLUMNS,
+    arriving_files,
+    read_stop_words,
+    stream_table,
+)
+from reviewflow.sources.versioned import VersionedTable
+from reviewflow.streaming.runtime import append_rows, drain, first_arrivals
+
+_FILE_SCHEMA = (
+    "path string not null, modificationTime timestamp not null, length bigint not null, "
+    "content binary"
+)
 
 
 def stream_review_folder(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Append the rating and text of every record to a table as CSV files arrive in a folder."""
-    records = with_rating(stream_cells(spark, csv_dir, REVIEW_COLUMNS, batch_bytes))
+    """Append the rating and text of every record to a table as CSV files arrive in a folder.
+
+    The stream yields only the names of new files. The batch reader does the rest, so a huge file
+    is shared among many tasks.
+    """
     folder = output_folder(spark, output_dir, "labelled-texts")
-    return append_rows(records.select("file_path", "rating", "text"), folder)
+    table = VersionedTable(spark, f"{folder}/rows", "file_path string, rating int, text string")
+
+    def add_batch(files: DataFrame, batch_id: int) -> None:
+        if paths := [literal_pattern(file.path) for file in files.collect()]:
+            records = with_rating(read_cells(spark, paths, REVIEW_COLUMNS))
+            table.write(records.select("file_path", "rating", "text"), batch_id)
+
+    reader = arriving_files(spark, batch_bytes).format("binaryFile")
+    names = reader.load(csv_dir, schema=_FILE_SCHEMA, recursiveFileLookup=True).select("path")
+    drain(spark, names.writeStream.foreachBatch(add_batch), folder)
+    return table.read_all()
 
 
 def stream_preprocess_reviews(

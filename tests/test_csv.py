@@ -5,18 +5,22 @@ import gzip
 import io
 import logging
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from reviewflow.operators.landing import LandingZone
-from reviewflow.plans.ingest import read_review_folder
+from reviewflow.plans.ingest import land_review_files, profile_csv_exports, read_review_folder
 from reviewflow.reporting import summary_frame
-from reviewflow.sources.csv_files import header_names, read_cells, read_csv
+from reviewflow.sources.csv_files import read_all_cells, read_cells, read_named_cells
 from reviewflow.sources.review_csv import delivery_cells, read_folder_cells, typed_reviews
 from reviewflow.sources.tables import REVIEW_COLUMNS
+from reviewflow.sources.typed_csv import read_csv
+from reviewflow.sources.versioned import VersionedTable
 from tests.support.odd_rows import CSV_FILES, HEADER
-from tests.support.tables import assert_same_rows, sorted_rows
+from tests.support.settings import session_settings
+from tests.support.tables import assert_same_rows, sorted_rows, write_tables
 
 
 def deliveries(spark, files):
@@ -35,17 +39,19 @@ def write_folder(folder, contents):
 def read_in_blocks(spark):
     """Reads a folder as if its files were huge, in blocks of the given size."""
 
-    def read(path, block_bytes, columns=REVIEW_COLUMNS):
-        spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
-        try:
-            return read_cells(spark, path, columns, whole_file_bytes=0)
-        finally:
-            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    def read(path, block_bytes, columns=REVIEW_COLUMNS, reader=read_cells):
+        settings = {
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 1 + block_bytes // 30,
+            "spark.sql.files.maxPartitionBytes": block_bytes,
+            "spark.sql.files.maxPartitionNum": 8,
+        }
+        with session_settings(spark, settings):
+            return reader(spark, path, columns, whole_file_bytes=0)
 
     return read
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"], ids=["lf", "crlf", "cr"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL], ids=["minimal", "all"])
 def test_any_cells_survive_writing_and_reading(spark, tmp_path, read_in_blocks, line_end, quoting):
     # Made-up cells built from the characters that CSV readers trip over.
@@ -105,43 +111,101 @@ def test_a_stray_quote_does_not_swallow_the_next_record(spark):
     assert sorted_rows(cells.select("review_id", "text")) == [("1", 'a 5" tin'), ("2", "fine")]
 
 
-def test_a_file_may_mix_its_line_ends(spark, tmp_path, read_in_blocks):
-    content = f'{HEADER}\n1,P\r\n\r\n2,\r\n3,"Q"\r\n4,R\n'
+@pytest.mark.parametrize("first_end", ["\n", "\r\n", "\r"], ids=["lf", "crlf", "cr"])
+def test_all_readers_follow_one_rule_for_line_ends(spark, tmp_path, read_in_blocks, first_end):
+    content = f'\ufeff{HEADER}{first_end}1,P\r\n\r\n2,\r3,"a\r\nb\rc\n\r\r\n"\r\n4,R\n'
     folder = write_folder(tmp_path, [content])
     from_table = delivery_cells(deliveries(spark, {1: content}))
-    for cells in (from_table, read_folder_cells(spark, folder), read_in_blocks(folder, 60)):
+    for cells in (from_table, read_folder_cells(spark, folder), read_in_blocks(folder, 7)):
         rows = sorted_rows(cells.select("review_id", "product_id"))
-        assert rows == [("1", "P"), ("2", None), ("3", "Q"), ("4", "R")]
+        assert rows == [("1", "P"), ("2", None), ("3", "a\nb\nc\n\n\n"), ("4", "R")]
 
 
-def test_cells_and_headers_may_span_many_blocks(spark, tmp_path, read_in_blocks, caplog):
-    long_cell = "a line without quotes\r\n\n" * 12
+def test_cells_and_headers_may_span_many_blocks(spark, tmp_path, read_in_blocks):
+    long_cell = "a line without quotes\n\n" * 12
     first = f'\n"Review\nid",Text.en\n1,"{long_cell}"\n\n2,"say ""tea""\n"\n3\n4,x,surplus'
-    small = '"Review\nid",Text.en\n5,y'
+    small = "\n" * 120 + '"Review\nid",Text.en\n5,y'
     folder = write_folder(tmp_path, [first, first.replace("tea", "jam"), small])
-    columns = header_names(spark, folder)
-    assert columns == ["Review\nid", "Text.en"]
-    cells = read_in_blocks(folder, 50, columns)
-    assert "unpaired quotes" not in caplog.text
-    assert_same_rows(cells, read_cells(spark, folder, columns))
-    assert sorted_rows(cells.drop("file_path"))[:2] == [("1", long_cell)] * 2
+    whole = read_all_cells(spark, folder)
+    assert whole.columns == ["Review\nid", "Text.en"]
+    cells = read_in_blocks(folder, 50, whole.columns).drop("file_path")
+    assert_same_rows(cells, whole)
+    assert sorted_rows(cells)[:2] == [("1", long_cell)] * 2
 
 
-def test_files_that_cannot_be_cut_are_read_whole(spark, tmp_path, read_in_blocks, caplog):
-    # The first two files are deliberately broken: by stray quotes, and by being cut short.
-    two_lines = '2,P,U,N,0,0,4,1,S,"line one\nline two"\n'
-    stray = '1,P,U,N,0,0,5,1,S,a 5" tin\n'
-    contents = [stray + two_lines + stray, two_lines + two_lines[:-2], two_lines * 2]
-    folder = write_folder(tmp_path, [f"{HEADER}\n{content}" for content in contents])
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{two_lines}".encode()))
-    assert_same_rows(read_in_blocks(folder, 60), read_folder_cells(spark, folder))
-    assert caplog.text.count("unpaired quotes") == 2
+def test_the_size_of_a_broken_file_does_not_change_its_rows(spark, tmp_path, read_in_blocks):
+    # The files are deliberately broken: random quotes, commas and line ends.
+    draw = random.Random(3)
+    contents = ["".join(draw.choices('ab"",,\n\r', k=draw.randrange(400))) for _ in range(30)]
+    folder = write_folder(tmp_path, contents)
+    assert_same_rows(read_in_blocks(folder, 45), read_folder_cells(spark, folder))
+
+
+def test_a_compressed_file_is_read_beside_plain_ones(spark, tmp_path):
+    content = f'{HEADER}\r2,"line one\r\nline two"\r'
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content.encode()))
+    cells = read_folder_cells(spark, write_folder(tmp_path, [content]))
+    assert sorted_rows(cells.select("product_id")) == [("line one\nline two",)] * 2
+
+
+def test_each_file_may_order_its_columns_differently(spark, tmp_path, read_in_blocks):
+    contents = ["Text,Id,SCORE\ngood,1,5", '\ufeff"Score", text \n1,bad\n2', "Text\nalone", ""]
+    folder, names = write_folder(tmp_path, contents), ["score", "text"]
+    by_blocks = read_in_blocks(folder, 9, names, read_named_cells)
+    for cells in (read_named_cells(spark, folder, names), by_blocks):
+        assert sorted_rows(cells) == [("1", "bad"), ("2", None), ("5", "good"), (None, "alone")]
 
 
 def test_any_csv_can_be_read_with_inferred_types(spark, tmp_path):
     rows = read_csv(spark, write_folder(tmp_path, ['Id,Text\n1,"He said ""hi""\nline two, ok"\n']))
     assert rows.dtypes == [("Id", "int"), ("Text", "string")]
     assert sorted_rows(rows) == [(1, 'He said "hi"\nline two, ok')]
+    with pytest.raises(ValueError, match="one header"):
+        read_csv(spark, write_folder(tmp_path, ["Id,Text", "Text,Id"]))
+
+
+def test_exports_of_any_layout_become_typed_tables(spark, tmp_path):
+    columns = {
+        "n": ([" 5 ", "05", "-7", ""], "int", 1, 2),
+        "big.one": (["1", "2147483648", '""', ""], "bigint", 2, 2),
+        "x": (["0", "-0.0", "1e3", "NaN"], "double", 0, 3),
+        "at": (["2024-01-01T12:00", "2024-01-01T13:00:00.0+01:00", "", ""], "timestamp", 2, 1),
+        "never": (["2024-13-01T12:00:00", "", "", ""], "string", 3, 1),
+        "N": (["5", " 5", "5", "n/a"], "string", 0, 3),
+        "": (["", "", "", ""], "string", 4, 0),
+    }
+    lines = [columns, *zip(*(cells for cells, *_ in columns.values()))]
+    (tmp_path / "in" / "bare").mkdir(parents=True)
+    (tmp_path / "in" / "mixed [1].csv").write_text("\n".join(map(",".join, lines)))
+    write_folder(tmp_path / "in" / "bare", ["only"] * 2)
+
+    profile = profile_csv_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    names = ["n", "big.one", "x", "at", "never", "N_6", "_7"]
+    assert sorted_rows(profile) == [("bare", 1, "only", "string", 0, 0)] + [
+        ("mixed [1].csv", place + 1, names[place], *figures)
+        for place, (_, *figures) in enumerate(columns.values())
+    ]
+    assert spark.read.parquet(str(tmp_path / "out" / "mixed*")).count() == 4
+
+
+def test_landing_never_shuffles_the_contents(spark, tmp_path, monkeypatch):
+    plans, write = [], VersionedTable.write
+
+    def watched_write(table, rows, **options):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        write(table, rows, **options)
+
+    monkeypatch.setattr(VersionedTable, "write", watched_write)
+    for ids in (range(10, 20), [3, 25, 26]):
+        for n in ids:
+            files = [{"file_id": n, "csv_text": f"{HEADER}\n{n // 2}"}]
+            data_dir = write_tables(tmp_path / "data", review_files=files)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            accounts = land_review_files(spark, data_dir, str(tmp_path / "zone"))
+    assert accounts.count() == 13
+    shuffled = re.findall(r"\) Exchange\n(.*)", "".join(plans))
+    assert len(plans) == 2 and not any("csv_text" in columns for columns in shuffled)
+    assert "GreaterThan(file_id,19)" in plans[1]
 
 
 def test_landing_sorts_records_and_adds_nothing_twice(spark, tmp_path):

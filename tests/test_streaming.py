@@ -1,6 +1,8 @@
 """Streams end in the right table under any arrival order, any batch size and a crash."""
 
+import os
 import random
+import time
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 from reviewflow.models.rating import RatingModel
 from reviewflow.operators.preprocessing import with_rating
 from reviewflow.plans.inputs import read_messages
+from reviewflow.sources.partitioned import PartitionedTable
 from reviewflow.sources.review_csv import read_folder_cells
-from reviewflow.sources.versioned import VersionedTable
 from reviewflow.streaming import cascade, ingest, monitoring, results_sql, scoring
 from tests.support.odd_rows import CSV_FILES, NOON, ODD_TABLES
 from tests.support.tables import assert_same_rows, run_sql, sorted_rows, write_tables
@@ -36,8 +38,14 @@ def crash_before_last_commit(output):
         (commits / name).unlink(missing_ok=True)
 
 
+def backdate(files):
+    """Make files look a year old, as after being moved or restored."""
+    for file in files:
+        os.utime(file, (time.time() - 365 * 86_400,) * 2)
+
+
 def run_in_disorder(spark, job, tmp_path):
-    """Feed the odd tables to a job shuffled, in three batches and with a crash after the second."""
+    """Feed the odd tables to a job shuffled, with a crash before a third batch of old files."""
     data, output = tmp_path / "data", tmp_path / "output"
     shuffled = {
         name: random.Random(name).sample(ODD_TABLES[name], len(ODD_TABLES[name]))
@@ -49,7 +57,9 @@ def run_in_disorder(spark, job, tmp_path):
     job(spark, str(data), str(output), batch_bytes=ONE_FILE)
     crash_before_last_commit(output)
     # The stored reviews are doubled as well, which shows if a later run reads them again.
+    seen = set(data.glob("*/*"))
     write_tables(data, **third, reviews=ODD_TABLES["reviews"])
+    backdate(set(data.glob("*/*")) - seen)
     return job(spark, str(data), str(output), batch_bytes=ONE_FILE)
 
 
@@ -70,7 +80,7 @@ def doubtful_review(review_id, scored_at):
     return {"review_id": review_id, "probability": [0.2] * 5, "scored_at": scored_at}
 
 
-def test_a_late_reply_rewrites_only_the_day_of_its_review(spark, tmp_path):
+def test_a_late_reply_rewrites_only_the_bucket_of_its_review(spark, tmp_path):
     data, output = tmp_path / "data", tmp_path / "output"
     midnight = datetime(2024, 1, 2)
 
@@ -82,22 +92,27 @@ def test_a_late_reply_rewrites_only_the_day_of_its_review(spark, tmp_path):
         call = {"review_id": 0, "model_name": "sentiment", "replied_at": midnight}
         return call | {"reply_id": reply_id, "reply": label}
 
-    reviews = [doubtful_review(i, midnight + timedelta(days=5 * i, minutes=-30)) for i in range(2)]
-    assert answers(scored_reviews=reviews, model_replies=[reply(8, "2")]) == [(0, 2), (1, None)]
-    assert answers(model_replies=[reply(7, "4")]) == answers() == [(0, 4), (1, None)]
-    written = sorted((output / "ratings").glob("version=*/day=*"))
-    assert [folder.name for folder in written] == [f"day=2024-01-0{day}" for day in (1, 6, 1)]
+    reviews = [doubtful_review(i, midnight + timedelta(i % 2 * 5, minutes=-30)) for i in range(80)]
+    assert answers(scored_reviews=reviews, model_replies=[reply(8, "2")])[:2] == [(0, 2), (1, None)]
+    written = set((output / "ratings").glob("rows/*/folder=*"))
+    assert len(written) == 2 * cascade.BUCKETS_PER_DAY
+    late = answers(model_replies=[reply(7, "4")])
+    assert late == answers() == [(i, None if i else 4) for i in range(80)]
+    assert len(set((output / "ratings").glob("rows/*/folder=*")) - written) == 1
 
 
-def test_a_backlog_for_one_day_is_not_matched_again_after_every_batch(spark, tmp_path):
+def test_a_backlog_is_compacted_and_not_matched_after_every_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cascade, "MAX_FOLDERS", 2)
+    data, output = tmp_path / "data", tmp_path / "output"
     for review_id in range(7):
-        write_tables(tmp_path / "data", scored_reviews=[doubtful_review(review_id, NOON)])
+        write_tables(data, scored_reviews=[doubtful_review(review_id, NOON)])
     result = cascade.stream_cascade(
-        spark, str(tmp_path / "data"), str(tmp_path / "output"), batch_bytes=ONE_FILE
+        spark, str(data), str(output), batch_bytes=ONE_FILE, buckets_per_day=1
     )
     assert result.count() == 7
-    ratings = VersionedTable(spark, str(tmp_path / "output" / "ratings"), result.schema)
-    assert sorted(ratings.versions()) == [0, 1, 3, 6]
+    assert len(list((output / "ratings" / "rows").iterdir())) == 4
+    [folders] = PartitionedTable(spark, str(output / "events"), "part bigint").folders.values()
+    assert len(folders) <= 2
 
 
 def test_streamed_ratings_equal_those_of_the_saved_model(spark, odd_dir, tmp_path):
@@ -117,7 +132,9 @@ def test_each_arriving_csv_file_is_appended_once(spark, tmp_path):
 
     def deliver(numbers):
         for number in numbers:
-            (inbox / f"{number}.csv").write_bytes(CSV_FILES[number].encode())
+            file = inbox / f"export [{number}] 100%.csv"
+            file.write_bytes(CSV_FILES[number].encode())
+            backdate([file] if number % 2 else [])
         return ingest.stream_review_folder(spark, str(inbox), str(output), batch_bytes=500)
 
     assert deliver([]).collect() == []
