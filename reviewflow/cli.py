@@ -16,9 +16,9 @@ from reviewflow.models.holdout import Sampling
 from reviewflow.models.pretrained import TextClassifier, TokenGenerator
 from reviewflow.models.rating import ModelSettings
 from reviewflow.operators.cascade import Scorer
+from reviewflow.operators.labels import STARS, LabelScheme
 from reviewflow.operators.scorers import (
     ModelLoader,
-    evenly_spread,
     prompt_model_scorer,
     sentiment_model_scorer,
     word_list_scorer,
@@ -57,6 +57,7 @@ def _rate(options: Namespace) -> None:
         options.label_column,
         sampling,
         options.threshold,
+        LabelScheme(dict(options.classes) or STARS.classes, dict(options.star_classes) or None),
     )
 
 
@@ -102,7 +103,7 @@ def _scorer(spark: SparkSession, options: Namespace) -> Scorer:
     if options.word_list:
         return word_list_scorer(spark.read.parquet(options.word_list))
     score_with = sentiment_model_scorer if options.sentiment_model else prompt_model_scorer
-    return evenly_spread(score_with(_model_loader(spark, options)))
+    return score_with(_model_loader(spark, options))
 
 
 def _model_loader(spark: SparkSession, options: Namespace) -> ModelLoader:
@@ -137,6 +138,9 @@ def _define_rate(command: ArgumentParser) -> None:
     option("--label-column", "score", "the column with the stars", **columns)
     option("--text-columns", ["text"], "the columns to learn from", nargs="+", **columns)
     option("--short-text-columns", [], "further ones that may be short", nargs="+", **columns)
+    pairs = {"type": _class_pair, "nargs": "+", "metavar": "NUMBER=CLASS"}
+    option("--classes", [], "classes for the labels, if not the stars 1 to 5", **pairs)
+    option("--star-classes", [], "classes for the stars of the second stage", **pairs)
     option("--min-tokens", ModelSettings.min_tokens, "the shortest text that is used")
     option("--language", "english", "which of Spark's stop lists applies")
     option("--buckets", ModelSettings.n_buckets, "hash buckets per text column")
@@ -171,6 +175,11 @@ def _define_second_stage(command: ArgumentParser, required: bool) -> None:
     )
 
 
+def _class_pair(argument: str) -> tuple[int, int]:
+    number, index = argument.split("=")
+    return int(number), int(index)
+
+
 def _setting(argument: str) -> tuple[str, object]:
     """``NAME=VALUE``, where a value that is not JSON is a string."""
     name, equals, value = argument.partition("=")

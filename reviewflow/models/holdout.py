@@ -57,21 +57,29 @@ def train_and_score(
     counts = materialize(counts.drop(*unneeded))
     train, test = (counts.where(F.col("split") == side) for side in ("train", "test"))
 
+    model, train = fit_balanced(train, key, settings, sampling)
+    scored = model.classifier.predict(test).withColumn("fitted", F.lit(False))
+    rows = train.unionByName(scored, allowMissingColumns=True)
+    return Holdout(model, rows.drop(*settings.count_columns))
+
+
+def fit_balanced(
+    train: DataFrame, key: Sequence[str], settings: ModelSettings, sampling: Sampling
+) -> Holdout:
+    """Fit on stored term counts, weighted or under-sampled as ``sampling`` asks."""
     sizes = class_sizes(train, "rating")
     report_rows("Train rows per rating", ["rating", "n_rows"], sizes.items())
-    train, weight = train.withColumn("fitted", F.lit(True)), None
-    if sampling.weigh_classes:
-        weight = "class_weight"
-        train = train.withColumn(weight, balancing_weight("rating", sizes))
+    train = fitted = train.withColumn("fitted", F.lit(True))
+    weight = "class_weight" if sampling.weigh_classes else None
+    if weight:
+        train = fitted = train.withColumn(weight, balancing_weight("rating", sizes))
     elif is_imbalanced(sizes, sampling.imbalance_threshold):
         survives = survives_undersampling(
             "rating", sizes, key, sampling.imbalance_threshold, sampling.seed
         )
         train = train.withColumn("fitted", survives)
-        sizes = class_sizes(train.where("fitted"), "rating")
+        # The fit sizes its tasks by the rows that are left, so it must not be the one to sift them.
+        fitted = materialize(train.where("fitted").select("rating", *settings.count_columns))
+        sizes = class_sizes(fitted, "rating")
         report_rows("Train rows after under-sampling", ["rating", "n_rows"], sizes.items())
-
-    model = RatingModel.fit_counts(train.where("fitted"), settings, weight, sizes)
-    scored = model.classifier.predict(test).withColumn("fitted", F.lit(False))
-    rows = train.unionByName(scored, allowMissingColumns=True)
-    return Holdout(model, rows.drop(*[f"{name}_tf" for name in settings.text_columns]))
+    return Holdout(RatingModel.fit_counts(fitted, settings, weight, sizes), train)

@@ -19,6 +19,7 @@ from reviewflow.models.softmax import SoftmaxClassifier
 from reviewflow.operators.features import N_BUCKETS, add_term_counts
 from reviewflow.operators.sampling import ClassSizes
 from reviewflow.sources.filesystem import matching_paths
+from reviewflow.sources.journal import Journal
 from reviewflow.sources.scratch import materialize
 
 INTERCEPT_BUCKET = -1
@@ -37,6 +38,11 @@ class ModelSettings:
     max_iterations: int = 20
     l2_penalty: float = 0.0
 
+    @property
+    def count_columns(self) -> list[str]:
+        """The columns that :meth:`count_terms` adds."""
+        return [f"{name}_tf" for name in self.text_columns]
+
     def count_terms(self, rows: DataFrame) -> DataFrame:
         """Add the model's input: ``c_tf`` for each text column ``c``."""
         return add_term_counts(rows, self.text_columns, self.stop_words, self.n_buckets)
@@ -122,6 +128,11 @@ class RatingModel:
         line = spark.range(0, 1, 1, 1).select(F.lit(json.dumps(description)))
         line.write.text(f"{path}/settings")
 
+    @staticmethod
+    def publish(spark: SparkSession, model_dir: str, subfolder: str) -> None:
+        """Make the model saved in a subfolder the one that ``model_dir`` holds, in one step."""
+        Journal(spark, f"{model_dir}/published").add({"subfolder": subfolder})
+
     @staticmethod
     def is_saved(spark: SparkSession, model_dir: str) -> bool:
         """Whether ``model_dir`` holds a completely written model."""
@@ -144,6 +155,8 @@ class RatingModel:
 
 
 def _saved_path(spark: SparkSession, model_dir: str) -> str | None:
+    if published := Journal(spark, f"{model_dir}/published").latest():
+        model_dir = f"{model_dir}/{published['subfolder']}"
     settings_files = matching_paths(spark, f"{model_dir}/*/settings/part-*")
     return settings_files[0].rsplit("/", 2)[0] if settings_files else None
 

@@ -1,37 +1,72 @@
 """Second-stage scoring that can be stopped and continued without paying for a review twice."""
 
-from itertools import batched
+import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewflow.operators.cascade import Scorer
 from reviewflow.session import planned_cores
-from reviewflow.sources.scratch import materialize
+from reviewflow.sources.scratch import materialize, temporary_folder
 from reviewflow.sources.versioned import VersionedTable
 
-ROWS_PER_FILE = 50_000
+ROWS_PER_TASK = 10_000
+# With several tasks per core in each commit, few cores wait for its slowest task.
+TASKS_PER_CORE = 4
 
-_RESULT_SCHEMA = "review_id bigint, llm_prediction int"
+_ANSWER_TYPES = {"model_label": "string", "error_message": "string", "llm_prediction": "int"}
 
 
 def score_resumably(
     rows: DataFrame,
     scorer: Scorer,
     results_dir: str,
-    rows_per_file: int = ROWS_PER_FILE,
-    files_per_commit: int | None = None,
+    key: str = "review_id",
+    rows_per_commit: int | None = None,
 ) -> DataFrame:
-    """Score the rows that ``results_dir`` has no result for, and return all results stored there.
+    """Score the rows that ``results_dir`` has no answer for; return the best result of each key.
 
-    The open rows are written out as files of ``rows_per_file``. Results are committed after every
-    ``files_per_commit`` of them, by default one per core, so a stop loses no more work than that.
+    A result has the ``key``, which must be unique among the rows, and the scorer's ``model_label``,
+    ``error_message`` and ``llm_prediction``. A row with an error is tried again by the next run,
+    whereas an abstention is final. Results are committed about every ``rows_per_commit`` rows, so a
+    stop loses no more work than that, and no task gets much more than ``ROWS_PER_TASK``.
     """
     spark = rows.sparkSession
-    results = VersionedTable(spark, results_dir, _RESULT_SCHEMA)
-    pending = materialize(rows.join(results.read_all(), "review_id", "left_anti"), rows_per_file)
-    if not pending.isEmpty():
-        files_per_commit = files_per_commit or planned_cores(spark)
-        for files in batched(sorted(pending.inputFiles()), files_per_commit):
-            portion = spark.read.schema(pending.schema).parquet(*files)
-            results.write(scorer(portion).select("review_id", "llm_prediction"))
-    return results.read_all()
+    fields = {key: dict(rows.dtypes)[key], **_ANSWER_TYPES}
+    results = VersionedTable(spark, results_dir, ", ".join(map(" ".join, fields.items())))
+    answered = results.read_all().where(F.col("error_message").isNull())
+    pending = materialize(rows.join(answered, key, "left_anti"))
+
+    cores, count = planned_cores(spark), pending.count()
+    commits = math.ceil(count / (rows_per_commit or ROWS_PER_TASK * TASKS_PER_CORE * cores))
+    for portion in _portions(pending, commits):
+        scored = scorer(portion.repartition(max(cores, count // commits // ROWS_PER_TASK)))
+        values = {name: F.col(name) if name in scored.columns else F.lit(None) for name in fields}
+        results.write(scored.select([values[n].cast(kind).alias(n) for n, kind in fields.items()]))
+
+    errors_last = F.struct(F.col("error_message").isNotNull(), *_ANSWER_TYPES)
+    best = results.read_all().groupBy(key).agg(F.min(errors_last).alias("best"))
+    return best.select(key, *(f"best.{name}" for name in _ANSWER_TYPES))
+
+
+def committing(scorer: Scorer, results_dir: str, key: str = "review_id") -> Scorer:
+    """The scorer, run at once through :func:`score_resumably`. Its result never calls it again."""
+
+    def score(rows: DataFrame) -> DataFrame:
+        answered = rows.join(score_resumably(rows, scorer, results_dir, key), key, "left")
+        return answered.select(*rows.columns, *_ANSWER_TYPES)
+
+    return score
+
+
+def _portions(rows: DataFrame, count: int) -> list[DataFrame]:
+    """The rows in so many parts, each of which can be read without the others."""
+    if count <= 1:
+        return [rows] * count
+    folder = f"{temporary_folder(rows.sparkSession)}/portions"
+    # Round-robin dealing is even, and Spark keeps it the same when a task is repeated.
+    tasks = count * planned_cores(rows.sparkSession)
+    dealt = rows.repartition(tasks).withColumn("portion", F.spark_partition_id() % count)
+    dealt.write.partitionBy("portion").parquet(folder)
+    stored = rows.sparkSession.read.schema(dealt.schema).parquet(folder)
+    return [stored.where(F.col("portion") == number).drop("portion") for number in range(count)]

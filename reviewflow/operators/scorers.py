@@ -1,10 +1,10 @@
 """Second stages for the cascade: a live model, a log of earlier calls, or a word list."""
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.functions.replies import (
@@ -21,7 +21,7 @@ from reviewflow.operators.scaling import join_lookup
 from reviewflow.sources.scratch import materialize
 
 # A text model answers a batch of texts with one reply each. Only its loader travels to the
-# executors, where it is called once per task.
+# executors, where each Python worker calls it once and keeps the model between tasks.
 TextModel = Callable[[Sequence[str]], Sequence[str | None]]
 ModelLoader = Callable[[], TextModel]
 
@@ -36,40 +36,15 @@ def sentiment_model_scorer(load_model: ModelLoader, batch_size: int = BATCH_SIZE
 
     Adds its raw ``model_label``, and an ``error_message`` on the rows where it failed.
     """
-
-    def score(rows: DataFrame) -> DataFrame:
-        answered = ask_model(rows, F.col("text_col"), load_model, batch_size)
-        return answered.withColumn("llm_prediction", label_rating(F.col("model_label")))
-
-    return score
+    return _model_scorer(load_model, batch_size, lambda text: text, label_rating)
 
 
 def prompt_model_scorer(
     load_model: ModelLoader, batch_size: int = BATCH_SIZE, template: str = RATING_PROMPT
 ) -> Scorer:
     """Like :func:`sentiment_model_scorer`, for a model that answers a prompt in free text."""
-
-    def score(rows: DataFrame) -> DataFrame:
-        prompt = rating_prompt(F.col("text_col"), template)
-        answered = ask_model(rows, prompt, load_model, batch_size)
-        return answered.withColumn("llm_prediction", generated_rating(F.col("model_label")))
-
-    return score
-
-
-def evenly_spread(scorer: Scorer) -> Scorer:
-    """The scorer, with its rows first dealt out evenly over all cores.
-
-    Next to the calls of a language model the shuffle costs nothing, and no executor idles because
-    the doubtful reviews happen to lie in a few files.
-    """
-
-    def score(rows: DataFrame) -> DataFrame:
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return scorer(rows.repartition(max(partitions, spark.sparkContext.defaultParallelism)))
-
-    return score
+    prompt_for = partial(rating_prompt, template=template)
+    return _model_scorer(load_model, batch_size, prompt_for, generated_rating)
 
 
 def logged_reply_scorer(replies: DataFrame, model: str) -> Scorer:
@@ -86,9 +61,11 @@ def word_list_scorer(word_stars: DataFrame, max_inline_words: int = MAX_INLINE_W
     """Score with the mean ``stars`` of a text's tokens that ``word_stars`` lists, halves going up.
 
     A cheap stand-in for a language model. A short list becomes part of the plan and needs no
-    shuffle; a longer one is joined.
+    shuffle; a longer one is joined. Entries with a null are ignored and repeated ones count once.
+    A word with differing or fractional stars is an error.
     """
-    entries = word_stars.select("word", "stars").take(max_inline_words + 1)
+    word_stars = _checked_word_list(word_stars)
+    entries = word_stars.take(max_inline_words + 1)
 
     def score(rows: DataFrame) -> DataFrame:
         if len(entries) <= max_inline_words:
@@ -103,6 +80,34 @@ def word_list_scorer(word_stars: DataFrame, max_inline_words: int = MAX_INLINE_W
     return score
 
 
+def _model_scorer(
+    load_model: ModelLoader,
+    batch_size: int,
+    input_for: Callable[[Column], Column],
+    rating_in: Callable[[Column], Column],
+) -> Scorer:
+    loader_in = cache(lambda spark: _once_per_worker(spark, load_model))
+
+    def score(rows: DataFrame) -> DataFrame:
+        model_input = input_for(F.col("text_col"))
+        answered = ask_model(rows, model_input, loader_in(rows.sparkSession), batch_size)
+        return answered.withColumn("llm_prediction", rating_in(F.col("model_label")))
+
+    return score
+
+
+def _once_per_worker(spark: SparkSession, load_model: ModelLoader) -> ModelLoader:
+    """A worker holds on to a broadcast value from task to task, and so to the model put there."""
+    held = spark.sparkContext.broadcast({})
+
+    def load() -> TextModel:
+        if "model" not in held.value:
+            held.value["model"] = load_model()
+        return held.value["model"]
+
+    return load
+
+
 def ask_model(
     rows: DataFrame, model_input: Column, load_model: ModelLoader, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
@@ -113,7 +118,6 @@ def ask_model(
     """
 
     def answer_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = cache(load_model)
         for texts in batches:
             encoded = texts.dictionary_encode()
             distinct = encoded.dictionary.to_pylist()
@@ -122,7 +126,7 @@ def ask_model(
             calls = {}
             for start in range(0, len(queue), batch_size):
                 chunk = queue[start : start + batch_size]
-                calls.update(zip(chunk, _call_model(model(), chunk)))
+                calls.update(zip(chunk, _call_model(load_model(), chunk)))
             yield pa.array([calls[text] for text in distinct], _CALL).take(encoded.indices)
 
     call = F.arrow_udf(answer_batches, "model_label string, error_message string")
@@ -140,6 +144,16 @@ def _call_model(model: TextModel, texts: Sequence[str]) -> list[tuple[str | None
     return [call for text in texts for call in _call_model(model, [text])]
 
 
+def _checked_word_list(word_stars: DataFrame) -> DataFrame:
+    stars = F.col("stars").cast("double")
+    listed = word_stars.select("word", stars.alias("stars")).dropna()
+    words = listed.groupBy("word").agg(F.min(stars).alias("stars"), F.max(stars).alias("most"))
+    whole = F.col("stars").try_cast("int")
+    if unclear := words.where(~whole.eqNullSafe(stars) | (stars != F.col("most"))).first():
+        raise ValueError(f"the word list needs one whole number of stars for {unclear.word!r}")
+    return words.select("word", whole.alias("stars"))
+
+
 def _inline_mean_stars(rows: DataFrame, stars_of: dict[str, int]) -> DataFrame:
     found = rows.withColumn("found_stars", look_up_tokens(tokens(F.col("text_col")), stars_of))
     total = F.aggregate("found_stars", F.lit(0.0), lambda so_far, stars: so_far + stars)

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.functions.confidence import CONFIDENCE_THRESHOLD, is_confident
-from reviewflow.functions.names import plain_name
 from reviewflow.functions.text import model_text, normalize
 from reviewflow.models.holdout import Sampling, train_and_score
 from reviewflow.models.rating import ModelSettings, RatingModel
 from reviewflow.operators.cascade import Scorer, relabel, summarize_routes
 from reviewflow.operators.cleaning import report_null_shares
+from reviewflow.operators.labels import STARS, LabelScheme
 from reviewflow.operators.metrics import class_accuracy, overall_quality, stack_predictions
-from reviewflow.operators.preprocessing import distinct_examples, with_rating
+from reviewflow.operators.preprocessing import distinct_examples
+from reviewflow.operators.resumable import committing
 from reviewflow.plans.inputs import default_scorer, read_deliveries, read_messages
 from reviewflow.plans.training import saved_rating_model
 from reviewflow.reporting import report
-from reviewflow.sources.csv_files import header_names, read_cells
+from reviewflow.sources.csv_files import read_named_cells
 from reviewflow.sources.filesystem import matching_paths
 from reviewflow.sources.review_csv import delivery_cells
 from reviewflow.sources.scratch import materialize, output_folder, store
@@ -42,29 +43,35 @@ def rate_reviews(
     output_dir: str | None = None,
     sampling: Sampling = Sampling(),
     threshold: float = CONFIDENCE_THRESHOLD,
+    labels: LabelScheme = STARS,
 ) -> RatingRun:
     """Clean raw reviews, train on most, rate the rest and relabel the doubtful ones.
 
-    ``reviews`` needs ``score`` and the text columns of ``settings``. The predictions are written
-    to ``output_dir`` with the scorer's raw replies and errors, so that it runs once however often
-    they are read. The reports cover the test rows: the size of each route, and their quality
-    before and after relabelling.
+    ``reviews`` needs the text columns of ``settings`` and ``score``, whose class under ``labels``
+    becomes ``rating``. The scorer's answers are committed to ``output_dir`` as they are made, so a
+    stopped run can be repeated without asking for them again. The predictions are written there
+    with its raw replies and errors. The reports cover the test rows: the size of each route, and
+    their quality before and after relabelling.
     """
-    path = output_folder(reviews.sparkSession, output_dir, "ratings") + "/predictions"
+    folder = output_folder(reviews.sparkSession, output_dir, "ratings")
+    path = f"{folder}/predictions"
     if matching_paths(reviews.sparkSession, path):
         raise FileExistsError(f"{path} is left from an earlier run")
 
-    columns = ["rating", *settings.text_columns]
-    examples = distinct_examples(
-        with_rating(reviews).select(columns), settings.long_columns, min_tokens=settings.min_tokens
-    )
-    model, rows = train_and_score(examples, columns, settings, sampling)
+    labelled = _labelled(reviews, settings, labels)
+    examples = distinct_examples(labelled, settings.long_columns, min_tokens=settings.min_tokens)
+    model, rows = train_and_score(examples, labelled.columns, settings, sampling)
 
     is_test = F.col("split") == "test"
-    text = model_text({name: normalize(F.col(name)) for name in settings.text_columns})
-    relabelled = relabel(rows.where(is_test).withColumn("text_col", text), scorer, threshold)
+    for_scorer = {
+        "text_col": model_text({name: normalize(F.col(name)) for name in settings.text_columns}),
+        "example": F.sha2(F.to_json(F.struct(*labelled.columns)), 256),
+    }
+    second_stage = labels.adapt(committing(scorer, f"{folder}/answers", "example"))
+    first_opinions = materialize(rows.where(is_test)).withColumns(for_scorer)
+    relabelled = relabel(first_opinions, second_stage, threshold)
     everything = rows.where(~is_test).unionByName(relabelled, allowMissingColumns=True)
-    predictions = store(everything.drop("text_col"), path)
+    predictions = store(everything.drop(*for_scorer), path)
 
     tested = predictions.where(is_test)
     stages = {"before": F.col("ml_prediction"), "after": F.col("llm_prediction")}
@@ -87,19 +94,16 @@ def rate_csv_files(
     label_column: str = "score",
     sampling: Sampling = Sampling(),
     threshold: float = CONFIDENCE_THRESHOLD,
+    labels: LabelScheme = STARS,
 ) -> RatingRun:
     """Run :func:`rate_reviews` on any CSV file or folder, save its model and log its reports.
 
-    Columns are found by the :func:`plain_name` of their header, and the others are dropped.
+    Columns are found by their ``plain_name`` in each file's header, and the others are dropped.
     """
-    names = [plain_name(name) for name in header_names(spark, csv_path)]
-    if missing := [name for name in (label_column, *settings.text_columns) if name not in names]:
-        raise ValueError(f"{csv_path} has no column {missing[0]}, only {names}")
-    reviews = read_cells(spark, csv_path, names).select(
-        F.col(label_column).alias("score"), *settings.text_columns
-    )
-    report_null_shares(with_rating(reviews).drop("score"))
-    run = rate_reviews(reviews, settings, scorer, output_dir, sampling, threshold)
+    cells = read_named_cells(spark, csv_path, [label_column, *settings.text_columns])
+    reviews = cells.toDF("score", *settings.text_columns)
+    report_null_shares(_labelled(reviews, settings, labels))
+    run = rate_reviews(reviews, settings, scorer, output_dir, sampling, threshold, labels)
     run.model.save(spark, f"{output_dir}/model")
     log_reports(run)
     return run
@@ -150,11 +154,16 @@ def relabel_new_reviews(
     scored = model.predict(read_messages(spark, data_dir))
     if_doubtful = F.when(~is_confident(F.col("confidence"), threshold), normalize(F.col("text")))
     scored = materialize(scored.withColumn("text_col", if_doubtful).drop("text"))
-    rated = relabel(scored, scorer or default_scorer(spark, data_dir), threshold)
+    scorer = committing(scorer or default_scorer(spark, data_dir), f"{folder}/answers", "message_id")
+    rated = relabel(scored, scorer, threshold)
     columns = ["message_id", "ml_prediction", "confidence", "llm_prediction"]
     return publish(rated.select(columns), f"{folder}/ratings")
 
 
+def _labelled(reviews: DataFrame, settings: ModelSettings, labels: LabelScheme) -> DataFrame:
+    return reviews.select(labels.class_of(F.col("score")).alias("rating"), *settings.text_columns)
+
+
 def _rate_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None, scorer: Scorer | None
 ) -> RatingRun:

@@ -16,11 +16,10 @@ from reviewflow.operators.cascade import (
     with_model_text,
 )
 from reviewflow.operators.reply_log import with_answers
-from reviewflow.operators.resumable import score_resumably
+from reviewflow.operators.resumable import committing, score_resumably
 from reviewflow.operators.scaling import spread
 from reviewflow.operators.scorers import (
     ModelLoader,
-    evenly_spread,
     logged_reply_scorer,
     prompt_model_scorer,
     sentiment_model_scorer,
@@ -85,8 +84,8 @@ def resume_second_stage(
 ) -> DataFrame:
     """Reuse the sentiment model's logged answers and score only the reviews that lack one.
 
-    New results are stored in ``output_dir`` as they are made; a later run goes on from there.
-    ``origin`` says whether a rating was ``reused`` or ``scored``.
+    New results are stored in ``output_dir`` as they are made; a later run goes on from there and
+    tries failed calls again. ``origin`` says whether a rating was ``reused`` or ``scored``.
     """
     scorer = scorer or default_scorer(spark, data_dir)
     replies = read_table(spark, data_dir, "model_replies")
@@ -138,11 +137,16 @@ def relabel_with_sentiment_model(
     spark: SparkSession,
     data_dir: str,
     load_model: ModelLoader,
+    output_dir: str | None = None,
     text_columns: Sequence[str] = ("text",),
     threshold: float = CONFIDENCE_THRESHOLD,
 ) -> DataFrame:
-    """Keep confident ratings and run a pretrained five-star classifier over the others."""
-    scorer = evenly_spread(sentiment_model_scorer(load_model))
+    """Keep confident ratings and run a pretrained five-star classifier over the others.
+
+    Its answers are stored in ``output_dir`` as they are made; a later run goes on from there.
+    """
+    folder = output_folder(spark, output_dir, "sentiment-answers")
+    scorer = committing(sentiment_model_scorer(load_model), folder)
     return _cascade(read_predictions(spark, data_dir), scorer, text_columns, threshold)
 
 
@@ -150,11 +154,16 @@ def relabel_with_prompt_model(
     spark: SparkSession,
     data_dir: str,
     load_model: ModelLoader,
+    output_dir: str | None = None,
     text_columns: Sequence[str] = ("text",),
     threshold: float = CONFIDENCE_THRESHOLD,
 ) -> DataFrame:
-    """Keep confident ratings and prompt a pretrained text model for the others."""
-    scorer = evenly_spread(prompt_model_scorer(load_model))
+    """Keep confident ratings and prompt a pretrained text model for the others.
+
+    Its answers are stored in ``output_dir`` as they are made; a later run goes on from there.
+    """
+    folder = output_folder(spark, output_dir, "prompt-answers")
+    scorer = committing(prompt_model_scorer(load_model), folder)
     return _cascade(read_predictions(spark, data_dir), scorer, text_columns, threshold)
 
 

@@ -105,7 +105,7 @@ def score_new_reviews(
     folder = output_folder(spark, output_dir, "scored-feed")
     model = saved_rating_model(spark, data_dir, f"{folder}/model")
     feed = read_table(spark, data_dir, "review_feed").select("message_id", "text")
-    scored = model.predict(spread(feed)).drop("text").distinct()
+    scored = model.predict(spread(feed)).drop("text").dropDuplicates(["message_id"])
     return publish(scored, f"{folder}/predictions")
 
 

@@ -8,16 +8,23 @@ from statistics import fmean
 import pandas as pd
 import pytest
 
+from reviewflow.models.rating import ModelSettings
+from reviewflow.operators.labels import LIKED_OR_NOT
 from reviewflow.operators.scorers import sentiment_model_scorer
+from reviewflow.plans import application
 from reviewflow.plans.application import (
     end_to_end_quality,
+    rate_csv_files,
     rate_reviews_end_to_end,
     relabel_new_reviews,
 )
+from reviewflow.plans.inputs import default_scorer
 from reviewflow.plans.shared_sql import CSV_RECORDS, RATING, tokens
 from reviewflow.plans.training import score_new_reviews
+from reviewflow.sources.tables import read_stop_words
 from tests.support.holdout import assert_scored_holdout, balanced_accuracy
-from tests.support.tables import assert_same_rows, run_sql, sorted_rows, sql_rows
+from tests.support.odd_rows import HEADER, filler
+from tests.support.tables import assert_same_rows, run_sql, sorted_rows, sql_rows, write_tables
 
 PAIRS = f"""
     WITH {CSV_RECORDS}
@@ -26,13 +33,13 @@ PAIRS = f"""
     WHERE rating IS NOT NULL AND len({tokens()}) >= 20"""
 
 
-def assert_relabelled_by_word_list(rows, data_dir):
+def assert_relabelled_by_word_list(rows, data_dir, class_of=lambda mean: floor(mean + 0.5)):
     """Confident rows keep their rating and the others have the mean stars of their words."""
     stars_of = dict(sql_rows(data_dir, "SELECT word, stars FROM sentiment_words"))
 
     def second_opinion(text):
         found = [stars_of[t] for t in re.findall("[a-z0-9_]+", text.lower()) if t in stars_of]
-        return floor(fmean(found) + 0.5) if found else None
+        return class_of(fmean(found)) if found else None
 
     opinions = rows.text.fillna("").map(second_opinion)
     expected = rows.ml_prediction.where(rows.confidence >= 0.8, opinions)
@@ -90,6 +97,60 @@ def test_the_written_predictions_say_why_the_second_stage_failed(spark, small_di
     assert sorted_rows(outcomes) == [(None, "TimeoutError: no answer")]
 
 
+def lopsided_delivery(folder):
+    """A data folder with thirty five-star reviews for every other, all of the same words."""
+    records = [f"{n},P,U,N,0,0,{5 if n % 31 else 1},1,S,{filler(20)}{'.' * n}" for n in range(1550)]
+    files = [{"file_id": 1, "csv_text": "\n".join([HEADER, *records])}]
+    return write_tables(folder, review_files=files)
+
+
+def test_lopsided_classes_are_balanced_and_a_stop_costs_no_answer(spark, tmp_path, monkeypatch):
+    asked = spark.sparkContext.accumulator(0)
+
+    def model(texts):
+        asked.add(len(texts))
+        return ["3 stars"] * len(texts)
+
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    arguments = lopsided_delivery(tmp_path / "data"), str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(application, "store", stop)
+        rate_reviews_end_to_end(spark, *arguments, sentiment_model_scorer(lambda: model))
+    calls = asked.value
+    rows = rate_reviews_end_to_end(spark, *arguments, sentiment_model_scorer(lambda: model))
+    test = rows.where("split = 'test'").toPandas()
+    assert test.confidence.max() < 0.65 and (test.llm_prediction == 3).all()
+    assert asked.value == calls == len(test)
+
+
+def rate_as_files(spark, data_dir, tmp_path, **options):
+    """The predictions of ``rate_csv_files`` for a data folder's deliveries."""
+    (tmp_path / "csv").mkdir()
+    for file_id, content in sql_rows(data_dir, "SELECT file_id, csv_text FROM review_files"):
+        (tmp_path / "csv" / f"{file_id}.csv").write_bytes(content.encode())
+    paths = str(tmp_path / "csv"), str(tmp_path / "out")
+    settings = ModelSettings(read_stop_words(spark, data_dir))
+    scorer = default_scorer(spark, data_dir)
+    return rate_csv_files(spark, *paths, settings, scorer, **options).predictions
+
+
+def test_files_and_the_deliveries_table_give_the_same_examples(spark, small_dir, tmp_path):
+    columns = ["rating", "text", "split"]
+    from_table = rate_reviews_end_to_end(spark, small_dir).select(columns)
+    assert_same_rows(rate_as_files(spark, small_dir, tmp_path).select(columns), from_table)
+
+
+def test_two_classes_from_zero_pass_both_stages(spark, sample_dir, tmp_path):
+    table = rate_as_files(spark, sample_dir, tmp_path, labels=LIKED_OR_NOT).toArrow()
+    liked = f"SELECT DISTINCT (rating >= 4)::INT AS rating, text FROM ({PAIRS})"
+    assert_same_rows(table.select(["rating", "text"]), run_sql(sample_dir, liked))
+    test = table.to_pandas().query("split == 'test'")
+    assert balanced_accuracy(test) > 0.7
+    assert_relabelled_by_word_list(test, sample_dir, lambda mean: int(mean >= 3.5))
+
+
 def test_an_occupied_output_is_refused_before_any_training(spark, odd_dir, tmp_path, caplog):
     (tmp_path / "predictions").mkdir()
     with pytest.raises(FileExistsError):

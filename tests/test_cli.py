@@ -9,7 +9,7 @@ from reviewflow.cli import main
 from reviewflow.models.rating import RatingModel
 from reviewflow.plans.cascade import route_counts
 from tests.support.odd_rows import filler
-from tests.support.tables import assert_same_rows, write_tables
+from tests.support.tables import assert_same_rows, sorted_rows, write_tables
 
 
 @pytest.fixture
@@ -48,6 +48,14 @@ def test_rate_takes_a_csv_file_to_predictions_and_a_model(spark, export, word_li
     assert settings.text_columns == ("title", "review_body") and "the" in settings.stop_words
 
 
+def test_rate_maps_labels_and_stars_to_classes(spark, export, word_list, tmp_path):
+    columns = "--label-column Stars --text-columns Review.Body --min-tokens 5 --threshold 1.1"
+    classes = "--classes 1=0 5=1 --star-classes 3=0"
+    main(["rate", export, str(tmp_path / "out"), word_list, *columns.split(), *classes.split()])
+    test = spark.read.parquet(str(tmp_path / "out" / "predictions")).where("split = 'test'")
+    assert sorted_rows(test.select("rating", "llm_prediction").distinct()) == [(0, 0), (1, 0)]
+
+
 def test_rate_names_a_missing_column(spark, export, word_list, tmp_path):
     with pytest.raises(ValueError, match="no column score"):
         main(["rate", export, str(tmp_path / "out"), word_list])

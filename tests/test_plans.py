@@ -112,9 +112,9 @@ def test_weights_travel_to_the_features(plan_of, job):
 
 def test_only_the_doubtful_reviews_are_shuffled_for_a_model(plan_of):
     steps = " ".join(operators(plan_of(cascade.relabel_with_prompt_model, lambda: list)))
-    _, confident, doubtful = steps.split("Scan")
-    assert "Exchange" not in confident and "Python" not in confident
-    assert re.search(r"Filter .*Exchange .*ArrowEvalPython", doubtful)
+    _, confident, *doubtful = steps.split("Scan")
+    assert "Exchange" not in confident and all("Exchange" in side for side in doubtful)
+    assert "Python" not in steps
 
 
 def test_the_choice_of_model_reaches_the_scan_of_the_log(plan_of):

@@ -89,6 +89,46 @@ def test_a_long_word_list_gives_the_same_ratings_by_join(spark, small_dir):
     assert_same_rows(joined, word_list_scorer(words)(rows))
 
 
+@pytest.mark.parametrize("max_inline_words", [0, 100], ids=["joined", "inline"])
+def test_short_and_long_word_lists_follow_the_same_rules(spark, max_inline_words):
+    def rate(entries):
+        words = summary_frame(spark, entries, "word string, stars double")
+        scorer = word_list_scorer(words, max_inline_words)
+        return scorer(predictions_of(spark, ["bad tea good"])).first().llm_prediction
+
+    assert rate([("bad", 1.0)] * 3 + [("good", 5.0), ("tea", None), (None, 1.0)]) == 3
+    for unclear in ([("bad", 1.0), ("bad", 2.0)], [("bad", 2.5)]):
+        with pytest.raises(ValueError, match="'bad'"):
+            rate(unclear)
+
+
+def test_reading_a_relabelled_table_never_calls_the_model_again(spark, odd_dir, tmp_path):
+    asked = spark.sparkContext.accumulator(0)
+
+    def model(texts):
+        asked.add(len(texts))
+        return ["2 stars"] * len(texts)
+
+    rows = cascade.relabel_with_sentiment_model(spark, odd_dir, lambda: model, str(tmp_path))
+    calls = asked.value
+    again = cascade.relabel_with_sentiment_model(spark, odd_dir, lambda: model, str(tmp_path))
+    assert_same_rows(rows, again)
+    assert asked.value == calls > 0
+
+
+def test_a_later_run_retries_failed_calls_but_not_abstentions(spark, tmp_path):
+    def flaky(texts):
+        return [{"vague": "no idea", "fine": "4 stars"}[text] for text in texts]
+
+    def run(model):
+        rows = predictions_of(spark, ["vague", "fine", "slow"])
+        return sorted_rows(score_resumably(rows, sentiment_model_scorer(lambda: model), str(tmp_path)))
+
+    settled = [(0, "no idea", None, None), (1, "4 stars", None, 4)]
+    assert run(flaky) == run(flaky) == [*settled, (2, None, "KeyError: 'slow'", None)]
+    assert run(lambda texts: ["1 star"] * len(texts)) == [*settled, (2, "1 star", None, 1)]
+
+
 def test_a_stopped_run_goes_on_without_scoring_a_review_twice(spark, tmp_path):
     rows, portions = predictions_of(spark, ["tea"] * 10), []
 
@@ -99,7 +139,8 @@ def test_a_stopped_run_goes_on_without_scoring_a_review_twice(spark, tmp_path):
         return portion.withColumn("llm_prediction", F.lit(None).cast("int"))
 
     def run():
-        return score_resumably(rows, scorer, str(tmp_path), rows_per_file=3, files_per_commit=1)
+        results = score_resumably(rows, scorer, str(tmp_path), rows_per_commit=3)
+        return results.select("review_id", "llm_prediction")
 
     with pytest.raises(KeyboardInterrupt):
         run()

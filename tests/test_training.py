@@ -5,9 +5,10 @@ from math import sqrt
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from reviewflow.models.holdout import train_and_score
+from reviewflow.models.holdout import Sampling, train_and_score
 from reviewflow.models.rating import ModelSettings, RatingModel
 from reviewflow.operators.sampling import with_split
 from reviewflow.plans import training
@@ -69,6 +70,45 @@ def test_two_text_columns_may_have_a_short_summary(spark, sample_dir):
     checked_holdout(training.train_summary_and_text(spark, sample_dir), sample_dir, expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "prior"),
+    [
+        (training.train_rating_classifier, 0.9),
+        (training.train_undersampled, 0.5),
+        (training.train_class_weighted, 0.5),
+    ],
+)
+def test_balancing_moves_the_prior_of_texts_that_say_nothing(spark, tmp_path, job, prior):
+    reviews = [
+        {"review_id": n, "score": "5" if n % 10 else "1", "text": filler(20) + "." * n}
+        for n in range(1500)
+    ]
+    rows = job(spark, write_tables(tmp_path, reviews=reviews)).toPandas()
+    assert rows.confidence.dropna().to_numpy() == pytest.approx(prior, abs=0.07)
+
+
+def test_a_rating_that_only_the_summary_tells_is_learned(spark, tmp_path):
+    headlines = {"1": "awful", "3": "middling", "5": "wonderful"}
+    reviews = [
+        {"review_id": 10 * n + int(score), "score": score, "summary": word, "text": filler(20 + n)}
+        for score, word in headlines.items()
+        for n in range(40)
+    ]
+    rows = training.train_summary_and_text(spark, write_tables(tmp_path, reviews=reviews))
+    test = rows.where("split = 'test'").toPandas()
+    assert len(test) > 10 and (test.ml_prediction == test.rating).all()
+
+
+def test_the_few_tasks_of_a_small_fit_never_scan_the_unsampled_rows(spark, monkeypatch):
+    scanned, fit = [], Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda self, rows: scanned.append(rows) or fit(self, rows))
+    rating = F.when(F.col("id") % 201 == 0, 1).otherwise(5).alias("rating")
+    examples = spark.range(0, 20_100, 1, 16).select("id", rating, F.lit("tea").alias("text"))
+    rows = train_and_score(examples, ["id"], ModelSettings((), max_iterations=1), Sampling()).rows
+    fitted = rows.where("fitted").count()
+    assert spark.read.parquet(*scanned[0].inputFiles()).count() == fitted < 250
+
+
 def test_test_rows_do_not_influence_the_model(spark, small_dir):
     examples = read_examples(spark, small_dir)
     is_test = F.col("split") == "test"
