@@ -17,6 +17,7 @@ from reviewflow.plans import (
     replies,
     text,
     training,
+    upkeep,
     vocabulary,
 )
 from reviewflow.streaming import cascade as streaming_cascade
@@ -37,6 +38,7 @@ _MODULES = (
     cascade,
     replies,
     comparison,
+    upkeep,
     streaming_ingest,
     scoring,
     streaming_cascade,

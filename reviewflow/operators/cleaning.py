@@ -62,9 +62,11 @@ def report_null_shares(rows: DataFrame, max_null_ratio: float = MAX_NULL_RATIO)
     report("Nulls per column", profile_nulls(rows).drop("decision").select("*", flag))
 
 
-def prune_nulls(rows: DataFrame, max_null_ratio: float = MAX_NULL_RATIO) -> DataFrame:
+def prune_nulls(
+    rows: DataFrame, max_null_ratio: float = MAX_NULL_RATIO, exempt: Sequence[str] = ()
+) -> DataFrame:
     """Drop the mostly empty columns, then the rows with a null in a column that stays."""
-    profile = profile_nulls(rows, max_null_ratio)
+    profile = profile_nulls(rows.drop(*exempt), max_null_ratio)
     columns = profile.collect()
     report_rows("Nulls per column", profile.columns, columns)
     mostly_empty = [column.column_name for column in columns if column.decision == "drop_column"]

@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewflow.operators.running_totals import with_totals_before
+
 
 def stack_predictions(
     rows: DataFrame, systems: Mapping[str, Column], name_column: str
@@ -102,6 +104,28 @@ def ordinal_errors(
     )
 
 
+def ranking_quality(rows: DataFrame, value: str, is_positive: Column, by: str) -> DataFrame:
+    """Per key of ``by``, how well ``value`` ranks the positive rows above the others, exactly.
+
+    Ties count half for ``roc_auc``, and share their threshold for ``average_precision``. Equal
+    values are merged before the shuffle, and no task sorts all values of a key.
+    """
+    levels = rows.groupBy(by, value).agg(
+        F.count_if(is_positive).alias("hits"), F.count_if(~is_positive).alias("misses")
+    )
+    hits, misses = F.col("hits"), F.col("misses")
+    ranked = with_totals_before(levels, [F.desc(value)], [by], hits_above=hits, misses_above=misses)
+    found = F.col("hits_above") + hits
+    precision = found / (found + F.col("misses_above") + misses)
+    pairs_in_order = F.sum(misses * (found - hits / 2))
+    return ranked.groupBy(by).agg(
+        F.sum(hits).alias("positives"),
+        F.sum(misses).alias("negatives"),
+        F.try_divide(pairs_in_order, F.sum(hits).cast("double") * F.sum(misses)).alias("roc_auc"),
+        F.try_divide(F.sum(hits * precision), F.sum(hits)).alias("average_precision"),
+    )
+
+
 def _class_tallies(counts: DataFrame, label: str, prediction: str, by: Sequence[str]) -> DataFrame:
     """Per class, the rows that have it, that were predicted to have it, and both."""
     size, zero = F.col("n_rows"), F.lit(0).cast("bigint")

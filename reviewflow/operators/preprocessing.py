@@ -14,7 +14,7 @@ from reviewflow.functions.text import (
     tokens,
     without_stop_words,
 )
-from reviewflow.operators.cleaning import drop_incomplete_rows, merge_copies
+from reviewflow.operators.cleaning import drop_incomplete_rows, merge_copies, prune_nulls
 
 
 def with_rating(reviews: DataFrame, score_column: str = "score") -> DataFrame:
@@ -80,8 +80,27 @@ def preprocess(
 ) -> DataFrame:
     """Drop incomplete, repeated and short rows, then normalise, tokenise and stem the texts.
 
-    A null in any column costs its row, so pass a table that may have mostly empty columns through
-    ``prune_nulls`` first.
+    A null in any column costs its row. For a table that may have mostly empty columns, use
+    :func:`preprocess_table`.
     """
     examples = distinct_examples(rows, text_columns, id_column, min_tokens)
     return add_token_columns(normalize_columns(examples, text_columns), text_columns, stop_words)
+
+
+def preprocess_table(
+    rows: DataFrame,
+    unwanted_columns: Sequence[str],
+    text_columns: Sequence[str],
+    stop_words: Collection[str],
+    id_column: str | None = None,
+    min_tokens: int = MIN_TOKENS,
+) -> DataFrame:
+    """Drop the unwanted and the mostly empty columns, then :func:`preprocess` what is left.
+
+    A dropped column neither costs rows nor keeps them apart. If a text column is dropped, there is
+    nothing to learn from and no row is left. Each column's null share and fate are reported.
+    """
+    pruned = prune_nulls(rows.drop(*unwanted_columns), exempt=[id_column] if id_column else [])
+    if not set(text_columns) <= set(pruned.columns):
+        return pruned.limit(0)
+    return preprocess(pruned, text_columns, stop_words, id_column, min_tokens)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewflow.functions.text import MIN_TOKENS, tokens, without_stop_words
 from reviewflow.operators.cleaning import (
@@ -14,11 +15,15 @@ from reviewflow.operators.cleaning import (
     prune_nulls,
     report_null_shares,
 )
-from reviewflow.operators.preprocessing import preprocess, with_rating
+from reviewflow.operators.preprocessing import preprocess, preprocess_table, with_rating
 from reviewflow.plans.inputs import read_reviews
 from reviewflow.sources.scratch import output_folder, store
 from reviewflow.sources.tables import REVIEW_COLUMNS, read_stop_words, read_table
 
+_PREPROCESSED_FEED = (
+    "message_id bigint, kept_columns array<string>, text string, text_tokens_stemmed array<string>"
+)
+
 
 def cast_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast the raw score to an integer and back to text, flagging the unreadable ones.
@@ -79,6 +84,26 @@ def preprocess_reviews(
     return preprocess(ordered, text_columns, read_stop_words(spark, data_dir), "review_id")
 
 
+def preprocess_any_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    data_columns: Sequence[str] = ("profile_name", "score", "summary", "text"),
+) -> DataFrame:
+    """Preprocess the feed with further columns, dropping a mostly empty one instead of its rows.
+
+    The cleaned table, with all kept columns, is written to ``output_dir``.
+    """
+    feed = read_table(spark, data_dir, "review_feed")
+    unwanted = [name for name in feed.columns if name not in ("message_id", *data_columns)]
+    stop_words = read_stop_words(spark, data_dir)
+    cleaned = preprocess_table(feed, unwanted, ["text"], stop_words, "message_id")
+    written = store(cleaned, output_folder(spark, output_dir, "preprocessed-feed"))
+    kept = F.lit([name for name in data_columns if name in written.columns]).cast("array<string>")
+    listed = written.withColumn("kept_columns", kept)
+    return listed.to(StructType.fromDDL(_PREPROCESSED_FEED))
+
+
 def preprocessing_funnel(
     spark: SparkSession, data_dir: str, min_tokens: int = MIN_TOKENS
 ) -> DataFrame:

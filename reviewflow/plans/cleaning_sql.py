@@ -70,3 +70,23 @@ CLEANING_FUNNEL = f"""
                FILTER (len(tokens) >= 20 AND list_has_all(stop_list, tokens))
                AS featureless_rows
     FROM marked GROUP BY rating"""
+
+_DATA_COLUMNS = ("profile_name", "score", "summary", "text")
+
+PREPROCESSED_FEED = f"""
+    WITH marked AS (
+        SELECT *, (SELECT list(column_name ORDER BY place)
+                   FROM ({_null_counts("review_feed", _DATA_COLUMNS)})
+                   WHERE 10 * null_count <= 7 * total_rows) AS kept_columns
+        FROM review_feed),
+    examples AS (
+        SELECT min(message_id) AS message_id, kept_columns, text FROM marked
+        WHERE 'text' IN kept_columns AND len({tokens()}) >= 20 AND
+            {" AND ".join(f"({c} IS NOT NULL OR '{c}' NOT IN kept_columns)" for c in _DATA_COLUMNS)}
+        GROUP BY kept_columns, text,
+            {", ".join(f"if('{c}' IN kept_columns, {c}, NULL)" for c in _DATA_COLUMNS)}),
+    {term_uses("examples")},
+    lists AS (SELECT message_id, list(stem ORDER BY place) AS terms FROM term_uses GROUP BY ALL)
+    SELECT message_id, kept_columns, {lower_case("trim(text, ' ')")} AS text,
+           coalesce(terms, []) AS text_tokens_stemmed
+    FROM examples LEFT JOIN lists USING (message_id)"""

@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.functions.confidence import CONFIDENCE_THRESHOLD, confidence_step, is_confident
+from reviewflow.functions.numbers import RATINGS, is_rating
 from reviewflow.operators.cascade import split_by_confidence
-from reviewflow.operators.metrics import class_accuracy, confusion_shares, overall_quality
+from reviewflow.operators.metrics import (
+    class_accuracy,
+    confusion_shares,
+    overall_quality,
+    ranking_quality,
+)
 from reviewflow.operators.quantiles import approx_percentiles
 from reviewflow.operators.scaling import top_per_group
 from reviewflow.plans.inputs import read_predictions
@@ -29,6 +35,21 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_shares(read_predictions(spark, data_dir), "score", "ml_prediction")
 
 
+def rating_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each rating's probability tells it from the rest, at any threshold.
+
+    Accuracy hides this when five stars dominate. There is always a row for each rating; a figure
+    is null if the reviews that it needs are missing.
+    """
+    predictions = read_predictions(spark, data_dir)
+    judged = predictions.where(is_rating(F.col("score")) & F.col("confidence").isNotNull())
+    entries = judged.select("score", F.posexplode("probability").alias("place", "chance"))
+    entries = entries.withColumn("rating", F.col("place") + RATINGS[0])
+    quality = ranking_quality(entries, "chance", F.col("score") == F.col("rating"), by="rating")
+    ratings = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(RATINGS))).alias("rating"))
+    return ratings.join(quality, "rating", "left").fillna(0, ["positives", "negatives"])
+
+
 def confidence_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
     """Compare stated confidence with real accuracy, band by band.
 

@@ -59,3 +59,22 @@ PRODUCT_PREDICTIONS = f"""
            avg(ml_prediction) FILTER (score IS NOT NULL) AS mean_prediction,
            avg((score = ml_prediction)::INT) AS accuracy
     FROM predictions WHERE product_id IS NOT NULL GROUP BY product_id"""
+
+RANKING_QUALITY = f"""
+    WITH {PREDICTIONS},
+    ratings AS (SELECT unnest(range(1, 6))::INT AS rating),
+    entries AS (
+        SELECT review_id, rating, probability[rating] AS chance, score = rating AS positive
+        FROM predictions, ratings WHERE usable AND score BETWEEN 1 AND 5),
+    each_positive AS (
+        SELECT a.rating,
+            avg((a.chance > b.chance)::INT + (a.chance = b.chance)::INT / 2)
+                FILTER (NOT b.positive) AS beaten,
+            avg(b.positive::INT) FILTER (b.chance >= a.chance) AS purity
+        FROM entries a JOIN entries b USING (rating) WHERE a.positive
+        GROUP BY a.rating, a.review_id)
+    SELECT rating,
+        (SELECT count(*) FROM entries e WHERE e.rating = r.rating AND positive) AS positives,
+        (SELECT count(*) FROM entries e WHERE e.rating = r.rating AND NOT positive) AS negatives,
+        avg(beaten) AS roc_auc, avg(purity) AS average_precision
+    FROM ratings r LEFT JOIN each_positive USING (rating) GROUP BY r.rating"""

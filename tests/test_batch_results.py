@@ -23,6 +23,8 @@ from reviewflow.plans import (
     text_sql,
     training,
     training_sql,
+    upkeep,
+    upkeep_sql,
     vocabulary,
     vocabulary_sql,
 )
@@ -38,6 +40,7 @@ EXPECTED = {
     cleaning.prune_null_columns_and_rows: cleaning_sql.PRUNED_FEED,
     cleaning.dedup_reviews: cleaning_sql.DISTINCT_REVIEWS,
     cleaning.preprocess_reviews: cleaning_sql.PREPROCESSED_REVIEWS,
+    cleaning.preprocess_any_table: cleaning_sql.PREPROCESSED_FEED,
     cleaning.preprocessing_funnel: cleaning_sql.CLEANING_FUNNEL,
     text.normalize_text: text_sql.NORMALIZED_TEXTS,
     text.tokenize_reviews: text_sql.REVIEW_TOKENS,
@@ -73,6 +76,7 @@ EXPECTED = {
     evaluation.classification_report: evaluation_sql.FIRST_STAGE_QUALITY,
     evaluation.per_class_accuracy: evaluation_sql.ACCURACY_PER_RATING,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
+    evaluation.rating_ranking_quality: evaluation_sql.RANKING_QUALITY,
     evaluation.confidence_calibration: evaluation_sql.CALIBRATION_BANDS,
     evaluation.most_confident_errors: evaluation_sql.CONFIDENT_ERRORS,
     evaluation.product_prediction_report: evaluation_sql.PRODUCT_PREDICTIONS,
@@ -82,6 +86,7 @@ EXPECTED = {
     comparison.compare_rating_distances: comparison_sql.SYSTEM_DISTANCES,
     comparison.cascade_gain_and_loss: comparison_sql.REPAIRED_AND_SPOILED,
     comparison.confidence_threshold_sweep: comparison_sql.THRESHOLD_SWEEP,
+    upkeep.feed_vocabulary_drift: upkeep_sql.DAILY_DRIFT,
 }
 
 

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from reviewflow.operators.edits import apply_edits
 from reviewflow.plans.cascade import route_by_confidence
-from reviewflow.plans.cleaning import prune_null_columns_and_rows
+from reviewflow.plans.cleaning import preprocess_any_table, prune_null_columns_and_rows
 from reviewflow.plans.features import tfidf_new_reviews
 from reviewflow.plans.ingest import upsert_review_edits
+from reviewflow.plans.ingest_sql import CURRENT_REVIEWS
+from reviewflow.sources.journal import Journal
+from reviewflow.sources.partitioned import PartitionedTable
 from reviewflow.sources.scratch import materialize, shared_folder, store
 from reviewflow.sources.tables import read_table
 from reviewflow.sources.versioned import VersionedTable
-from tests.support.odd_rows import ODD_TABLES
-from tests.support.tables import assert_same_rows, sorted_rows, write_tables
+from tests.support.odd_rows import NOON, ODD_TABLES, filler
+from tests.support.tables import assert_same_rows, run_sql, sorted_rows, write_tables
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -50,12 +53,31 @@ def test_versions_are_snapshots_or_additions(spark, tmp_path):
     assert sorted_rows(table.read_all()) == [(0,), (1,), (2,)]
 
 
-def test_a_version_may_replace_some_partitions(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint, parity int")
-    for start, end in [(0, 4), (7, 8), (9, 10)]:
-        table.write(spark.range(start, end).withColumn("parity", F.col("id") % 2), None, ["parity"])
-    (Path(table.versions()[2].removeprefix("file:")) / "_SUCCESS").unlink()
-    assert sorted_rows(table.latest_partitions("parity")) == [(0, 0), (2, 0), (7, 1)]
+def test_the_last_entry_of_a_journal_counts(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.latest() is None
+    for number in range(1, 20):
+        journal.add({"number": number})
+        assert (journal.count(), journal.latest()) == (number, {"number": number})
+
+
+def test_partitions_grow_and_are_replaced_one_by_one(spark, tmp_path):
+    def table():
+        return PartitionedTable(spark, str(tmp_path), "id bigint, part bigint")
+
+    def numbers(start, end):
+        return spark.range(start, end).withColumn("part", F.col("id") % 2 - 1)
+
+    assert sorted_rows(table().read()) == []
+    table().append(numbers(0, 4), step=1)
+    table().replace(numbers(7, 8))
+    table().append(numbers(8, 9))
+    with pytest.raises(Exception, match="disk full"):
+        table().replace(numbers(0, 9).where(F.assert_true(F.col("id") < 5, "disk full").isNull()))
+    table().compact(max_folders=1)
+    assert sorted_rows(table().read()) == [(0, -1), (2, -1), (7, 0), (8, -1)]
+    assert sorted_rows(table().read([0, 5])) == [(7, 0)]
+    assert table().notes == {"step": 1} and list(map(len, table().folders.values())) == [1, 1]
 
 
 def test_a_failed_or_unfinished_write_stays_invisible(spark, tmp_path):
@@ -73,11 +95,46 @@ def test_a_failed_or_unfinished_write_stays_invisible(spark, tmp_path):
 
 def test_applying_a_feed_again_changes_nothing(spark, odd_dir, tmp_path):
     once = upsert_review_edits(spark, odd_dir, str(tmp_path))
+    files = set(tmp_path.rglob("*"))
     assert_same_rows(upsert_review_edits(spark, odd_dir, str(tmp_path)), once)
+    assert set(tmp_path.rglob("*")) == files
     twice = apply_edits(once, read_table(spark, odd_dir, "review_feed"))
     assert_same_rows(twice.drop("outcome"), once.drop("outcome"))
 
 
+def test_separate_feeds_add_up_and_rewrite_only_their_buckets(spark, odd_dir, tmp_path):
+    def upsert(name, **tables):
+        data_dir = write_tables(tmp_path / name, **tables)
+        return upsert_review_edits(spark, data_dir, str(tmp_path / "current"), rows_per_bucket=40)
+
+    feed = ODD_TABLES["review_feed"]
+    upsert("first", reviews=ODD_TABLES["reviews"], review_feed=feed[1::3])
+    upsert("second", review_feed=feed[2::3])
+    assert_same_rows(upsert("third", review_feed=feed[::3]), run_sql(odd_dir, CURRENT_REVIEWS))
+
+    before = set(tmp_path.glob("current/rows/*/folder=*"))
+    current = upsert("fourth", review_feed=[{"message_id": 1, "sent_at": NOON, "review_id": -5}])
+    assert len(before) > 4 and len(set(tmp_path.glob("current/rows/*/folder=*")) - before) == 1
+    assert_same_rows(current.where("review_id <> -5"), run_sql(odd_dir, CURRENT_REVIEWS))
+
+
+def test_a_mostly_empty_column_neither_costs_rows_nor_keeps_them_apart(spark, tmp_path):
+    feed = [
+        {"message_id": n, "profile_name": "", "score": "5", "text": filler(20 + n // 2)}
+        | ({"summary": "rare"} if n == 1 else {})
+        for n in range(10)
+    ]
+    data_dir = write_tables(tmp_path / "data", review_feed=feed)
+    rows = preprocess_any_table(spark, data_dir, str(tmp_path / "out"))
+    kept = ["profile_name", "score", "text"]
+    assert [row[:2] for row in sorted_rows(rows)] == [(n, kept) for n in range(0, 10, 2)]
+    assert spark.read.parquet(str(tmp_path / "out")).columns[1:5] == [*kept, "text_tokens"]
+
+    write_tables(tmp_path / "data", review_feed=[{"message_id": n} for n in range(10, 40)])
+    without_text = preprocess_any_table(spark, data_dir)
+    assert (without_text.dtypes, without_text.collect()) == (rows.dtypes, [])
+
+
 def test_saved_idf_weights_are_applied_without_the_stored_reviews(spark, odd_dir, tmp_path):
     fitted = tfidf_new_reviews(spark, odd_dir, str(tmp_path / "weights"))
     feed_only = write_tables(tmp_path / "data", **ODD_TABLES | {"reviews": []})
