@@ -41,7 +41,7 @@ class ToxicitySettings:
     steps_per_turn: int = 80
     batch_windows: int = 48
     learning_rate: float = 0.01
-    embedding_rate: float = 0.3
+    embedding_rate: float = 0.03
     doubted_share: float = 0.1
     seed: int = 0
 

@@ -58,16 +58,15 @@ class Embedding:
 
     @classmethod
     def start(cls, keys: Ragged, labels: np.ndarray, size: int) -> Self:
-        """For the keys that several texts have: zeros, but for their evidence of toxicity.
+        """For the keys that occur more than once: zeros, but for their evidence of toxicity.
 
         A toxic text is mostly harmless words, so a network that starts from nothing learns a small
         sample by heart before it finds the few that matter.
         """
         codes, distinct = pd.factorize(keys.values)
-        held, texts = np.divmod(pd.unique(codes * len(keys) + keys.owners), len(keys))
-        shared = np.bincount(held, minlength=len(distinct)) > 1
+        shared = np.bincount(codes) > 1
         vectors = np.zeros((shared.sum() + 1, size), np.float32)
-        vectors[:-1, 0] = _evidence(held, texts, labels, len(distinct))[shared]
+        vectors[:-1, 0] = _evidence(codes, keys.owners, labels, len(distinct))[shared]
         return cls(pd.Index(distinct[shared]), vectors)
 
     def descend(self, rows: np.ndarray, steps: np.ndarray) -> None:
@@ -115,10 +114,10 @@ def _shares(gram_rows: Ragged) -> np.ndarray:
 
 
 def _evidence(keys: np.ndarray, texts: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
-    """Each key's log odds ratio for toxicity, from the distinct pairs of a key and a text.
+    """Each key's log odds ratio for toxicity, from its uses in distinct words of each text.
 
     It fades out where it may be chance. A toxic text that a far more significant key explains does
-    not speak against a doubtful one.
+    not count for a doubtful one.
     """
     is_toxic = labels[texts] == 1
     usual_share = (is_toxic.sum() + 1) / (len(keys) + 2)
