@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -51,6 +51,11 @@ class Element:
     def elements(self) -> list[Element]:
         return [child for child in self.children if not isinstance(child, str)]
 
+    @property
+    def own_chars(self) -> int:
+        """The length of the text that stands directly in this element."""
+        return sum([len(child.strip()) for child in self.children if isinstance(child, str)])
+
     def walk(self, enter: Callable[[Element], bool] | None = None) -> Iterator[Element]:
         """This element and all below it in page order, without the subtrees ``enter`` refuses."""
         waiting = [self]
@@ -118,14 +123,14 @@ class _TreeBuilder(HTMLParser):
         """Read ``<![...`` as a comment, like browsers; older Pythons raise on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
-    def _end(self, tags, shields=()) -> None:
+    def _end(self, tags: Collection[str], shields: Collection[str] = ()) -> None:
         """Close the innermost open element among ``tags``, with all that is open inside it."""
         depth = self._innermost(tags)
         if depth and depth > self._innermost(shields):
             while len(self._open) > depth:
                 self._depths[self._open.pop().tag].pop()
 
-    def _innermost(self, tags) -> int:
+    def _innermost(self, tags: Collection[str]) -> int:
         return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
 
 

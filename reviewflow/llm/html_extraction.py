@@ -7,6 +7,7 @@ that other parts of the page must reach.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,12 +15,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewflow.llm.corpus import whole_text
-from reviewflow.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Element, parse_body, text_blocks
+from reviewflow.llm.dom import (
+    BLOCKS,
+    CONTAINERS,
+    HEADINGS,
+    TEXT_BLOCKS,
+    Element,
+    parse_body,
+    text_blocks,
+)
 from reviewflow.llm.page_furniture import is_article, remove_furniture
 
 # A further part of the article needs this share of the largest density sum.
 MIN_PART_SHARE = 0.5
-# Inside a declared article, density sums count this many times.
+# Inside a declared article or the box of a headline, density sums count this many times.
 DECLARED_WEIGHT = 4.0
 # A block with more of its characters in links is a list of links unless it is dense.
 MAX_LINK_SHARE = 0.5
@@ -76,7 +85,7 @@ class _MeasuredPage:
         self._elements = list(body.walk())
         self._parents = {child: parent for parent in self._elements for child in parent.elements}
         self._measures = {element: Measures() for element in self._elements}
-        self._declared = self._inside(is_article)
+        self._declared = self._inside(is_article) or self._inside(_is_headed)
         self._count()
         self._weigh()
 
@@ -105,7 +114,7 @@ class _MeasuredPage:
         linked = self._inside(_is_link)
         for element in reversed(self._elements):
             own = self._measures[element]
-            own.chars += _own_chars(element)
+            own.chars += element.own_chars
             own.link_tags += _is_link(element)
             if element in linked:
                 own.link_chars = own.chars
@@ -123,7 +132,7 @@ class _MeasuredPage:
             own.density = composite_density(own, link_share)
             if own.link_chars < own.chars:
                 # Text that stands directly in an element counts as one more child.
-                own.density_sum += composite_density(Measures(_own_chars(element)), link_share)
+                own.density_sum += composite_density(Measures(element.own_chars), link_share)
             if element is not self._body:
                 self._measures[self._parents[element]].density_sum += own.density
 
@@ -140,18 +149,17 @@ class _MeasuredPage:
         )
 
     def _continues(self, element: Element, best: Element) -> bool:
-        """Whether a dense element is another part of the article: a twin or a near equal."""
-        if not self._holds_blocks(element) or self._is_mostly_links(element):
+        """Whether a dense element is a paragraph beside the article, or a box built like it."""
+        is_sibling = self._parents[element] is self._parents.get(best)
+        if self._is_mostly_links(element):
             return False
-        if best in self._declared and element not in self._declared:
+        if element.tag in TEXT_BLOCKS:
+            return is_sibling and self._parents[element] is not self._body
+        if not (self._holds_blocks(element) and _is_built_like(element, best)):
             return False
-        is_twin = (
-            self._parents[element] is self._parents.get(best)
-            and element.tag == best.tag
-            and element.attributes.get("class") == best.attributes.get("class")
-            and (element.tag == "section" or "class" in element.attributes)
-        )
-        return is_twin or self._merit(element) >= MIN_PART_SHARE * self._merit(best)
+        is_named_twin = is_sibling and (element.tag == "section" or "class" in element.attributes)
+        own, largest = (self._measures[part].density_sum for part in (element, best))
+        return is_named_twin or own >= MIN_PART_SHARE * largest
 
     def _headlines(self, core: Element) -> list[Element]:
         """The last top heading before an article that has none of its own."""
@@ -173,7 +181,7 @@ class _MeasuredPage:
         own = self._measures[element]
         return own.link_chars > MAX_LINK_SHARE * own.chars
 
-    def _inside(self, is_root) -> set[Element]:
+    def _inside(self, is_root: Callable[[Element], bool]) -> set[Element]:
         """The elements that pass ``is_root`` and all below them."""
         found: set[Element] = set()
         for element in self._elements:
@@ -188,9 +196,17 @@ class _MeasuredPage:
         return path
 
 
-def _is_link(element: Element) -> bool:
-    return element.tag == "a" and "href" in element.attributes
+def _is_built_like(element: Element, other: Element) -> bool:
+    """The same tag and class, with children of the same kinds or plain text blocks."""
+    if (element.tag, element.attributes.get("class")) != (other.tag, other.attributes.get("class")):
+        return False
+    own, usual = ({child.tag for child in box.elements} - HEADINGS for box in (element, other))
+    return bool(own & usual) and own <= usual | TEXT_BLOCKS
+
 
+def _is_headed(element: Element) -> bool:
+    return element.tag != "body" and any(child.tag == "h1" for child in element.elements)
 
-def _own_chars(element: Element) -> int:
-    return sum([len(child.strip()) for child in element.children if isinstance(child, str)])
+
+def _is_link(element: Element) -> bool:
+    return element.tag == "a" and "href" in element.attributes

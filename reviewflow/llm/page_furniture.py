@@ -21,7 +21,8 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     "pager pagination popup promo recommended related share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_POST_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _POST_WORDS | {"content", "main"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 
 
@@ -31,40 +32,20 @@ def remove_furniture(body: Element) -> None:
     A header inside the article stays, since it holds the headline. So does a wrapper around the
     article and most of the page's text, such as a page-wide form or ``class="with-sidebar"``.
     """
-    elements = list(body.walk())
-    names = {element: _names(element) for element in elements}
-    chars: dict[Element, int] = {}
-    with_headline: set[Element] = set()
-    with_article: set[Element] = set()
-    for element in reversed(elements):
-        children = element.elements
-        own_chars = sum(len(text.strip()) for text in element.children if isinstance(text, str))
-        chars[element] = own_chars + sum(chars[child] for child in children)
-        if element.tag in ("h1", "main") or not with_headline.isdisjoint(children):
-            with_headline.add(element)
-        if names[element].isdisjoint(_COMMENT_WORDS) and (
-            names[element] & _ARTICLE_WORDS or not with_article.isdisjoint(children)
-        ):
-            with_article.add(element)
-
-    def stays(element: Element, in_article: bool) -> bool:
-        marks = _furniture_marks(element, names[element])
-        if not marks or (in_article and marks == {"header"}):
-            return True
-        can_wrap = element.tag == "form" or element.tag not in _TAGS
-        holds_article = element in with_headline or element in with_article
-        return can_wrap and holds_article and 2 * chars[element] > chars[body]
-
+    names = {element: _names(element) for element in body.walk()}
+    wrappers = _wrappers(body, names)
     waiting = [(body, False)]
     while waiting:
-        element, in_article = waiting.pop()
-        in_article = in_article or is_article(element)
-        element.children = [
-            child
-            for child in element.children
-            if isinstance(child, str) or stays(child, in_article)
-        ]
-        waiting.extend((child, in_article) for child in element.elements)
+        parent, in_article = waiting.pop()
+        furniture = set()
+        for child in parent.elements:
+            is_own = in_article or is_article(child) or bool(names[child] & _POST_WORDS)
+            marks = _furniture_marks(child, names[child]) - ({"header"} if is_own else set())
+            if marks and child not in wrappers:
+                furniture.add(child)
+            else:
+                waiting.append((child, is_own))
+        parent.children = [child for child in parent.children if child not in furniture]
 
 
 def is_article(element: Element) -> bool:
@@ -72,6 +53,25 @@ def is_article(element: Element) -> bool:
     return element.tag in ("article", "main") or element.attributes.get("role") == "main"
 
 
+def _wrappers(body: Element, names: dict[Element, set[str]]) -> set[Element]:
+    """The elements that hold the article, whatever else they call themselves."""
+    chars: dict[Element, int] = {}
+    with_headline, with_content = set(), set()
+    for element, own_names in reversed(names.items()):
+        children = element.elements
+        chars[element] = element.own_chars + sum(chars[child] for child in children)
+        if element.tag in ("h1", "main") or not with_headline.isdisjoint(children):
+            with_headline.add(element)
+        holds_content = own_names & _ARTICLE_WORDS or not with_content.isdisjoint(children)
+        if holds_content and own_names.isdisjoint(_COMMENT_WORDS):
+            with_content.add(element)
+    return set(filter(is_article, with_headline)) | {
+        element
+        for element in with_headline | with_content
+        if 2 * chars[element] > chars[body] and (element.tag == "form" or element.tag not in _TAGS)
+    }
+
+
 def _furniture_marks(element: Element, names: set[str]) -> set[str]:
     role = {element.attributes.get("role")}
     return (names & _FURNITURE_WORDS) | ({element.tag} & _TAGS) | (role & _ROLES)

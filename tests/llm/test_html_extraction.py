@@ -44,6 +44,18 @@ LAYOUTS = {
         f'<div id="comments"><div class="content">{CHATTER}</div></div>'
     ),
     "nameless comments beside an article": f"<article>{TITLE}{BODY}</article><div>{CHATTER}</div>",
+    "nameless comments beside a headline": f"<div>{TITLE}{BODY}</div><div>{CHATTER}</div>",
+    "a post with a header of its own": (
+        f'<div class="site-header">Site</div><div class="post"><div class="header">{TITLE}</div>'
+        f'<div>{BODY}</div></div><div class="comment-list">{CHATTER}</div>'
+    ),
+    "an article that mentions its comments": (
+        f'<article class="has-comments">{TITLE}{BODY}</article><div id="comments">{CHATTER}</div>'
+    ),
+    "a lead outside the main box": (
+        f"<div>{LINKS}</div><div><div>{TITLE}</div><p>{BLOCKS[1]}"
+        f"<div><p>{BLOCKS[2]}<p>{BLOCKS[3]}{'<p>' * 20}</div></div>"
+    ),
     "page-wide wrappers": (
         f'<form><div class="has-sidebar"><div>{TITLE}{BODY}</div>'
         f'<div class="sidebar">{line(8, 40)}</div></div></form>'
