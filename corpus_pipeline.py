@@ -7,8 +7,12 @@ All but the last stage return exactly the columns of ``documents`` and leave fur
 Nulls in ``text``, ``lang``, ``source`` and ``n_chars`` pass through, long texts are read whole, and
 no rows give no rows. From the second stage on, a row without ``doc_id`` is left out and rows with
 the same one count once, as ``reviewflow.llm.corpus.unique_rows`` describes.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +24,8 @@ from reviewflow.llm.staging import stage, without_ids
 from reviewflow.llm.substring_dedup import remove_repeats
 from reviewflow.llm.toxicity import toxicity_score
 from reviewflow.operators.scaling import spread
-from reviewflow.reporting import report
+from reviewflow.reporting import report, show_reports
+from reviewflow.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,6 +84,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    show_reports()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     rows = unique_rows(docs.select(*DOCUMENT_COLUMNS), "doc_id")
     return without_ids(rows, stage(unwanted.select("doc_id").distinct()))
+
+
+if __name__ == "__main__":
+    main()
