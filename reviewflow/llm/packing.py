@@ -156,9 +156,9 @@ def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     firsts = placed.groupBy(block_start).agg(F.min("doc_id").alias("id")).select("id").toArrow()
     first_ids = spark.sparkContext.broadcast(np.sort(firsts["id"].to_numpy()))
 
-    @F.arrow_udf("bigint")
+    @F.arrow_udf("int")
     def block_of(doc_ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(first_ids.value, doc_ids.to_numpy(), "right") - 1)
+        return pa.array(np.searchsorted(first_ids.value, doc_ids, "right") - 1, pa.int32())
 
     blocks = texts.withColumn("block", block_of("doc_id"))
-    return blocks.repartition(task_count(spark, len(firsts)), "block")
+    return blocks.repartitionById(task_count(spark, len(firsts)), "block")

@@ -22,9 +22,11 @@ from reviewflow.llm.arrays import Ragged
 from reviewflow.llm.texts import from_utf8_bytes, is_space, utf8_bytes
 
 ENCODE_BYTES = 4 * 2**20
-MEMORY_BYTES = 32 * 2**20
+MEMORY_BYTES = 48 * 2**20
 
-_FRAGMENTS_PER_CALL = 1000
+_FRAGMENTS_PER_CALL = 250
+_PLAIN_WORD = r"^\s\pL+$"
+_MARK = " ~"
 
 # The steps of a tokenizer definition that treat a text and its fragments alike.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -59,6 +61,7 @@ class TextEncoder:
         self.cuts_texts = _allows_cuts(json.loads(definition))
         self._fragments = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        self._mark_ids = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """The ids of every text, followed by ``end_id``."""
@@ -74,31 +77,46 @@ class TextEncoder:
         bounds = ids.offsets[np.searchsorted(cuts, data.offsets)]
         ended = Ragged(np.insert(ids.values, bounds[1:], end_id), bounds + np.arange(len(bounds)))
         starts = ids.offsets[1:-1][_starts_sentence(data.values, cuts[1:-1])]
-        starts = np.setdiff1d(starts, bounds)
+        starts = starts[(np.diff(starts, prepend=-1) > 0) & ~np.isin(starts, bounds)]
         return Encoded(ended, starts + np.searchsorted(bounds[1:], starts))
 
     def _recall(self, fragments: pa.Array) -> pa.ListArray:
-        """The ids of distinct fragments. A full memory starts anew from the present ones."""
+        """The ids of distinct fragments. A full memory keeps its older half, the commoner words."""
         matches = pc.index_in(self._fragments, fragments).fill_null(-1).to_numpy()
         known = np.flatnonzero(matches >= 0)
         places = np.full(len(fragments), -1)
         places[matches[known]] = known
         new = np.flatnonzero(places < 0)
+        is_word = pc.match_substring_regex(fragments.take(new), _PLAIN_WORD).to_numpy(False)
+        words, others = new[is_word], new[~is_word]
+        new = np.concatenate([words, others])
         places[new] = len(self._fragments) + np.arange(len(new))
 
-        unknown = fragments.take(new)
-        calls = range(0, len(unknown), _FRAGMENTS_PER_CALL)
-        answers = [self._ask(unknown[start : start + _FRAGMENTS_PER_CALL]) for start in calls]
-        self._fragments = pa.concat_arrays([self._fragments, unknown])
+        answers = [
+            ask(fragments.take(chosen[start : start + _FRAGMENTS_PER_CALL]).to_numpy(False).tolist())
+            for ask, chosen in ((self._ask_together, words), (self._ask_each, others))
+            for start in range(0, len(chosen), _FRAGMENTS_PER_CALL)
+        ]
+        self._fragments = pa.concat_arrays([self._fragments, fragments.take(new)])
         self._ids = pa.concat_arrays([self._ids, *answers])
         ids = self._ids.take(places)
-        if self._fragments.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._fragments, self._ids = fragments, ids
+        while self._fragments.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            older = slice(len(self._ids) // 2)
+            self._fragments, self._ids = self._fragments[older], self._ids[older]
         return ids
 
-    def _ask(self, fragments: pa.Array) -> pa.ListArray:
-        strings = fragments.to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+    def _ask_together(self, words: list[str]) -> pa.ListArray:
+        """One text with a mark after each word takes half the time of a text per word."""
+        if self.cuts_texts and len(self._mark_ids) == 1:
+            ids = self._ask_each([_MARK.join([*words, ""])]).values.to_numpy()
+            is_mark = ids == self._mark_ids[0]
+            if is_mark.sum() == len(words):
+                marked = Ragged(ids, np.append(0, np.flatnonzero(is_mark) + 1))
+                return marked.where(~is_mark).to_arrow()
+        return self._ask_each(words)
+
+    def _ask_each(self, texts: list[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], self._ids.type)
 
 
