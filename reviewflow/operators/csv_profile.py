@@ -45,7 +45,7 @@ def profile_cells(deliveries: DataFrame) -> DataFrame:
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column of a typed table: its position, name and type, and its null and distinct values."""
+    """Per column of a typed table: position, name, type, and its null and distinct values."""
     described = [(position, *column) for position, column in enumerate(table.dtypes, start=1)]
     schema = "cell_position int, column_name string, inferred_type string"
     texts = F.array(*(_exact_text(F.col(quoted(name)), kind) for name, kind in table.dtypes))

@@ -63,7 +63,8 @@ class LandingZone:
         """Per file, the records it held and what the table stores of them."""
         outcomes = (*_REJECTIONS, "landed")
         tallies = [F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]
-        stored = self._rows(*outcomes).groupBy("file_id").agg(F.count("*").alias("records"), *tallies)
+        by_file = self._rows(*outcomes).groupBy("file_id")
+        stored = by_file.agg(F.count("*").alias("records"), *tallies)
         files = self._rows("file").select("file_id", "digest", "is_repeat")
         # A repeat holds as many records as the file whose content it has.
         held = files.join(stored, "file_id").select("digest", "records")

@@ -154,8 +154,8 @@ def relabel_new_reviews(
     scored = model.predict(read_messages(spark, data_dir))
     if_doubtful = F.when(~is_confident(F.col("confidence"), threshold), normalize(F.col("text")))
     scored = materialize(scored.withColumn("text_col", if_doubtful).drop("text"))
-    scorer = committing(scorer or default_scorer(spark, data_dir), f"{folder}/answers", "message_id")
-    rated = relabel(scored, scorer, threshold)
+    scorer = scorer or default_scorer(spark, data_dir)
+    rated = relabel(scored, committing(scorer, f"{folder}/answers", "message_id"), threshold)
     columns = ["message_id", "ml_prediction", "confidence", "llm_prediction"]
     return publish(rated.select(columns), f"{folder}/ratings")
 

@@ -80,7 +80,7 @@ def upsert_review_edits(
     """Merge the feed into the table of current reviews, which the stored reviews start off.
 
     A review's last sent message wins, but one without a score leaves the stored score in place.
-    A later run with the same ``output_dir`` needs only new messages, and rewrites only their buckets.
+    A later run with the same ``output_dir`` needs only new messages, and rewrites their buckets.
     """
     current = CurrentReviews(spark, output_folder(spark, output_dir, "current-reviews"))
     feed = read_table(spark, data_dir, "review_feed")

@@ -23,9 +23,9 @@ from reviewflow.sources.tables import read_stop_words, read_table
 def feed_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day how far the wording of new reviews has moved from the stored ones.
 
-    ``unseen_uses`` and ``unseen_terms`` count stems that no stored review has. ``divergence`` is the
-    Jensen-Shannon divergence in bits between the day's and the stored stems, from 0 to 1, and null
-    if either side has none. Redelivered messages count once.
+    ``unseen_uses`` and ``unseen_terms`` count stems that no stored review has. ``divergence`` is
+    the Jensen-Shannon divergence in bits between the day's and the stored stems, from 0 to 1, and
+    null if either side has none. Redelivered messages count once.
     """
     feed = read_table(spark, data_dir, "review_feed").withColumn("sent_day", F.to_date("sent_at"))
     word = F.explode(words(F.col("text"), read_stop_words(spark, data_dir))).alias("word")
@@ -60,7 +60,8 @@ def feed_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     days = feed.groupBy("sent_day").agg(F.count_distinct("message_id").alias("messages"))
-    return days.join(drift, "sent_day", "left").fillna(0, ["term_uses", "unseen_uses", "unseen_terms"])
+    counts = ["term_uses", "unseen_uses", "unseen_terms"]
+    return days.join(drift, "sent_day", "left").fillna(0, counts)
 
 
 def retrain_and_promote(
@@ -74,8 +75,8 @@ def retrain_and_promote(
     this job has finished, they load what was published before.
     """
     settings = ModelSettings(read_stop_words(spark, data_dir))
-    edited = apply_edits(*(read_table(spark, data_dir, name) for name in ("reviews", "review_feed")))
-    examples = with_rating(edited).select("review_id", "rating", "text")
+    reviews, feed = (read_table(spark, data_dir, name) for name in ("reviews", "review_feed"))
+    examples = with_rating(apply_edits(reviews, feed)).select("review_id", "rating", "text")
     current = _term_counts(distinct_examples(examples, ["text"], "review_id"), settings)
     current = materialize(with_split(current, ["pair"]))
     train, test = (current.where(F.col("split") == side) for side in ("train", "test"))

@@ -10,8 +10,10 @@ DAILY_DRIFT = f"""
         SELECT sent_day, stem, count(*) AS uses, uses / sum(uses) OVER (PARTITION BY sent_day) AS p
         FROM term_uses GROUP BY sent_day, stem),
     days AS (SELECT sent_day, count(*) AS messages FROM messages GROUP BY sent_day),
-    baseline AS (SELECT days.sent_day, stem, p AS q FROM days, shares WHERE shares.sent_day IS NULL),
-    sides AS (FROM (FROM shares WHERE sent_day IS NOT NULL) FULL JOIN baseline USING (sent_day, stem))
+    baseline AS (
+        SELECT days.sent_day, stem, p AS q FROM days, shares WHERE shares.sent_day IS NULL),
+    sides AS (
+        FROM (FROM shares WHERE sent_day IS NOT NULL) FULL JOIN baseline USING (sent_day, stem))
     SELECT sent_day, messages, coalesce(sum(uses), 0)::BIGINT AS term_uses,
         coalesce(sum(uses) FILTER (q IS NULL), 0)::BIGINT AS unseen_uses,
         count(uses) FILTER (q IS NULL) AS unseen_terms,

@@ -113,7 +113,9 @@ def _ends_inside(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
     return (enters[last_settled] ^ ((turns - turns[last_settled]) % 2 == 1))[1:]
 
 
-def _assemble(slices: Iterator[pa.RecordBatch], opening: _Opening) -> Iterator[tuple[pa.Array, str]]:
+def _assemble(
+    slices: Iterator[pa.RecordBatch], opening: _Opening
+) -> Iterator[tuple[pa.Array, str]]:
     """The records of a block, marked as the ``end`` or ``start`` of one, the ``header`` or none."""
     is_inside, unfinished = opening.is_inside, []
     first_edge = "end" if is_inside else "header" if opening.has_header else None

@@ -73,7 +73,7 @@ def read_all_cells(
 
 
 def parse_records(records: DataFrame, columns: Collection[str]) -> DataFrame:
-    """Add the struct ``cells`` of each raw ``record``, and whether their number ``is_misshapen``."""
+    """Add the struct ``cells`` of each ``record``, and whether their number ``is_misshapen``."""
     values = [cell_value(F.get("cells", place)).alias(name) for place, name in enumerate(columns)]
     return _with_cells(records).withColumns(
         {"cells": F.struct(*values), "is_misshapen": F.size("cells") != len(columns)}

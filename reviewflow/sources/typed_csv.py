@@ -37,14 +37,14 @@ _PARSERS: dict[str, Callable[[Column], Column]] = {
 
 
 def read_csv(spark: SparkSession, path: Paths) -> DataFrame:
-    """A CSV file, or a folder of files with the same header, typed by :func:`with_inferred_types`."""
+    """A CSV file, or a folder of files with one header, typed by :func:`with_inferred_types`."""
     return with_inferred_types(read_all_cells(spark, path))
 
 
 def with_inferred_types(cells: DataFrame) -> DataFrame:
     """Give each string column the first of int, bigint, double and timestamp that fits it all.
 
-    Nulls and outer spaces do not count. Other columns, empty ones included, stay exactly as they are.
+    Nulls and outer spaces do not count. Other columns, empty ones included, stay as they are.
     """
     columns = {name: F.col(quoted(name)) for name in cells.columns}
     cell = F.col("cell")

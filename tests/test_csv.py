@@ -188,11 +188,12 @@ def test_exports_of_any_layout_become_typed_tables(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "mixed*")).count() == 4
 
 
-def test_landing_never_shuffles_the_contents(spark, tmp_path, monkeypatch):
+def test_landing_never_shuffles_the_contents(spark, tmp_path, monkeypatch, capsys):
     plans, write = [], VersionedTable.write
 
     def watched_write(table, rows, **options):
-        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
         write(table, rows, **options)
 
     monkeypatch.setattr(VersionedTable, "write", watched_write)

@@ -122,7 +122,8 @@ def test_a_later_run_retries_failed_calls_but_not_abstentions(spark, tmp_path):
 
     def run(model):
         rows = predictions_of(spark, ["vague", "fine", "slow"])
-        return sorted_rows(score_resumably(rows, sentiment_model_scorer(lambda: model), str(tmp_path)))
+        scorer = sentiment_model_scorer(lambda: model)
+        return sorted_rows(score_resumably(rows, scorer, str(tmp_path)))
 
     settled = [(0, "no idea", None, None), (1, "4 stars", None, 4)]
     assert run(flaky) == run(flaky) == [*settled, (2, None, "KeyError: 'slow'", None)]
