@@ -20,12 +20,12 @@ from reviewflow.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table, unique_ro
 from reviewflow.llm.decontamination import find_leaks
 from reviewflow.llm.minhash_join import jaccard_classes
 from reviewflow.llm.queries import TOXIC_SCORE, pack_for_training, toxicity_model
-from reviewflow.llm.staging import stage, without_ids
 from reviewflow.llm.substring_dedup import remove_repeats
 from reviewflow.llm.toxicity import toxicity_score
-from reviewflow.operators.scaling import spread
+from reviewflow.operators.scaling import spread, without_ids
 from reviewflow.reporting import report, show_reports
 from reviewflow.session import build_session
+from reviewflow.sources.scratch import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

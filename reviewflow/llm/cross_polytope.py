@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from reviewflow.llm.arrays import Ragged, bounded_slices, extend_hashes, ranges, scramble
 from reviewflow.llm.corpus import unique_rows
-from reviewflow.llm.linking import ChunkSize, link_classes
-from reviewflow.llm.staging import stage
+from reviewflow.llm.linking import ITEM_SCHEMA, ChunkSize, link_classes
+from reviewflow.sources.scratch import stage
 
 # A hash looks at this many rotated axes, so its collision rates hold for any dimension.
 AXES = 64
@@ -43,7 +43,8 @@ class HashTables:
         padded[: units.shape[1]] = units.T
         probed = []
         for table in range(self.tables):
-            signs = np.random.default_rng(table).choice(np.float32([-1, 1]), (self.hashes, 3, width))
+            draw = np.random.default_rng(table)
+            signs = draw.choice(np.float32([-1, 1]), (self.hashes, 3, width))
             rotations = [rotate(padded, flips)[:AXES].T for flips in signs]
             seeds = scramble(extend_hashes(scopes, np.uint64(table)))
             probed.append(likeliest_buckets(rotations, seeds, self.probes))
@@ -100,8 +101,7 @@ def embedding_classes(
         units = _unit_rows(Ragged.from_arrow(pa.concat_arrays([left, right])))
         return units[: len(left)] @ units[len(left) :].T >= threshold
 
-    schema = "id bigint, digest binary, bytes bigint, buckets array<bigint>"
-    signed = stage(vectors.mapInArrow(sign, schema))
+    signed = stage(vectors.mapInArrow(sign, ITEM_SCHEMA))
     classes = link_classes(signed, vectors.drop("scope"), tables.tables, verify, chunk_size)
     return classes.withColumnRenamed("id", "vec_id")
 

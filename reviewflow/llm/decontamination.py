@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from reviewflow.functions.text import lower_case
 from reviewflow.llm.corpus import unique_rows, unique_texts, whole_text
-from reviewflow.llm.staging import only_ids, stage
-from reviewflow.operators.scaling import BROADCAST_BYTES
+from reviewflow.operators.scaling import BROADCAST_BYTES, only_ids
+from reviewflow.sources.scratch import stage
 
 # A sketch has so many values more than the largest item of its partition may lack.
 SPARE_HASHES = 4
@@ -36,7 +36,7 @@ def find_leaks(
 ) -> DataFrame:
     """The pairs of a document and an item whose containment in it is ``threshold`` or more.
 
-    ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, ``shared_shingles``,
+    ``benchmark`` has ``item_id`` and ``text``. Returns both ids, ``shared_shingles``,
     ``item_shingles`` and ``containment``. Words are runs of letters and digits in lower case, so
     punctuation and layout hide nothing. An item shorter than a shingle must occur as a whole.
 

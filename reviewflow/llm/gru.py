@@ -53,7 +53,8 @@ class AttentiveGru:
         d_pooled = self.weights["output"][:, None] * d_logits
         d_attention = np.einsum("thb,hb->tb", states, d_pooled)
         d_scores = attention * (d_attention - (attention * d_attention).sum(axis=0))
-        d_states = attention[:, None] * d_pooled + d_scores[:, None] * self.weights["query"][:, None]
+        d_states = attention[:, None] * d_pooled
+        d_states += d_scores[:, None] * self.weights["query"][:, None]
         found, d_steps = self._back_through_time(steps, trace, d_states)
         found["query"] = np.einsum("thb,tb->h", states, d_scores)
         found["output"] = pooled @ d_logits

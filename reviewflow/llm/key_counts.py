@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.llm.arrays import Ragged, bundles
-from reviewflow.llm.staging import stage
 from reviewflow.llm.texts import text_batches
+from reviewflow.sources.scratch import stage
 
 FREQUENT_BYTES = 64 * 2**20
 
@@ -70,6 +70,7 @@ def sum_per_text(
             keys = keys_of(batch["text"])
             offsets = keys.offsets.to_numpy().astype(np.int64)
             places = pc.index_in(keys.values, shared.value["key"]).fill_null(-1).to_numpy()
+            sums = {name: Ragged(values[name][places], offsets).reduce(np.add) for name in names}
             rare = np.flatnonzero(places < 0)
             rare_offsets = pa.array(np.searchsorted(rare, offsets), pa.int32())
             yield pa.record_batch(
@@ -77,7 +78,7 @@ def sum_per_text(
                     "doc_id": batch["doc_id"],
                     "n_keys": np.diff(offsets),
                     "rare": pa.ListArray.from_arrays(rare_offsets, keys.values.take(rare)),
-                    **{name: Ragged(values[name][places], offsets).reduce(np.add) for name in names},
+                    **sums,
                 }
             )
 

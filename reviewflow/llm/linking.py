@@ -14,7 +14,6 @@ quadratic arithmetic, as counting its links must.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +23,17 @@ from pyspark.sql import functions as F
 from reviewflow.llm.arrays import Ragged, ranges
 from reviewflow.llm.components import connected_components
 from reviewflow.llm.overlaps import overlap_counts
-from reviewflow.llm.staging import only_ids, stage, with_total_before
+from reviewflow.operators.running_totals import with_totals_before
+from reviewflow.operators.scaling import only_ids
+from reviewflow.sources.scratch import stage
 
 # Takes the contents of two lists of items and gives the Boolean matrix of their links.
 Verifier = Callable[[pa.Array, pa.Array], np.ndarray]
 
+ITEM_SCHEMA = "id bigint, digest binary, bytes bigint, buckets array<bigint>"
+
+_FOUND_SCHEMA = "id bigint, root bigint, links bigint"
+
 
 @dataclass(frozen=True)
 class ChunkSize:
@@ -43,7 +48,7 @@ def link_classes(
 ) -> DataFrame:
     """``id``, ``class_id`` (the smallest id connected to it) and ``n_links`` for every item.
 
-    ``items`` is a stored table of ``id``, ``digest``, ``bytes`` and ``buckets``. Equal digests mark
+    ``items`` is a stored table with the columns of ``ITEM_SCHEMA``. Equal digests mark
     copies, and an item without a digest links with nothing. An item lives in the first ``homes`` of
     its buckets and only looks into the others. ``contents`` has ``id`` and ``content``.
     """
@@ -65,10 +70,7 @@ def link_classes(
         candidates.withColumn("partners", F.explode("partners"))
         .withColumns({"low": F.least("chunk", "partners"), "high": F.greatest("chunk", "partners")})
         .groupBy("low", "high")
-        .applyInArrow(
-            lambda tile: _link_tile(tile, partial(_links, homes=homes, verify=verify)),
-            "id bigint, root bigint, links bigint",
-        )
+        .applyInArrow(lambda tile: _link_tile(tile, homes, verify), _FOUND_SCHEMA)
     )
     return _classes(items, originals, found)
 
@@ -88,20 +90,20 @@ def _routes(mates: DataFrame, size: ChunkSize) -> DataFrame:
     """For each ``id`` its ``chunk``, and as ``partners`` all chunks that hold mates of it."""
     leaders = mates.groupBy("id", "bytes").agg(F.min("leader").alias("leader"))
     weight = F.greatest("bytes", F.lit(-(-size.content_bytes // size.items)))
-    chunks = with_total_before(leaders, "before", weight, ["leader", "id"]).select(
+    chunks = with_totals_before(leaders, ["leader", "id"], before=weight).select(
         "id", F.floor(F.col("before") / size.content_bytes).alias("chunk")
     )
     placed = mates.join(chunks, "id")
     spans = stage(placed.groupBy("bucket").agg(F.collect_set("chunk").alias("span")))
-    partners = F.array_distinct(F.flatten(F.collect_set("span")))
-    return stage(placed.join(spans, "bucket").groupBy("id", "chunk").agg(partners.alias("partners")))
+    partners = F.array_distinct(F.flatten(F.collect_set("span"))).alias("partners")
+    return stage(placed.join(spans, "bucket").groupBy("id", "chunk").agg(partners))
 
 
-def _link_tile(tile: pa.Table, links_of: Callable[[pa.Table, pa.Table], np.ndarray]) -> pa.Table:
+def _link_tile(tile: pa.Table, homes: int, verify: Verifier) -> pa.Table:
     tile = tile.sort_by("id")
     ids, copies, chunks = (tile[name].to_numpy() for name in ("id", "copies", "chunk"))
     left, right = np.flatnonzero(chunks == chunks.min()), np.flatnonzero(chunks == chunks.max())
-    rows, columns = np.nonzero(links_of(tile.take(left), tile.take(right)))
+    rows, columns = np.nonzero(_links(tile.take(left), tile.take(right), homes, verify))
     one, other = left[rows], right[columns]
     # A chunk that is compared with itself shows every pair twice, and every item with itself.
     once = (one < other) | (chunks[one] != chunks[other])

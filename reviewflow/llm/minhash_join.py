@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from reviewflow.llm.arrays import Ragged, extend_hashes, ranges, scramble
 from reviewflow.llm.corpus import unique_texts
-from reviewflow.llm.linking import ChunkSize, link_classes
+from reviewflow.llm.linking import ITEM_SCHEMA, ChunkSize, link_classes
 from reviewflow.llm.overlaps import overlap_counts
-from reviewflow.llm.staging import stage
 from reviewflow.llm.texts import hash_words, text_batches, utf8_bytes
+from reviewflow.sources.scratch import stage
 
 # Every hash function passes over the shingles of a batch, so they should fit into the CPU's cache.
 _SIGNING_BYTES = 2**19
@@ -80,7 +80,7 @@ def jaccard_classes(
         return jaccard_matrix(left, right, shingle_words) >= threshold
 
     texts = unique_texts(docs)
-    signed = texts.mapInArrow(sign, "id bigint, digest binary, bytes bigint, buckets array<bigint>")
+    signed = texts.mapInArrow(sign, ITEM_SCHEMA)
     contents = texts.toDF("id", "content")
     classes = link_classes(stage(signed), contents, banding.bands, verify, chunk_size)
     return classes.select(F.col("id").alias("doc_id"), "class_id", "n_links")

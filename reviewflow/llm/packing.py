@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from reviewflow.llm.arrays import Ragged, ranges
 from reviewflow.llm.corpus import unique_texts
-from reviewflow.llm.staging import stage, task_count, total, with_total_before
 from reviewflow.llm.tokenizing import ENCODE_BYTES, Encoded, SharedEncoder
+from reviewflow.operators.running_totals import total, with_totals_before
+from reviewflow.session import planned_cores
+from reviewflow.sources.scratch import stage
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -29,6 +31,7 @@ PIECE_SCHEMA = (
 # Blocks grow once there would be more of them, which bounds the broadcast list of their first ids.
 MAX_BLOCKS = 2**22
 
+_BLOCKS_PER_TASK = 4
 _SEQUENCE_BITS = 32
 
 
@@ -151,7 +154,7 @@ def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     spark = texts.sparkSession
     sizes = stage(texts.select("doc_id", (F.octet_length("text") + 8).alias("size")))
     block_bytes = max(block_bytes, -(-total(sizes, "size") // MAX_BLOCKS))
-    placed = with_total_before(sizes, "before", F.col("size"), ["doc_id"])
+    placed = with_totals_before(sizes, ["doc_id"], before=F.col("size"))
     block_start = F.col("before") - F.col("before") % block_bytes
     firsts = placed.groupBy(block_start).agg(F.min("doc_id").alias("id")).select("id").toArrow()
     first_ids = spark.sparkContext.broadcast(np.sort(firsts["id"].to_numpy()))
@@ -160,5 +163,5 @@ def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     def block_of(doc_ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(first_ids.value, doc_ids, "right") - 1, pa.int32())
 
-    blocks = texts.withColumn("block", block_of("doc_id"))
-    return blocks.repartitionById(task_count(spark, len(firsts)), "block")
+    tasks = max(2 * planned_cores(spark), len(firsts) // _BLOCKS_PER_TASK)
+    return texts.withColumn("block", block_of("doc_id")).repartitionById(tasks, "block")

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from reviewflow.llm.arrays import Ragged, ranges
 from reviewflow.llm.corpus import unique_texts, whole_text
 from reviewflow.llm.key_counts import FREQUENT_BYTES, count_keys, is_frequent, sum_per_text
-from reviewflow.llm.staging import stage, total
 from reviewflow.llm.texts import byte_grams, split_words, utf8_bytes
+from reviewflow.operators.running_totals import total
+from reviewflow.sources.scratch import stage
 
 MAX_ORDER = 6
 ALPHABET = 256

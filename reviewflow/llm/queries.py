@@ -13,14 +13,13 @@ from reviewflow.llm.minhash_join import jaccard_classes
 from reviewflow.llm.packing import pack_documents
 from reviewflow.llm.ppm import train_ppm
 from reviewflow.llm.sharding import shard_evenly
-from reviewflow.llm.staging import stage
 from reviewflow.llm.substring_dedup import remove_repeats
 from reviewflow.llm.token_files import read_token_files, with_token_starts, write_token_files
 from reviewflow.llm.tokenizing import ids_crc32, tokenizer_file
 from reviewflow.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
 from reviewflow.llm.unigram import unigram_scores
 from reviewflow.operators.scaling import spread
-from reviewflow.sources.scratch import temporary_folder
+from reviewflow.sources.scratch import stage, temporary_folder
 
 ID_BYTES = 8
 TOXIC_SCORE = 0.5

@@ -39,7 +39,9 @@ item_sets AS (
         range(len(words) - width + 1), lambda i: array_to_string(words[i + 1:i + width], ' ')
     )) AS shingles FROM items
 ),
-wanted AS (SELECT item_id, len(shingles) AS item_shingles, unnest(shingles) AS shingle FROM item_sets),
+wanted AS (
+    SELECT item_id, len(shingles) AS item_shingles, unnest(shingles) AS shingle FROM item_sets
+),
 tokens AS (
     SELECT doc_id, width, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs
 ),

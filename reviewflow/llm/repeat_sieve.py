@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.llm.arrays import Ragged, ranges
-from reviewflow.llm.staging import stage, without_ids
 from reviewflow.llm.texts import gram_hashes, hash_words, text_batches, utf8_bytes
+from reviewflow.operators.scaling import without_ids
+from reviewflow.sources.scratch import stage
 
 _ANCHOR_SCHEMA = (
     "doc_id bigint, digest binary, bytes bigint, "
@@ -42,8 +43,9 @@ def anchored(texts: DataFrame, window: int) -> DataFrame:
 
 def later_copies(anchors: DataFrame) -> DataFrame:
     """The stored ids of documents whose words are exactly those of a smaller id."""
-    families = anchors.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = anchors.join(stage(families.where(F.col("n") > 1)), "digest")
+    first, last = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    families = anchors.groupBy("digest").agg(first, last).where(F.col("first") < F.col("last"))
+    copies = anchors.join(stage(families), "digest")
     return stage(copies.where(F.col("doc_id") > F.col("first")).select("doc_id"))
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from reviewflow.llm.avl_tree import AvlTree
 from reviewflow.llm.corpus import unique_rows
-from reviewflow.llm.staging import stage, with_total_before
+from reviewflow.operators.running_totals import with_totals_before
+from reviewflow.sources.scratch import stage
 
 SIZE_BITS = 14
 
@@ -115,9 +116,9 @@ def _shard(
 
     histogram = groups.groupBy("weight").count().toArrow().to_pydict()
     plan = planner(sorted(zip(histogram["weight"], histogram["count"]), reverse=True))
-    ranked = with_total_before(groups, "rank", F.lit(1), [F.desc("weight"), "first"])
+    ranked = with_totals_before(groups, [F.desc("weight"), "first"], rank=F.lit(1))
     placed = stage(members.join(stage(_with_shard(ranked, plan)), "group").drop("group"))
-    slotted = with_total_before(placed, "slot", F.lit(1), ["rank", "doc_id"], within="shard")
+    slotted = with_totals_before(placed, ["rank", "doc_id"], within=["shard"], slot=F.lit(1))
     return slotted.select("doc_id", "size", "shard", "slot")
 
 

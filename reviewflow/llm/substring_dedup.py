@@ -18,9 +18,11 @@ from pyspark.sql.types import StructType
 from reviewflow.llm.arrays import Ragged, bundles, offsets_of, ranges
 from reviewflow.llm.corpus import unique_rows, whole_text
 from reviewflow.llm.repeat_sieve import anchored, later_copies, suspect_runs
-from reviewflow.llm.staging import only_ids, stage, total
 from reviewflow.llm.suffix_trees import Suffixes, TreeShape, later_leaves, later_occurrences
 from reviewflow.llm.texts import from_utf8_bytes, is_space, split_words, text_batches, utf8_bytes
+from reviewflow.operators.running_totals import total
+from reviewflow.operators.scaling import only_ids
+from reviewflow.sources.scratch import stage
 
 _PASSAGE_WINDOWS = 4096
 _PASSAGE_SCHEMA = (

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.llm.corpus import unique_texts
-from reviewflow.llm.staging import with_total_before
 from reviewflow.llm.texts import text_batches
 from reviewflow.llm.tokenizing import ENCODE_BYTES, SharedEncoder
+from reviewflow.operators.running_totals import with_totals_before
 
 TOKEN_SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
 
@@ -89,4 +89,4 @@ def read_token_files(
 
 def with_token_starts(documents: DataFrame) -> DataFrame:
     """Add ``start``, a document's position in the stream of all ids, from ``n_tokens``."""
-    return with_total_before(documents, "start", F.col("n_tokens"), ["doc_id"])
+    return with_totals_before(documents, ["doc_id"], start=F.col("n_tokens"))

@@ -9,6 +9,7 @@ that is not known to allow this gets whole texts.
 import json
 import os
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,15 +88,14 @@ class TextEncoder:
         places = np.full(len(fragments), -1)
         places[matches[known]] = known
         new = np.flatnonzero(places < 0)
-        is_word = pc.match_substring_regex(fragments.take(new), _PLAIN_WORD).to_numpy(False)
+        is_word = np.asarray(pc.match_substring_regex(fragments.take(new), _PLAIN_WORD))
         words, others = new[is_word], new[~is_word]
         new = np.concatenate([words, others])
         places[new] = len(self._fragments) + np.arange(len(new))
 
         answers = [
-            ask(fragments.take(chosen[start : start + _FRAGMENTS_PER_CALL]).to_numpy(False).tolist())
-            for ask, chosen in ((self._ask_together, words), (self._ask_each, others))
-            for start in range(0, len(chosen), _FRAGMENTS_PER_CALL)
+            *map(self._ask_together, _in_calls(fragments.take(words))),
+            *map(self._ask_each, _in_calls(fragments.take(others))),
         ]
         self._fragments = pa.concat_arrays([self._fragments, fragments.take(new)])
         self._ids = pa.concat_arrays([self._ids, *answers])
@@ -153,6 +153,11 @@ def ids_crc32(ids: Column | str) -> Column:
     return checksum(ids)
 
 
+def _in_calls(fragments: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
+        yield fragments.slice(start, _FRAGMENTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     before, after = data[:-1], data[1:]
     follows_letter = (before >= ord("a")) & (before <= ord("z"))

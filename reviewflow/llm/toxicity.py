@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from reviewflow.llm.arrays import Ragged, ranges
 from reviewflow.llm.corpus import unique_rows, unique_texts, whole_text
 from reviewflow.llm.gru import Adam, AttentiveGru, sigmoid
-from reviewflow.llm.staging import stage
 from reviewflow.llm.texts import text_slices
 from reviewflow.llm.word_inputs import WordInputs, Words
 from reviewflow.reporting import log, summary_frame
+from reviewflow.sources.scratch import stage
 
 _WINDOWS_AT_ONCE = 512
 
@@ -85,7 +85,8 @@ class Windows:
 
     def words(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
         """The word numbers of some windows as (steps, windows), and which are not padding."""
-        places, ends = self._starts[chosen] + np.arange(self._width)[:, None], self._text_ends[chosen]
+        places = self._starts[chosen] + np.arange(self._width)[:, None]
+        ends = self._text_ends[chosen]
         return self._numbers[np.minimum(places, ends - 1)], places < ends
 
 

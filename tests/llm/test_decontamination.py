@@ -9,7 +9,7 @@ from reviewflow.llm.corpus import SCHEMAS
 from reviewflow.llm.decontamination import find_leaks
 from reviewflow.llm.queries import benchmark_leaks
 from reviewflow.llm.queries_sql import CONTAINED_ITEMS
-from reviewflow.llm.staging import stage
+from reviewflow.sources.scratch import stage
 from tests.llm.support import (
     ODD_TEXTS,
     corpus_sql,
@@ -56,8 +56,8 @@ def test_planted_items_among_odd_rows(spark, tmp_path, broadcast_bytes):
 
     nameless = frame(spark, [(None, "one")], SCHEMAS["benchmark"])
     unruly_items = with_clashes(items.union(items).union(nameless))
-    leaks = find_leaks(unruly_documents(spark, texts), unruly_items, broadcast_bytes=broadcast_bytes)
-    assert_same_rows(leaks, expected)
+    docs = unruly_documents(spark, texts)
+    assert_same_rows(find_leaks(docs, unruly_items, broadcast_bytes=broadcast_bytes), expected)
 
 
 @pytest.mark.parametrize(("texts", "items"), [([], ITEMS), (ITEMS, [])])

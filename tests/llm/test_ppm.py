@@ -29,7 +29,8 @@ class TextbookPpm:
 
     def events(self, text: bytes):
         framed = b"\xff" * self.order + text + b"\xff"
-        return [(framed[at : at + self.order], framed[at + self.order]) for at in range(len(text) + 1)]
+        places = range(self.order, len(framed))
+        return [(framed[at - self.order : at], framed[at]) for at in places]
 
     def chance(self, context: bytes, symbol: int) -> float:
         chance, excluded = 1.0, set()

@@ -64,7 +64,8 @@ def test_the_sieve_gives_equal_windows_one_anchor_in_different_runs(texts, windo
         for run, own in zip(runs, starts):
             passages = {text[start : start + window] for start in own}
             assert len(passages) == len(own)
-            assert {anchors.setdefault(words, run["anchor"]) for words in passages} == {run["anchor"]}
+            for words in passages:
+                assert anchors.setdefault(words, run["anchor"]) == run["anchor"]
 
 
 def test_only_crowded_prefixes_grow(spark):

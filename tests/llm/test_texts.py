@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from reviewflow.llm.arrays import bounded_slices, offsets_of
 from reviewflow.llm.corpus import unique_texts
-from reviewflow.llm.staging import only_ids, with_total_before, without_ids
 from reviewflow.llm.texts import byte_grams, from_utf8_bytes, split_words, utf8_bytes
-from tests.llm.support import document_rows, frame, physical_plan, words_of
+from tests.llm.support import document_rows, words_of
 from tests.support.tables import sorted_rows
 
 TEXTS = st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85\xa0aé😀", max_size=12), min_size=1, max_size=6)
@@ -44,30 +43,3 @@ def test_broken_utf8_is_repaired(spark):
     assert sorted_rows(unique_texts(docs.withColumn("text", docs.text.cast("string")))) == [
         (0, "a\ufffdb")
     ]
-
-
-def test_totals_run_across_ranges_and_restart_per_scope(spark):
-    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
-    rows = frame(spark, [(n, n % 3) for n in range(200)], "n bigint, scope int")
-    spark.conf.set(coalescing, "false")
-    try:
-        overall = with_total_before(rows, "before", F.col("n"), [F.desc("n")])
-        scoped = with_total_before(rows, "before", F.lit(1), ["n"], within="scope")
-    finally:
-        spark.conf.unset(coalescing)
-    assert sorted_rows(overall) == [(n, n % 3, sum(range(n + 1, 200))) for n in range(200)]
-    assert sorted_rows(scoped) == [(n, n % 3, n // 3) for n in range(200)]
-
-
-def test_many_ids_are_not_broadcast(spark, monkeypatch):
-    threshold = "spark.sql.autoBroadcastJoinThreshold"
-    rows, ids = spark.range(6), spark.range(0, 6, 2)
-    spark.conf.set(threshold, "-1")
-    try:
-        assert "Broadcast" in physical_plan(only_ids(rows, ids))
-        monkeypatch.setattr("reviewflow.llm.staging.MAX_BROADCAST_IDS", 2)
-        assert "Broadcast" not in physical_plan(only_ids(rows, ids))
-        assert sorted_rows(only_ids(rows, ids)) == [(0,), (2,), (4,)]
-        assert sorted_rows(without_ids(rows, ids)) == [(1,), (3,), (5,)]
-    finally:
-        spark.conf.unset(threshold)

@@ -133,10 +133,10 @@ def test_held_out_labels_are_predicted_but_never_read(spark, sample_dir, tmp_pat
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     tested = {row.doc_id: row.predicted for row in rows if row.held_out and row.doc_id in truth}
-    rates = [np.mean([p == label for n, p in tested.items() if truth[n] == label]) for label in (0, 1)]
-    assert rates[0] > 0.95 and rates[1] > 0.6
+    for label, least in {0: 0.95, 1: 0.8}.items():
+        assert np.mean([guess == label for n, guess in tested.items() if truth[n] == label]) > least
 
-    flipped = labels(spark, [(n, 1 - toxic if n in tested else toxic) for n, toxic in truth.items()])
+    flipped = labels(spark, [(n, toxic ^ (n in tested)) for n, toxic in truth.items()])
     docs = read_corpus_table(spark, sample_dir, "documents").withColumn("lang", F.lit("xx"))
     again = toxicity_scores(spark, write_corpus(tmp_path, documents=docs, labels=flipped))
     expected = pytest.approx([row.score for row in rows], abs=1e-5)
