@@ -39,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of exact and near copies. Empty texts all stay."""
-    classes = jaccard_classes(spread(docs))
+    classes = jaccard_classes(spread(docs), count_links=False)
     return _without(docs, classes.where(F.col("doc_id") != F.col("class_id")))
 
 

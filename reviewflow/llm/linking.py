@@ -8,8 +8,9 @@
 5. A tile verifies its candidates and returns one row per item: its number of links and the
    smallest item it is connected to. Connected components join these up.
 
-A huge family of near copies thus becomes many tiles of the usual size. Comparing it still takes
-quadratic arithmetic, as counting its links must.
+A huge family of near copies thus becomes many tiles of the usual size. Counting its links takes
+quadratic arithmetic. Where only the classes are wanted, a chain of tiles connects the family first,
+and its members are then compared with outsiders alone.
 """
 
 from collections.abc import Callable
@@ -32,6 +33,8 @@ Verifier = Callable[[pa.Array, pa.Array], np.ndarray]
 
 ITEM_SCHEMA = "id bigint, digest binary, bytes bigint, buckets array<bigint>"
 
+# A bucket that fills more than this many chunks is a crowd.
+_CROWD_CHUNKS = 4
 _FOUND_SCHEMA = "id bigint, root bigint, links bigint"
 
 
@@ -44,13 +47,19 @@ class ChunkSize:
 
 
 def link_classes(
-    items: DataFrame, contents: DataFrame, homes: int, verify: Verifier, chunk_size: ChunkSize
+    items: DataFrame,
+    contents: DataFrame,
+    homes: int,
+    verify: Verifier,
+    chunk_size: ChunkSize,
+    count_links: bool = True,
 ) -> DataFrame:
-    """``id``, ``class_id`` (the smallest id connected to it) and ``n_links`` for every item.
+    """``id``, ``class_id`` (the smallest id connected to it) and, if counted, ``n_links``.
 
-    ``items`` is a stored table with the columns of ``ITEM_SCHEMA``. Equal digests mark
-    copies, and an item without a digest links with nothing. An item lives in the first ``homes`` of
-    its buckets and only looks into the others. ``contents`` has ``id`` and ``content``.
+    ``items`` is a stored table with the columns of ``ITEM_SCHEMA``. Equal digests mark copies, and
+    an item without a digest links with nothing. An item lives in the first ``homes`` of its buckets
+    and only visits the others, where it meets no other visitor. ``contents`` has ``id`` and
+    ``content``.
     """
     originals = stage(
         items.where(F.col("digest").isNotNull())
@@ -62,41 +71,84 @@ def link_classes(
             F.min_by("buckets", "id").alias("buckets"),
         )
     )
-    routes = _routes(_bucket_mates(originals, homes), chunk_size)
-    candidates = routes.join(originals.select("id", "copies", "buckets"), "id").join(
-        only_ids(contents, routes.select("id")), "id"
-    )
-    found = stage(
-        candidates.withColumn("partners", F.explode("partners"))
-        .withColumns({"low": F.least("chunk", "partners"), "high": F.greatest("chunk", "partners")})
-        .groupBy("low", "high")
-        .applyInArrow(lambda tile: _link_tile(tile, homes, verify), _FOUND_SCHEMA)
-    )
-    return _classes(items, originals, found)
+
+    def verified(routes: DataFrame) -> DataFrame:
+        ends = F.col("chunk"), F.col("partner")
+        return stage(
+            routes.join(originals.select("id", "copies", "buckets"), "id")
+            .join(only_ids(contents, routes.select("id")), "id")
+            .withColumn("partner", F.explode("partners"))
+            .withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
+            .drop("partner", "partners")
+            .groupBy("low", "high")
+            .applyInArrow(lambda tile: _link_tile(tile, homes, verify), _FOUND_SCHEMA)
+        )
+
+    mates = _bucket_mates(originals, homes)
+    is_crowd = F.col("members") > _CROWD_CHUNKS * chunk_size.items
+    if count_links or mates.where(is_crowd).isEmpty():
+        found = verified(_routes(mates, chunk_size))
+    else:
+        chained = verified(_chain_routes(mates.where(is_crowd), chunk_size))
+        still_open = mates.where(~is_crowd).unionByName(_settled(mates.where(is_crowd), chained))
+        found = chained.union(verified(_routes(still_open, chunk_size)))
+    classes = _classes(items, originals, found)
+    return classes if count_links else classes.drop("n_links")
 
 
 def _bucket_mates(originals: DataFrame, homes: int) -> DataFrame:
-    """The entries of buckets that hold a candidate pair, each with the bucket's smallest id."""
-    entries = originals.select("id", "bytes", F.posexplode("buckets").alias("rank", "bucket"))
+    """The entries of buckets that hold a candidate pair, with the bucket's size and smallest id."""
+    ranked = originals.select("id", "bytes", F.posexplode("buckets").alias("rank", "bucket"))
+    entries = ranked.withColumn("is_home", F.col("rank") < homes).drop("rank")
     shared = (
         entries.groupBy("bucket")
-        .agg(F.min("id").alias("leader"), F.max("id").alias("last"), F.min("rank").alias("rank"))
-        .where((F.col("leader") < F.col("last")) & (F.col("rank") < homes))
+        .agg(
+            F.min("id").alias("leader"),
+            F.count("*").alias("members"),
+            F.some("is_home").alias("is_inhabited"),
+        )
+        .where((F.col("members") > 1) & F.col("is_inhabited"))
     )
-    return stage(entries.drop("rank").join(stage(shared.select("bucket", "leader")), "bucket"))
+    return stage(entries.join(stage(shared.drop("is_inhabited")), "bucket"))
+
+
+def _chunks(mates: DataFrame, size: ChunkSize) -> DataFrame:
+    """The ``chunk`` of each ``id``."""
+    places = mates.groupBy("id", "bytes").agg(F.min(F.struct("leader", "is_home")).alias("place"))
+    weight = F.greatest("bytes", F.lit(-(-size.content_bytes // size.items)))
+    laid_out = with_totals_before(places, ["place", "id"], before=weight)
+    return laid_out.select("id", F.floor(F.col("before") / size.content_bytes).alias("chunk"))
 
 
 def _routes(mates: DataFrame, size: ChunkSize) -> DataFrame:
     """For each ``id`` its ``chunk``, and as ``partners`` all chunks that hold mates of it."""
-    leaders = mates.groupBy("id", "bytes").agg(F.min("leader").alias("leader"))
-    weight = F.greatest("bytes", F.lit(-(-size.content_bytes // size.items)))
-    chunks = with_totals_before(leaders, ["leader", "id"], before=weight).select(
-        "id", F.floor(F.col("before") / size.content_bytes).alias("chunk")
+    placed = mates.join(_chunks(mates, size), "id")
+    # Everybody is sought by those who live in a bucket, and these are sought by its visitors too.
+    sought_by_homes = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_home"))))
+    spans = stage(
+        placed.select("bucket", "chunk", sought_by_homes.alias("is_home"))
+        .groupBy("bucket", "is_home")
+        .agg(F.collect_set("chunk").alias("span"))
     )
-    placed = mates.join(chunks, "id")
-    spans = stage(placed.groupBy("bucket").agg(F.collect_set("chunk").alias("span")))
     partners = F.array_distinct(F.flatten(F.collect_set("span"))).alias("partners")
-    return stage(placed.join(spans, "bucket").groupBy("id", "chunk").agg(partners))
+    return stage(placed.join(spans, ["bucket", "is_home"]).groupBy("id", "chunk").agg(partners))
+
+
+def _chain_routes(mates: DataFrame, size: ChunkSize) -> DataFrame:
+    """Routes that bring every chunk together with itself and its two neighbours only."""
+    neighbours = F.sequence(F.col("chunk") - 1, F.col("chunk") + 1)
+    return stage(_chunks(mates, size).withColumn("partners", neighbours))
+
+
+def _settled(mates: DataFrame, found: DataFrame) -> DataFrame:
+    """Make visitors of each bucket's largest class so far, as its members need not meet again."""
+    known = connected_components(found.select("id", "root"))
+    classed = mates.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = classed.groupBy("bucket", "component").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("largest"))
+    is_outsider = F.col("component") != F.col("largest.component")
+    judged = classed.join(stage(largest), "bucket").withColumn("is_home", is_outsider)
+    return stage(judged.select(mates.columns))
 
 
 def _link_tile(tile: pa.Table, homes: int, verify: Verifier) -> pa.Table:

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reviewflow.llm.arrays import Ragged, extend_hashes, ranges, scramble
 from reviewflow.llm.corpus import unique_texts
@@ -50,13 +49,15 @@ def jaccard_classes(
     recall: float = 0.9999,
     max_hashes: int = 288,
     chunk_size: ChunkSize = ChunkSize(),
+    count_links: bool = True,
 ) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` for every document.
 
     Two documents are linked if their full sets of shingles, as 64-bit hashes, have a Jaccard
     similarity of ``threshold`` or more. A pair right at the threshold is found with the chance
     ``recall``, and a more similar one far more surely. ``class_id`` is the smallest id reachable
-    by links.
+    by links. Without ``count_links`` there is no ``n_links``, and the same classes cost far less
+    if some are huge.
 
     Words are compared as written. A text shorter than a shingle is one shingle; a null, empty or
     blank one links with nothing; a long one is read to its end. Ids follow ``corpus.unique_rows``,
@@ -82,8 +83,8 @@ def jaccard_classes(
     texts = unique_texts(docs)
     signed = texts.mapInArrow(sign, ITEM_SCHEMA)
     contents = texts.toDF("id", "content")
-    classes = link_classes(stage(signed), contents, banding.bands, verify, chunk_size)
-    return classes.select(F.col("id").alias("doc_id"), "class_id", "n_links")
+    classes = link_classes(stage(signed), contents, banding.bands, verify, chunk_size, count_links)
+    return classes.withColumnRenamed("id", "doc_id")
 
 
 def shingle_hashes(words: Ragged, width: int) -> Ragged:

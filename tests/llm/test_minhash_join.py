@@ -13,6 +13,7 @@ from reviewflow.llm.minhash_join import (
     band_hashes,
     choose_banding,
     jaccard_classes,
+    jaccard_matrix,
     shingle_hashes,
 )
 from reviewflow.llm.queries import similar_documents
@@ -70,8 +71,8 @@ def test_bands_agree_as_often_as_theory_says():
     assert agreeing.var() == pytest.approx(40 * 0.8**7 * (1 - 0.8**7), rel=0.15)
 
 
-@pytest.mark.parametrize("chunk_size", [ChunkSize(), ChunkSize(items=16)], ids=["one", "many"])
-def test_families_chains_and_odd_rows_in_any_number_of_tiles(spark, chunk_size):
+@pytest.mark.parametrize(("chunk_items", "count_links"), [(1024, True), (16, True), (8, False)])
+def test_families_chains_and_odd_rows_in_any_number_of_tiles(spark, chunk_items, count_links):
     base, long = prose(0, 104), prose(1, 100_000)
     chain = [prose(2, 150)]
     for seed in range(25):
@@ -89,8 +90,24 @@ def test_families_chains_and_odd_rows_in_any_number_of_tiles(spark, chunk_size):
         "a b " * 9,
     ]
     random.Random(0).shuffle(texts)
-    found = jaccard_classes(unruly_documents(spark, texts), chunk_size=chunk_size)
-    assert sorted_rows(found) == all_pairs(dict(enumerate(texts)))
+    docs = unruly_documents(spark, texts)
+    found = jaccard_classes(docs, chunk_size=ChunkSize(chunk_items), count_links=count_links)
+    expected = all_pairs(dict(enumerate(texts)))
+    assert sorted_rows(found) == [row if count_links else row[:2] for row in expected]
+
+
+def test_the_class_of_a_huge_family_takes_linear_work(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(left, right, width):
+        compared.add(len(left) * len(right))
+        return jaccard_matrix(left, right, width)
+
+    monkeypatch.setattr("reviewflow.llm.minhash_join.jaccard_matrix", counted)
+    docs = documents(spark, [f"{prose(0, 100)} end{n}" for n in range(1000)])
+    found = jaccard_classes(docs, chunk_size=ChunkSize(items=50), count_links=False)
+    assert sorted_rows(found) == [(n, 0) for n in range(1000)]
+    assert 0 < compared.value <= 3 * 50 * 1000
 
 
 def test_no_documents_give_no_rows(spark):
