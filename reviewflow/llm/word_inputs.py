@@ -18,6 +18,8 @@ from reviewflow.llm.texts import byte_grams, from_utf8_bytes, hash_strings, numb
 
 # Lengths in UTF-8 bytes of the character n-grams; a space marks each end of a word.
 GRAM_BYTES = (5, 7)
+# A longer word is read as several, which bounds the work for one window.
+MAX_WORD_CHARS = 100
 # The likelihood-ratio statistics from which a key's leaning towards toxic texts begins to count,
 # and from which it is beyond doubt.
 MIN_SIGNIFICANCE = 8.0
@@ -40,6 +42,9 @@ class Words:
         data = utf8_bytes(texts)
         plain = from_utf8_bytes(Ragged(_UNPUNCTUATED.take(data.values), data.offsets))
         numbers, distinct = number_words(plain)
+        if pc.any(pc.greater(pc.binary_length(distinct), MAX_WORD_CHARS)).as_py():
+            long_run = rf"[^ \t-\r]{{{MAX_WORD_CHARS}}}"
+            numbers, distinct = number_words(pc.replace_substring_regex(plain, long_run, r"\0 "))
         distinct = pc.utf8_lower(distinct)
         marked = utf8_bytes(pc.binary_join_element_wise("", distinct, "", " "))
         bytes_left = marked.lengths[marked.owners] - ranges(0, marked.lengths)

@@ -14,6 +14,7 @@ from reviewflow.llm.corpus import read_corpus_table
 from reviewflow.llm.gru import AttentiveGru
 from reviewflow.llm.queries import toxicity_scores
 from reviewflow.llm.toxicity import ToxicitySettings, Windows, toxicity_score, train_toxicity
+from reviewflow.llm.word_inputs import Words
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -78,6 +79,10 @@ def test_windows_overlap_and_cover_every_word_of_their_own_text():
     ]
 
 
+def test_an_endless_word_is_read_as_several():
+    assert Words.of(pa.array(["a b,c", "é" * 250 + " x"])).numbers.lengths.tolist() == [3, 4]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [(prose if n % 4 else rant)(n, 20 + n % 70) for n in range(400)] + ODD_TEXTS
