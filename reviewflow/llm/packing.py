@@ -23,10 +23,7 @@ from reviewflow.operators.running_totals import total, with_totals_before
 from reviewflow.session import planned_cores
 from reviewflow.sources.scratch import stage
 
-PIECE_SCHEMA = (
-    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, ids array<int>"
-)
+PLACE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 # Blocks grow once there would be more of them, which bounds the broadcast list of their first ids.
 MAX_BLOCKS = 2**22
@@ -55,8 +52,11 @@ def pack_documents(
     end_id: int,
     costs: PackingCosts = PackingCosts(),
     block_bytes: int = ENCODE_BYTES,
+    raw_ids: bool = False,
 ) -> DataFrame:
-    """One row per piece of a document in a sequence, with the columns of ``PIECE_SCHEMA``.
+    """One row per piece of a document in a sequence, with ``PLACE_COLUMNS`` and its ``ids``.
+
+    The ids are a list, or with ``raw_ids`` little-endian 32-bit integers as one binary value.
 
     A document is the ids of its text and then ``end_id``; every id lies in exactly one piece.
     ``start`` is the piece's position in its document and ``offset`` that in its sequence. Sequence
@@ -71,10 +71,15 @@ def pack_documents(
         encoded = encoder.encode(block["text"].combine_chunks(), end_id)
         cuts = cheapest_cuts(*possible_cuts(encoded, costs), costs.max_tokens)
         first_sequence = block["block"][0].as_py() << _SEQUENCE_BITS
-        return _pieces(block["doc_id"].to_numpy(), encoded.ids, cuts, first_sequence)
+        places = _places(block["doc_id"].to_numpy(), encoded.ids, cuts, first_sequence)
+        ids = Ragged.from_lengths(encoded.ids.values, places["length"])
+        column = [row.astype("<u4").tobytes() for row in ids] if raw_ids else ids.to_arrow()
+        return pa.table(places | {"ids": column})
 
     blocks = _in_blocks(unique_texts(docs), block_bytes)
-    return blocks.groupBy("block").applyInArrow(pack_block, PIECE_SCHEMA)
+    schema = "".join(f"{name} bigint, " for name in PLACE_COLUMNS)
+    schema += "ids binary" if raw_ids else "ids array<int>"
+    return blocks.groupBy("block").applyInArrow(pack_block, schema)
 
 
 def assemble_sequences(pieces: DataFrame, max_tokens: int, pad_id: int) -> DataFrame:
@@ -131,22 +136,21 @@ def cheapest_cuts(positions: np.ndarray, penalties: np.ndarray, max_tokens: int)
     return positions[chosen[::-1]]
 
 
-def _pieces(doc_ids: np.ndarray, ids: Ragged, cuts: np.ndarray, first_sequence: int) -> pa.Table:
+def _places(
+    doc_ids: np.ndarray, ids: Ragged, cuts: np.ndarray, first_sequence: int
+) -> dict[str, np.ndarray]:
     bounds = np.union1d(ids.offsets, cuts)
     starts = bounds[:-1]
     documents = np.searchsorted(ids.offsets, starts, "right") - 1
     sequences = np.searchsorted(cuts, starts, "right") - 1
-    return pa.table(
-        {
-            "doc_id": doc_ids[documents],
-            "start": starts - ids.offsets[documents],
-            "length": np.diff(bounds),
-            "doc_tokens": ids.lengths[documents],
-            "sequence_id": first_sequence + sequences,
-            "offset": starts - cuts[sequences],
-            "ids": Ragged(ids.values, bounds).to_arrow(),
-        }
-    )
+    return {
+        "doc_id": doc_ids[documents],
+        "start": starts - ids.offsets[documents],
+        "length": np.diff(bounds),
+        "doc_tokens": ids.lengths[documents],
+        "sequence_id": first_sequence + sequences,
+        "offset": starts - cuts[sequences],
+    }
 
 
 def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:

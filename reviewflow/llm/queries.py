@@ -127,8 +127,9 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack the documents in order into sequences of 4096 tokens, and list where each piece lies."""
-    pieces = pack_for_training(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
-    return pieces.withColumn("ids_crc32", ids_crc32("ids")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = pack_for_training(docs, tokenizer_dir, raw_ids=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
@@ -154,9 +155,12 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel | None:
     return train_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
-def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_for_training(
+    docs: DataFrame, tokenizer_dir: str | None = None, raw_ids: bool = False
+) -> DataFrame:
     """The pieces of ``docs``, with their ids, under the tokenizer that training uses."""
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), PACKING_END_ID)
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return pack_documents(docs, tokenizer, PACKING_END_ID, raw_ids=raw_ids)
 
 
 def _held_out(one_in: int) -> Column:
