@@ -18,8 +18,8 @@ from reviewflow.sources.scratch import stage
 
 FREQUENT_BYTES = 64 * 2**20
 
-_BATCH_BYTES = 3 * 2**20
-_COUNTS_BYTES = 24 * 2**20
+_BATCH_BYTES = 3 * 2**19
+_COUNTS_BYTES = 16 * 2**20
 
 # Takes a batch of texts and gives the list of keys of each.
 KeyMaker = Callable[[pa.Array], pa.ListArray]
