@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.llm.arrays import Ragged, ranges
@@ -45,6 +45,10 @@ class ChunkSize:
     items: int = 1024
     content_bytes: int = 2 * 2**20
 
+    def weight(self, item_bytes: Column) -> Column:
+        """The bytes of a chunk that an item uses up."""
+        return F.greatest(item_bytes, F.lit(-(-self.content_bytes // self.items)))
+
 
 def link_classes(
     items: DataFrame,
@@ -67,7 +71,7 @@ def link_classes(
         .agg(
             F.min("id").alias("id"),
             F.count("*").alias("copies"),
-            F.max("bytes").alias("bytes"),
+            chunk_size.weight(F.max("bytes")).alias("weight"),
             F.min_by("buckets", "id").alias("buckets"),
         )
     )
@@ -85,38 +89,36 @@ def link_classes(
         )
 
     mates = _bucket_mates(originals, homes)
-    is_crowd = F.col("members") > _CROWD_CHUNKS * chunk_size.items
-    if count_links or mates.where(is_crowd).isEmpty():
+    crowds = mates.where(F.col("load") > _CROWD_CHUNKS * chunk_size.content_bytes)
+    if count_links or crowds.isEmpty():
         found = verified(_routes(mates, chunk_size))
     else:
-        chained = verified(_chain_routes(mates.where(is_crowd), chunk_size))
-        still_open = mates.where(~is_crowd).unionByName(_settled(mates.where(is_crowd), chained))
-        found = chained.union(verified(_routes(still_open, chunk_size)))
+        chained = verified(_chain_routes(crowds, chunk_size))
+        found = chained.union(verified(_routes(_settled(mates, chained), chunk_size)))
     classes = _classes(items, originals, found)
     return classes if count_links else classes.drop("n_links")
 
 
 def _bucket_mates(originals: DataFrame, homes: int) -> DataFrame:
-    """The entries of buckets that hold a candidate pair, with the bucket's size and smallest id."""
-    ranked = originals.select("id", "bytes", F.posexplode("buckets").alias("rank", "bucket"))
+    """The entries of buckets that hold a candidate pair, with the bucket's load and smallest id."""
+    ranked = originals.select("id", "weight", F.posexplode("buckets").alias("rank", "bucket"))
     entries = ranked.withColumn("is_home", F.col("rank") < homes).drop("rank")
     shared = (
         entries.groupBy("bucket")
         .agg(
             F.min("id").alias("leader"),
-            F.count("*").alias("members"),
-            F.some("is_home").alias("is_inhabited"),
+            F.sum("weight").alias("load"),
+            ((F.count("*") > 1) & F.some("is_home")).alias("has_pair"),
         )
-        .where((F.col("members") > 1) & F.col("is_inhabited"))
+        .where("has_pair")
     )
-    return stage(entries.join(stage(shared.drop("is_inhabited")), "bucket"))
+    return stage(entries.join(stage(shared.drop("has_pair")), "bucket"))
 
 
 def _chunks(mates: DataFrame, size: ChunkSize) -> DataFrame:
     """The ``chunk`` of each ``id``."""
-    places = mates.groupBy("id", "bytes").agg(F.min(F.struct("leader", "is_home")).alias("place"))
-    weight = F.greatest("bytes", F.lit(-(-size.content_bytes // size.items)))
-    laid_out = with_totals_before(places, ["place", "id"], before=weight)
+    places = mates.groupBy("id", "weight").agg(F.min(F.struct("leader", "is_home")).alias("place"))
+    laid_out = with_totals_before(places, ["place", "id"], before=F.col("weight"))
     return laid_out.select("id", F.floor(F.col("before") / size.content_bytes).alias("chunk"))
 
 

@@ -104,7 +104,7 @@ def test_the_class_of_a_huge_family_takes_linear_work(spark, monkeypatch):
         return jaccard_matrix(left, right, width)
 
     monkeypatch.setattr("reviewflow.llm.minhash_join.jaccard_matrix", counted)
-    docs = documents(spark, [f"{prose(0, 100)} end{n}" for n in range(1000)])
+    docs = documents(spark, [edited(prose(0, 100), n, 1) for n in range(1000)])
     found = jaccard_classes(docs, chunk_size=ChunkSize(items=50), count_links=False)
     assert sorted_rows(found) == [(n, 0) for n in range(1000)]
     assert 0 < compared.value <= 3 * 50 * 1000
