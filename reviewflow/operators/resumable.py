@@ -44,6 +44,8 @@ def score_resumably(
         values = {name: F.col(name) if name in scored.columns else F.lit(None) for name in fields}
         results.write(scored.select([values[n].cast(kind).alias(n) for n, kind in fields.items()]))
 
+    if len(results.versions()) == commits:
+        return results.read_all()
     errors_last = F.struct(F.col("error_message").isNotNull(), *_ANSWER_TYPES)
     best = results.read_all().groupBy(key).agg(F.min(errors_last).alias("best"))
     return best.select(key, *(f"best.{name}" for name in _ANSWER_TYPES))

@@ -64,8 +64,10 @@ def word_list_scorer(word_stars: DataFrame, max_inline_words: int = MAX_INLINE_W
     shuffle; a longer one is joined. Entries with a null are ignored and repeated ones count once.
     A word with differing or fractional stars is an error.
     """
-    word_stars = _checked_word_list(word_stars)
-    entries = word_stars.take(max_inline_words + 1)
+    word_stars = _stars_per_word(word_stars)
+    entries = word_stars.orderBy(F.asc_nulls_first("stars")).take(max_inline_words + 1)
+    if entries and entries[0].stars is None:
+        raise ValueError(f"the word list needs one whole number of stars for {entries[0].word!r}")
 
     def score(rows: DataFrame) -> DataFrame:
         if len(entries) <= max_inline_words:
@@ -144,14 +146,13 @@ def _call_model(model: TextModel, texts: Sequence[str]) -> list[tuple[str | None
     return [call for text in texts for call in _call_model(model, [text])]
 
 
-def _checked_word_list(word_stars: DataFrame) -> DataFrame:
-    stars = F.col("stars").cast("double")
-    listed = word_stars.select("word", stars.alias("stars")).dropna()
-    words = listed.groupBy("word").agg(F.min(stars).alias("stars"), F.max(stars).alias("most"))
-    whole = F.col("stars").try_cast("int")
-    if unclear := words.where(~whole.eqNullSafe(stars) | (stars != F.col("most"))).first():
-        raise ValueError(f"the word list needs one whole number of stars for {unclear.word!r}")
-    return words.select("word", whole.alias("stars"))
+def _stars_per_word(word_stars: DataFrame) -> DataFrame:
+    """One row per word; its ``stars`` are null unless its entries agree on a whole number."""
+    listed = word_stars.select("word", F.col("stars").cast("double").alias("stars")).dropna()
+    least, most = F.min("stars"), F.max("stars")
+    whole = least.try_cast("int")
+    agreed = F.when((whole == least) & (whole == most), whole)
+    return listed.groupBy("word").agg(agreed.alias("stars"))
 
 
 def _inline_mean_stars(rows: DataFrame, stars_of: dict[str, int]) -> DataFrame:
