@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reviewflow.functions.text import lower_case
 from reviewflow.llm.corpus import unique_rows, unique_texts, whole_text
 from reviewflow.operators.scaling import BROADCAST_BYTES, only_ids
+from reviewflow.session import planned_cores
 from reviewflow.sources.scratch import stage
 
 # A sketch has so many values more than the largest item of its partition may lack.
@@ -54,7 +55,7 @@ def find_leaks(
     hint = F.broadcast if size <= broadcast_bytes else lambda rows: rows
 
     texts = unique_texts(docs)
-    candidates = stage(_search(texts, hint(item_sketches(items, threshold)), widths))
+    candidates = stage(_search(_spread(texts), hint(item_sketches(items, threshold)), widths))
     wanted = candidates.join(hint(items), "item_id").withColumn("shingle", F.explode("shingles"))
     known = hint(items.select(F.explode("shingles").alias("shingle")).distinct())
     present = _shingle_rows(only_ids(texts, candidates.select("doc_id")), widths, _spelled)
@@ -87,6 +88,13 @@ def _least_shared(size: Column, threshold: float) -> Column:
     return F.ceil(size * threshold - 1e-6)
 
 
+def _spread(texts: DataFrame) -> DataFrame:
+    """Share out a table whose rows lie in too few splits to keep the cores busy."""
+    cores = planned_cores(texts.sparkSession)
+    splits = texts.select(F.spark_partition_id()).distinct().count()
+    return texts if 2 * splits > cores else texts.repartition(cores)
+
+
 def _search(texts: DataFrame, sketches: DataFrame, widths: Sequence[int]) -> DataFrame:
     hits = _shingle_rows(texts, widths, _hashed).join(sketches, "shingle")
     return (
