@@ -36,7 +36,7 @@ _RESULT_SCHEMA = (
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 20, carry: Sequence[str] = (), group_bytes: int = 16 * 2**20
+    docs: DataFrame, window: int = 20, carry: Sequence[str] = (), group_bytes: int = 8 * 2**20
 ) -> DataFrame:
     """Cut each word that lies in ``window`` consecutive words which also start earlier.
 

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from reviewflow.llm.arrays import Ragged, bundles, extend_hashes, scramble
 from reviewflow.llm.texts import hash_words, text_batches, utf8_bytes
 from reviewflow.operators.running_totals import total
-from reviewflow.session import planned_cores
 from reviewflow.sources.scratch import stage
 
 # At most this many prefixes of each length are split, which bounds their broadcast list.
@@ -181,6 +180,5 @@ def _wave(passages: DataFrame, shape: TreeShape, split: pd.Index, groups: range)
             earliest = [leaves.filter(~is_later)]
 
     dealt = passages.mapInArrow(deal, "doc_id bigint, position int, words binary, group int")
-    tasks = max(2 * planned_cores(passages.sparkSession), len(groups) // 4)
-    grouped = dealt.repartitionById(tasks, "group")
+    grouped = dealt.repartitionById(len(groups), "group")
     return stage(grouped.groupBy("group").applyInArrow(build, "doc_id bigint, position int"))

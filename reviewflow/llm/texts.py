@@ -27,7 +27,9 @@ def text_batches(
 
 def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``limit`` bytes each."""
-    return bounded_slices(utf8_bytes(texts).offsets, limit)
+    yield from bounded_slices(utf8_bytes(texts).offsets, limit)
+    # Workers outlive their tasks, and Arrow would keep the memory that it no longer uses.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> Ragged:

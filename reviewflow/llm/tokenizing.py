@@ -75,6 +75,7 @@ class TextEncoder:
 
         fragments = from_utf8_bytes(Ragged(data.values, cuts)).dictionary_encode()
         ids = Ragged.from_arrow(self._recall(fragments.dictionary).take(fragments.indices))
+        pa.default_memory_pool().release_unused()
         bounds = ids.offsets[np.searchsorted(cuts, data.offsets)]
         ended = Ragged(np.insert(ids.values, bounds[1:], end_id), bounds + np.arange(len(bounds)))
         starts = ids.offsets[1:-1][_starts_sentence(data.values, cuts[1:-1])]
