@@ -31,7 +31,9 @@ def with_totals_before(
     own = {f"_{name}": value.cast("bigint") for name, value in values.items()}
     ranged = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     in_range = Window.partitionBy(*keys).orderBy(*order)
-    local = stage(ranged.withColumns(own).withColumns(sums_before(in_range)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_range_each = ranged.withColumns(own).repartitionById(tasks, "_range")
+    local = stage(one_range_each.withColumns(sums_before(in_range)))
 
     subtotals = local.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in own))
     bases = subtotals.withColumns(sums_before(Window.partitionBy(*within).orderBy("_range")))

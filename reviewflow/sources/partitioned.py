@@ -54,8 +54,9 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame) -> dict[int, str]:
         name = f"rows/{uuid.uuid4().hex}"
-        # Rebalancing gives a small partition one file and shares a large one among many tasks.
-        filed = rows.withColumn("folder", F.col("part")).hint("rebalance", "folder")
+        # Ranges give a small partition one file and share a large one among many tasks.
+        ranged = rows.repartitionByRange("part", F.xxhash64(*rows.columns))
+        filed = ranged.withColumn("folder", F.col("part"))
         filed.write.partitionBy("folder").parquet(f"{self._path}/{name}")
         paths = matching_paths(self._spark, f"{self._path}/{name}/folder=*")
         parts = [int(path.rpartition("=")[2]) for path in paths]

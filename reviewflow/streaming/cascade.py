@@ -80,7 +80,7 @@ class _Matcher:
         That condition keeps the cost of a long backlog linear, even if every batch has every day.
         """
         if batch_id > self.events.notes.get("batch", -1):
-            self.events.append(rows, batch=batch_id, buckets=self.buckets)
+            self.events.append(rows.distinct(), batch=batch_id, buckets=self.buckets)
         self.match_changes(min_new_share=0.5)
         self.events.compact(MAX_FOLDERS)
 
