@@ -62,16 +62,19 @@ class Embedding:
     vectors: np.ndarray
 
     @classmethod
-    def start(cls, keys: Ragged, labels: np.ndarray, size: int) -> Self:
+    def start(cls, keys: Ragged, used: Ragged, labels: np.ndarray, size: int) -> Self:
         """For the keys that occur more than once: zeros, but for their evidence of toxicity.
 
-        A toxic text is mostly harmless words, so a network that starts from nothing learns a small
+        ``keys`` are those of each distinct word, and ``used`` the distinct words of each text. A
+        toxic text is mostly harmless words, so a network that starts from nothing learns a small
         sample by heart before it finds the few that matter.
         """
         codes, distinct = pd.factorize(keys.values)
-        shared = np.bincount(codes) > 1
+        keys, is_toxic = Ragged(codes, keys.offsets), labels[used.owners] == 1
+        toxic, harmless = (_uses(keys, used.values[side]) for side in (is_toxic, ~is_toxic))
+        shared = toxic + harmless > 1
         vectors = np.zeros((shared.sum() + 1, size), np.float32)
-        vectors[:-1, 0] = _evidence(codes, keys.owners, labels, len(distinct))[shared]
+        vectors[:-1, 0] = _evidence(keys, used.where(is_toxic), toxic, harmless)[shared]
         return cls(pd.Index(distinct[shared]), vectors)
 
     def descend(self, rows: np.ndarray, steps: np.ndarray) -> None:
@@ -89,11 +92,8 @@ class WordInputs:
     def start(cls, words: Words, labels: np.ndarray, size: int) -> Self:
         distinct = [np.unique(row) for row in words.numbers]
         used = Ragged.from_lengths(np.concatenate(distinct), list(map(len, distinct)))
-        grams = words.grams.take(used.values)
-        return cls(
-            Embedding.start(Ragged(words.hashes[used.values], used.offsets), labels, size),
-            Embedding.start(Ragged(grams.values, grams.offsets[used.offsets]), labels, size),
-        )
+        hashes = Ragged(words.hashes, np.arange(len(words.hashes) + 1))
+        return cls(*(Embedding.start(keys, used, labels, size) for keys in (hashes, words.grams)))
 
     def rows(self, words: Words) -> tuple[np.ndarray, Ragged]:
         """Where each distinct word, and each of its n-grams, is found in its embedding."""
@@ -118,26 +118,31 @@ def _shares(gram_rows: Ragged) -> np.ndarray:
     return 1 / np.maximum(1, gram_rows.lengths[:, None]).astype(np.float32)
 
 
-def _evidence(keys: np.ndarray, texts: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
-    """Each key's log odds ratio for toxicity, from its uses in distinct words of each text.
+def _uses(keys: Ragged, words: np.ndarray) -> np.ndarray:
+    """How often each key occurs in these words."""
+    return np.bincount(keys.values, np.bincount(words, minlength=len(keys))[keys.owners])
+
+
+def _evidence(
+    keys: Ragged, toxic_texts: Ragged, toxic: np.ndarray, harmless: np.ndarray
+) -> np.ndarray:
+    """Each key's log odds ratio for toxicity, from its uses in toxic and in harmless texts.
 
     It fades out where it may be chance. A toxic text that a far more significant key explains does
     not count for a doubtful one.
     """
-    is_toxic = labels[texts] == 1
-    usual_share = (is_toxic.sum() + 1) / (len(keys) + 2)
-    harmless = np.bincount(keys[~is_toxic], minlength=count)
-    keys, texts = keys[is_toxic], texts[is_toxic]
-
-    def weigh(accusing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        toxic = np.bincount(accusing, minlength=count)
-        share = (toxic + usual_share) / (toxic + harmless + 1)
-        gain, loss = np.log(share / usual_share), np.log((1 - share) / (1 - usual_share))
-        return gain - loss, np.where(gain > 0, 2 * (toxic * gain + harmless * loss), 0)
+    usual_share = (toxic.sum() + 1) / (toxic.sum() + harmless.sum() + 2)
 
-    _, significance = weigh(keys)
-    strongest = np.zeros(len(labels))
-    np.maximum.at(strongest, texts, significance[keys])
-    counts_here = significance[keys] >= np.minimum(strongest[texts] / 2, SURE_SIGNIFICANCE)
-    log_odds, significance = weigh(keys[counts_here])
+    def weigh(uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        share = (uses + usual_share) / (uses + harmless + 1)
+        gain, loss = np.log(share / usual_share), np.log((1 - share) / (1 - usual_share))
+        return gain - loss, np.where(gain > 0, 2 * (uses * gain + harmless * loss), 0)
+
+    _, significance = weigh(toxic)
+    suspects = keys.where(significance[keys.values] > MIN_SIGNIFICANCE).take(toxic_texts.values)
+    texts, own = toxic_texts.owners[suspects.owners], significance[suspects.values]
+    strongest = np.zeros(len(toxic_texts))
+    np.maximum.at(strongest, texts, own)
+    counts_here = own >= np.minimum(strongest[texts] / 2, SURE_SIGNIFICANCE)
+    log_odds, significance = weigh(np.bincount(suspects.values[counts_here], minlength=len(toxic)))
     return log_odds * np.clip(significance / MIN_SIGNIFICANCE - 1, 0, 1)
