@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewflow.llm.arrays import Ragged, ranges
 from reviewflow.llm.corpus import unique_texts
-from reviewflow.llm.tokenizing import ENCODE_BYTES, Encoded, SharedEncoder
+from reviewflow.llm.tokenizing import Encoded, SharedEncoder
 from reviewflow.operators.running_totals import total, with_totals_before
 from reviewflow.session import planned_cores
 from reviewflow.sources.scratch import stage
@@ -51,7 +51,7 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int,
     costs: PackingCosts = PackingCosts(),
-    block_bytes: int = ENCODE_BYTES,
+    block_bytes: int = 4 * 2**20,
     raw_ids: bool = False,
 ) -> DataFrame:
     """One row per piece of a document in a sequence, with ``PLACE_COLUMNS`` and its ``ids``.

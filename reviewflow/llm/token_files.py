@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from reviewflow.llm.corpus import unique_texts
 from reviewflow.llm.texts import text_batches
-from reviewflow.llm.tokenizing import ENCODE_BYTES, SharedEncoder
+from reviewflow.llm.tokenizing import SharedEncoder
 from reviewflow.operators.running_totals import with_totals_before
 
 TOKEN_SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
 
+_ENCODE_BYTES = 10 * 2**20
+
 
 @dataclass(frozen=True)
 class OrcLayout:
@@ -35,6 +37,8 @@ class OrcLayout:
             "compression": self.compression,
             "orc.bloom.filter.columns": "doc_id",
             "orc.bloom.filter.fpp": self.bloom_false_positives,
+            # Packed ids hold few long repeats, so higher levels only cost time.
+            "orc.compression.zstd.level": 1,
             "orc.create.index": True,
             "orc.row.index.stride": self.rows_per_index_entry,
             "orc.stripe.size": self.stripe_bytes,
@@ -63,7 +67,7 @@ def write_token_files(
     encoder = SharedEncoder(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, ENCODE_BYTES):
+        for batch in text_batches(batches, _ENCODE_BYTES):
             ids = encoder.encode(batch["text"], end_id).ids
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "n_tokens": ids.lengths, "ids": ids.to_arrow()}

@@ -11,6 +11,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,12 @@ from tokenizers import Tokenizer
 from reviewflow.llm.arrays import Ragged
 from reviewflow.llm.texts import from_utf8_bytes, is_space, utf8_bytes
 
-ENCODE_BYTES = 4 * 2**20
 MEMORY_BYTES = 48 * 2**20
 
 _FRAGMENTS_PER_CALL = 250
 _PLAIN_WORD = r"^\s\pL+$"
-_MARK = " ~"
+# How byte-level vocabularies spell the ASCII white space characters.
+_SPELLED_SPACES = tuple("ĉĊċČčĠ")
 
 # The steps of a tokenizer definition that treat a text and its fragments alike.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -41,7 +42,11 @@ _LOCAL_STEPS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "ByteLevel", "add_prefix_space": False},
 )
-_WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
+# White space and two-byte small letters outside ASCII, as the numbers that their bytes spell.
+_WIDE_SPACES = [int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
+_WIDE_LETTERS = [
+    int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x500)) if category(c) == "Ll"
+]
 
 
 @dataclass(frozen=True)
@@ -59,10 +64,12 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.cuts_texts = _allows_cuts(json.loads(definition))
+        parsed = json.loads(definition)
+        self.cuts_texts = _allows_cuts(parsed)
+        self._suffix = parsed["model"].get("end_of_word_suffix")
+        self._is_word_edge = _word_edges(self._tokenizer.get_vocab(), self._suffix)
         self._fragments = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
-        self._mark_ids = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """The ids of every text, followed by ``end_id``."""
@@ -75,7 +82,6 @@ class TextEncoder:
 
         fragments = from_utf8_bytes(Ragged(data.values, cuts)).dictionary_encode()
         ids = Ragged.from_arrow(self._recall(fragments.dictionary).take(fragments.indices))
-        pa.default_memory_pool().release_unused()
         bounds = ids.offsets[np.searchsorted(cuts, data.offsets)]
         ended = Ragged(np.insert(ids.values, bounds[1:], end_id), bounds + np.arange(len(bounds)))
         starts = ids.offsets[1:-1][_starts_sentence(data.values, cuts[1:-1])]
@@ -107,13 +113,13 @@ class TextEncoder:
         return ids
 
     def _ask_together(self, words: list[str]) -> pa.ListArray:
-        """One text with a mark after each word takes half the time of a text per word."""
-        if self.cuts_texts and len(self._mark_ids) == 1:
-            ids = self._ask_each([_MARK.join([*words, ""])]).values.to_numpy()
-            is_mark = ids == self._mark_ids[0]
-            if is_mark.sum() == len(words):
-                marked = Ragged(ids, np.append(0, np.flatnonzero(is_mark) + 1))
-                return marked.where(~is_mark).to_arrow()
+        """One text of many words takes half the time of a text per word."""
+        if self.cuts_texts:
+            ids = self._ask_each(["".join(words)]).values.to_numpy()
+            edges = np.flatnonzero(self._is_word_edge[ids])
+            if len(edges) == len(words):
+                offsets = np.append(0, edges + 1) if self._suffix else np.append(edges, len(ids))
+                return Ragged(ids, offsets).to_arrow()
         return self._ask_each(words)
 
     def _ask_each(self, texts: list[str]) -> pa.ListArray:
@@ -154,6 +160,14 @@ def ids_crc32(ids: Column | str) -> Column:
     return checksum(ids)
 
 
+def _word_edges(vocabulary: dict[str, int], suffix: str | None) -> np.ndarray:
+    """By id, whether a token ends a word or, if there is no such suffix, begins one."""
+    is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
+    for token, number in vocabulary.items():
+        is_edge[number] = token.endswith(suffix) if suffix else token.startswith(_SPELLED_SPACES)
+    return is_edge
+
+
 def _in_calls(fragments: pa.Array) -> Iterator[list[str]]:
     for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
         yield fragments.slice(start, _FRAGMENTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
@@ -161,23 +175,26 @@ def _in_calls(fragments: pa.Array) -> Iterator[list[str]]:
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     before, after = data[:-1], data[1:]
-    follows_letter = (before >= ord("a")) & (before <= ord("z"))
-    is_mark = (after == ord(".")) | (after == ord(","))
-    cuts = 1 + np.flatnonzero((is_space(after) & (before > 0x20)) | (is_mark & follows_letter))
-
+    cuts = 1 + np.flatnonzero(is_space(after) & (before > 0x20))
     # A run of white space may have begun with a character outside ASCII.
-    unsure = np.flatnonzero(data[cuts - 1] >= 0x80)
-    tails = sum(
-        data.take(cuts[unsure] - 1 - back, mode="clip").astype(np.int32) << (8 * back)
-        for back in range(3)
-    )
-    spaces = [int.from_bytes(space) for space in _WIDE_SPACES]
-    return np.delete(cuts, unsure[np.isin(tails, spaces) | np.isin(tails & 0xFFFF, spaces)])
+    cuts = cuts[~_follows_one_of(data, cuts, _WIDE_SPACES)]
+    marks = 1 + np.flatnonzero((after == ord(".")) | (after == ord(",")))
+    follows_letter = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
+    return np.append(cuts, marks[follows_letter | _follows_one_of(data, marks, _WIDE_LETTERS)])
+
+
+def _follows_one_of(data: np.ndarray, places: np.ndarray, wide_chars: list[int]) -> np.ndarray:
+    follows = data[places - 1] >= 0x80
+    ends = places[follows] - 1
+    tails = sum(data.take(ends - n, mode="clip").astype(np.int32) << (8 * n) for n in range(3))
+    follows[follows.nonzero()] = np.isin(tails, wide_chars) | np.isin(tails & 0xFFFF, wide_chars)
+    return follows
 
 
 def _starts_sentence(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    ends_sentence = np.isin(data[cuts - 1], list(b".!?"))
-    return (data[cuts] == ord("\n")) | (ends_sentence & is_space(data[cuts]))
+    last, first = data[cuts - 1], data[cuts]
+    ends_sentence = (last == ord(".")) | (last == ord("!")) | (last == ord("?"))
+    return (first == ord("\n")) | (ends_sentence & is_space(first))
 
 
 def _allows_cuts(definition: dict) -> bool:

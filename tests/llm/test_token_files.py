@@ -24,6 +24,7 @@ TRICKY_PARTS = [
     "'s",
     "  ",
     "the",
+    *"ßς×\u0345",
     "<|endoftext|>",
 ]
 
