@@ -44,11 +44,11 @@ def block_records(text_scan: DataFrame) -> DataFrame:
         (line != "").alias("has_text"),
         line,
     )
-    openings = text_scan.sparkSession.sparkContext.broadcast(_openings(lines.drop("value")))
+    openings = _openings(lines.drop("value"))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, slices in _by_block(batches):
-            for records, edge in _assemble(slices, openings.value.get(block, _Opening())):
+            for records, edge in _assemble(slices, openings.get(block, _Opening())):
                 constants = [pa.repeat(value, len(records)) for value in (*block, edge)]
                 yield pa.record_batch([*constants, records], [*_Block._fields, "edge", "record"])
 
