@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.llm.arrays import Ragged, bounded_slices, extend_hashes, ranges, scramble
+from reviewflow.llm.cliques import ROUNDING_MARGIN
 from reviewflow.llm.corpus import unique_rows
 from reviewflow.llm.linking import ITEM_SCHEMA, ChunkSize, link_classes
 from reviewflow.sources.scratch import stage
@@ -51,6 +52,27 @@ class HashTables:
         return np.stack(probed, axis=2).reshape(len(units), -1)
 
 
+@dataclass(frozen=True)
+class Cosine:
+    """Vectors link if their cosine is ``threshold`` or more."""
+
+    threshold: float
+
+    def links(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        units = _unit_rows(Ragged.from_arrow(pa.concat_arrays([left, right])))
+        return units[: len(left)] @ units[len(left) :].T >= self.threshold
+
+    def centre(self, contents: pa.Array) -> bytes:
+        """The median of each component of the vectors at length one."""
+        return np.median(_unit_rows(Ragged.from_arrow(contents)), axis=0).tobytes()
+
+    def is_central(self, contents: pa.Array, centre: bytes) -> np.ndarray:
+        units, middle = _unit_rows(Ragged.from_arrow(contents)), np.frombuffer(centre)
+        half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + ROUNDING_MARGIN
+        products = units[:, : len(middle)] @ middle[: units.shape[1]]
+        return products > half_angle_cosine * np.linalg.norm(middle)
+
+
 def plan_tables(vectors: int, threshold: float, recall: float, probes: int) -> HashTables:
     """Buckets fine enough for so many vectors, and tables enough for ``recall`` at the threshold.
 
@@ -97,12 +119,9 @@ def embedding_classes(
             for rows in bounded_slices(batch["content"].offsets.to_numpy(), _COMPONENTS_AT_ONCE):
                 yield from _sign(batch[rows], tables)
 
-    def verify(left: pa.Array, right: pa.Array) -> np.ndarray:
-        units = _unit_rows(Ragged.from_arrow(pa.concat_arrays([left, right])))
-        return units[: len(left)] @ units[len(left) :].T >= threshold
-
     signed = stage(vectors.mapInArrow(sign, ITEM_SCHEMA))
-    classes = link_classes(signed, vectors.drop("scope"), tables.tables, verify, chunk_size)
+    contents = vectors.drop("scope")
+    classes = link_classes(signed, contents, tables.tables, Cosine(threshold), chunk_size)
     return classes.withColumnRenamed("id", "vec_id")
 
 

@@ -8,12 +8,11 @@
 5. A tile verifies its candidates and returns one row per item: its number of links and the
    smallest item it is connected to. Connected components join these up.
 
-A huge family of near copies thus becomes many tiles of the usual size. Counting its links takes
-quadratic arithmetic. Where only the classes are wanted, a chain of tiles connects the family first,
-and its members are then compared with outsiders alone.
+A huge family of near copies would thus become quadratically many tiles, so it is settled first and
+then compared with outsiders alone. Where links are counted, ``cliques`` settles the members close
+to the family's centre. Where only the classes are wanted, a chain of tiles connects all of them.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,15 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.llm.arrays import Ragged, ranges
+from reviewflow.llm.cliques import Metric, find_cliques
 from reviewflow.llm.components import connected_components
 from reviewflow.llm.overlaps import overlap_counts
 from reviewflow.operators.running_totals import with_totals_before
 from reviewflow.operators.scaling import only_ids
 from reviewflow.sources.scratch import stage
 
-# Takes the contents of two lists of items and gives the Boolean matrix of their links.
-Verifier = Callable[[pa.Array, pa.Array], np.ndarray]
-
 ITEM_SCHEMA = "id bigint, digest binary, bytes bigint, buckets array<bigint>"
 
 # A bucket that fills more than this many chunks is a crowd.
@@ -54,7 +51,7 @@ def link_classes(
     items: DataFrame,
     contents: DataFrame,
     homes: int,
-    verify: Verifier,
+    metric: Metric,
     chunk_size: ChunkSize,
     count_links: bool = True,
 ) -> DataFrame:
@@ -76,25 +73,31 @@ def link_classes(
         )
     )
 
-    def verified(routes: DataFrame) -> DataFrame:
+    def verified(routes: DataFrame, cliques: DataFrame | None = None) -> DataFrame:
         ends = F.col("chunk"), F.col("partner")
         return stage(
-            routes.join(originals.select("id", "copies", "buckets"), "id")
+            _with_clique(routes, cliques)
+            .join(originals.select("id", "copies", "buckets"), "id")
             .join(only_ids(contents, routes.select("id")), "id")
             .withColumn("partner", F.explode("partners"))
             .withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
             .drop("partner", "partners")
             .groupBy("low", "high")
-            .applyInArrow(lambda tile: _link_tile(tile, homes, verify), _FOUND_SCHEMA)
+            .applyInArrow(lambda tile: _link_tile(tile, homes, metric), _FOUND_SCHEMA)
         )
 
     mates = _bucket_mates(originals, homes)
     crowds = mates.where(F.col("load") > _CROWD_CHUNKS * chunk_size.content_bytes)
-    if count_links or crowds.isEmpty():
+    if crowds.isEmpty():
         found = verified(_routes(mates, chunk_size))
+    elif count_links:
+        cliques = find_cliques(_families(crowds, originals, chunk_size), contents, metric)
+        remaining = _settled(mates, cliques.select("id", F.col("root").alias("component")))
+        found = cliques.union(verified(_routes(remaining, chunk_size), cliques))
     else:
         chained = verified(_chain_routes(crowds, chunk_size))
-        found = chained.union(verified(_routes(_settled(mates, chained), chunk_size)))
+        remaining = _settled(mates, connected_components(chained.select("id", "root")))
+        found = chained.union(verified(_routes(remaining, chunk_size)))
     classes = _classes(items, originals, found)
     return classes if count_links else classes.drop("n_links")
 
@@ -142,26 +145,50 @@ def _chain_routes(mates: DataFrame, size: ChunkSize) -> DataFrame:
     return stage(_chunks(mates, size).withColumn("partners", neighbours))
 
 
-def _settled(mates: DataFrame, found: DataFrame) -> DataFrame:
-    """Make visitors of each bucket's largest class so far, as its members need not meet again."""
-    known = connected_components(found.select("id", "root"))
+def _families(crowds: DataFrame, originals: DataFrame, size: ChunkSize) -> DataFrame:
+    """The members of crowds with their ``chunk``, their ``copies`` and their ``family``.
+
+    A family fills several buckets and no member is in all of them. Each member proposes its fullest
+    bucket as the name; a vote in every bucket, then one among a member's buckets, settles it.
+    """
+    fullest = F.max(F.struct("load", "bucket"))["bucket"].alias("family")
+    winner = F.mode("family", deterministic=True).alias("family")
+    proposals = crowds.join(crowds.groupBy("id").agg(fullest), "id")
+    names = stage(proposals.groupBy("bucket").agg(winner))
+    families = crowds.join(names, "bucket").groupBy("id").agg(winner)
+    return stage(families.join(_chunks(crowds, size), "id").join(originals["id", "copies"], "id"))
+
+
+def _with_clique(routes: DataFrame, cliques: DataFrame | None) -> DataFrame:
+    """Add ``clique``, which two items share only if their link is counted already."""
+    if cliques is None:
+        return routes.withColumn("clique", F.col("id"))
+    rooted = routes.join(cliques.select("id", "root"), "id", "left")
+    return rooted.withColumn("clique", F.coalesce("root", "id")).drop("root")
+
+
+def _settled(mates: DataFrame, known: DataFrame) -> DataFrame:
+    """Make visitors of each bucket's largest known ``component``, whose members need not meet."""
     classed = mates.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = classed.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("largest"))
     is_outsider = F.col("component") != F.col("largest.component")
-    judged = classed.join(stage(largest), "bucket").withColumn("is_home", is_outsider)
+    is_home = F.when(F.col("largest.count") > 1, is_outsider).otherwise(F.col("is_home"))
+    judged = classed.join(stage(largest), "bucket").withColumn("is_home", is_home)
     return stage(judged.select(mates.columns))
 
 
-def _link_tile(tile: pa.Table, homes: int, verify: Verifier) -> pa.Table:
+def _link_tile(tile: pa.Table, homes: int, metric: Metric) -> pa.Table:
     tile = tile.sort_by("id")
     ids, copies, chunks = (tile[name].to_numpy() for name in ("id", "copies", "chunk"))
+    cliques = tile["clique"].to_numpy()
     left, right = np.flatnonzero(chunks == chunks.min()), np.flatnonzero(chunks == chunks.max())
-    rows, columns = np.nonzero(_links(tile.take(left), tile.take(right), homes, verify))
+    rows, columns = np.nonzero(_links(tile.take(left), tile.take(right), homes, metric))
     one, other = left[rows], right[columns]
     # A chunk that is compared with itself shows every pair twice, and every item with itself.
     once = (one < other) | (chunks[one] != chunks[other])
-    one, other = one[once], other[once]
+    is_new = once & (cliques[one] != cliques[other])
+    one, other = one[is_new], other[is_new]
 
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, one, copies[other])
@@ -170,13 +197,14 @@ def _link_tile(tile: pa.Table, homes: int, verify: Verifier) -> pa.Table:
     return pa.table({"id": ids, "root": roots, "links": links}).filter(links > 0)
 
 
-def _links(left: pa.Table, right: pa.Table, homes: int, verify: Verifier) -> np.ndarray:
+def _links(left: pa.Table, right: pa.Table, homes: int, metric: Metric) -> np.ndarray:
     own, others = Ragged.from_arrow(left["buckets"]), Ragged.from_arrow(right["buckets"])
     own_homes, other_homes = (keys.where(ranges(0, keys.lengths) < homes) for keys in (own, others))
     is_candidate = overlap_counts(own, other_homes) > 0
     if len(other_homes.values) < len(others.values):
         is_candidate |= overlap_counts(own_homes, others) > 0
-    return is_candidate & verify(*(side["content"].combine_chunks() for side in (left, right)))
+    contents = (side["content"].combine_chunks() for side in (left, right))
+    return is_candidate & metric.links(*contents)
 
 
 def _smallest_connected(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reviewflow.llm.arrays import Ragged, extend_hashes, ranges, scramble
+from reviewflow.llm.cliques import ROUNDING_MARGIN
 from reviewflow.llm.corpus import unique_texts
 from reviewflow.llm.linking import ITEM_SCHEMA, ChunkSize, link_classes
 from reviewflow.llm.overlaps import overlap_counts
@@ -31,6 +32,27 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
 
+@dataclass(frozen=True)
+class Jaccard:
+    """Texts link if their sets of shingles of ``width`` words are similar by ``threshold``."""
+
+    threshold: float
+    width: int
+
+    def links(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        return jaccard_matrix(left, right, self.width) >= self.threshold
+
+    def centre(self, contents: pa.Array) -> bytes:
+        """The shingles that most of the texts have."""
+        shingles, texts = np.unique(_shingle_sets(contents, self.width).values, return_counts=True)
+        return shingles[2 * texts > len(contents)].tobytes()
+
+    def is_central(self, contents: pa.Array, centre: bytes) -> np.ndarray:
+        usual = np.frombuffer(centre, np.uint64)
+        sets = _shingle_sets(contents, self.width), Ragged.from_lengths(usual, [len(usual)])
+        return _similarities(*sets)[:, 0] >= (1 + self.threshold) / 2 + ROUNDING_MARGIN
+
+
 def choose_banding(threshold: float, recall: float, max_hashes: int) -> Banding:
     """The longest bands, and so the fewest false candidates, that reach ``recall`` in budget."""
     if not (0 < threshold <= 1 and 0 < recall < 1):
@@ -57,7 +79,7 @@ def jaccard_classes(
     similarity of ``threshold`` or more. A pair right at the threshold is found with the chance
     ``recall``, and a more similar one far more surely. ``class_id`` is the smallest id reachable
     by links. Without ``count_links`` there is no ``n_links``, and the same classes cost far less
-    if some are huge.
+    if some are huge and loosely knit.
 
     Words are compared as written. A text shorter than a shingle is one shingle; a null, empty or
     blank one links with nothing; a long one is read to its end. Ids follow ``corpus.unique_rows``,
@@ -77,13 +99,10 @@ def jaccard_classes(
                 }
             )
 
-    def verify(left: pa.Array, right: pa.Array) -> np.ndarray:
-        return jaccard_matrix(left, right, shingle_words) >= threshold
-
     texts = unique_texts(docs)
     signed = texts.mapInArrow(sign, ITEM_SCHEMA)
-    contents = texts.toDF("id", "content")
-    classes = link_classes(stage(signed), contents, banding.bands, verify, chunk_size, count_links)
+    contents, metric = texts.toDF("id", "content"), Jaccard(threshold, shingle_words)
+    classes = link_classes(stage(signed), contents, banding.bands, metric, chunk_size, count_links)
     return classes.withColumnRenamed("id", "doc_id")
 
 
@@ -116,7 +135,10 @@ def band_hashes(shingles: Ragged, banding: Banding) -> pa.ListArray:
 
 def jaccard_matrix(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
     """The similarity of every text in ``left`` with every text in ``right``."""
-    own, others = _shingle_sets(left, width), _shingle_sets(right, width)
+    return _similarities(_shingle_sets(left, width), _shingle_sets(right, width))
+
+
+def _similarities(own: Ragged, others: Ragged) -> np.ndarray:
     shared = overlap_counts(own, others)
     return shared / np.maximum(1, own.lengths[:, None] + others.lengths - shared)
 

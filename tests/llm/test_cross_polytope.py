@@ -3,9 +3,16 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reviewflow.llm.cross_polytope import HashTables, embedding_classes, hadamard, plan_tables
+from reviewflow.llm.cross_polytope import (
+    Cosine,
+    HashTables,
+    embedding_classes,
+    hadamard,
+    plan_tables,
+)
 from reviewflow.llm.linking import ChunkSize
 from reviewflow.llm.queries import embedding_duplicates
 from tests.llm.support import classes_and_links, frame, with_clashes, write_corpus
@@ -61,6 +68,33 @@ def test_pairs_and_a_crowd_over_many_tiles(spark):
     assert sorted_rows(embedding_classes(rows, 0.93, chunk_size=ChunkSize(items=32))) == expected
 
 
+def test_a_tight_crowd_with_stragglers_and_copies(spark):
+    draw = np.random.default_rng(3)
+    middle = np.repeat(unit(draw.standard_normal((1, 48))), 300, axis=0)
+    tight, loose = at_cosine(middle, 0.99, draw), at_cosine(middle[:20], 0.945, draw)
+    vectors = np.concatenate([loose, tight, tight[:10]])
+    labels = np.arange(len(vectors)) % 2
+    linked = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)
+    expected = classes_and_links(range(len(vectors)), np.argwhere(np.triu(linked, 1)).tolist())
+
+    rows = frame(spark, list(zip(range(len(vectors)), vectors.tolist(), labels.tolist())), SCHEMA)
+    found = embedding_classes(rows, 0.93, recall=0.999999, chunk_size=ChunkSize(items=16))
+    assert sorted_rows(found) == expected
+
+
+@pytest.mark.parametrize(("excess", "is_central"), [(-1e-6, True), (1e-6, False)])
+def test_a_centre_reaches_half_the_linking_angle(excess, is_central):
+    metric, angle = Cosine(0.93), math.acos(0.93) / 2 + excess
+    opposite = pa.array([[math.cos(angle), side * math.sin(angle)] for side in (-1, 1)])
+    assert metric.is_central(opposite, metric.centre(opposite)).tolist() == [is_central] * 2
+    assert metric.links(opposite, opposite).all() == is_central
+
+
+def test_vectors_that_cancel_out_have_no_centre():
+    metric, vectors = Cosine(0.93), pa.array([[1.0, 2.0], [-1.0, -2.0]])
+    assert not metric.is_central(vectors, metric.centre(vectors)).any()
+
+
 def test_odd_rows(spark, tmp_path):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     loners = [(vector, 1) for vector in 2 * unusable] + [([1.0, 1.0], None)] * 2

@@ -10,6 +10,7 @@ import pytest
 from reviewflow.llm.linking import ChunkSize
 from reviewflow.llm.minhash_join import (
     Banding,
+    Jaccard,
     band_hashes,
     choose_banding,
     jaccard_classes,
@@ -71,7 +72,9 @@ def test_bands_agree_as_often_as_theory_says():
     assert agreeing.var() == pytest.approx(40 * 0.8**7 * (1 - 0.8**7), rel=0.15)
 
 
-@pytest.mark.parametrize(("chunk_items", "count_links"), [(1024, True), (16, True), (8, False)])
+@pytest.mark.parametrize(
+    ("chunk_items", "count_links"), [(1024, True), (16, True), (8, True), (8, False)]
+)
 def test_families_chains_and_odd_rows_in_any_number_of_tiles(spark, chunk_items, count_links):
     base, long = prose(0, 104), prose(1, 100_000)
     chain = [prose(2, 150)]
@@ -96,14 +99,39 @@ def test_families_chains_and_odd_rows_in_any_number_of_tiles(spark, chunk_items,
     assert sorted_rows(found) == [row if count_links else row[:2] for row in expected]
 
 
-def test_the_class_of_a_huge_family_takes_linear_work(spark, monkeypatch):
-    compared = spark.sparkContext.accumulator(0)
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """An accumulator of the pairs of texts that the join compares."""
+    pairs = spark.sparkContext.accumulator(0)
 
     def counted(left, right, width):
-        compared.add(len(left) * len(right))
+        pairs.add(len(left) * len(right))
         return jaccard_matrix(left, right, width)
 
     monkeypatch.setattr("reviewflow.llm.minhash_join.jaccard_matrix", counted)
+    return pairs
+
+
+def test_the_links_of_a_huge_tight_family_take_linear_work(spark, compared):
+    family = [edited(prose(0, 120), n, 1) for n in range(600)]
+    loose = [edited(prose(0, 120), n, 2 + n % 3) for n in range(600, 612)]
+    texts = [*loose, *family, *family[:5], *loose[:2]]
+    found = jaccard_classes(documents(spark, texts), chunk_size=ChunkSize(items=20))
+    assert sorted_rows(found) == all_pairs(dict(enumerate(texts)))
+    assert 0 < compared.value <= 3 * len(loose) * len(texts)
+
+
+def test_texts_around_a_centre_all_link():
+    metric = Jaccard(threshold=0.8, width=5)
+    texts = pa.array([edited(prose(0, 200), n, n % 5) for n in range(200)])
+    central = texts.filter(metric.is_central(texts, metric.centre(texts[:15])))
+    assert 100 < len(central) < len(texts)
+    assert metric.links(central, central).all()
+    strangers = pa.array([prose(n, 30) for n in range(3)])
+    assert not metric.is_central(strangers, metric.centre(strangers)).any()
+
+
+def test_the_class_of_a_huge_family_takes_linear_work(spark, compared):
     docs = documents(spark, [edited(prose(0, 100), n, 1) for n in range(1000)])
     found = jaccard_classes(docs, chunk_size=ChunkSize(items=50), count_links=False)
     assert sorted_rows(found) == [(n, 0) for n in range(1000)]
