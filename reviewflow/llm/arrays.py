@@ -1,5 +1,7 @@
 """Rows of unequal length as flat NumPy arrays, so that a task handles a whole batch at once."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -102,6 +104,17 @@ def bundles(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]
             waiting, size = [], 0
     if waiting:
         yield pa.Table.from_batches(waiting)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give the system back what Arrow and NumPy have freed.
+
+    Workers outlive their tasks, and each of the two allocators would keep its own peak for good.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewflow.llm.arrays import Ragged, ranges
 from reviewflow.llm.corpus import unique_texts
+from reviewflow.llm.texts import text_slices
 from reviewflow.llm.tokenizing import Encoded, SharedEncoder
 from reviewflow.operators.running_totals import total, with_totals_before
 from reviewflow.session import planned_cores
@@ -30,6 +31,8 @@ MAX_BLOCKS = 2**22
 
 _BLOCKS_PER_TASK = 4
 _SEQUENCE_BITS = 32
+# Encoding needs some 25 times the memory of its text, so a usual block is encoded in two halves.
+_ENCODE_BYTES = 9 * 2**18
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,9 @@ def pack_documents(
 
     def pack_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("doc_id")
-        encoded = encoder.encode(block["text"].combine_chunks(), end_id)
+        texts = block["text"].combine_chunks()
+        slices = text_slices(texts, _ENCODE_BYTES)
+        encoded = Encoded.join([encoder.encode(texts[rows], end_id) for rows in slices])
         cuts = cheapest_cuts(*possible_cuts(encoded, costs), costs.max_tokens)
         first_sequence = block["block"][0].as_py() << _SEQUENCE_BITS
         places = _places(block["doc_id"].to_numpy(), encoded.ids, cuts, first_sequence)

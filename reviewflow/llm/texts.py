@@ -11,7 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from reviewflow.llm.arrays import Ragged, bounded_slices, extend_hashes, offsets_of, scramble
+from reviewflow.llm.arrays import (
+    Ragged,
+    bounded_slices,
+    extend_hashes,
+    offsets_of,
+    release_memory,
+    scramble,
+)
 
 BATCH_BYTES = 2 * 2**20
 
@@ -28,8 +35,7 @@ def text_batches(
 def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``limit`` bytes each."""
     yield from bounded_slices(utf8_bytes(texts).offsets, limit)
-    # Workers outlive their tasks, and Arrow would keep the memory that it no longer uses.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def utf8_bytes(texts: pa.Array) -> Ragged:

@@ -9,8 +9,9 @@ that is not known to allow this gets whole texts.
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 from unicodedata import category
 
 import numpy as np
@@ -20,12 +21,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reviewflow.llm.arrays import Ragged
+from reviewflow.llm.arrays import Ragged, offsets_of
 from reviewflow.llm.texts import from_utf8_bytes, is_space, utf8_bytes
 
 MEMORY_BYTES = 48 * 2**20
 
 _FRAGMENTS_PER_CALL = 250
+_ID_LIST = pa.list_(pa.int32())
 _PLAIN_WORD = r"^\s\pL+$"
 # How byte-level vocabularies spell the ASCII white space characters.
 _SPELLED_SPACES = tuple("ĉĊċČčĠ")
@@ -56,6 +58,15 @@ class Encoded:
     ids: Ragged
     sentence_starts: np.ndarray
 
+    @classmethod
+    def join(cls, parts: Sequence[Self]) -> Self:
+        """The texts of one or more parts, one part after the other."""
+        values = np.concatenate([part.ids.values for part in parts])
+        lengths = np.concatenate([part.ids.lengths for part in parts])
+        firsts = offsets_of([len(part.ids.values) for part in parts])
+        starts = [first + part.sentence_starts for first, part in zip(firsts, parts)]
+        return cls(Ragged.from_lengths(values, lengths), np.concatenate(starts))
+
 
 class TextEncoder:
     """Encodes batches of texts without special tokens, truncation or padding."""
@@ -68,8 +79,7 @@ class TextEncoder:
         self.cuts_texts = _allows_cuts(parsed)
         self._suffix = parsed["model"].get("end_of_word_suffix")
         self._is_word_edge = _word_edges(self._tokenizer.get_vocab(), self._suffix)
-        self._fragments = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._memory = pa.schema({"fragment": pa.string(), "ids": _ID_LIST}).empty_table()
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """The ids of every text, followed by ``end_id``."""
@@ -90,26 +100,30 @@ class TextEncoder:
 
     def _recall(self, fragments: pa.Array) -> pa.ListArray:
         """The ids of distinct fragments. A full memory keeps its older half, the commoner words."""
-        matches = pc.index_in(self._fragments, fragments).fill_null(-1).to_numpy()
-        known = np.flatnonzero(matches >= 0)
-        places = np.full(len(fragments), -1)
-        places[matches[known]] = known
-        new = np.flatnonzero(places < 0)
+        matches = pc.index_in(self._memory["fragment"], fragments)
+        known = matches.drop_null().to_numpy()
+        known_ids = self._memory["ids"].filter(matches.is_valid())
+        new = np.delete(np.arange(len(fragments)), known)
         is_word = np.asarray(pc.match_substring_regex(fragments.take(new), _PLAIN_WORD))
         words, others = new[is_word], new[~is_word]
-        new = np.concatenate([words, others])
-        places[new] = len(self._fragments) + np.arange(len(new))
+        new_ids = self._learn(fragments.take(words), fragments.take(others))
+
+        places = np.empty(len(fragments), np.int32)
+        places[np.concatenate([known, words, others])] = np.arange(len(fragments))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(places)
 
+    def _learn(self, words: pa.Array, others: pa.Array) -> pa.ListArray:
+        """The ids of new fragments. The memory grows by a chunk, so it is never copied."""
         answers = [
-            *map(self._ask_together, _in_calls(fragments.take(words))),
-            *map(self._ask_each, _in_calls(fragments.take(others))),
+            *map(self._ask_together, _in_calls(words)),
+            *map(self._ask_each, _in_calls(others)),
         ]
-        self._fragments = pa.concat_arrays([self._fragments, fragments.take(new)])
-        self._ids = pa.concat_arrays([self._ids, *answers])
-        ids = self._ids.take(places)
-        while self._fragments.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            older = slice(len(self._ids) // 2)
-            self._fragments, self._ids = self._fragments[older], self._ids[older]
+        ids = pa.chunked_array(answers, _ID_LIST).combine_chunks()
+        if len(ids):
+            learnt = pa.table({"fragment": pa.concat_arrays([words, others]), "ids": ids})
+            self._memory = pa.concat_tables([self._memory, learnt])
+        while self._memory.nbytes > MEMORY_BYTES:
+            self._memory = self._memory[: len(self._memory) // 2]
         return ids
 
     def _ask_together(self, words: list[str]) -> pa.ListArray:
@@ -124,7 +138,7 @@ class TextEncoder:
 
     def _ask_each(self, texts: list[str]) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LIST)
 
 
 class SharedEncoder:

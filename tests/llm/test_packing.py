@@ -21,7 +21,7 @@ from reviewflow.llm.packing import (
     possible_cuts,
 )
 from reviewflow.llm.queries import PACKING_TOKENIZER, packed_sequences
-from reviewflow.llm.tokenizing import TextEncoder, tokenizer_file
+from reviewflow.llm.tokenizing import Encoded, TextEncoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, read_rows, unruly_documents
 from tests.support.tables import sorted_rows
 
@@ -60,6 +60,15 @@ def test_cuts_lie_after_documents_sentences_and_inside_long_sentences(tokenizer_
     assert cuts == {0: 0, 3: 1, 6: 1, 8: 0, 9: 0, 13: 9, 17: 9, 19: 1, 21: 0}
 
 
+def test_texts_encoded_in_parts_equal_those_encoded_at_once(tokenizer_path):
+    encoder = TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+    texts = pa.array([*(text or "" for text in ODD_TEXTS), *(prose(n, 9 * n) for n in range(20))])
+    parts = [encoder.encode(texts[start : start + 4], 2) for start in range(0, len(texts), 4)]
+    joined, whole = Encoded.join(parts), encoder.encode(texts, 2)
+    assert joined.ids.to_arrow() == whole.ids.to_arrow()
+    assert joined.sentence_starts.tolist() == whole.sentence_starts.tolist()
+
+
 def test_sequences_spell_the_documents_in_order(spark, tokenizer_path):
     texts = [*ODD_TEXTS, prose(0, 30_000), *(prose(n, n % 90) for n in range(200))]
     pieces = pack_documents(unruly_documents(spark, texts), tokenizer_path, 2, SHORT, 20_000)
