@@ -1,8 +1,9 @@
-"""All rating models of a cross-validation, fitted in passes over the rows that they share.
+"""Rating models, one or all those of a cross-validation, fitted in passes that they share.
 
-MLlib fits one model at a time, and each caches its own copy of the rows and walks it once per class
-and iteration. Here the rows are cached once, and one Spark job per iteration sums the gradients of
-all models. Each model comes out as ``RatingModel.fit_counts`` would fit it, up to rounding.
+The rows are cached once, and one Spark job per iteration sums the gradients of all models. Up to
+rounding, each model is the one that MLlib's IDF and logistic regression give. But MLlib's loss
+turns infinite when a very long text is rated wrongly, which costs it many passes or ends its fit
+early, and the larger a corpus is, the surer it is to hold such a text.
 """
 
 import math
@@ -15,13 +16,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.models.lbfgs import Search, minimize
 from reviewflow.models.softmax import MIN_ROWS_PER_TASK
 from reviewflow.models.sparse import entries, row_sums, tiled, times
-from reviewflow.operators.sampling import class_sizes
+from reviewflow.operators.sampling import ClassSizes, class_sizes
 from reviewflow.session import planned_cores
 
 MAX_ROWS_PER_TASK = 1_000_000
@@ -32,11 +33,11 @@ type Sums = Iterable[tuple[Hashable, np.ndarray]]
 
 
 class Trial(NamedTuple):
-    """One model to fit: its settings, and the fold that it must not learn from."""
+    """One model to fit: its settings, and the fold that it must not learn from, if any."""
 
     n_buckets: int
     l2_penalty: float
-    held: int
+    held: int | None = None
 
 
 class FoldModels(NamedTuple):
@@ -56,36 +57,44 @@ def fit_trials(
     vectors: Mapping[int, Sequence[str]],
     trials: Sequence[Trial],
     iterations: int,
+    weight: str | None = None,
+    sizes: ClassSizes | None = None,
 ) -> FoldModels:
     """Fit each trial's IDF and regression on the rows outside its fold.
 
     ``counts`` is a stored table with ``rating``, ``fold`` and, per number of buckets, the
-    ``vectors`` of term counts.
+    ``vectors`` of term counts. The column ``weight`` gives each row's share in the loss. Passing
+    the class ``sizes``, where they are known, saves a pass.
     """
-    sizes = class_sizes(counts, "rating")
+    if iterations < 0 or not all(trial.l2_penalty >= 0 for trial in trials):
+        raise ValueError("the number of iterations and every penalty must be at least 0")
+    sizes = class_sizes(counts, "rating") if sizes is None else sizes
     classes, n_rows = np.array(list(sizes), np.int32), sum(sizes.values())
     cores = planned_cores(counts.sparkSession)
     waves = 1 + n_rows // (cores * MAX_ROWS_PER_TASK)
     tasks = min(1 + n_rows // MIN_ROWS_PER_TASK, waves * cores)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for n_buckets, fold, ratings, (rows, features, uses) in _by_fold(batches, vectors):
+        for n_buckets, fold, batch, (rows, features, uses) in _by_fold(batches, vectors):
+            labels = np.searchsorted(classes, batch["rating"].to_numpy()).astype(np.int16)
             matrices = tiled(rows, features, uses), tiled(features, rows, uses)
-            block = n_buckets, fold, np.searchsorted(classes, ratings), *matrices
+            block = n_buckets, fold, labels, batch["share"].to_numpy(), *matrices
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     def describe(blocks: Iterator[tuple]) -> Sums:
-        for n_buckets, fold, labels, _, by_feature in blocks:
-            yield ("sizes", n_buckets, fold), np.bincount(labels, minlength=len(classes))
-            yield ("uses", n_buckets, fold), row_sums(by_feature, widths[n_buckets])
+        for n_buckets, fold, labels, shares, _, by_feature in blocks:
+            moments = [np.bincount(labels, shares**power, len(classes)) for power in range(3)]
+            yield ("sizes", n_buckets, fold), np.array(moments)
+            yield ("uses", n_buckets, fold), row_sums(by_feature, shares, widths[n_buckets])
 
     def train_total(kind: str, trial: Trial, *shape: int) -> np.ndarray:
         own = (key for key in totals if key[:2] == (kind, trial.n_buckets) and key[2] != trial.held)
         return sum((totals[key] for key in own), np.zeros(shape))
 
     widths = {n_buckets: n_buckets * len(names) for n_buckets, names in vectors.items()}
+    share = (F.col(weight) if weight else F.lit(1)).cast("double").alias("share")
     # Sorted, a batch mostly holds one fold and so makes one large block.
-    ordered = _unwrapped(counts, vectors).sortWithinPartitions("fold")
+    ordered = _unwrapped(counts, vectors, share).sortWithinPartitions("fold")
     packed = ordered.mapInArrow(pack, "block binary").repartition(tasks)
     blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -93,7 +102,7 @@ def fit_trials(
         totals = _sum_over(blocks, describe)
         fits = [
             _fit(
-                train_total("sizes", trial, len(classes)),
+                train_total("sizes", trial, 3, len(classes)),
                 train_total("uses", trial, 3, widths[trial.n_buckets]),
                 trial.l2_penalty,
                 iterations,
@@ -111,8 +120,8 @@ def predict_held_out(
     """The number of each ``trial``, with ``rating`` and ``ml_prediction`` for its fold's rows."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for n_buckets, fold, ratings, matrix in _by_fold(batches, vectors):
-            by_row = tiled(*matrix)
+        for n_buckets, fold, batch, matrix in _by_fold(batches, vectors):
+            ratings, by_row = batch["rating"].to_numpy(), tiled(*matrix)
             for number, trial in enumerate(models.trials):
                 if (trial.n_buckets, trial.held) == (n_buckets, fold):
                     weights = models.weights[number]
@@ -137,16 +146,18 @@ def _fit(
     The coefficients, to which the penalty applies, are those of the standardised TF-IDF features.
     IDF and scaling go into the weights instead of the rows, which all models can therefore share.
     """
-    n_rows, seen, (doc_freq, total, squares) = sizes.sum(), sizes > 0, uses
-    blank = np.zeros((len(total) + 1, len(sizes)))
+    (class_rows, class_shares, squared_shares), (doc_freq, total, squares) = sizes, uses
+    n_rows, mass, seen = class_rows.sum(), class_shares.sum(), class_rows > 0
+    blank = np.zeros((len(total) + 1, len(seen)))
     blank[-1, ~seen] = -np.inf
     if seen.sum() < 2:
         return blank
-    idf, mean = np.log((n_rows + 1) / (doc_freq + 1)), total / n_rows
-    deviation = idf * np.sqrt(np.maximum(squares - total * mean, 0) / (n_rows - 1))
+    idf, mean = np.log((n_rows + 1) / (doc_freq + 1)), total / mass
+    variance = np.maximum(squares - total * mean, 0) / (mass - squared_shares.sum() / mass)
+    deviation = idf * np.sqrt(variance)
     scale = np.divide(idf, deviation, out=np.zeros_like(idf), where=deviation > 0)[:, None]
-    start = np.zeros((len(blank), seen.sum()))
-    start[-1] = np.log1p(sizes[seen]) - np.log1p(sizes[seen]).mean()
+    start, prior = np.zeros((len(blank), seen.sum())), np.log1p(class_shares[seen])
+    start[-1] = prior - prior.mean()
 
     def weights_at(point: np.ndarray) -> np.ndarray:
         parameters, weights = point.reshape(start.shape), blank.copy()
@@ -161,10 +172,10 @@ def _fit(
         except StopIteration as end:
             return weights_at(end.value)
         loss, gradient = yield weights_at(point)
-        coefficients, gradient = point.reshape(start.shape)[:-1], gradient[:, seen] / n_rows
+        coefficients, gradient = point.reshape(start.shape)[:-1], gradient[:, seen] / mass
         centred = gradient[:-1] - np.outer(mean, gradient[-1])
         gradient[:-1] = scale * centred + penalty * coefficients
-        outcome = loss / n_rows + penalty * np.sum(coefficients**2) / 2, gradient.ravel()
+        outcome = loss / mass + penalty * np.sum(coefficients**2) / 2, gradient.ravel()
 
 
 def _run_together(
@@ -189,7 +200,7 @@ def _run_together(
 
 def _losses(blocks: Iterator[tuple], trials: Sequence[Trial], weights: Broadcast) -> Sums:
     """The log loss and its gradient on each block, for the models that learn from it."""
-    for n_buckets, fold, labels, by_row, by_feature in blocks:
+    for n_buckets, fold, labels, shares, by_row, by_feature in blocks:
         models = {
             number: model
             for number, model in weights.value.items()
@@ -197,22 +208,27 @@ def _losses(blocks: Iterator[tuple], trials: Sequence[Trial], weights: Broadcast
         }
         if not models:
             continue
-        side_by_side, n_rows = np.hstack(list(models.values())), len(labels)
-        logits = times(by_row, side_by_side, n_rows) + side_by_side[-1]
-        logits = np.ascontiguousarray(logits.T).reshape(len(models), -1, n_rows)
+        stacked, n_rows = np.stack(list(models.values()), axis=1), len(labels)
+        n_lines, n_models, n_classes = stacked.shape
+        # Only differences between logits matter, and a row's errors add up to 0, so neither
+        # product needs the first class.
+        leads = (stacked[:-1, :, 1:] - stacked[:-1, :, :1]).reshape(n_lines - 1, -1)
+        logits = np.repeat(stacked[-1, :, :, None], n_rows, axis=2)
+        logits[:, 1:] += times(by_row, leads, n_rows).T.reshape(n_models, -1, n_rows)
         logits -= logits.max(axis=1, keepdims=True)
         errors, true_class = np.exp(logits), np.s_[:, labels, np.arange(n_rows)]
         odds = errors.sum(axis=1)
         # Not the log of the probability, which rounds to 0 for a long text that is rated wrongly.
-        losses = np.sum(np.log(odds) - logits[true_class], axis=1)
-        errors /= odds[:, None]
-        errors[true_class] -= 1
-        errors = errors.reshape(-1, n_rows)
-        gradients = times(by_feature, np.ascontiguousarray(errors.T), len(side_by_side))
-        gradients[-1] = errors.sum(axis=1)
-        for number, loss, gradient in zip(models, losses, np.hsplit(gradients, len(models))):
+        losses = np.sum(shares * (np.log(odds) - logits[true_class]), axis=1)
+        errors *= shares / odds[:, None]
+        errors[true_class] -= shares
+        per_row = np.ascontiguousarray(errors[:, 1:].reshape(-1, n_rows).T)
+        others = times(by_feature, per_row, n_lines).T.reshape(n_models, n_classes - 1, n_lines)
+        gradients = np.concatenate([-others.sum(axis=1, keepdims=True), others], axis=1)
+        gradients[:, :, -1] = errors.sum(axis=2)
+        for number, loss, gradient in zip(models, losses, gradients):
             yield ("loss", number), loss
-            yield ("gradient", number), gradient
+            yield ("gradient", number), gradient.T
 
 
 def _sum_over(blocks: RDD, measure: Callable[[Iterator[tuple]], Sums]) -> dict:
@@ -232,20 +248,20 @@ def _sum_over(blocks: RDD, measure: Callable[[Iterator[tuple]], Sums]) -> dict:
     return per_task.treeAggregate({}, merge, merge, depth)
 
 
-def _unwrapped(counts: DataFrame, vectors: Mapping[int, Sequence[str]]) -> DataFrame:
+def _unwrapped(counts: DataFrame, vectors: Mapping[int, Sequence[str]], *more: Column) -> DataFrame:
     plain = [F.unwrap_udt(name).alias(name) for name in chain.from_iterable(vectors.values())]
     rating = F.col("rating").cast("int")
-    return counts.where(rating.isNotNull()).select(rating, "fold", *plain)
+    return counts.where(rating.isNotNull()).select(rating, "fold", *plain, *more)
 
 
 def _by_fold(
     batches: Iterator[pa.RecordBatch], vectors: Mapping[int, Sequence[str]]
-) -> Iterator[tuple[int, int, np.ndarray, list[np.ndarray]]]:
-    """Per batch, fold and number of buckets: the ratings, and the entries of their term counts."""
+) -> Iterator[tuple[int, int, pa.RecordBatch, list[np.ndarray]]]:
+    """Per batch, fold and number of buckets: the rows, and the entries of their term counts."""
     for batch in batches:
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds).tolist():
             rows = batch.filter(folds == fold)
             for n_buckets, names in vectors.items():
                 matrix = entries([rows[name] for name in names], n_buckets)
-                yield n_buckets, fold, rows["rating"].to_numpy(), matrix
+                yield n_buckets, fold, rows, matrix

@@ -9,15 +9,16 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import IDF, IDFModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.functions.text import MIN_TOKENS, has_min_tokens
+from reviewflow.models.fold_models import Trial, fit_trials
 from reviewflow.models.softmax import SoftmaxClassifier
 from reviewflow.operators.features import N_BUCKETS, add_term_counts
-from reviewflow.operators.sampling import ClassSizes
+from reviewflow.operators.sampling import ClassSizes, class_sizes
 from reviewflow.sources.filesystem import matching_paths
 from reviewflow.sources.journal import Journal
 from reviewflow.sources.scratch import materialize
@@ -70,16 +71,21 @@ class RatingModel:
         sizes: ClassSizes | None = None,
     ) -> Self:
         """Like :meth:`fit`, from a stored result of :meth:`ModelSettings.count_terms`."""
-        classifier = SoftmaxClassifier.fit(
-            counts,
-            "rating",
+        sizes = class_sizes(counts, "rating") if sizes is None else sizes
+        if len(sizes) < 2:
+            return cls(settings, SoftmaxClassifier(tuple(sizes), None))
+        stages = Pipeline(stages=_tfidf_stages(settings)).fit(counts).stages
+        idf = np.hstack([stage.idf.toArray() for stage in stages if isinstance(stage, IDFModel)])
+        weights = fit_trials(
+            counts.withColumn("fold", F.lit(0)),
+            {settings.n_buckets: settings.count_columns},
+            [Trial(settings.n_buckets, settings.l2_penalty)],
             settings.max_iterations,
-            settings.l2_penalty,
-            _tfidf_stages(settings),
             weight,
             sizes,
-        )
-        return cls(settings, classifier)
+        ).weights[0]
+        parameters = np.column_stack([weights[-1], weights[:-1].T / np.where(idf > 0, idf, 1)])
+        return cls(settings, SoftmaxClassifier.from_parameters(list(sizes), stages, parameters))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``scorable``, ``ml_prediction`` and ``confidence`` to a table or a stream of texts.

@@ -7,8 +7,9 @@ from typing import Self
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +67,26 @@ class SoftmaxClassifier:
         pipeline = Pipeline(stages=[*feature_stages, regression])
         return cls(classes, pipeline.fit(rows.withColumn("class_index", index).coalesce(tasks)))
 
+    @classmethod
+    def from_parameters(
+        cls, classes: Sequence[int], feature_stages: Sequence[Transformer], parameters: np.ndarray
+    ) -> Self:
+        """The classifier with these :meth:`parameters`, behind the fitted ``feature_stages``."""
+        intercepts, coefficients = parameters[:, 0], parameters[:, 1:]
+        # PySpark has no constructor of its own for a model with given coefficients.
+        regression = LogisticRegressionModel(
+            LogisticRegressionModel._new_java_obj(
+                "org.apache.spark.ml.classification.LogisticRegressionModel",
+                LogisticRegression().uid,
+                DenseMatrix(*coefficients.shape, coefficients.ravel(), isTransposed=True),
+                DenseVector(intercepts),
+                len(classes),
+                True,
+            )
+        )
+        regression.setProbabilityCol("class_chances").setRawPredictionCol("").setPredictionCol("")
+        return cls(tuple(classes), PipelineModel([*feature_stages, regression]))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest label as ``ml_prediction`` and its probability as ``confidence``.
 

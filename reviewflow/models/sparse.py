@@ -50,9 +50,13 @@ def times(tiles: Sequence[Tile], dense: np.ndarray, n_rows: int) -> np.ndarray:
     return product
 
 
-def row_sums(tiles: Sequence[Tile], n_rows: int) -> np.ndarray:
-    """Three lines, with each row's number of entries, their sum and the sum of their squares."""
+def row_sums(tiles: Sequence[Tile], shares: np.ndarray, n_rows: int) -> np.ndarray:
+    """Three lines, with each row's number of entries, their sum and the sum of their squares.
+
+    In both sums an entry counts by the share of its column.
+    """
     sums = np.zeros((3, n_rows))
-    for rows, _, counts in tiles:
-        sums[:, rows] = np.sum([counts > 0, counts, counts.astype(float) ** 2], axis=2)
+    for rows, columns, counts in tiles:
+        weighted = counts * shares[columns]
+        sums[:, rows] = np.sum([counts > 0, weighted, weighted * counts], axis=2)
     return sums

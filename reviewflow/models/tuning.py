@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.functions.draws import SEED, uniform_draw
-from reviewflow.functions.text import terms
+from reviewflow.functions.term_vectors import term_vectors
+from reviewflow.functions.text import words
 from reviewflow.models.fold_models import Trial, fit_trials, predict_held_out
 from reviewflow.models.rating import ModelSettings
-from reviewflow.operators.features import hash_terms
 from reviewflow.operators.metrics import overall_quality
 from reviewflow.sources.scratch import materialize
 
@@ -40,8 +40,6 @@ def cross_validate(
     Ties go to fewer buckets, then to the smaller penalty. The texts are stemmed once for all fits,
     which also share their passes over the rows. Each takes its IDF from its own train folds.
     """
-    if not all(penalty >= 0 for penalty in penalties):
-        raise ValueError(f"penalties must be at least 0, not {list(penalties)}")
     counts = _store_counts(examples, key, settings, bucket_counts, folds, seed)
     n_rows = counts.count()
     vectors = {n: [f"{name}_tf_{n}" for name in settings.text_columns] for n in bucket_counts}
@@ -70,11 +68,10 @@ def _store_counts(
 ) -> DataFrame:
     """``rating``, ``fold`` and a vector ``c_tf_n`` for each text column and bucket count."""
     fold = F.floor(uniform_draw(key, "fold", seed) * folds).alias("fold")
-    rows = examples.select(
-        "rating",
-        fold,
-        *[terms(F.col(name), settings.stop_words).alias(name) for name in settings.text_columns],
-    )
-    for name, n_buckets in product(settings.text_columns, bucket_counts):
-        rows = hash_terms(rows, F.col(name), f"{name}_tf_{n_buckets}", n_buckets)
+    rows = examples.select("rating", fold, *settings.text_columns)
+    for name in settings.text_columns:
+        vectors = term_vectors(words(F.col(name), settings.stop_words), bucket_counts)
+        rows = rows.withColumn(name, vectors).withColumns(
+            {f"{name}_tf_{n_buckets}": F.col(name)[str(n_buckets)] for n_buckets in bucket_counts}
+        )
     return materialize(rows.drop(*settings.text_columns))

@@ -6,7 +6,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewflow.functions.text import terms
+from reviewflow.functions.term_vectors import term_vectors
+from reviewflow.functions.text import words
 from reviewflow.operators.scaling import join_lookup, with_totals
 from reviewflow.sources.scratch import materialize
 
@@ -37,8 +38,10 @@ def add_term_counts(
     n_buckets: int = N_BUCKETS,
 ) -> DataFrame:
     """For each text column ``c`` add ``c_tf``, the vector of its hashed term counts."""
+    size = {"ml_attr": {"num_attrs": n_buckets}}
     for name in text_columns:
-        rows = hash_terms(rows, terms(F.col(name), stop_words), f"{name}_tf", n_buckets)
+        counts = term_vectors(words(F.col(name), stop_words), [n_buckets])[str(n_buckets)]
+        rows = rows.withColumn(f"{name}_tf", counts).withMetadata(f"{name}_tf", size)
     return rows
 
 
