Hold less per task in top_words_per_product

Symptom: top_words_per_product spilled to disk on large splits, because each scan task kept a counter for every pair of product and word in its split.
Evidence: On 0.06 GB the scan stage held 185 MB in a task and shuffled 10.7 million pairs; on 0.30 GB with 128 MB splits it held 455 MB and spilled 494 MB.
Fix: Gather the reviews by product before counting, in small tasks whose number grows with the table; hot products are still counted where they lie, so none piles up in one task.
Effect: at 1 GB of input CPU 1325 -> 1017 s, shuffle 3.00 -> 0.99 GB, spill 1.61 -> 0.00 GB, read 1.37 -> 1.31 GB, longest task 68 -> 11 s, peak JVM execution memory of a task 973 -> 319 MB; at 6 GB of input CPU 6872 -> 4042 s, shuffle 22.19 -> 6.69 GB, spill 18.75 -> 0.00 GB, read 13.67 -> 9.91 GB, longest task 110 -> 11 s, peak JVM execution memory of a task 1711 -> 352 MB; with hot keys, at 1 GB of input CPU 1214 -> 767 s, shuffle 2.88 -> 0.84 GB, spill 0.39 -> 0.00 GB, read 1.31 -> 1.27 GB, longest task 60 -> 11 s, peak JVM execution memory of a task 906 -> 285 MB.

@@ -1,5 +1,6 @@
 """Plan shapes that keep work spread over the cluster when inputs are lumpy or keys are hot."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +45,24 @@ def with_totals(summary: DataFrame, **totals: Column) -> DataFrame:
     return gathered.select(F.inline("rows"), *totals)
 
 
+def gather_by_key(
+    rows: DataFrame, key: str, counts: DataFrame, rows_per_task: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, with each key in one task, and apart from them those of hot keys.
+
+    ``counts`` is a stored table with the ``count`` of rows of each key, none of them null. Tasks
+    are added to the shuffle partitions until they average at most ``rows_per_task`` rows. A key is
+    hot if it alone exceeds a task's share, so there are fewer hot keys than tasks. Their rows stay
+    where they are.
+    """
+    n_rows = counts.agg(F.sum("count")).first()[0] or 0
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(n_rows / rows_per_task))
+    hot_keys = F.broadcast(counts.where(F.col("count") > n_rows / tasks).select(key))
+    ordinary = rows.join(hot_keys, key, "left_anti").repartition(tasks, key)
+    return ordinary, rows.join(hot_keys, key, "left_semi")
+
+
 def top_per_group(
     rows: DataFrame, group: str, order: Sequence[Column], count: int, rank_column: str
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reports on the words of the review corpus.
 
-Each counts words inside the reading tasks first, so a task shuffles a word once however often it
-is used, and stemming or hashing then touches every distinct word once.
+Each counts words before it shuffles them, so a task hands on a word once however often it is used,
+and stemming or hashing then touches every distinct word once.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +12,16 @@ from reviewflow.functions.porter import stem_tokens
 from reviewflow.functions.text import words
 from reviewflow.operators.features import N_BUCKETS, hash_terms, used_buckets, weigh_terms
 from reviewflow.operators.preprocessing import rated
-from reviewflow.operators.scaling import few_sketches, top_per_group
+from reviewflow.operators.scaling import few_sketches, gather_by_key, top_per_group
 from reviewflow.plans.inputs import read_reviews
+from reviewflow.sources.scratch import materialize
 from reviewflow.sources.tables import read_stop_words
 
 ALL_RATINGS = 0
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+# This also bounds the ranking, where Spark's default splits hold the counts of up to 32 such tasks.
+_REVIEWS_PER_TASK = 5_000
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +77,22 @@ def top_words_per_rating(spark: SparkSession, data_dir: str, count: int = 25) ->
 
 
 def top_words_per_product(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """List each product's most telling words, taking all its reviews as one TF-IDF document."""
+    """List each product's most telling words, taking all its reviews as one TF-IDF document.
+
+    A split has few reviews of each product, so counting there would keep a counter for most of its
+    words. Reviews are gathered by product first, and only hot products are counted where they lie.
+    """
     reviews = read_reviews(spark, data_dir).where(F.col("product_id").isNotNull())
-    uses = reviews.select("product_id", F.explode(_review_words(spark, data_dir)).alias("word"))
-    word_counts = uses.groupBy("product_id", "word").agg(F.count("*").alias("tf"))
-    n_products = reviews.agg(F.count_distinct("product_id")).scalar()
+    word = F.explode(_review_words(spark, data_dir)).alias("word")
+
+    def count_words(some_reviews: DataFrame) -> DataFrame:
+        uses = some_reviews.select("product_id", word)
+        return uses.groupBy("product_id", "word").agg(F.count("*").alias("tf"))
+
+    products = materialize(reviews.groupBy("product_id").count())
+    ordinary, hot = gather_by_key(reviews, "product_id", products, _REVIEWS_PER_TASK)
+    word_counts = count_words(ordinary).unionByName(count_words(hot))
+    n_products = products.agg(F.count("*")).scalar()
     weighted = weigh_terms(word_counts, "word", n_products)
     order = [F.desc("weight"), F.asc("word")]
     best = top_per_group(weighted, "product_id", order, count, "word_rank")

@@ -1,10 +1,10 @@
-"""Running totals and filters by id, planned as they would be on large tables."""
+"""Running totals, filters by id and gathering by key, planned as they would be on large tables."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from reviewflow.operators.running_totals import with_totals_before
-from reviewflow.operators.scaling import only_ids, without_ids
+from reviewflow.operators.scaling import gather_by_key, only_ids, without_ids
 from tests.support.settings import session_settings
 from tests.support.tables import sorted_rows
 
@@ -27,3 +27,17 @@ def test_only_few_ids_are_broadcast(spark, monkeypatch, capsys, limit):
         assert sorted_rows(only_ids(rows, ids)) == [(0,), (2,), (4,)]
         assert sorted_rows(without_ids(rows, ids)) == [(1,), (3,), (5,)]
     assert ("Broadcast" in capsys.readouterr().out) == (limit == 3)
+
+
+@pytest.mark.parametrize("n_rows", [2_000, 8_000])
+def test_gathering_tasks_stay_small_as_rows_and_a_hot_key_grow(spark, n_rows):
+    key = F.when(F.col("id") % 5 == 0, -1).otherwise(F.floor(F.col("id") / 5))
+    rows = spark.range(0, n_rows, 1, 4).withColumn("key", key)
+    ordinary, hot = gather_by_key(rows, "key", rows.groupBy("key").count(), 200)
+
+    def task_sizes(part):
+        return [size for _, size in part.groupBy(F.spark_partition_id()).count().collect()]
+
+    sizes = task_sizes(ordinary)
+    assert sum(sizes) == n_rows * 4 // 5 and max(sizes) < 2 * 200
+    assert task_sizes(hot) == [n_rows // 5 // 4] * 4
