@@ -4,8 +4,10 @@ Spark gives such a file to a single task, because a task that starts in the midd
 whether it is inside a quoted cell. So a first pass finds out, for both cases, where each block
 would leave its reader, and chaining these answers settles every block's start. The second pass puts
 records together where they lie. Only the parts of records at the edges of blocks are shuffled.
+If the first pass finds that every line is a whole record, the second is not needed.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -13,12 +15,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reviewflow.functions.csv_text import closes_its_cells, split_records
+from reviewflow.reporting import summary_frame
 from reviewflow.sources.scratch import materialize
 
+COMPRESSIONS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+
 
 class _Block(NamedTuple):
     file_path: str
@@ -32,8 +37,11 @@ class _Opening(NamedTuple):
     has_header: bool = False
 
 
-def block_records(text_scan: DataFrame) -> DataFrame:
-    """``file_path``, ``is_header`` and ``record`` from a scan of the lines of CSV files."""
+def block_records(text_scan: DataFrame, first_line: str) -> DataFrame:
+    """``file_path``, ``is_header`` and ``record`` from a scan of the lines of CSV files.
+
+    ``first_line`` is that of any one file, as a guess at a header that all of them share.
+    """
     line = F.col("value")
     has_quote = line.contains('"')
     lines = text_scan.select(
@@ -42,9 +50,13 @@ def block_records(text_scan: DataFrame) -> DataFrame:
         (has_quote & ~closes_its_cells(line)).alias("enters"),
         (~has_quote | ~closes_its_cells(F.concat(F.lit('"'), line))).alias("stays"),
         (line != "").alias("has_text"),
+        ((line != "") & (line == first_line)).alias("like_header"),
         line,
     )
-    openings = _openings(lines.drop("value"))
+    summaries = _summaries(lines.drop("value"))
+    if _can_read_in_place(summaries):
+        return _line_records(lines, list(summaries), first_line)
+    openings = _openings(summaries)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, slices in _by_block(batches):
@@ -59,28 +71,64 @@ def block_records(text_scan: DataFrame) -> DataFrame:
     return inner.union(_join_edges(parts.where(~is_inner)))
 
 
-def _openings(lines: DataFrame) -> dict[_Block, _Opening]:
-    """The blocks that begin inside a cell or with the header.
+def _summaries(lines: DataFrame) -> dict[str, list[Row]]:
+    """Per file, what the first pass finds in each of its blocks, in order.
 
     This gathers one row per block, fewer bytes than Spark's own list of the blocks to scan.
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, slices in _by_block(batches):
-            ends, has_text = [False, True], False
+            summary, ends, counts = block._asdict(), [False, True], Counter()
             for some in slices:
+                summary.setdefault("starts_like_header", some["like_header"][0].as_py())
                 ends = [bool(_ends_inside(some, is_inside)[-1]) for is_inside in ends]
-                has_text = has_text or pc.any(some["has_text"]).as_py()
-            summary = block._asdict() | {"ends_inside": ends, "has_text": has_text}
-            yield pa.RecordBatch.from_pylist([summary])
-
-    schema = "file_path string, start bigint, ends_inside array<boolean>, has_text boolean"
+                counts.update(
+                    text_lines=some["has_text"].true_count,
+                    open_lines=some["enters"].true_count,
+                    header_lines=some["like_header"].true_count,
+                )
+            yield pa.RecordBatch.from_pylist([{**summary, "ends_inside": ends, **counts}])
+
+    schema = (
+        "file_path string, start bigint, starts_like_header boolean, ends_inside array<boolean>, "
+        "text_lines bigint, open_lines bigint, header_lines bigint"
+    )
     summaries = sorted(lines.mapInArrow(summarize, schema).collect())
+    return {path: list(blocks) for path, blocks in groupby(summaries, lambda row: row.file_path)}
+
+
+def _can_read_in_place(summaries: dict[str, list[Row]]) -> bool:
+    """Whether every line is a whole record, and the headers can be told by their text alone.
+
+    A compressed file is better copied, so that many tasks can share the work on its records.
+    """
+    return all(
+        file_path.rpartition(".")[2] not in COMPRESSIONS
+        and not any(block.open_lines for block in blocks)
+        and blocks[0].starts_like_header
+        and sum(block.header_lines for block in blocks) == 1
+        for file_path, blocks in summaries.items()
+    )
+
+
+def _line_records(lines: DataFrame, file_paths: list[str], header: str) -> DataFrame:
+    """The lines as records. The headers are known, so a look at them reads no file."""
+    files = summary_frame(lines.sparkSession, [(path,) for path in file_paths], "file_path string")
+    headers = files.select("file_path", F.lit(True), F.explode(split_records(F.lit(header))))
+    body = lines.where(F.col("has_text") & ~F.col("like_header")).select(
+        "file_path", F.lit(False).alias("is_header"), F.col("value").alias("record")
+    )
+    return body.union(headers)
+
+
+def _openings(summaries: dict[str, list[Row]]) -> dict[_Block, _Opening]:
+    """The blocks that begin inside a cell or with the header."""
     openings = {}
-    for file_path, blocks in groupby(summaries, lambda summary: summary.file_path):
+    for file_path, blocks in summaries.items():
         is_inside, lacks_header = False, True
         for block in blocks:
-            if is_inside or (lacks_header and block.has_text):
+            if is_inside or (lacks_header and block.text_lines):
                 openings[_Block(file_path, block.start)] = _Opening(is_inside, lacks_header)
                 lacks_header = False
             is_inside = block.ends_inside[is_inside]

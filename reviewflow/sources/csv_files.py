@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewflow.functions.csv_text import cell_value, cell_values, split_cells, split_records
 from reviewflow.functions.names import plain_name_of, unique_names
-from reviewflow.sources.csv_blocks import block_records
+from reviewflow.sources.csv_blocks import COMPRESSIONS, block_records
 from reviewflow.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -20,7 +20,7 @@ WHOLE_FILE_BYTES = 16 * 2**20
 # A file, a folder or a glob, or a list of them.
 Paths = str | list[str]
 
-_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_COMPRESSED = rf"\.({'|'.join(COMPRESSIONS)})\z"
 
 
 def read_cells(
@@ -110,10 +110,10 @@ def _records(
         .drop("records", "position")
     )
     lines = spark.read.text(path, recursiveFileLookup=True).where(is_large)
-    if lines.isEmpty():
+    if (first_line := lines.first()) is None:
         return records
 
-    large = block_records(lines)
+    large = block_records(lines, first_line.value)
     if layout_of:
         layouts = large.where("is_header").withColumn("layout", layout_of(F.col("record")))
         large = large.join(materialize(layouts.select("file_path", "layout")), "file_path")

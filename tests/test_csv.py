@@ -141,6 +141,41 @@ def test_the_size_of_a_broken_file_does_not_change_its_rows(spark, tmp_path, rea
     assert_same_rows(read_in_blocks(folder, 45), read_folder_cells(spark, folder))
 
 
+def test_large_files_of_one_line_records_are_not_copied(spark, tmp_path, read_in_blocks):
+    # Made-up records: a repeat, quoted, empty, missing and surplus cells, and a stray quote.
+    body = '1,tea\r\n1,tea\n\n2,"a, ""b"""\r,\n \n3,""\n4\n5,x,surplus\n\ufeff6,a 5" tin'
+    folder = write_folder(tmp_path, [f"Id,Text\n{body}", f"\ufeffId,Text\r\n{body}\n", "Id,Text"])
+    cells = read_in_blocks(folder, 11)
+    assert all(name.endswith(".csv") for name in cells.inputFiles())
+    assert cells.count() == 2 * 9
+    assert_same_rows(cells, read_folder_cells(spark, folder))
+    by_name = read_in_blocks(folder, 11, ["text", "id"], read_named_cells)
+    assert_same_rows(by_name, read_named_cells(spark, folder, ["text", "id"]))
+    assert_same_rows(read_all_cells(spark, folder, 0), read_all_cells(spark, folder))
+
+
+# Made-up files in which a line's text alone does not tell what it is.
+@pytest.mark.parametrize(
+    "contents",
+    [
+        pytest.param(["Id,Text\n1,a\n2,b\nId,Text\n3,c"], id="repeated_header"),
+        pytest.param(["Id,Text\nText,Id\n1,a", "Text,Id\nId,Text\nb,2"], id="other_header"),
+        pytest.param(["\nId,Text\n1,a"], id="blank_first_line"),
+        pytest.param(["Id,Text\n1,a", 'Id,Text\n2,b\n3,c\n4,"d\ne"'], id="late_line_break"),
+    ],
+)
+def test_lines_are_taken_for_records_only_if_they_are(spark, tmp_path, read_in_blocks, contents):
+    folder = write_folder(tmp_path, contents)
+    assert_same_rows(read_in_blocks(folder, 9), read_folder_cells(spark, folder))
+
+
+def test_a_compressed_file_is_unpacked_for_many_tasks(spark, tmp_path):
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"Id,Text\n1,tea\n"))
+    cells = read_all_cells(spark, str(tmp_path))
+    assert any(name.endswith(".parquet") for name in cells.inputFiles())
+    assert sorted_rows(cells) == [("1", "tea")]
+
+
 def test_a_compressed_file_is_read_beside_plain_ones(spark, tmp_path):
     content = f'{HEADER}\r2,"line one\r\nline two"\r'
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content.encode()))
