@@ -68,7 +68,7 @@ def block_records(text_scan: DataFrame, first_line: str) -> DataFrame:
     parts = materialize(lines.mapInArrow(assemble, schema))
     is_inner = F.col("edge") == "none"
     inner = parts.where(is_inner).select("file_path", F.lit(False).alias("is_header"), "record")
-    return inner.union(_join_edges(parts.where(~is_inner)))
+    return inner.union(materialize(_join_edges(parts.where(~is_inner))))
 
 
 def _summaries(lines: DataFrame) -> dict[str, list[Row]]:

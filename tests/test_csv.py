@@ -133,6 +133,14 @@ def test_cells_and_headers_may_span_many_blocks(spark, tmp_path, read_in_blocks)
     assert sorted_rows(cells)[:2] == [("1", long_cell)] * 2
 
 
+def test_records_at_block_edges_are_not_joined_again(tmp_path, read_in_blocks, capsys):
+    folder = write_folder(tmp_path, ["Id,Text\n" + '1,"tea\nand jam"\n,\n' * 2])
+    cells = read_in_blocks(folder, 10, ["Id", "Text"]).drop("file_path")
+    cells.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted_rows(cells) == [("1", "tea\nand jam")] * 2 + [(None, None)] * 2
+
+
 def test_the_size_of_a_broken_file_does_not_change_its_rows(spark, tmp_path, read_in_blocks):
     # The files are deliberately broken: random quotes, commas and line ends.
     draw = random.Random(3)
